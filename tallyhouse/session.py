@@ -1,0 +1,62 @@
+"""Spark sessions, and running independent Spark actions side by side."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+MAX_CONCURRENT_ACTIONS = 8
+
+SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Above 2,000 shuffle partitions Spark keeps only average block sizes, which would hide a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
+
+def build_session(
+    app_name: str = "tallyhouse", master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """A session tuned for skewed joins. Without ``master``, spark-submit decides where it runs."""
+    builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those of ``settings`` that the session's owner has not set."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
+def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Run ``action`` for all items at once, so that one job's last tasks do not leave the cluster idle.
+
+    The jobs inherit the caller's job group and scheduler pool. Every action has ended before a failure is raised.
+    """
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    return [future.result() for future in futures]

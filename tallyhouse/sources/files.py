@@ -1,0 +1,73 @@
+"""Small files and folder listings on any file system that Spark can reach."""
+
+from __future__ import annotations
+
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on HDFS, an object store or a local disk. Names are relative to it."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        root = self._path_class(str(path))
+        self._fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.uri: str = self._fs.makeQualified(root).toString()
+
+    def _resolve(self, name: str):
+        return self._path_class(f"{self.uri}/{name}")
+
+    def exists(self, name: str = "") -> bool:
+        return self._fs.exists(self._resolve(name))
+
+    def names(self, name: str = "") -> list[str]:
+        """The sorted entries of a subfolder, without hidden ones; none if it does not exist."""
+        if not self.exists(name):
+            return []
+        entries = (status.getPath().getName() for status in self._fs.listStatus(self._resolve(name)))
+        return sorted(entry for entry in entries if not entry.startswith((".", "_")))
+
+    def read_text(self, name: str) -> str:
+        stream = self._fs.open(self._resolve(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, name: str, text: str) -> None:
+        """Make a new file appear whole or not at all; an existing one is never replaced."""
+        target = self._resolve(name)
+        draft = self._path_class(target.getParent(), f".{uuid4().hex}.draft")
+        stream = self._fs.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self._fs.exists(target) or not self._fs.rename(draft, target):
+            self._fs.delete(draft, False)
+            raise FileExistsError(f"{self.uri}/{name}")
+
+
+class Allotment(Folder):
+    """A folder in which this object hands out fresh subfolders, and may remove those and nothing else."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path)
+        self._made: set[str] = set()
+
+    def new_subfolder(self, label: str) -> str:
+        name = f"{label}-{uuid4().hex}"
+        self._made.add(name)
+        return name
+
+    def owns(self, name: str) -> bool:
+        steps = name.split("/")
+        return steps[0] in self._made and ".." not in steps
+
+    def remove(self, name: str) -> None:
+        """Delete a subfolder that this object handed out, or something inside one."""
+        if not self.owns(name):
+            raise PermissionError(f"{self.uri}/{name} was not made by this run")
+        self._fs.delete(self._resolve(name), True)

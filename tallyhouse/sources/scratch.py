@@ -1,0 +1,74 @@
+"""Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
+
+from __future__ import annotations
+
+import atexit
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
+
+from py4j.protocol import Py4JError
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse.sources.files import Allotment
+from tallyhouse.sources.sinks import observed
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors can reach. Only a local session may fall back on a temporary one."""
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if context.master != "local" and not context.master.startswith("local["):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new, unused location. It lasts until the process ends, since lazy results may still read from it."""
+    space = _scratch_space(spark)
+    name = space.new_subfolder(label)
+    atexit.register(_release, space, name)
+    return f"{space.uri}/{name}"
+
+
+def materialise(rows: DataFrame, label: str) -> DataFrame:
+    """Compute ``rows`` once and cut their lineage.
+
+    Unlike a cache, the written table survives the loss of executors, and later joins are planned on its true size.
+    """
+    return _written(rows, scratch_folder(rows.sparkSession, label))
+
+
+def materialise_counted(rows: DataFrame, label: str, where: str = "true") -> tuple[DataFrame, int]:
+    """``materialise``, also giving the number of rows that meet a condition, counted as they are written."""
+    counted, observation = observed(rows, {"row_count": f"count_if({where})"})
+    return materialise(counted, label), observation.get["row_count"]
+
+
+@contextmanager
+def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """``materialise`` for the length of a block, for long-running jobs that must give their space back."""
+    space = _scratch_space(rows.sparkSession)
+    name = space.new_subfolder(label)
+    try:
+        yield _written(rows, f"{space.uri}/{name}")
+    finally:
+        _release(space, name)
+
+
+def _scratch_space(spark: SparkSession) -> Allotment:
+    return Allotment(spark, f"{shared_folder(spark)}/tallyhouse")
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _release(space: Allotment, name: str) -> None:
+    """Failing to tidy up, say because Spark has already gone, must not fail the job."""
+    with suppress(Py4JError, OSError):
+        space.remove(name)

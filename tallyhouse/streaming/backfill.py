@@ -1,0 +1,35 @@
+"""Running a streaming job over tables that are already stored."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping
+from typing import TypeVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse.functions.text import literal
+from tallyhouse.session import in_parallel
+from tallyhouse.sources.feeds import batch_ids
+from tallyhouse.sources.scratch import scratch_folder
+from tallyhouse.streaming.runner import Inbox
+
+Result = TypeVar("Result")
+
+
+def backfill(spark: SparkSession, tables: Mapping[str, DataFrame], job: Callable[[Inbox], Result]) -> Result:
+    """Deliver all rows of ``tables`` to ``job`` in two portions; it stops after the first and resumes for the second.
+
+    Tables that came in batches end with their last batch. Others are halved by a hash of their rows.
+    """
+    if all("batch_id" in rows.columns for rows in tables.values()):
+        comes_later = f"batch_id = {literal(max(batch_ids(tables.values()), default=''))}"
+    else:
+        comes_later = "xxhash64(*) < 0"
+    inbox = Inbox(scratch_folder(spark, "inbox"))
+
+    def deliver_and_run(portion: str) -> Result:
+        in_parallel(spark, lambda name: tables[name].where(portion).write.parquet(inbox.folder(name), "append"), tables)
+        return job(inbox)
+
+    deliver_and_run(f"NOT ({comes_later})")
+    return deliver_and_run(comes_later)

@@ -9,7 +9,7 @@ from tallyhouse.analytics.sales import distinct_orders, total
 from tallyhouse.functions.text import month_of
 from tallyhouse.operators.quantiles import with_quantile_scores
 from tallyhouse.operators.timelines import value_as_of
-from tallyhouse.sources.scratch import materialise
+from tallyhouse.runtime.scratch import materialise
 
 
 def customer_summary(lines: DataFrame) -> DataFrame:

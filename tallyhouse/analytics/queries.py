@@ -10,8 +10,8 @@ from tallyhouse.analytics import customers, estimates, orders, products, sales,
 from tallyhouse.entities import ORDER_ITEMS, ORDERS, PRODUCTS
 from tallyhouse.operators.baskets import frequent_pairs, frequent_sets
 from tallyhouse.operators.joins import BROADCAST_LIMIT_BYTES, join_dimension
+from tallyhouse.runtime.scratch import materialise
 from tallyhouse.sources.dataset import read_table, shop_tables
-from tallyhouse.sources.scratch import materialise
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:

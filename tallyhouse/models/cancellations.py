@@ -15,8 +15,8 @@ from tallyhouse.entities import CUSTOMERS, ORDER_ITEMS, ORDERS, Tables
 from tallyhouse.functions.orders import IS_CANCELLED
 from tallyhouse.models.outcome import Outcome
 from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.scratch import materialise
-from tallyhouse.sources.sinks import observed
+from tallyhouse.runtime.metrics import observed
+from tallyhouse.runtime.scratch import materialise
 
 NEW_ACCOUNT_DAYS = 30
 SMALLEST_PROBABILITY = 1e-6

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.models.outcome import Outcome
-from tallyhouse.sources.scratch import materialise
+from tallyhouse.runtime.scratch import materialise
 
 # How much a week counts against the one after it: for a category's volume, and for the rhythm of the week.
 LEVEL_DECAY = 0.75

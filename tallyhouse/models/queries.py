@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analytics.star import sales_lines
 from tallyhouse.models import cancellations, demand, discounts, recommendations, segments
+from tallyhouse.runtime.scratch import scratch_folder
 from tallyhouse.sources.dataset import shop_tables
-from tallyhouse.sources.scratch import scratch_folder
 
 
 def customer_value_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tallyhouse.models.outcome import Outcome
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import OrderedGroups
-from tallyhouse.sources.scratch import materialise, materialise_counted
+from tallyhouse.runtime.scratch import materialise, materialise_counted
 from tallyhouse.sources.sinks import publish_parquet
 
 # The weight of everybody's taste, counted in a customer's own purchases.

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics.customers import buying_profile
-from tallyhouse.sources.scratch import materialise
-from tallyhouse.sources.sinks import observed
+from tallyhouse.runtime.metrics import observed
+from tallyhouse.runtime.scratch import materialise
 
 # Logarithms keep a few very large accounts from claiming the clusters.
 COORDINATES = ("log1p(recency_days)", "ln(order_count)", "log1p(greatest(net_spend, 0))")

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup, union_all
-from tallyhouse.session import shuffle_partitions
-from tallyhouse.sources.scratch import materialise, materialise_counted
+from tallyhouse.runtime.scratch import materialise, materialise_counted
+from tallyhouse.runtime.session import shuffle_partitions
 
 # The most items that are ever paired with each other in one row.
 TILE = 64

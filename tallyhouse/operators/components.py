@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.scratch import materialise
+from tallyhouse.runtime.scratch import materialise
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

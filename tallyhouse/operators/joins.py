@@ -11,8 +11,8 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from tallyhouse.functions.text import quoted
 from tallyhouse.operators.sketches import frequent_values
-from tallyhouse.session import shuffle_partitions
-from tallyhouse.sources.scratch import materialise
+from tallyhouse.runtime.scratch import materialise
+from tallyhouse.runtime.session import shuffle_partitions
 
 BROADCAST_LIMIT_BYTES = 64 << 20
 SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
@@ -18,12 +18,19 @@ ALTERS_TABLE = "change_type IN ('insert', 'update', 'delete')"
 
 @dataclass(frozen=True)
 class MergeRule:
-    """How source rows meet stored ones. ``delete_when`` and ``skip_when`` are SQL conditions on the source row."""
+    """How source rows meet stored ones, and what is recorded about it.
+
+    ``delete_when`` and ``skip_when`` are SQL conditions on the source row. ``notes`` are columns that are kept with
+    the changes but do not become columns of the table, and ``metrics`` are counters for the table's history; both
+    are SQL over the result of ``classify_changes``.
+    """
 
     key: str
     newer_by: Sequence[str] = ()
     delete_when: str = "false"
     skip_when: str = "false"
+    notes: Mapping[str, str] = field(default_factory=dict)
+    metrics: Mapping[str, str] = field(default_factory=dict)
 
 
 def against_previous(columns: Sequence[str], operator: str) -> str:
@@ -42,8 +49,7 @@ def classify_changes(target: DataFrame, source: DataFrame, rule: MergeRule) -> D
     ``unchanged``  all shared columns are equal
     ``update``     anything else
 
-    Both sides have at most one row per key, so the join cannot be skewed. The target is first cut down to the
-    source's keys: when these are few, Spark broadcasts them and the target is never shuffled.
+    Both sides have at most one row per key, so the join cannot be skewed.
     """
     shared = [name for name in target.columns if name in source.columns]
     too_late = against_previous(rule.newer_by, "<") if rule.newer_by else "false"
@@ -56,8 +62,7 @@ def classify_changes(target: DataFrame, source: DataFrame, rule: MergeRule) -> D
             WHEN {against_previous(shared, "<=>")} THEN 'unchanged'
             ELSE 'update'
         END"""
-    key = quoted(rule.key)
-    matched = target.join(source.select(key), rule.key, "left_semi").selectExpr(key, "struct(*) AS previous")
-    return source.join(matched, rule.key, "left").selectExpr(
+    stored = target.selectExpr(quoted(rule.key), "struct(*) AS previous")
+    return source.join(stored, rule.key, "left").selectExpr(
         *map(quoted, source.columns), "previous", f"{verdict} AS change_type"
     )

@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.scratch import materialise
+from tallyhouse.runtime.scratch import materialise
 
 
 @dataclass(frozen=True)

@@ -12,7 +12,7 @@ from tallyhouse.functions.money import percentage
 from tallyhouse.functions.text import literal, quoted
 from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.ordered import OrderedGroups
-from tallyhouse.session import shuffle_partitions
+from tallyhouse.runtime.session import shuffle_partitions
 
 
 def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

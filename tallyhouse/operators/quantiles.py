@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import OrderedGroups
-from tallyhouse.sources.scratch import materialise
+from tallyhouse.runtime.scratch import materialise
 
 COMPARABLE = "decimal(32,4)"
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +10,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.entities import ENTITIES, Entity, Tables
 from tallyhouse.operators.joins import union_all
-from tallyhouse.session import in_parallel
-from tallyhouse.sources.feeds import Feed, batch_ids, open_feed
-from tallyhouse.sources.versioned import Properties, VersionedTable
+from tallyhouse.runtime.scratch import materialise
+from tallyhouse.runtime.session import in_parallel
+from tallyhouse.sources.feeds import NO_BATCH, Feed, batch_ids, open_feed
+from tallyhouse.sources.versioned import VersionedTable
 
 
 def with_load_time(rows: DataFrame, entity: Entity, ingested_at: datetime) -> DataFrame:
@@ -31,34 +33,39 @@ class BronzeLayer:
     def read(self) -> Tables:
         return Tables(lambda entity: self.tables[entity].read())
 
-    def append(self, entity: Entity, rows: DataFrame, properties: Properties | None = None) -> None:
-        self.tables[entity].append(rows, partition_by="batch_id", properties=properties)
-
     def ingest(self, feed: Feed, batch_id: str, again: bool = False) -> None:
         """Append a batch to the four tables, under one ``ingested_at`` that is later than that of any earlier load.
 
         A table that already has the batch is left alone, so an interrupted load can simply be repeated.
         With ``again``, the batch is appended regardless.
         """
-        ingested_at = self._next_load_time()
+        due = [entity for entity, table in self.tables.items() if again or batch_id not in table.latest.partitions]
+        self._load(feed, batch_id, due)
 
-        def load(entity: Entity) -> None:
-            if again or batch_id not in self.tables[entity].latest.partitions:
-                rows = with_load_time(feed.read(entity, batch_id), entity, ingested_at)
-                self.append(entity, rows, {"ingested_at": ingested_at.isoformat()})
+    def replace(self, feed: Feed, batch_id: str) -> None:
+        """Put a corrected delivery in the place of all that is stored for its batch. Other batches keep their files."""
+        self._load(feed, batch_id, ENTITIES, replacing=[batch_id])
 
-        in_parallel(self.spark, load, ENTITIES)
+    def settle_loads(self, entity: Entity, history: DataFrame) -> None:
+        """Store the first load of every batch of a history, then replace reloaded batches by their last load."""
+        load, table = ["batch_id", "ingested_at"], self.tables[entity]
+        times = history.groupBy("batch_id").agg(F.min("ingested_at").alias("first"), F.max("ingested_at").alias("last"))
+        times = materialise(times, "load-times")
 
-    def reload(self, entity: Entity, rows: DataFrame) -> None:
-        """Replace everything that is stored for the batches in ``rows``. Other batches are not rewritten."""
-        self.tables[entity].append(rows, partition_by="batch_id", replace_partitions=batch_ids([rows]))
+        def rows_of(loads: DataFrame) -> DataFrame:
+            return history.join(loads.toDF(*load), load, "left_semi").select(history.columns)
+
+        reloads = times.where("last > first").select("batch_id", "last")
+        table.append(rows_of(times.select("batch_id", "first")), partition_by="batch_id")
+        table.append(rows_of(reloads), replace_partitions=batch_ids([reloads]))
 
     def load_summary(self) -> DataFrame:
         """Rows, distinct keys, null keys and null fields per batch and kind of file."""
 
         def summary(entity: Entity) -> DataFrame:
             nulls = " + ".join(f"int({name} IS NULL)" for name in entity.columns)
-            return self.tables[entity].read().groupBy("batch_id", "source_file").agg(
+            rows = self.tables[entity].read()
+            return rows.groupBy("batch_id", "source_file").agg(
                 F.expr("count(*) AS row_count"),
                 F.expr(f"count(DISTINCT {entity.key}) AS distinct_keys"),
                 F.expr(f"count_if({entity.key} IS NULL) AS null_keys"),
@@ -67,16 +74,33 @@ class BronzeLayer:
 
         return union_all(map(summary, ENTITIES))
 
+    def _load(self, feed: Feed, batch_id: str, entities: Sequence[Entity], replacing: Sequence[str] = ()) -> None:
+        ingested_at = self._next_load_time()
+
+        def load(entity: Entity) -> None:
+            rows = with_load_time(feed.read(entity, batch_id), entity, ingested_at)
+            self.tables[entity].append(rows, "batch_id", replacing, properties={"ingested_at": ingested_at.isoformat()})
+
+        in_parallel(self.spark, load, entities)
+
     def _next_load_time(self) -> datetime:
         stamps = (table.latest.properties.get("ingested_at") for table in self.tables.values())
         floors = (datetime.fromisoformat(stamp) + timedelta(microseconds=1) for stamp in stamps if stamp)
         return max([datetime.now(UTC), *floors])
 
 
-def ingest_bronze(spark: SparkSession, source: str | Feed, bronze_dir: str, batch_id: str | None = None) -> DataFrame:
-    """Load one batch into bronze, or all batches in order, each once. Returns the layer's load summary."""
+def ingest_bronze(
+    spark: SparkSession, source: str | Feed, bronze_dir: str, batch_id: str | None = None, replace: bool = False
+) -> DataFrame:
+    """Load one batch into bronze, or all batches in order. Returns the layer's load summary.
+
+    A batch that bronze already has is skipped; with ``replace``, the delivery takes the place of its earlier loads.
+    """
     feed, bronze = open_feed(spark, source), BronzeLayer(spark, bronze_dir)
-    # An empty feed still creates the four tables.
-    for batch in [batch_id] if batch_id is not None else feed.batches() or [""]:
-        bronze.ingest(feed, batch)
+    batches = feed.batches() if batch_id is None else [batch_id]
+    for batch in batches or [NO_BATCH]:
+        if replace:
+            bronze.replace(feed, batch)
+        else:
+            bronze.ingest(feed, batch)
     return bronze.load_summary()

@@ -19,9 +19,9 @@ from tallyhouse.operators.cleaning import (
 )
 from tallyhouse.operators.joins import union_all
 from tallyhouse.plans.bronze import with_load_time
-from tallyhouse.session import in_parallel
+from tallyhouse.runtime.scratch import materialise
+from tallyhouse.runtime.session import in_parallel
 from tallyhouse.sources.feeds import Feed, open_feed
-from tallyhouse.sources.scratch import materialise
 from tallyhouse.sources.sinks import publish_json, publish_parquet
 
 log = logging.getLogger(__name__)

@@ -3,18 +3,17 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.entities import CUSTOMERS
-from tallyhouse.errors import SchemaMismatchError, VerificationError, VersionUnavailableError
 from tallyhouse.operators.dedupe import latest_per_key
-from tallyhouse.operators.diff import changed_values, verify_same_rows
+from tallyhouse.operators.diff import changed_values
 from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.merge import against_previous
 from tallyhouse.operators.timelines import validity_periods
+from tallyhouse.plans.table_care import add_columns, merge_and_replay, verify_refusal, write_log
 from tallyhouse.sources.feeds import batch_ids, in_batch
 from tallyhouse.sources.version_log import Version
 from tallyhouse.sources.versioned import Properties, VersionedTable
@@ -96,50 +95,6 @@ def changed_customers(table: VersionedTable, old: int = 0, new: int | None = Non
     return changed_values(table.read(old), table.read(new), KEY, TRACKED_COLUMNS)
 
 
-def try_append(table: VersionedTable, rows: DataFrame) -> str | None:
-    """Append if the rows fit the stored schema; otherwise leave the table as it is and name the column at fault."""
-    try:
-        table.append(rows)
-    except SchemaMismatchError as refusal:
-        log.info("append to %s refused: %s", table.path, refusal)
-        return refusal.column
-    return None
-
-
-def offer_appends(table: VersionedTable, offers: Mapping[str, DataFrame]) -> DataFrame:
-    """Try to append each named delivery in turn, and report the verdict and the state of the table after it."""
-    outcomes = []
-    for number, (name, rows) in enumerate(offers.items(), start=1):
-        offending = try_append(table, rows)
-        outcome = rows.agg(F.count("*").alias("offered_rows")).select(
-            F.lit(number).alias("attempt_no"),
-            F.lit(name).alias("attempt"),
-            F.lit(offending is None).alias("accepted"),
-            F.lit(offending).cast("string").alias("offending_column"),
-            "offered_rows",
-            table.read().agg(F.count("*")).scalar().alias("table_rows"),
-            F.lit(table.latest.number).alias("table_version"),
-        )
-        outcomes.append(outcome)
-    return union_all(outcomes)
-
-
-def add_columns(table: VersionedTable, like: DataFrame) -> None:
-    """Give the table the further columns of ``like`` by one write without rows, and verify that it adds none."""
-    before = table.latest.row_count
-    table.append(like.limit(0), allow_new_columns=True)
-    after = table.read().count()
-    if after != before:
-        raise VerificationError(f"adding columns to {table.path} changed its rows from {before} to {after}")
-
-
-def merge_and_replay(table: VersionedTable, images: DataFrame) -> None:
-    """Merge the images twice, and fail unless the second merge leaves every row as the first did."""
-    merged = table.merge(images, KEY)
-    replayed = table.merge(images, KEY)
-    verify_same_rows(table.read(merged.number), table.read(replayed.number), f"replayed merge into {table.path}")
-
-
 def upsert_customers(spark: SparkSession, customers: DataFrame, changes: DataFrame, table_dir: str) -> DataFrame:
     """Merge a change feed into the table at ``table_dir``, which starts as ``customers`` if it is absent.
 
@@ -151,35 +106,19 @@ def upsert_customers(spark: SparkSession, customers: DataFrame, changes: DataFra
     if "source_system" not in table.latest.schema.names:
         add_columns(table, images)
     VersionedTable(spark, f"{table_dir}/set_aside").overwrite(unaddressed(changes))
-    merge_and_replay(table, images)
+    merge_and_replay(table, images, KEY)
     return table.read()
 
 
-def write_log(table: VersionedTable) -> DataFrame:
-    """Per version, from the stored history: its size, and the rows that the write matched, inserted and changed."""
-    return table.history().selectExpr(
-        "version",
-        "operation",
-        "row_count AS table_rows",
-        "column_count",
-        "nvl(metrics.update + metrics.unchanged + metrics.stale + metrics.delete, 0) AS rows_matched",
-        "nvl(metrics.insert, 0) AS rows_inserted",
-        "nvl(metrics.update, 0) AS rows_changed",
-    )
-
-
-def retention_report(table: VersionedTable) -> DataFrame:
-    """Per version ever stored: the rows that it had when written, and those that reading it gives now, if it can."""
-    counts = []
-    for number in range(table.latest.number + 1):
-        try:
-            counts.append(table.read(number).agg(F.lit(number).alias("version"), F.expr("count(*) AS rows_read")))
-        except VersionUnavailableError as refusal:
-            log.info("%s", refusal)
-    return table.history().join(union_all(counts), "version", "left").selectExpr(
-        "version",
-        "properties.batch_id AS batch_id",
-        "row_count AS recorded_rows",
-        "rows_read IS NOT NULL AS readable",
-        "rows_read",
-    )
+def commission(table: VersionedTable, customers: DataFrame, images: DataFrame) -> DataFrame:
+    """Create a customer table and put it through its first delivery of changes, checking every step.
+
+    ``images`` have one row per customer and further columns. The table must refuse them as an ordinary append;
+    it is then widened on purpose, and they are merged and replayed. Returns the table's ``write_log``.
+    """
+    table.create(customers)
+    verify_refusal(table, images)
+    add_columns(table, images)
+    merge_and_replay(table, images, KEY)
+    log.info("%d customers changed email, city or segment", changed_customers(table).count())
+    return write_log(table)

@@ -12,7 +12,7 @@ from tallyhouse.functions.money import TOTAL
 from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.operators.merge import ALTERS_TABLE, MergeRule
 from tallyhouse.plans.silver import SilverLayer
-from tallyhouse.sources.scratch import materialise
+from tallyhouse.runtime.scratch import materialise
 from tallyhouse.sources.version_log import partition_of
 from tallyhouse.sources.versioned import Properties, VersionedTable
 
@@ -30,6 +30,13 @@ class GoldLayer:
         self.detail = VersionedTable(spark, f"{path}/{DETAIL_TABLE}")
         self.monthly = VersionedTable(spark, f"{path}/{MONTHLY_TABLE}")
 
+    def is_behind(self, silver: SilverLayer) -> bool:
+        """Whether the detail lags behind silver, or the summary behind the detail."""
+        detail = self.detail.latest
+        if self.monthly.latest.properties.get("detail_version") != detail.number:
+            return True
+        return any(detail.properties.get(name) != number for name, number in _versions_of(silver).items())
+
     def rebuild(self, silver: SilverLayer) -> None:
         """Overwrite both tables from all of silver, whatever rows and schema they had."""
         self.publish(silver.read(), _versions_of(silver))
@@ -55,12 +62,10 @@ class GoldLayer:
         affected = materialise(_affected_keys(ORDER_ITEMS, revised, tables).distinct(), "affected-items")
         items = tables[ORDER_ITEMS].join(affected, ORDER_ITEMS.key, "left_semi")
         lines = sales_detail(Tables(lambda entity: items if entity is ORDER_ITEMS else tables[entity]))
-        merge = self.detail.prepare_merge(
-            affected.join(lines, ORDER_ITEMS.key, "left"),
-            MergeRule(ORDER_ITEMS.key, delete_when="order_id IS NULL"),
-            notes={f"old_{name}": f"previous.{column}" for name, column in LOGGED_COLUMNS.items()},
-        )
-        self.detail.commit(merge, _versions_of(silver))
+        former_values = {f"old_{name}": f"previous.{column}" for name, column in LOGGED_COLUMNS.items()}
+        rule = MergeRule(ORDER_ITEMS.key, delete_when="order_id IS NULL", notes=former_values)
+        merge = self.detail.prepare_merge(affected.join(lines, ORDER_ITEMS.key, "left"), affected, rule)
+        self.detail.commit(self.detail.stage_merge(merge), _versions_of(silver))
         self._refresh_monthly()
         pairs = [sql for name, column in LOGGED_COLUMNS.items() for sql in (f"old_{name}", f"{column} AS new_{name}")]
         return merge.changes.where(ALTERS_TABLE).selectExpr(ORDER_ITEMS.key, "change_type", *pairs)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +16,7 @@ from tallyhouse.plans.bronze import BronzeLayer
 from tallyhouse.plans.gold import GoldLayer
 from tallyhouse.plans.reconcile import reconcile
 from tallyhouse.plans.silver import SilverLayer
-from tallyhouse.sources.feeds import Feed, open_feed
+from tallyhouse.sources.feeds import NO_BATCH, Feed, open_feed
 from tallyhouse.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -25,16 +25,22 @@ STAGES = ("bronze", *(f"silver_{entity.name}" for entity in ENTITIES), "gold")
 
 
 class Medallion:
-    """The three layers and a log of runs. A batch is complete once its run is in that log, and not before."""
+    """The three layers and a log of runs. A batch is complete once its run is in that log, and not before.
 
-    def __init__(self, spark: SparkSession, bronze_dir: str, silver_dir: str, gold_dir: str) -> None:
+    Gold is overwritten on each run; with ``incremental``, only the sales lines that a batch changes are applied.
+    """
+
+    def __init__(
+        self, spark: SparkSession, bronze_dir: str, silver_dir: str, gold_dir: str, incremental: bool = False
+    ) -> None:
         self.bronze = BronzeLayer(spark, bronze_dir)
         self.silver = SilverLayer(spark, silver_dir)
         self.gold = GoldLayer(spark, gold_dir)
         self.runs = VersionedTable(spark, f"{gold_dir}/runs")
+        self._update_gold = self.gold.refresh if incremental else self.gold.rebuild
 
-    def catch_up(self, feed: Feed, stop_after: str | None = None) -> None:
-        """Run the feed's batches that are not complete, in order.
+    def catch_up(self, feed: Feed, batches: Sequence[str] | None = None, stop_after: str | None = None) -> None:
+        """Run those of ``batches``, by default all of the feed's, that are not complete, in order.
 
         Every stage skips work that is already stored, so an interrupted batch is finished without doubling a row.
         ``stop_after`` names one of ``STAGES`` at which to leave the last batch, say to inspect silver before
@@ -42,7 +48,8 @@ class Medallion:
         """
         if stop_after not in (None, *STAGES):
             raise ValueError(f"stop_after must be one of {', '.join(STAGES)}")
-        pending = [batch_id for batch_id in feed.batches() if batch_id not in self.runs.latest.partitions]
+        complete = self.runs.latest.partitions
+        pending = [batch for batch in (feed.batches() if batches is None else batches) if batch not in complete]
         for batch_id in pending:
             self.run(feed, batch_id, stop_after=stop_after if batch_id == pending[-1] else None)
         if not pending and not self.runs.exists():
@@ -67,7 +74,8 @@ class Medallion:
         yield "bronze"
         for entity in self.silver.refresh_in_steps(self.bronze, {"batch_id": batch_id}):
             yield f"silver_{entity.name}"
-        self.gold.rebuild(self.silver)
+        if self.gold.is_behind(self.silver):
+            self._update_gold(self.silver)
         yield "gold"
 
     def _run_record(self, batch_id: str) -> DataFrame:
@@ -81,8 +89,8 @@ class Medallion:
 
     def _create_empty(self, feed: Feed) -> None:
         """Before the first delivery, readers find empty tables rather than none."""
-        self.run(feed, "", stop_after="gold")
-        self.runs.create(self._run_record("").limit(0), partition_by="batch_id")
+        self.run(feed, NO_BATCH, stop_after="gold")
+        self.runs.create(self._run_record(NO_BATCH).limit(0), partition_by="batch_id")
 
 
 def run_medallion(
@@ -91,16 +99,19 @@ def run_medallion(
     bronze_dir: str,
     silver_dir: str,
     gold_dir: str,
+    batches: Sequence[str] | None = None,
     replay_last: bool = False,
+    incremental: bool = False,
 ) -> DataFrame:
     """Load all new batches, optionally replay the last, and write the reconciliation report.
 
-    Returns the run log: silver's row counts and gold's control totals after each run.
+    Batches are taken in the order of their names, unless ``batches`` gives another. Returns the run log: silver's
+    row counts and gold's control totals after each run.
     """
-    feed, medallion = open_feed(spark, source), Medallion(spark, bronze_dir, silver_dir, gold_dir)
-    medallion.catch_up(feed)
-    complete = medallion.runs.latest.partitions
-    if replay_last and complete:
-        medallion.replay(feed, max(complete))
+    feed, medallion = open_feed(spark, source), Medallion(spark, bronze_dir, silver_dir, gold_dir, incremental)
+    batches = batches or feed.batches()
+    medallion.catch_up(feed, batches)
+    if replay_last and batches:
+        medallion.replay(feed, batches[-1])
     reconcile(spark, bronze_dir, silver_dir, gold_dir)
     return medallion.runs.read()

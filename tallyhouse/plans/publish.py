@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics import sales
 from tallyhouse.analytics.customers import customer_summary
-from tallyhouse.analytics.orders import select_orders
+from tallyhouse.analytics.orders import EXPORT_START, select_orders
 from tallyhouse.analytics.products import category_performance, product_totals
 from tallyhouse.analytics.star import sales_detail
 from tallyhouse.entities import ORDER_ITEMS, ORDERS, PRODUCTS, Tables
@@ -19,10 +20,11 @@ from tallyhouse.functions.orders import IS_SALE
 from tallyhouse.operators.diff import verify_same_rows
 from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.profile import hottest_key
-from tallyhouse.session import in_parallel
+from tallyhouse.runtime.metrics import observed
+from tallyhouse.runtime.scratch import materialise
+from tallyhouse.runtime.session import in_parallel
 from tallyhouse.sources.csv import read_extract
-from tallyhouse.sources.scratch import materialise
-from tallyhouse.sources.sinks import observed, publish_parquet
+from tallyhouse.sources.sinks import publish_parquet
 
 log = logging.getLogger(__name__)
 
@@ -40,9 +42,11 @@ def read_extracts(spark: SparkSession, input_dir: str) -> Tables:
     return Tables(lambda entity: read_extract(spark, f"{input_dir}/{entity.file_name}", entity.types))
 
 
-def export_selected_orders(spark: SparkSession, orders_csv: str, output_dir: str) -> DataFrame:
-    """Publish the recent online orders of an extract as Parquet. Returns them as read back and counted."""
-    return publish_parquet(select_orders(read_extract(spark, orders_csv, ORDERS.types)), output_dir).rows
+def export_selected_orders(
+    spark: SparkSession, orders_csv: str, output_dir: str, since: date = EXPORT_START
+) -> DataFrame:
+    """Publish an extract's online orders from ``since`` on as Parquet. Returns them as read back and counted."""
+    return publish_parquet(select_orders(read_extract(spark, orders_csv, ORDERS.types), since=since), output_dir).rows
 
 
 def publish_sales_analytics(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
@@ -85,14 +89,12 @@ class CategoryReport:
 
     @property
     def high_volume(self) -> DataFrame:
-        return self.totals.where("high_volume")
+        return self.totals.where("high_volume").drop("high_volume")
 
 
-def report_categories(spark: SparkSession, input_dir: str) -> CategoryReport:
-    """Summarise ``order_items.csv`` by the categories of ``products.csv``, inferring the column types of both."""
-    items, products = in_parallel(
-        spark, lambda entity: read_extract(spark, f"{input_dir}/{entity.file_name}"), (ORDER_ITEMS, PRODUCTS)
-    )
+def report_categories(spark: SparkSession, items_csv: str, products_csv: str) -> CategoryReport:
+    """Summarise order items by the categories of their products, inferring the column types of both extracts."""
+    items, products = in_parallel(spark, lambda path: read_extract(spark, path), (items_csv, products_csv))
     per_product = materialise(product_totals(items), "product-totals")
     hottest = hottest_key(per_product, PRODUCTS.key).first()
     log.info("hottest product: %s", hottest)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +10,8 @@ from pyspark.sql import functions as F
 from tallyhouse.analytics.sales import monthly_category
 from tallyhouse.analytics.star import sales_lines
 from tallyhouse.entities import CUSTOMERS, ENTITIES, ORDER_ITEMS, ORDERS, PRODUCTS, Entity
-from tallyhouse.errors import VerificationError
 from tallyhouse.operators.joins import union_all
-from tallyhouse.plans import customer_table, layout, publish, silver_history
+from tallyhouse.plans import customer_table, layout, publish, silver_history, table_care
 from tallyhouse.plans.bronze import BronzeLayer, ingest_bronze
 from tallyhouse.plans.curate import curate_extracts
 from tallyhouse.plans.customer_table import CustomerTable
@@ -22,15 +20,13 @@ from tallyhouse.plans.medallion import Medallion, run_medallion
 from tallyhouse.plans.reconcile import failed_checks, reconcile
 from tallyhouse.plans.silver import SilverLayer, build_silver
 from tallyhouse.quality.screening import Screening
-from tallyhouse.session import in_parallel
+from tallyhouse.runtime.scratch import scratch_folder
+from tallyhouse.runtime.session import in_parallel
 from tallyhouse.sources.dataset import export_shop_csv, raw_tables, read_table, table_path
 from tallyhouse.sources.feeds import HistoryFeed
-from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.sinks import publish_parquet
 from tallyhouse.sources.versioned import VersionedTable
 
-log = logging.getLogger(__name__)
-
 
 def _layer_dirs(spark: SparkSession) -> list[str]:
     return [scratch_folder(spark, layer) for layer in ("bronze", "silver", "gold")]
@@ -59,6 +55,11 @@ def _customers_by_batch(spark: SparkSession, data_dir: str) -> CustomerTable:
     return table
 
 
+def _category_report(spark: SparkSession, data_dir: str) -> publish.CategoryReport:
+    extracts = export_shop_csv(spark, data_dir, [ORDER_ITEMS, PRODUCTS])
+    return publish.report_categories(spark, f"{extracts}/{ORDER_ITEMS.file_name}", f"{extracts}/{PRODUCTS.file_name}")
+
+
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all landed batches into bronze, and summarise what is stored per batch and kind of file."""
     return ingest_bronze(spark, table_path(data_dir, "landing_lines"), scratch_folder(spark, "bronze"))
@@ -66,16 +67,8 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_batch_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze orders after each batch's first load, and the replacement of reloaded batches by their last load."""
-    history = read_table(spark, data_dir, "raw_orders")
-    loads = history.groupBy("batch_id").agg(F.expr("min(ingested_at) AS first"), F.expr("max(ingested_at) AS last"))
     bronze = BronzeLayer(spark, scratch_folder(spark, "bronze"))
-
-    def rows_of(chosen: DataFrame) -> DataFrame:
-        load = ["batch_id", "ingested_at"]
-        return history.join(F.broadcast(chosen.toDF(*load)), load, "left_semi").select(history.columns)
-
-    bronze.append(ORDERS, rows_of(loads.select("batch_id", "first")))
-    bronze.reload(ORDERS, rows_of(loads.where("last > first").select("batch_id", "last")))
+    bronze.settle_loads(ORDERS, read_table(spark, data_dir, "raw_orders"))
     return bronze.tables[ORDERS].read()
 
 
@@ -121,7 +114,7 @@ def medallion_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def medallion_restart(spark: SparkSession, data_dir: str, stop_after: str = "silver_orders") -> DataFrame:
     """Gold's detail after a load that stopped within its last batch and was resumed from stored state alone."""
     feed, layers = HistoryFeed(raw_tables(spark, data_dir)), _layer_dirs(spark)
-    Medallion(spark, *layers).catch_up(feed, stop_after)
+    Medallion(spark, *layers).catch_up(feed, stop_after=stop_after)
     resumed = Medallion(spark, *layers)
     resumed.catch_up(feed)
     return resumed.gold.detail.read()
@@ -146,9 +139,9 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     earlier, last_batch = HistoryFeed(raw_tables(spark, data_dir)).split_last()
     _, silver_dir, gold_dir = _layer_dirs(spark)
     silver, gold = SilverLayer(spark, silver_dir, withdraw=True), GoldLayer(spark, gold_dir)
-    silver.absorb_all(earlier)
+    silver.absorb(earlier)
     gold.rebuild(silver)
-    silver.absorb_all(last_batch)
+    silver.absorb(last_batch)
     return gold.refresh(silver)
 
 
@@ -178,7 +171,12 @@ def orders_selected_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_performance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories of the shop's CSV export, ranked by revenue and flagged if they sell many units."""
-    return publish.report_categories(spark, export_shop_csv(spark, data_dir, [ORDER_ITEMS, PRODUCTS])).totals
+    return _category_report(spark, data_dir).totals
+
+
+def high_volume_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Only the categories of that report that sell many units."""
+    return _category_report(spark, data_dir).high_volume
 
 
 def order_items_rebalance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,14 +187,8 @@ def order_items_rebalance(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_table_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of a customer table that refuses the wider change feed, is widened, and merges the feed twice."""
     customers, changes = _customer_feed(spark, data_dir)
-    table, images = VersionedTable(spark, scratch_folder(spark, "customers")), customer_table.newest_images(changes)
-    table.create(customers)
-    if customer_table.try_append(table, images) is None:
-        raise VerificationError("the table accepted a column that it does not have")
-    customer_table.add_columns(table, images)
-    customer_table.merge_and_replay(table, images)
-    log.info("%d customers changed email, city or segment", customer_table.changed_customers(table).count())
-    return customer_table.write_log(table)
+    table = VersionedTable(spark, scratch_folder(spark, "customers"))
+    return customer_table.commission(table, customers, customer_table.newest_images(changes))
 
 
 def upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -236,17 +228,24 @@ def version_retention(spark: SparkSession, data_dir: str, keep: int = 2) -> Data
     """Which versions of the customer table can still be read after all but the newest have expired."""
     table = _customers_by_batch(spark, data_dir)
     table.expire(keep)
-    return customer_table.retention_report(table)
+    return table_care.retention_report(table)
+
+
+def customer_table_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer table after the merge of the last batch, if there is one, has been undone."""
+    table = _customers_by_batch(spark, data_dir)
+    table.restore(max(table.latest.number - 1, 0))
+    return table.read().select(customer_table.IMAGE_COLUMNS)
 
 
 def schema_evolve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer table after it has gained ``source_system`` and, by an ordinary append, the new customers."""
     customers, changes = _customer_feed(spark, data_dir)
-    table, arrivals = VersionedTable(spark, scratch_folder(spark, "customers")), customer_table.newcomers(changes, customers)
+    arrivals = customer_table.newcomers(changes, customers)
+    table = VersionedTable(spark, scratch_folder(spark, "customers"))
     table.create(customers)
-    customer_table.add_columns(table, arrivals)
-    if customer_table.try_append(table, changes) is None:
-        raise VerificationError("the table still accepts columns that it does not have")
+    table_care.add_columns(table, arrivals)
+    table_care.verify_refusal(table, changes)
     table.append(arrivals)
     return table.read()
 

@@ -8,7 +8,8 @@ rows, and a late parent releases its children without their being sent again.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +29,9 @@ from tallyhouse.operators.merge import MergeRule, against_previous
 from tallyhouse.plans.bronze import BronzeLayer
 from tallyhouse.quality.rejects import reason_counts
 from tallyhouse.quality.screening import per_entity
-from tallyhouse.session import in_parallel
-from tallyhouse.sources.versioned import Properties, VersionedTable
+from tallyhouse.runtime.session import concurrently
+from tallyhouse.sources.version_log import Version
+from tallyhouse.sources.versioned import PendingMerge, Properties, VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -38,6 +40,25 @@ HELD = "held"
 REJECT_PARTITION = f"IF({LACKS_PARENT}, '{HELD}', 'broken')"
 
 
+class _Intake(NamedTuple):
+    """An entity's validated rows for one run, and the progress to record with them.
+
+    With ``afresh``, the rows are the entity's whole history: they replace all rejects, and stored rows even if
+    those are newer.
+    """
+
+    checked: DataFrame
+    afresh: bool
+    properties: Properties
+
+
+class _Standing(NamedTuple):
+    """The keys of an entity that vouch for their children, and those whose newest version is held."""
+
+    accepted: DataFrame
+    held: DataFrame
+
+
 class SilverLayer:
     """One table and one reject table per entity.
 
@@ -61,103 +82,124 @@ class SilverLayer:
     def reject_counts(self) -> DataFrame:
         return per_entity(lambda entity: reason_counts(self.rejects[entity].read(), entity))
 
-    def refresh(self, bronze: BronzeLayer) -> None:
-        """Take in the rows that bronze has received since the last refresh."""
-        for _ in self.refresh_in_steps(bronze):
-            pass
+    def refresh(self, bronze: BronzeLayer) -> list[Entity]:
+        """Take in the rows that bronze has received since the last refresh. Returns the entities that were due."""
+        return list(self.refresh_in_steps(bronze))
 
     def refresh_in_steps(self, bronze: BronzeLayer, properties: Properties | None = None) -> Iterator[Entity]:
         """``refresh``, yielding each entity once it is stored."""
-        for generation in GENERATIONS:
-            in_parallel(self.spark, lambda entity: self._catch_up(entity, bronze, properties or {}), generation)
-            yield from generation
-
-    def absorb_all(
-        self, arrivals: Tables, properties: Properties | None = None, entities: Sequence[Entity] = ENTITIES
-    ) -> None:
-        """Take in bronze rows of several entities, parents first."""
-        for generation in GENERATIONS:
-            wanted = [entity for entity in generation if entity in entities]
-            in_parallel(self.spark, lambda entity: self.absorb(entity, arrivals[entity], properties), wanted)
+        intakes: dict[Entity, _Intake] = {}
+        for entity in ENTITIES:
+            source = bronze.tables[entity]
+            if self._is_behind(entity, source) or any(parent in intakes for parent in entity.parents):
+                intakes[entity] = self._unread_rows(entity, source, properties or {})
+        return self._run(intakes)
 
     def absorb(
-        self, entity: Entity, arrivals: DataFrame, properties: Properties | None = None, afresh: bool = False
-    ) -> None:
-        """Take in new bronze rows of an entity whose parents are up to date.
+        self, arrivals: Tables, properties: Properties | None = None, entities: Sequence[Entity] = ENTITIES
+    ) -> list[Entity]:
+        """Take in new bronze rows that the caller has chosen. Returns the entities in the order of their storing."""
+        intakes = {
+            entity: _Intake(validate(arrivals[entity], entity), not self.tables[entity].exists(), properties or {})
+            for entity in entities
+        }
+        return list(self._run(intakes))
 
-        With ``afresh``, the rows are the entity's whole history: they replace all rejects, and stored rows even
-        if those are newer. The silver table is committed last and names the rejects that belong to it, so a run
-        that stops anywhere counts as not having happened.
-        """
-        table, rejects = self.tables[entity], self.rejects[entity]
-        afresh = afresh or not table.exists()
-        if not afresh and rejects.latest.properties["run"] != table.latest.properties["run"]:
-            rejects.restore(table.latest.properties["rejects_version"])
-
-        checked = validate(arrivals, entity)
-        candidates = checked if afresh else union_all([checked, *self._to_judge_again(entity)], fill_missing=True)
-        judged = check_parents(newest_valid(candidates, entity), entity, self._accepted_keys)
-        merge = table.prepare_merge(judged, self._merge_rule(entity, afresh), self._change_notes(entity))
-
-        run = {"run": merge.draft.number}
-        rejected = checked.where(IS_REJECTED).unionByName(merge.set_aside.where(IS_REJECTED).select(checked.columns))
-        written = rejects.append(
-            rejected,
-            partition_by=REJECT_PARTITION,
-            replace_partitions=rejects.latest.partitions if afresh else [HELD],
-            metrics=reason_counters(entity),
-            properties=run,
-        )
-        progress = {**run, "rejects_version": written.number, "parent_versions": self._parent_versions(entity)}
-        table.commit(merge, {**progress, **(properties or {})})
-        reasons = {reason: written.metrics[reason] for reason in entity.reject_reasons if written.metrics[reason]}
-        log.info("silver %s: %d rows; rejected in this run: %s", entity.name, merge.draft.row_count, reasons)
-
-    def _catch_up(self, entity: Entity, bronze: BronzeLayer, properties: Properties) -> None:
-        source, progress = bronze.tables[entity], self.tables[entity].latest.properties
-        consumed, available = progress.get("bronze_version"), source.latest.number
-        if consumed == available and progress["parent_versions"] == self._parent_versions(entity):
-            return
-        arrivals = None if consumed is None else source.read_appended(consumed)
-        afresh = arrivals is None
-        self.absorb(entity, source.read() if afresh else arrivals, {**properties, "bronze_version": available}, afresh)
+    def _is_behind(self, entity: Entity, source: VersionedTable) -> bool:
+        progress = self.tables[entity].latest.properties
+        seen = progress.get("bronze_version"), progress.get("parent_versions")
+        return seen != (source.latest.number, self._parent_versions(entity))
 
     def _parent_versions(self, entity: Entity) -> str:
         return ",".join(str(self.tables[parent].latest.number) for parent in entity.parents)
 
-    def _has_held_rows(self, entity: Entity) -> bool:
-        return HELD in self.rejects[entity].latest.partitions
+    def _unread_rows(self, entity: Entity, source: VersionedTable, properties: Properties) -> _Intake:
+        """What bronze has gained; or all of it, on the first run and after a batch has been replaced."""
+        consumed, available = self.tables[entity].latest.properties.get("bronze_version"), source.latest.number
+        arrivals = None if consumed is None else source.read_appended(consumed, available)
+        rows = source.read(available) if arrivals is None else arrivals
+        return _Intake(validate(rows, entity), arrivals is None, {**properties, "bronze_version": available})
 
-    def _to_judge_again(self, entity: Entity) -> Iterator[DataFrame]:
-        """Rows whose verdict can change without their being sent again: held ones, and children of held parents."""
-        if self._has_held_rows(entity):
-            yield self.held(entity).drop(REJECT_REASON)
-        for parent in filter(self._has_held_rows, entity.parents):
-            yield lookup(self.tables[entity].read(), self.held(parent).select(parent.key), parent.key, "left_semi")
+    def _run(self, intakes: Mapping[Entity, _Intake]) -> Iterator[Entity]:
+        """Stage all tables, then commit them, parents first.
 
-    def _accepted_keys(self, parent: Entity) -> DataFrame:
-        """A stored row whose newer version is held no longer vouches for its children."""
-        keys = self.tables[parent].read().select(parent.key)
-        if self.withdraw or not self._has_held_rows(parent):
-            return keys
-        return keys.join(self.held(parent).select(parent.key), parent.key, "left_anti")
+        A child needs only the verdicts on its parents, so it is judged while their files are still being written.
+        """
+        merges: dict[Entity, PendingMerge] = {}
+        staged = {}
+        with concurrently(self.spark) as start:
+            for generation in GENERATIONS:
+                judging = {e: start(self._judge, e, intakes[e], merges) for e in generation if e in intakes}
+                for entity, judged in judging.items():
+                    merges[entity] = merge = judged.result()
+                    staged[entity] = (
+                        start(self.tables[entity].stage_merge, merge),
+                        start(self._stage_rejects, entity, intakes[entity], merge),
+                    )
+        for entity, (rows, rejects) in staged.items():
+            self._commit(entity, rows.result(), rejects.result(), intakes[entity].properties)
+            yield entity
+
+    def _judge(self, entity: Entity, intake: _Intake, merges: Mapping[Entity, PendingMerge]) -> PendingMerge:
+        """Decide on the arrivals, and on the rows whose verdict can change without their being sent again: held
+        ones, and the stored children of held parents.
+        """
+        table = self.tables[entity]
+        parents = {parent: self._standing(parent, merges.get(parent)) for parent in entity.parents}
+        candidates = [intake.checked]
+        if not intake.afresh:
+            self._forget_unfinished_run(entity)
+            candidates.append(self.held(entity).drop(REJECT_REASON))
+            candidates += [lookup(table.read(), parents[p].held, p.key, "left_semi") for p in entity.parents]
+        rows = union_all(candidates, fill_missing=True)
+        judged = check_parents(newest_valid(rows, entity), entity, lambda parent: parents[parent].accepted)
+        return table.prepare_merge(judged, rows, self._merge_rule(entity, intake.afresh))
+
+    def _standing(self, entity: Entity, merge: PendingMerge | None) -> _Standing:
+        """As stored, or as a pending merge leaves it. A stored row whose newer version is held vouches for nobody."""
+        key = entity.key
+        if merge is None:
+            keys, held = self.tables[entity].read().select(key), self.held(entity).select(key)
+        else:
+            inserted = merge.changes.where("change_type = 'insert'")
+            keys, held = merge.target.select(key).union(inserted.select(key)), merge.set_aside.select(key)
+        return _Standing(keys.join(held, key, "left_anti"), held)
 
     def _merge_rule(self, entity: Entity, afresh: bool) -> MergeRule:
+        """The notes are what the rejects need of a held row, and ``is_resend``, by which gold skips needless work."""
         return MergeRule(
             entity.key,
             newer_by=() if afresh else entity.recency,
             delete_when=IS_REJECTED if self.withdraw else "false",
             skip_when=IS_REJECTED,
+            notes={
+                REJECT_REASON: REJECT_REASON,
+                **{raw: f"IF({IS_REJECTED}, {raw}, NULL)" for raw in entity.raw_dates.values()},
+                "is_resend": f"change_type = 'update' AND {against_previous(entity.columns, '<=>')}",
+            },
         )
 
-    @staticmethod
-    def _change_notes(entity: Entity) -> dict[str, str]:
-        """What the rejects need of a held row, and ``is_resend``, by which gold skips rows with nothing new."""
-        return {
-            REJECT_REASON: REJECT_REASON,
-            **{raw: f"IF({IS_REJECTED}, {raw}, NULL)" for raw in entity.raw_dates.values()},
-            "is_resend": f"change_type = 'update' AND {against_previous(entity.columns, '<=>')}",
-        }
+    def _stage_rejects(self, entity: Entity, intake: _Intake, merge: PendingMerge) -> Version:
+        rejects = self.rejects[entity]
+        return rejects.stage_append(
+            intake.checked.where(IS_REJECTED).union(merge.set_aside.select(intake.checked.columns)),
+            partition_by=REJECT_PARTITION,
+            replace_partitions=rejects.latest.partitions if intake.afresh else [HELD],
+            metrics=reason_counters(entity),
+        )
+
+    def _commit(self, entity: Entity, rows: Version, rejects: Version, properties: Properties) -> None:
+        """The silver table comes last and names its rejects, so a run that stops before then has not happened."""
+        self.rejects[entity].commit(rejects, {"run": rows.number})
+        progress = {"run": rows.number, "rejects_version": rejects.number}
+        self.tables[entity].commit(rows, {**progress, "parent_versions": self._parent_versions(entity), **properties})
+        reasons = {reason: rejects.metrics[reason] for reason in entity.reject_reasons if rejects.metrics[reason]}
+        log.info("silver %s: %d rows; rejected in this run: %s", entity.name, rows.row_count, reasons)
+
+    def _forget_unfinished_run(self, entity: Entity) -> None:
+        finished, rejects = self.tables[entity].latest.properties, self.rejects[entity]
+        if rejects.latest.properties["run"] != finished["run"]:
+            rejects.restore(finished["rejects_version"])
 
 
 def account_for_rows(bronze: BronzeLayer, silver: SilverLayer) -> DataFrame:
@@ -165,11 +207,12 @@ def account_for_rows(bronze: BronzeLayer, silver: SilverLayer) -> DataFrame:
 
     def account(entity: Entity) -> DataFrame:
         valid_key = f"IF({IS_VALID}, {entity.key}, NULL)"
+        checked, rejects = validate(bronze.tables[entity].read(), entity), silver.rejects[entity].read()
         figures = [
-            validate(bronze.tables[entity].read(), entity).selectExpr(
+            checked.selectExpr(
                 "count(*) AS bronze_rows", f"count({valid_key}) - count(DISTINCT {valid_key}) AS superseded_rows"
             ),
-            silver.rejects[entity].read().selectExpr(
+            rejects.selectExpr(
                 f"count_if(NOT {LACKS_PARENT}) AS rule_rejects", f"count_if({LACKS_PARENT}) AS orphan_rejects"
             ),
             silver.tables[entity].read().selectExpr("count(*) AS silver_rows"),
@@ -177,7 +220,7 @@ def account_for_rows(bronze: BronzeLayer, silver: SilverLayer) -> DataFrame:
         return union_all(figures, fill_missing=True)
 
     names = ["bronze_rows", "rule_rejects", "superseded_rows", "orphan_rejects", "silver_rows"]
-    return per_entity(account).groupBy("entity").agg(*(F.expr(f"max({name}) AS {name}") for name in names))
+    return per_entity(account).groupBy("entity").agg(*(F.max(name).alias(name) for name in names))
 
 
 def build_silver(spark: SparkSession, bronze_dir: str, silver_dir: str, withdraw: bool = False) -> DataFrame:

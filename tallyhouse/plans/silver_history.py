@@ -14,14 +14,14 @@ from tallyhouse.entities import ENTITIES, REJECT_REASON, Entity, Tables
 from tallyhouse.functions.text import literal
 from tallyhouse.operators.joins import union_all
 from tallyhouse.plans.silver import SilverLayer
-from tallyhouse.sources.feeds import batch_ids
+from tallyhouse.sources.feeds import NO_BATCH, batch_ids
 from tallyhouse.sources.version_log import Version
 
 
 def absorb_batches(silver: SilverLayer, history: Tables, entities: Sequence[Entity] = ENTITIES) -> None:
     """Take a load history into silver one batch after another. An empty one still creates the tables."""
-    for batch_id in batch_ids(history[entity] for entity in entities) or [""]:
-        silver.absorb_all(history.where(F.col("batch_id") == batch_id), {"batch_id": batch_id}, entities)
+    for batch_id in batch_ids(history[entity] for entity in entities) or [NO_BATCH]:
+        silver.absorb(history.where(F.col("batch_id") == batch_id), {"batch_id": batch_id}, entities)
 
 
 def _runs(silver: SilverLayer, entity: Entity) -> list[Version]:
@@ -42,8 +42,9 @@ def first_holds(silver: SilverLayer, entity: Entity) -> DataFrame:
     )
     by_run = f"PARTITION BY {entity.key} ORDER BY run"
     marked = holds.selectExpr("*", f"run - min(run) OVER ({by_run}) < row_number() OVER ({by_run}) AS in_first_spell")
-    spells = marked.where("in_first_spell").groupBy(entity.key).agg(
-        F.expr("min(run) AS first_run"), F.expr(f"min_by({REJECT_REASON}, run) AS reason"), F.expr("max(run) AS last_run")
+    first_spells = marked.where("in_first_spell").groupBy(entity.key)
+    spells = first_spells.agg(
+        F.min("run").alias("first_run"), F.min_by(REJECT_REASON, "run").alias("reason"), F.max("run").alias("last_run")
     )
     batches = f"array({', '.join(literal(run.properties['batch_id']) for run in runs)})"
     return spells.selectExpr(

@@ -239,6 +239,8 @@ FROM (
 )
 """
 
+HIGH_VOLUME_CATEGORIES = f"SELECT * EXCLUDE (high_volume) FROM ({CATEGORY_PERFORMANCE}) WHERE high_volume"
+
 IMAGE = f"{', '.join(CUSTOMERS.columns)}, source_system"
 NEWEST_FIRST = "ORDER BY changed_at DESC NULLS LAST, change_id DESC"
 
@@ -259,6 +261,11 @@ MERGED_CUSTOMERS = f"WITH {CUSTOMER_VERSIONS} SELECT {IMAGE} FROM merged"
 
 FIRST_CUSTOMER_VERSIONS = f"WITH {CUSTOMER_VERSIONS} SELECT version, {IMAGE} FROM stored WHERE version <= 1"
 
+CUSTOMERS_BEFORE_LAST_BATCH = f"""
+WITH {CUSTOMER_VERSIONS}
+SELECT {IMAGE} FROM stored WHERE version = (SELECT greatest(max(version) - 1, 0) FROM versions)
+"""
+
 WIDENED_CUSTOMERS = f"""
 WITH {CUSTOMER_VERSIONS} SELECT {IMAGE} FROM (FROM newcomers UNION ALL BY NAME FROM shop_customers)
 """
@@ -282,7 +289,8 @@ CUSTOMER_WRITE_LOG = f"""
 WITH {CUSTOMER_VERSIONS},
 counts AS (
     SELECT (SELECT count(*) FROM shop_customers) AS seeded, count(*) AS final, count(change_id) AS source,
-           (SELECT count(*) FROM (SELECT {IMAGE} FROM stored WHERE version = 0 EXCEPT SELECT {IMAGE} FROM merged)) changed
+           (SELECT count(*)
+            FROM (SELECT {IMAGE} FROM stored WHERE version = 0 EXCEPT SELECT {IMAGE} FROM merged)) AS changed
     FROM merged
 )
 SELECT 0 AS version, 'WRITE' AS operation, seeded AS table_rows, 7 AS column_count, 0 AS rows_matched,

@@ -14,11 +14,11 @@ from tallyhouse.operators.sampling import sample_per_group
 from tallyhouse.operators.sketches import frequent_values
 from tallyhouse.quality import extracts, identity, landing, loads, rejects
 from tallyhouse.quality.screening import Screening, per_entity
-from tallyhouse.session import in_parallel
+from tallyhouse.runtime.scratch import scratch_folder
+from tallyhouse.runtime.session import in_parallel
 from tallyhouse.sources.csv import parse_lines, read_extract
 from tallyhouse.sources.dataset import export_shop_csv, raw_tables, read_table, shop_tables
 from tallyhouse.sources.feeds import LandingFeed, data_lines
-from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.sinks import publish_json, publish_parquet
 
 

@@ -10,8 +10,8 @@ from contextlib import contextmanager, suppress
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sources.files import Allotment
-from tallyhouse.sources.sinks import observed
+from tallyhouse.runtime.files import Allotment
+from tallyhouse.runtime.metrics import observed
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -3,16 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
 MAX_CONCURRENT_ACTIONS = 8
 
 SETTINGS = {
@@ -22,6 +18,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Above 2,000 shuffle partitions Spark keeps only average block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Every batch runs the same few hundred generated classes, more than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
@@ -52,11 +50,29 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(name)
 
 
-def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Run ``action`` for all items at once, so that one job's last tasks do not leave the cluster idle.
+@contextmanager
+def concurrently(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """Gives ``start(action, *arguments)``, so that one job's last tasks do not leave the cluster idle.
 
-    The jobs inherit the caller's job group and scheduler pool. Every action has ended before a failure is raised.
+    The jobs inherit the caller's job group and scheduler pool. The block ends when all of them have, and then
+    raises the first failure.
     """
+    started: list[Future] = []
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+
+        def start(action: Callable, *arguments: object) -> Future:
+            started.append(pool.submit(inheritable_thread_target(spark)(action), *arguments))
+            return started[-1]
+
+        yield start
+    for future in started:
+        future.result()
+
+
+def in_parallel[Item, Result](
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """The results of ``action`` for all items, computed concurrently."""
+    with concurrently(spark) as start:
+        futures = [start(action, item) for item in items]
     return [future.result() for future in futures]

@@ -13,9 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.entities import CUSTOMERS, ENTITIES, LOAD_TYPES, Entity, Tables, ddl
-from tallyhouse.session import in_parallel
+from tallyhouse.runtime.scratch import scratch_folder
+from tallyhouse.runtime.session import in_parallel
 from tallyhouse.sources.csv import write_csv
-from tallyhouse.sources.scratch import scratch_folder
 
 SCHEMAS = {
     **{f"shop_{entity.name}": ddl(entity.types) for entity in ENTITIES},

@@ -13,10 +13,13 @@ from pyspark.sql.types import StructType
 from tallyhouse.entities import ENTITIES, Entity, Tables, ddl
 from tallyhouse.functions.csv_text import is_blank
 from tallyhouse.operators.joins import union_all
+from tallyhouse.runtime.files import Folder
 from tallyhouse.sources.csv import parse_lines, read_csv
-from tallyhouse.sources.files import Folder
 from tallyhouse.sources.schemas import no_rows
 
+# Stands in for a batch while nothing has been delivered: loading it creates the tables and adds no rows.
+NO_BATCH = ""
+
 
 class Feed(Protocol):
     def batches(self) -> list[str]:
@@ -60,9 +63,9 @@ class CsvFeed:
 
     def read(self, entity: Entity, batch_id: str | None = None) -> DataFrame:
         if batch_id is None:
-            return union_all(self.read(entity, batch) for batch in self.batches() or [""])
+            return union_all(self.read(entity, batch) for batch in self.batches() or [NO_BATCH])
         folder = "" if self._is_batch("") else batch_id
-        if not self._is_batch(folder):
+        if batch_id != NO_BATCH and not self._is_batch(folder):
             raise FileNotFoundError(f"no CSV deliveries in {self._root.uri}/{folder}")
         paths = [f"{self._root.uri}/{folder}/{name}" for name in self._deliveries(folder, [entity])]
         if paths:
@@ -107,7 +110,7 @@ class HistoryFeed:
 
     def split_last(self) -> tuple[Tables, Tables]:
         """The history before its last batch, and that batch."""
-        is_last = F.col("batch_id") == max(self.batches(), default="")
+        is_last = F.col("batch_id") == max(self.batches(), default=NO_BATCH)
         return self._history.where(~is_last), self._history.where(is_last)
 
 

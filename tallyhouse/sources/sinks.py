@@ -6,10 +6,10 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tallyhouse.errors import VerificationError
+from tallyhouse.runtime.metrics import observed
 
 # Spark's default JSON formats stop at milliseconds.
 JSON_OPTIONS = {
@@ -27,12 +27,6 @@ class Published:
     metrics: Mapping[str, Any]
 
 
-def observed(rows: DataFrame, metrics: Mapping[str, str]) -> tuple[DataFrame, Observation]:
-    """Attach SQL aggregates that the next action on the returned rows computes on its way, without a second scan."""
-    observation = Observation()
-    return rows.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in metrics.items())), observation
-
-
 def publish_parquet(rows: DataFrame, path: str, metrics: Mapping[str, str] | None = None) -> Published:
     """Overwrite a Parquet folder, and fail unless it then holds as many rows as were written."""
     return _publish(rows, path, "parquet", {}, metrics or {})

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import json
 import re
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.errors import VersionUnavailableError, WriteConflictError
-from tallyhouse.sources.files import Folder
+from tallyhouse.runtime.files import Folder
 
 PARTITION_COLUMN = "table_partition"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -56,6 +56,15 @@ class Version:
     def partitions(self) -> set[str]:
         return set(map(partition_of, self.parts))
 
+    @property
+    def layout(self) -> dict[str, str]:
+        return {PARTITION_COLUMN: self.partition_by} if self.partition_by else {}
+
+    def successor(self, operation: str, schema: StructType) -> Version:
+        """A draft of the next version, so far with the same rows."""
+        columns = schema.toNullable().jsonValue()["fields"]
+        return replace(self, number=self.number + 1, operation=operation, columns=columns, metrics={}, change_parts=[])
+
 
 class VersionLog:
     """A version exists from the moment its file does, so readers never see a half-written table."""

@@ -1,17 +1,15 @@
 """Tables with a history, kept as plain Parquet folders.
 
-Every write is an ordinary Spark job into a new folder, followed by a note of which folders now make up the table.
-Nothing is changed in place, so earlier versions stay readable and a failed job changes nothing. A table has one
-writer at a time.
+A write has two steps. *Staging* is an ordinary Spark job into a new folder; *committing* notes which folders now
+make up the table. Nothing is changed in place, so earlier versions stay readable and a failed job changes nothing.
+A job that feeds several tables can stage them all before it commits any. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -20,9 +18,10 @@ from tallyhouse.errors import VersionUnavailableError, WriteConflictError
 from tallyhouse.functions.text import quoted
 from tallyhouse.operators.dedupe import latest_per_key
 from tallyhouse.operators.merge import ADDS_ROW, CHANGE_TYPES, REMOVES_ROW, MergeRule, classify_changes
-from tallyhouse.sources.files import Allotment, Folder
-from tallyhouse.sources.schemas import admit, no_rows
-from tallyhouse.sources.sinks import observed
+from tallyhouse.runtime.files import Folder
+from tallyhouse.runtime.metrics import observed
+from tallyhouse.sources.schemas import admit
+from tallyhouse.sources.table_files import FILE_CHECKSUM, TableFiles
 from tallyhouse.sources.version_log import PARTITION_COLUMN, Version, VersionLog, partition_of
 
 Properties = Mapping[str, str | int | None]
@@ -30,23 +29,16 @@ Properties = Mapping[str, str | int | None]
 # Among the changes of a merge, new and updated rows get folders of their own, which become part of the table.
 TABLE_ROWS = "/is_table_row=true"
 
-# Rows carry a checksum of their file's name through a merge, as the name itself would double the shuffle.
-# Two files with one checksum only mean that a file is rewritten needlessly.
-FILE_CHECKSUM = "crc32(substring_index(_metadata.file_path, '/', -2))"
-
-
-def _file_checksum(uri: str) -> int:
-    return zlib.crc32("/".join(uri.split("/")[-2:]).encode())
-
 
 @dataclass(frozen=True)
 class PendingMerge:
-    """A merge that is worked out and stored, but not yet part of the table.
+    """A merge whose changes are worked out and stored, but not yet applied to the table's ``target`` rows.
 
     ``changes`` holds the inserted, updated, deleted and skipped source rows with their ``change_type``, and
     ``set_aside`` only the last two kinds.
     """
 
+    target: DataFrame
     changes: DataFrame
     set_aside: DataFrame
     key: str
@@ -61,7 +53,7 @@ class VersionedTable:
         self.spark = spark
         self.path = str(path)
         self.log = VersionLog(spark, path)
-        self._data = Allotment(spark, f"{path}/data")
+        self._data = TableFiles(spark, f"{path}/data")
 
     @property
     def latest(self) -> Version:
@@ -79,14 +71,14 @@ class VersionedTable:
         """The rows of the latest or a given version; only those of ``partitions``, if these are named."""
         state = self._readable(version)
         parts = [part for part in state.parts if partitions is None or partition_of(part) in partitions]
-        return self._scan(parts, state.schema)
+        return self._data.scan(parts, state.schema)
 
-    def read_appended(self, since: int) -> DataFrame | None:
+    def read_appended(self, since: int, until: int | None = None) -> DataFrame | None:
         """The rows added after version ``since``; None if rows were also replaced or rewritten."""
-        state, before = self._readable(None), set(self.log.get(since).parts)
+        state, before = self._readable(until), set(self.log.get(since).parts)
         if not before.issubset(state.parts):
             return None
-        return self._scan([part for part in state.parts if part not in before], state.schema)
+        return self._data.scan([part for part in state.parts if part not in before], state.schema)
 
     def read_changes(self, since: int, until: int | None = None, notes: Sequence[str] = ()) -> DataFrame | None:
         """The changes that were merged after version ``since``, with ``notes`` given as ``name type``.
@@ -98,7 +90,7 @@ class VersionedTable:
         if since + 1 < self.log.oldest_readable() or any(v.operation not in ("MERGE", "COMPACT") for v in versions):
             return None
         schema = StructType([*self.latest.schema, *StructType.fromDDL(", ".join(["change_type string", *notes]))])
-        return self._scan([part for version in versions for part in version.change_parts], schema)
+        return self._data.scan([part for version in versions for part in version.change_parts], schema)
 
     def create(self, rows: DataFrame, partition_by: str | None = None) -> Version:
         """Write the first version, and refuse if there is one."""
@@ -109,19 +101,15 @@ class VersionedTable:
         """Start the table from existing Parquet data without copying it. That data is never changed or removed."""
         self._require_absent()
         parts = [Folder(self.spark, parquet_path).uri]
-        draft = self._draft("WRITE", schema)
-        return self._publish(replace(draft, parts=parts, row_count=self._scan(parts, schema).count()))
+        row_count = self._data.scan(parts, schema).count()
+        return self.commit(replace(self.latest.successor("WRITE", schema), parts=parts, row_count=row_count))
 
     def overwrite(
-        self,
-        rows: DataFrame,
-        partition_by: str | None = None,
-        metrics: Mapping[str, str] | None = None,
-        properties: Properties | None = None,
+        self, rows: DataFrame, partition_by: str | None = None, properties: Properties | None = None
     ) -> Version:
-        """Replace all rows and the schema. ``partition_by`` is a SQL expression; ``metrics`` are SQL counters."""
-        draft = replace(self._draft("WRITE", rows.schema), partition_by=partition_by, parts=[], row_count=0)
-        return self._publish(self._add_rows(draft, rows, metrics), properties)
+        """Replace all rows and the schema. ``partition_by`` is a SQL expression."""
+        draft = replace(self.latest.successor("WRITE", rows.schema), partition_by=partition_by, parts=[], row_count=0)
+        return self.commit(self._add_rows(draft, rows), properties)
 
     def append(
         self,
@@ -129,7 +117,6 @@ class VersionedTable:
         partition_by: str | None = None,
         replace_partitions: Collection[str] = (),
         allow_new_columns: bool = False,
-        metrics: Mapping[str, str] | None = None,
         properties: Properties | None = None,
     ) -> Version:
         """Add rows that fit the stored schema, creating the table with ``partition_by`` if it is absent.
@@ -137,16 +124,7 @@ class VersionedTable:
         The stored rows of ``replace_partitions`` leave in the same step; other partitions are not rewritten.
         ``allow_new_columns`` widens the schema for this write only, and older rows then read null there.
         """
-        if not self.exists():
-            return self.overwrite(rows, partition_by, metrics, properties)
-        if replace_partitions and not self.latest.partition_by:
-            raise WriteConflictError(f"{self.path} has no partitions to replace")
-        draft = self._draft("WRITE", admit(self.latest.schema, rows.schema, allow_new_columns))
-        leaving = {part for part in draft.parts if partition_of(part) in replace_partitions}
-        if leaving:
-            remaining_rows = draft.row_count - self._scan(leaving, draft.schema).count()
-            draft = replace(draft, parts=[p for p in draft.parts if p not in leaving], row_count=remaining_rows)
-        return self._publish(self._add_rows(draft, rows, metrics), properties)
+        return self.commit(self.stage_append(rows, partition_by, replace_partitions, allow_new_columns), properties)
 
     def merge(
         self,
@@ -162,81 +140,109 @@ class VersionedTable:
         With ``newer_by``, the greatest row of a key wins, be it a source row or the stored one. Without it,
         a key may come only once. Null keys are refused, since merging them again would double them.
         """
-        unique = latest_per_key(source, [key], newer_by, count_as="_copies")
         ambiguous = f"count_if({quoted(key)} IS NULL OR {'false' if newer_by else '_copies > 1'})"
-        counters = {"ambiguous": ambiguous, **(metrics or {})}
-        pending = self.prepare_merge(
-            unique, MergeRule(key, newer_by), {"_copies": "_copies"}, counters, allow_new_columns
+        rule = MergeRule(
+            key, newer_by, notes={"_copies": "_copies"}, metrics={"ambiguous": ambiguous, **(metrics or {})}
         )
+        unique = latest_per_key(source, [key], newer_by, count_as="_copies")
+        pending = self.prepare_merge(unique, source, rule, allow_new_columns)
         if pending.draft.metrics.pop("ambiguous"):
             raise WriteConflictError(f"the source for {self.path} has null or repeated values of {key}")
-        return self.commit(pending, properties)
+        return self.commit(self.stage_merge(pending), properties)
 
-    def prepare_merge(
+    def stage_append(
         self,
-        source: DataFrame,
-        rule: MergeRule,
-        notes: Mapping[str, str],
-        metrics: Mapping[str, str] | None = None,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        replace_partitions: Collection[str] = (),
         allow_new_columns: bool = False,
+        metrics: Mapping[str, str] | None = None,
+    ) -> Version:
+        """The version that ``append`` would commit. ``metrics`` are SQL counters to record with it."""
+        stored = self.latest
+        if stored.number < 0:
+            draft = replace(stored.successor("WRITE", rows.schema), partition_by=partition_by)
+            return self._add_rows(draft, rows, metrics)
+        if replace_partitions and not stored.partition_by:
+            raise WriteConflictError(f"{self.path} has no partitions to replace")
+        draft = stored.successor("WRITE", admit(stored.schema, rows.schema, allow_new_columns))
+        leaving = {part for part in stored.parts if partition_of(part) in replace_partitions}
+        if leaving:
+            remaining_rows = stored.row_count - self._data.scan(leaving, stored.schema).count()
+            draft = replace(draft, parts=[p for p in stored.parts if p not in leaving], row_count=remaining_rows)
+        return self._add_rows(draft, rows, metrics)
+
+    def prepare_merge(
+        self, source: DataFrame, source_keys: DataFrame, rule: MergeRule, allow_new_columns: bool = False
     ) -> PendingMerge:
-        """The first half of a merge, for jobs that derive other tables from its changes before they ``commit``.
+        """Work out the changes of a merge, for jobs that derive other tables from them before they commit.
 
-        The source has one row per non-null key. ``notes`` are columns of the changes that do not become columns
-        of the table; they and ``metrics`` are SQL over the result of ``classify_changes``.
+        ``source`` has one row per non-null key. ``source_keys`` is a table that is cheap to read and has all of
+        these keys, and possibly more. The stored rows are first cut down to them: when they are few, Spark
+        broadcasts them and the table is never shuffled.
         """
-        stored, schema = self.latest, source.drop(*notes).schema
-        if self.exists():
+        stored, schema = self.latest, source.drop(*rule.notes).schema
+        if stored.number >= 0:
             schema = admit(stored.schema, schema, allow_new_columns, allow_missing_columns=False)
-        draft = self._draft("MERGE", schema)
-        target = self._scan(stored.parts, schema)
+        target = self._data.scan(stored.parts, schema)
         located = target.selectExpr("*", f"{FILE_CHECKSUM if stored.parts else '0L'} AS _file")
+        matched = located.join(source_keys.select(quoted(rule.key)).distinct(), rule.key, "left_semi")
         classified, observation = observed(
-            self._clustered(classify_changes(located, source, rule), draft),
+            _clustered(classify_changes(matched, source, rule), stored),
             {
                 "touched": f"collect_set(IF({REMOVES_ROW}, previous._file, NULL))",
                 **{name: f"count_if(change_type = '{name}')" for name in CHANGE_TYPES},
-                **(metrics or {}),
+                **rule.metrics,
             },
         )
         changes = classified.where("change_type NOT IN ('unchanged', 'stale')").selectExpr(
-            *map(quoted, schema.names), "change_type", *(f"{sql} AS {name}" for name, sql in notes.items())
+            *map(quoted, schema.names), "change_type", *(f"{sql} AS {name}" for name, sql in rule.notes.items())
         )
-        change_parts = self._write(changes, {"is_table_row": ADDS_ROW, **self._layout(draft)})
+        change_parts = self._data.write(changes, {"is_table_row": ADDS_ROW, **stored.layout})
         counts = dict(observation.get)
         touched = set(counts.pop("touched"))
-        draft = replace(
-            draft,
-            change_parts=change_parts,
-            metrics=counts,
-            row_count=stored.row_count + counts["insert"] - counts["delete"],
+        row_count = stored.row_count + counts["insert"] - counts["delete"]
+        draft = stored.successor("MERGE", schema)
+        return PendingMerge(
+            target=target,
+            changes=self._data.scan(change_parts, changes.schema),
+            set_aside=self._data.scan([part for part in change_parts if TABLE_ROWS not in part], changes.schema),
+            key=rule.key,
+            draft=replace(draft, change_parts=change_parts, metrics=counts, row_count=row_count),
+            touched_files=self._data.files_with(touched, target),
         )
-        files = [self._part(uri) for uri in target.inputFiles() if _file_checksum(uri) in touched] if touched else []
-        set_aside = self._scan([part for part in change_parts if TABLE_ROWS not in part], changes.schema)
-        return PendingMerge(self._scan(change_parts, changes.schema), set_aside, rule.key, draft, files)
 
-    def commit(self, merge: PendingMerge, properties: Properties | None = None) -> Version:
-        """Finish a merge. Only the files that hold an updated or deleted row are rewritten."""
+    def stage_merge(self, merge: PendingMerge) -> Version:
+        """The version with a merge applied. Only the files that hold an updated or deleted row are rewritten."""
         draft, touched = merge.draft, set(merge.touched_files)
         opened = {file.rpartition("/")[0] for file in touched}.intersection(draft.parts)
-        parts = [part for part in (*draft.parts, *self._files(opened)) if part not in touched and part not in opened]
+        stored_parts = [*draft.parts, *self._data.files(opened, draft.schema)]
+        parts = [part for part in stored_parts if part not in touched and part not in opened]
         parts += [part for part in draft.change_parts if TABLE_ROWS in part]
         if touched:
             replaced_keys = merge.changes.where(REMOVES_ROW).select(quoted(merge.key))
-            neighbours = self._scan(touched, draft.schema).join(replaced_keys, merge.key, "left_anti")
-            parts += self._write(self._clustered(neighbours, draft), self._layout(draft))
-        return self._publish(replace(draft, parts=parts), properties)
+            neighbours = self._data.scan(touched, draft.schema).join(replaced_keys, merge.key, "left_anti")
+            parts += self._data.write(_clustered(neighbours, draft), draft.layout)
+        return replace(draft, parts=parts)
+
+    def commit(self, staged: Version, properties: Properties | None = None) -> Version:
+        """Make a staged version the latest. This fails if another write has been committed since it was staged."""
+        now = datetime.now(UTC).isoformat()
+        version = replace(staged, committed_at=now, properties={**staged.properties, **(properties or {})})
+        self.log.add(version)
+        return version
 
     def compact(self) -> Version:
         """Rewrite the same rows into files of even size, after many small writes."""
-        draft = replace(self._draft("COMPACT", self._readable(None).schema), parts=[], row_count=0)
-        rows = self._clustered(self.read(), draft) if draft.partition_by else self.read().hint("rebalance")
-        return self._publish(replace(self._add_rows(draft, rows, None), metrics={}))
+        stored = self._readable(None)
+        rows = _clustered(self.read(), stored) if stored.partition_by else self.read().hint("rebalance")
+        draft = replace(stored.successor("COMPACT", stored.schema), parts=[], row_count=0)
+        return self.commit(replace(self._add_rows(draft, rows), metrics={}))
 
     def restore(self, version: int) -> Version:
         """Make the rows, schema and properties of an earlier version current again, as a new version."""
         earlier, number = self._readable(version), self.latest.number + 1
-        return self._publish(replace(earlier, number=number, operation="RESTORE", metrics={}, change_parts=[]))
+        return self.commit(replace(earlier.successor("RESTORE", earlier.schema), number=number))
 
     def expire(self, keep: int) -> list[str]:
         """Make all but the newest ``keep`` versions unreadable, and free the files that only they needed.
@@ -249,81 +255,40 @@ class VersionedTable:
         oldest, end = self.log.oldest_readable(), self.latest.number + 1
         if end - keep <= oldest:
             return []
-        unneeded = sorted(self._files_of(range(oldest, end - keep)) - self._files_of(range(end - keep, end)))
+        unneeded = self._files_of(range(oldest, end - keep)) - self._files_of(range(end - keep, end))
         self.log.expire_before(end - keep)
-        for file in filter(self._data.owns, unneeded):
-            self._data.remove(file)
-        return [self._location(file) for file in unneeded if not self._data.owns(file)]
+        return self._data.release(unneeded)
 
     def _require_absent(self) -> None:
         if self.exists():
             raise WriteConflictError(f"{self.path} already exists")
 
     def _readable(self, number: int | None) -> Version:
-        if not self.exists():
+        latest = self.latest
+        if latest.number < 0:
             raise VersionUnavailableError(f"there is no table at {self.path}")
         if number is None:
-            return self.latest
+            return latest
         version = self.log.get(number)
         if number < self.log.oldest_readable():
             raise VersionUnavailableError(f"version {number} of {self.path} has expired")
         return version
 
-    def _draft(self, operation: str, schema: StructType) -> Version:
-        state, columns = self.latest, schema.toNullable().jsonValue()["fields"]
-        return replace(
-            state, number=state.number + 1, operation=operation, columns=columns, metrics={}, change_parts=[]
-        )
-
-    def _publish(self, draft: Version, properties: Properties | None = None) -> Version:
-        now = datetime.now(UTC).isoformat()
-        version = replace(draft, committed_at=now, properties={**draft.properties, **(properties or {})})
-        self.log.add(version)
-        return version
-
-    def _add_rows(self, draft: Version, rows: DataFrame, metrics: Mapping[str, str] | None) -> Version:
+    def _add_rows(self, draft: Version, rows: DataFrame, metrics: Mapping[str, str] | None = None) -> Version:
         counted, observation = observed(rows, {"insert": "count(*)", **(metrics or {})})
-        written = self._write(counted, self._layout(draft))
+        written = self._data.write(counted, draft.layout)
         counts = dict(observation.get)
         parts = [*draft.parts, *written] if counts["insert"] else draft.parts
         return replace(draft, parts=parts, row_count=draft.row_count + counts["insert"], metrics=counts)
 
-    @staticmethod
-    def _layout(version: Version) -> dict[str, str]:
-        return {PARTITION_COLUMN: version.partition_by} if version.partition_by else {}
-
-    @staticmethod
-    def _clustered(rows: DataFrame, version: Version) -> DataFrame:
-        """Gather each partition's rows, so that not every task writes a file into every partition."""
-        if not version.partition_by:
-            return rows
-        labelled = rows.selectExpr("*", f"{version.partition_by} AS {PARTITION_COLUMN}")
-        return labelled.hint("rebalance", PARTITION_COLUMN).drop(PARTITION_COLUMN)
-
-    def _write(self, rows: DataFrame, layout: Mapping[str, str]) -> list[str]:
-        """Write a new folder with one level of subfolders per ``layout`` expression, and return the innermost."""
-        folders = [self._data.new_subfolder("rows")]
-        labelled = rows.selectExpr("*", *(f"{sql} AS {name}" for name, sql in layout.items()))
-        labelled.write.partitionBy(*layout).parquet(self._location(folders[0]))
-        for _ in layout:
-            folders = [f"{folder}/{name}" for folder in folders for name in self._data.names(folder)]
-        return folders
-
-    def _scan(self, parts: Collection[str], schema: StructType) -> DataFrame:
-        if not parts:
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*map(self._location, sorted(parts)))
-
-    def _files(self, parts: Collection[str]) -> list[str]:
-        return [self._part(uri) for uri in self._scan(parts, self.latest.schema).inputFiles()] if parts else []
-
     def _files_of(self, numbers: range) -> set[str]:
-        versions = map(self.log.get, numbers)
-        return set(self._files({part for v in versions for part in (*v.parts, *v.change_parts)}))
+        parts = {part for version in map(self.log.get, numbers) for part in (*version.parts, *version.change_parts)}
+        return set(self._data.files(parts, self.latest.schema))
 
-    def _location(self, part: str) -> str:
-        """Parts are relative to the table, so that it can be moved; only adopted data has a full address."""
-        return part if ":/" in part else f"{self._data.uri}/{part}"
 
-    def _part(self, uri: str) -> str:
-        return unquote(uri).replace(":///", ":/", 1).removeprefix(f"{self._data.uri}/")
+def _clustered(rows: DataFrame, version: Version) -> DataFrame:
+    """Gather each partition's rows, so that not every task writes a file into every partition."""
+    if not version.partition_by:
+        return rows
+    labelled = rows.selectExpr("*", f"{version.partition_by} AS {PARTITION_COLUMN}")
+    return labelled.hint("rebalance", PARTITION_COLUMN).drop(PARTITION_COLUMN)

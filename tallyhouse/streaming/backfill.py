@@ -8,9 +8,9 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.text import literal
-from tallyhouse.session import in_parallel
+from tallyhouse.runtime.scratch import scratch_folder
+from tallyhouse.runtime.session import in_parallel
 from tallyhouse.sources.feeds import batch_ids
-from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.streaming.runner import Inbox
 
 Result = TypeVar("Result")

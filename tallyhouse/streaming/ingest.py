@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.entities import ENTITIES, Entity, Tables
 from tallyhouse.operators.cleaning import split_valid, validate
 from tallyhouse.plans.bronze import BronzeLayer, with_load_time
-from tallyhouse.session import default_settings, in_parallel
+from tallyhouse.runtime.session import default_settings, in_parallel
 from tallyhouse.sources.csv import parse_lines
 from tallyhouse.sources.feeds import data_lines
 from tallyhouse.sources.versioned import VersionedTable
@@ -54,23 +54,33 @@ def quarantine_invalid(
     return outputs[0].read(), outputs[1].read()
 
 
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, in the micro-batch that first brings it.
+
+    ``dropDuplicates`` would send every copy of a row to the same task, whereas an aggregate folds them before the
+    shuffle. Micro-batches are told apart by their clock, which Spark keeps in the checkpoint for a repeat.
+    """
+    sightings = stream.withColumn("_seen_at", F.current_timestamp()).groupBy(stream.columns)
+    return sightings.agg(F.expr("min(_seen_at) = max(_seen_at) AS _is_new")).where("_is_new").drop("_is_new")
+
+
 def drop_redeliveries(spark: SparkSession, inbox: Inbox, entity: Entity, output_dir: str) -> DataFrame:
     """Append each distinct version of a record to ``versions`` when it is first seen, however late a repeat comes.
 
     Rows without a key go to ``set_aside``. No watermark applies, so the state holds every version.
     """
+    versions, set_aside = (VersionedTable(spark, f"{output_dir}/{name}") for name in ("versions", "set_aside"))
+    has_key = F.col(entity.key).isNotNull()
+
+    def handle(passed: DataFrame, epoch: Epoch) -> None:
+        # The state is saved as the rows are computed, so compute all of them even if both tables are up to date.
+        passed.count()
+        epoch.append(versions, passed.where(has_key).select(entity.columns))
+        epoch.append(set_aside, passed.where(~has_key))
+
     rows = inbox.read(spark, f"raw_{entity.name}")
-    versions = rows.where(f"{entity.key} IS NOT NULL").select(entity.columns).dropDuplicates()
-    outputs = {"versions": versions, "set_aside": rows.where(f"{entity.key} IS NULL")}
+    new_versions = first_sightings(rows.where(has_key).select(entity.columns))
+    stream = union_all([rows.where(~has_key), new_versions], fill_missing=True)
     with default_settings(spark, LARGE_STATE_SETTINGS):
-        running = [
-            inbox.writer(stream, f"{output_dir}/checkpoint/{name}").start(f"{output_dir}/{name}", format="parquet")
-            for name, stream in outputs.items()
-        ]
-    try:
-        for query in running:
-            query.awaitTermination()
-    finally:
-        for query in running:
-            query.stop()
-    return spark.read.schema(versions.schema).parquet(f"{output_dir}/versions")
+        follow(inbox, stream, f"{output_dir}/checkpoint", handle)
+    return versions.read()

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.entities import ENTITIES, ORDER_ITEMS, ORDERS, REJECT_REASON
 from tallyhouse.operators.joins import union_all
+from tallyhouse.runtime.scratch import scratch_folder
 from tallyhouse.sources.dataset import read_table, shop_tables
-from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.streaming import ingest, reports, upserts
 from tallyhouse.streaming.backfill import backfill
 

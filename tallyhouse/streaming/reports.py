@@ -19,7 +19,7 @@ from tallyhouse.operators.cleaning import IS_VALID, validate
 from tallyhouse.operators.dedupe import latest_per_key
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.merge import MergeRule
-from tallyhouse.sources.scratch import staged
+from tallyhouse.runtime.scratch import staged
 from tallyhouse.sources.versioned import VersionedTable
 from tallyhouse.streaming.runner import Epoch, Inbox, follow, rows_of
 
@@ -63,18 +63,18 @@ def follow_order_status(spark: SparkSession, inbox: Inbox, output_dir: str) -> D
     report, current = (VersionedTable(spark, f"{output_dir}/{name}") for name in ("daily_status", "current_orders"))
     keys = ["order_date", "order_status"]
     recency = ["ingested_at", "customer_id", *keys]
+    rule = MergeRule(ORDERS.key, recency, notes={f"old_{name}": f"previous.{name}" for name in keys})
 
     def handle(orders: DataFrame, epoch: Epoch) -> None:
         if not epoch.is_due(current):
             return
-        former = {f"old_{name}": f"previous.{name}" for name in keys}
-        merge = current.prepare_merge(latest_per_key(orders, [ORDERS.key], recency), MergeRule(ORDERS.key, recency), former)
+        merge = current.prepare_merge(latest_per_key(orders, [ORDERS.key], recency), orders, rule)
         moves = merge.changes.selectExpr(
             "stack(2, order_date, order_status, 1L, old_order_date, old_order_status, -1L)"
             " AS (order_date, order_status, order_count)"
         )
         epoch.overwrite(report, _added_up(moves.where("order_date IS NOT NULL"), report, keys).where("order_count > 0"))
-        current.commit(merge, epoch.mark)
+        current.commit(current.stage_merge(merge), epoch.mark)
 
     valid = validate(inbox.read(spark, "raw_orders"), ORDERS).where(IS_VALID).select(ORDERS.key, *recency)
     follow(inbox, valid, f"{output_dir}/checkpoint", handle)

@@ -6,7 +6,6 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.operators.joins import union_all
 from tallyhouse.sources.dataset import SCHEMAS
@@ -37,9 +36,9 @@ class Inbox:
         tagged = (self.read(spark, table).selectExpr(f"struct(*) AS {table}") for table in tables)
         return union_all(tagged, fill_missing=True)
 
-    def writer(self, stream: DataFrame, checkpoint_dir: str) -> DataStreamWriter:
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return stream.writeStream.option("checkpointLocation", checkpoint_dir).trigger(**trigger)
+    @property
+    def trigger(self) -> dict[str, str | bool]:
+        return {"processingTime": self.interval} if self.interval else {"availableNow": True}
 
 
 def rows_of(batch: DataFrame, table: str) -> DataFrame:
@@ -74,7 +73,7 @@ class Epoch:
 
 
 def follow(inbox: Inbox, stream: DataFrame, checkpoint_dir: str, handle: Callable[[DataFrame, Epoch], None]) -> None:
-    """Pass each micro-batch to ``handle`` until the stream ends.
+    """Pass each micro-batch, or the groups that it changes in an aggregate, to ``handle`` until the stream ends.
 
     Inside ``handle`` the rows are an ordinary DataFrame, so its joins get adaptive execution and with it the
     splitting of hot keys, which Spark's stateful stream operators lack.
@@ -88,4 +87,9 @@ def follow(inbox: Inbox, stream: DataFrame, checkpoint_dir: str, handle: Callabl
         finally:
             rows.unpersist()
 
-    inbox.writer(stream, checkpoint_dir).foreachBatch(on_batch).start().awaitTermination()
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
+    query = writer.trigger(**inbox.trigger).foreachBatch(on_batch).start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()

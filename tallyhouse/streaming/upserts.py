@@ -9,7 +9,7 @@ from tallyhouse.plans.bronze import BronzeLayer
 from tallyhouse.plans.customer_table import CustomerTable, unaddressed
 from tallyhouse.plans.gold import GoldLayer
 from tallyhouse.plans.silver import SilverLayer
-from tallyhouse.session import in_parallel
+from tallyhouse.runtime.session import in_parallel
 from tallyhouse.sources.versioned import VersionedTable
 from tallyhouse.streaming.runner import Epoch, Inbox, follow, rows_of
 

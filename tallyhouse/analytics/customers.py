@@ -11,6 +11,12 @@ from tallyhouse.operators.quantiles import with_quantile_scores
 from tallyhouse.operators.timelines import value_as_of
 from tallyhouse.runtime.scratch import materialise
 
+RATED_MEASURES = {
+    "recency_score": "unix_date(last_order_date)",
+    "frequency_score": "order_count",
+    "spend_score": "net_spend",
+}
+
 
 def customer_summary(lines: DataFrame) -> DataFrame:
     """Orders and lifetime value of every customer with a sales line."""
@@ -28,8 +34,7 @@ def buying_profile(lines: DataFrame) -> DataFrame:
 def rfm_scores(lines: DataFrame) -> DataFrame:
     """The buying profile with a score from 1 to 5 for recency, frequency and spend, by exact quintiles."""
     profile = materialise(buying_profile(lines), "buying-profile")
-    rated = {"recency_score": "unix_date(last_order_date)", "frequency_score": "order_count", "spend_score": "net_spend"}
-    return with_quantile_scores(profile, rated, levels=5)
+    return with_quantile_scores(profile, RATED_MEASURES, levels=5)
 
 
 def cohort_retention(orders: DataFrame) -> DataFrame:

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession
+from types import ModuleType
 
 from tallyhouse.analytics import queries as analytics
 from tallyhouse.models import queries as models
@@ -13,9 +12,15 @@ from tallyhouse.plans import queries as plans
 from tallyhouse.quality import queries as quality
 from tallyhouse.streaming import queries as streaming
 
-QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    name: function
-    for module in (plans, analytics, quality, streaming, models)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
+
+def public_functions(*modules: ModuleType) -> dict[str, Callable]:
+    """The functions that some modules define themselves, in their order there."""
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+QUERIES = public_functions(plans, analytics, quality, streaming, models)

@@ -12,7 +12,8 @@ from functools import cache
 
 from pyspark.sql import Column, DataFrame
 
-from tallyhouse.functions.text import capitalised, is_email, lenient_date, lower_cased, trimmed
+from tallyhouse.errors import UsageError
+from tallyhouse.functions.text import capitalised, is_email, lenient_date, lower_cased, quoted, trimmed
 
 LOAD_TYPES = {"ingested_at": "timestamp_ntz", "source_file": "string", "batch_id": "string"}
 REJECT_REASON = "reject_reason"
@@ -20,7 +21,7 @@ REJECT_REASON = "reject_reason"
 
 def ddl(types: Mapping[str, str]) -> str:
     """A schema in the text form that Spark's readers accept."""
-    return ", ".join(f"{name} {kind}" for name, kind in types.items())
+    return ", ".join(f"{quoted(name)} {kind}" for name, kind in types.items())
 
 
 @dataclass(frozen=True, eq=False, repr=False)
@@ -53,6 +54,11 @@ class Entity:
     def file_name(self) -> str:
         return f"{self.name}.csv"
 
+    @property
+    def file_pattern(self) -> str:
+        """Matches this entity's deliveries, such as ``orders.csv``, ``orders_north.csv`` or ``orders.csv.gz``."""
+        return f"{self.name}*.csv*"
+
     @property
     def raw_types(self) -> dict[str, str]:
         """Types on arrival. Dates stay text, so that a bad date becomes a named reject and not a lost value."""
@@ -183,6 +189,13 @@ GENERATIONS = ((CUSTOMERS, PRODUCTS), (ORDERS,), (ORDER_ITEMS,))
 ENTITIES = tuple(entity for generation in GENERATIONS for entity in generation)
 
 
+def entity_named(name: str) -> Entity:
+    for entity in ENTITIES:
+        if entity.name == name:
+            return entity
+    raise UsageError(f"there is no entity named {name}")
+
+
 class Tables:
     """One DataFrame per entity, each opened when it is first used."""
 
@@ -194,3 +207,6 @@ class Tables:
 
     def where(self, condition: Column) -> Tables:
         return Tables(lambda entity: self[entity].where(condition))
+
+    def replacing(self, replaced: Entity, rows: DataFrame) -> Tables:
+        return Tables(lambda entity: rows if entity is replaced else self[entity])

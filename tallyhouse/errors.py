@@ -7,6 +7,10 @@ class TallyhouseError(Exception):
     """Base class of this library's errors."""
 
 
+class UsageError(TallyhouseError, ValueError):
+    """An argument names something that does not exist, or is out of range."""
+
+
 class VerificationError(TallyhouseError):
     """A job checked its own output and found it wrong."""
 

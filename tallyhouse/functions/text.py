@@ -45,5 +45,10 @@ def lenient_date(text: str) -> str:
     return f"try_cast({text} AS date)"
 
 
+def from_uri(text: str) -> str:
+    """A piece of a file's address without its escapes. Unlike in a web form, a plus sign stands for itself."""
+    return f"url_decode(replace({text}, '+', '%2B'))"
+
+
 def month_of(date: str) -> str:
     return f"date_format({date}, 'yyyy-MM')"

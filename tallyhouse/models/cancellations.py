@@ -35,9 +35,9 @@ def order_features(tables: Tables) -> DataFrame:
     orders = tables[ORDERS].where("order_status IS NOT NULL AND order_date IS NOT NULL")
     accounts = tables[CUSTOMERS].select("customer_id", "segment", "signup_date")
     discounts = tables[ORDER_ITEMS].groupBy("order_id").agg(F.expr("double(avg(discount_pct)) AS mean_discount"))
-    return lookup(orders, accounts, "customer_id", "left").join(discounts, "order_id", "left").selectExpr(
-        "order_id", "order_date", f"{IS_CANCELLED} AS cancelled", *(f"{sql} AS {name}" for name, sql in FEATURES.items())
-    )
+    facts = lookup(orders, accounts, "customer_id", "left").join(discounts, "order_id", "left")
+    features = (f"{sql} AS {name}" for name, sql in FEATURES.items())
+    return facts.selectExpr("order_id", "order_date", f"{IS_CANCELLED} AS cancelled", *features)
 
 
 def train(features: DataFrame) -> tuple[PipelineModel, float]:

@@ -41,11 +41,12 @@ def forecast_demand(lines: DataFrame, start: date, days: int = 28) -> Outcome:
         F.expr(f"sum(units * pow({LEVEL_DECAY}, weeks_ago)) / ({all_weights}) AS weekly_units")
     )
     rhythm = history.groupBy("weekday").agg(F.expr(f"sum(units * pow({RHYTHM_DECAY}, weeks_ago)) AS weight"))
+    shares = rhythm.selectExpr("weekday", "try_divide(weight, sum(weight) OVER ()) AS share")
     last_week = daily.where("day BETWEEN -7 AND -1").selectExpr("category", "day + 7 AS weekday", "units AS repeated")
 
     horizon = levels.selectExpr("*", f"explode(sequence(0, {days - 1})) AS day").selectExpr("*", "day % 7 AS weekday")
     compared = (
-        horizon.join(rhythm.selectExpr("weekday", "try_divide(weight, sum(weight) OVER ()) AS share"), "weekday", "left")
+        horizon.join(shares, "weekday", "left")
         .join(last_week, ["category", "weekday"], "left")
         .join(daily, ["category", "day"], "left")
         .selectExpr(

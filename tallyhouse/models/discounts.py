@@ -23,7 +23,7 @@ def discount_response(lines: DataFrame) -> DataFrame:
         F.expr("var_pop(quantity) AS quantity_variance"),
         F.expr("covar_pop(discount_pct, quantity) AS covariance"),
     )
-    slope = "CASE WHEN NOT discount_varies THEN NULL WHEN quantity_varies THEN covariance / discount_variance ELSE 0 END"
+    slope = "IF(discount_varies, IF(quantity_varies, covariance / discount_variance, 0), NULL)"
     return moments.selectExpr("*", f"{slope} AS slope").selectExpr(
         "category",
         "line_count",

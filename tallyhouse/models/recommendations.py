@@ -90,4 +90,5 @@ def recommend_products(lines: DataFrame, cutoff: date, output_dir: str, count: i
         _best(candidates, "buyers", count).selectExpr(*PAIR, "false AS by_model")
     )
     hits = offered.join(history.where("NOT is_known"), PAIR, "left_semi")
-    return Outcome(recommended, "hits", *hits.selectExpr("count_if(by_model)", "count_if(NOT by_model)").first()).logged()
+    hit_counts = hits.selectExpr("count_if(by_model)", "count_if(NOT by_model)").first()
+    return Outcome(recommended, "hits", *hit_counts).logged()

@@ -32,7 +32,8 @@ def fit_clusters(profile: DataFrame, model_dir: str, clusters: int = 5, seed: in
     """
     means = ", ".join(f"nvl(avg({sql}), 0)" for sql in COORDINATES)
     scales = ", ".join(f"IF(min({sql}) < max({sql}), 1 / stddev_pop({sql}), 0)" for sql in COORDINATES)
-    scaling = profile.selectExpr("count(*) AS customers", f"array({means}) AS means", f"array({scales}) AS scales").first()
+    figures = ["count(*) AS customers", f"array({means}) AS means", f"array({scales}) AS scales"]
+    scaling = profile.selectExpr(*figures).first()
     centres = [[0.0] * len(COORDINATES)]
     if scaling.customers:
         points = profile.select(array_to_vector(F.expr(_point(scaling.means, scaling.scales))).alias("features"))

@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.entities import CUSTOMERS
 from tallyhouse.operators.dedupe import latest_per_key

@@ -61,7 +61,7 @@ class GoldLayer:
         tables = silver.read()
         affected = materialise(_affected_keys(ORDER_ITEMS, revised, tables).distinct(), "affected-items")
         items = tables[ORDER_ITEMS].join(affected, ORDER_ITEMS.key, "left_semi")
-        lines = sales_detail(Tables(lambda entity: items if entity is ORDER_ITEMS else tables[entity]))
+        lines = sales_detail(tables.replacing(ORDER_ITEMS, items))
         former_values = {f"old_{name}": f"previous.{column}" for name, column in LOGGED_COLUMNS.items()}
         rule = MergeRule(ORDER_ITEMS.key, delete_when="order_id IS NULL", notes=former_values)
         merge = self.detail.prepare_merge(affected.join(lines, ORDER_ITEMS.key, "left"), affected, rule)

@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analytics.sales import control_totals
 from tallyhouse.entities import ENTITIES, ORDER_ITEMS
+from tallyhouse.errors import UsageError
 from tallyhouse.functions.money import LINE_MEASURES
 from tallyhouse.functions.text import literal
 from tallyhouse.operators.diff import verify_same_rows
 from tallyhouse.plans.bronze import BronzeLayer
 from tallyhouse.plans.gold import GoldLayer
-from tallyhouse.plans.reconcile import reconcile
+from tallyhouse.plans.reconcile import reconcile_layers
 from tallyhouse.plans.silver import SilverLayer
 from tallyhouse.sources.feeds import NO_BATCH, Feed, open_feed
 from tallyhouse.sources.versioned import VersionedTable
@@ -47,7 +48,7 @@ class Medallion:
         gold is published.
         """
         if stop_after not in (None, *STAGES):
-            raise ValueError(f"stop_after must be one of {', '.join(STAGES)}")
+            raise UsageError(f"stop_after must be one of {', '.join(STAGES)}")
         complete = self.runs.latest.partitions
         pending = [batch for batch in (feed.batches() if batches is None else batches) if batch not in complete]
         for batch_id in pending:
@@ -102,16 +103,17 @@ def run_medallion(
     batches: Sequence[str] | None = None,
     replay_last: bool = False,
     incremental: bool = False,
+    strict: bool = False,
 ) -> DataFrame:
     """Load all new batches, optionally replay the last, and write the reconciliation report.
 
-    Batches are taken in the order of their names, unless ``batches`` gives another. Returns the run log: silver's
-    row counts and gold's control totals after each run.
+    Batches are taken in the order of their names, unless ``batches`` gives another. With ``strict``, a failed check
+    fails the job. Returns the run log: silver's row counts and gold's control totals after each run.
     """
     feed, medallion = open_feed(spark, source), Medallion(spark, bronze_dir, silver_dir, gold_dir, incremental)
     batches = batches or feed.batches()
     medallion.catch_up(feed, batches)
     if replay_last and batches:
         medallion.replay(feed, batches[-1])
-    reconcile(spark, bronze_dir, silver_dir, gold_dir)
+    reconcile_layers(spark, bronze_dir, silver_dir, gold_dir, strict=strict)
     return medallion.runs.read()

@@ -5,24 +5,23 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.analytics.sales import monthly_category
 from tallyhouse.analytics.star import sales_lines
-from tallyhouse.entities import CUSTOMERS, ENTITIES, ORDER_ITEMS, ORDERS, PRODUCTS, Entity
+from tallyhouse.entities import CUSTOMERS, ENTITIES, ORDER_ITEMS, ORDERS, Entity
 from tallyhouse.operators.joins import union_all
-from tallyhouse.plans import customer_table, layout, publish, silver_history, table_care
+from tallyhouse.plans import customer_table, layout, silver_history, table_care
 from tallyhouse.plans.bronze import BronzeLayer, ingest_bronze
 from tallyhouse.plans.curate import curate_extracts
 from tallyhouse.plans.customer_table import CustomerTable
 from tallyhouse.plans.gold import GoldLayer, build_gold, restatement
 from tallyhouse.plans.medallion import Medallion, run_medallion
-from tallyhouse.plans.reconcile import failed_checks, reconcile
+from tallyhouse.plans.reconcile import failed_checks, reconcile_layers
 from tallyhouse.plans.silver import SilverLayer, build_silver
 from tallyhouse.quality.screening import Screening
 from tallyhouse.runtime.scratch import scratch_folder
 from tallyhouse.runtime.session import in_parallel
-from tallyhouse.sources.dataset import export_shop_csv, raw_tables, read_table, table_path
+from tallyhouse.sources.dataset import raw_tables, read_table, table_path
 from tallyhouse.sources.feeds import HistoryFeed
 from tallyhouse.sources.sinks import publish_parquet
 from tallyhouse.sources.versioned import VersionedTable
@@ -55,11 +54,6 @@ def _customers_by_batch(spark: SparkSession, data_dir: str) -> CustomerTable:
     return table
 
 
-def _category_report(spark: SparkSession, data_dir: str) -> publish.CategoryReport:
-    extracts = export_shop_csv(spark, data_dir, [ORDER_ITEMS, PRODUCTS])
-    return publish.report_categories(spark, f"{extracts}/{ORDER_ITEMS.file_name}", f"{extracts}/{PRODUCTS.file_name}")
-
-
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all landed batches into bronze, and summarise what is stored per batch and kind of file."""
     return ingest_bronze(spark, table_path(data_dir, "landing_lines"), scratch_folder(spark, "bronze"))
@@ -91,7 +85,7 @@ def reconciliation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze_dir, silver_dir, gold_dir = _layer_dirs(spark)
     SilverLayer(spark, silver_dir).refresh(_adopt_raw_tables(spark, data_dir, bronze_dir))
     build_gold(spark, silver_dir, gold_dir)
-    return reconcile(spark, bronze_dir, silver_dir, gold_dir)
+    return reconcile_layers(spark, bronze_dir, silver_dir, gold_dir)
 
 
 def reconciliation_failures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +97,7 @@ def reconciliation_failures(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: GoldLayer(spark, gold_dir).publish(Screening(earlier).star()),
     ]
     in_parallel(spark, lambda step: step(), steps)
-    return failed_checks(reconcile(spark, bronze_dir, silver_dir, gold_dir))
+    return failed_checks(reconcile_layers(spark, bronze_dir, silver_dir, gold_dir))
 
 
 def medallion_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,28 +151,6 @@ def curate_raw_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return curate_extracts(spark, table_path(data_dir, "landing_lines"), scratch_folder(spark, "curated"))
 
 
-def sales_analytics_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the sales detail and four reports from the shop's CSV export, and show what was written."""
-    export_dir = export_shop_csv(spark, data_dir, ENTITIES)
-    return publish.publish_sales_analytics(spark, export_dir, scratch_folder(spark, "analytics"))
-
-
-def orders_selected_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the recent online orders of the shop's CSV export."""
-    orders_csv = f"{export_shop_csv(spark, data_dir, [ORDERS])}/{ORDERS.file_name}"
-    return publish.export_selected_orders(spark, orders_csv, scratch_folder(spark, "orders-selected"))
-
-
-def category_performance_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The categories of the shop's CSV export, ranked by revenue and flagged if they sell many units."""
-    return _category_report(spark, data_dir).totals
-
-
-def high_volume_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Only the categories of that report that sell many units."""
-    return _category_report(spark, data_dir).high_volume
-
-
 def order_items_rebalance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the order items as even files, compact these, and show the rows per file."""
     return layout.rebalance(read_table(spark, data_dir, "shop_order_items"), scratch_folder(spark, "layouts"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.entities import ENTITIES, ORDER_ITEMS, ORDERS, PRODUCTS, Entity, Tables
+from tallyhouse.errors import VerificationError
 from tallyhouse.functions.money import TOTAL, amount
 from tallyhouse.functions.orders import IS_CANCELLED, IS_SALE
 from tallyhouse.operators.joins import lookup, union_all
@@ -116,10 +117,18 @@ def failed_checks(report: DataFrame) -> DataFrame:
     return failed.withColumn("failed_checks", failed.selectExpr("int(count(*))").scalar())
 
 
-def reconcile(
-    spark: SparkSession, bronze_dir: str, silver_dir: str, gold_dir: str, report_dir: str | None = None
+def reconcile_layers(
+    spark: SparkSession,
+    bronze_dir: str,
+    silver_dir: str,
+    gold_dir: str,
+    report_dir: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
-    """Audit the stored layers, and overwrite the report as one CSV file, by default in ``gold_dir/reconciliation``."""
+    """Audit the stored layers, and overwrite the report as one CSV file, by default in ``gold_dir/reconciliation``.
+
+    The number of failed checks is logged; with ``strict``, any of them also fails the job once the report is written.
+    """
     silver, gold = SilverLayer(spark, silver_dir), GoldLayer(spark, gold_dir)
     rejects = Tables(lambda entity: silver.rejects[entity].read())
     checks = audit(
@@ -130,4 +139,6 @@ def reconcile(
     report = read_extract(spark, report_dir, dict(checks.dtypes))
     failures = report.where("status = 'FAIL'").count()
     log.log(logging.WARNING if failures else logging.INFO, "%d checks failed; report in %s", failures, report_dir)
+    if failures and strict:
+        raise VerificationError("the layers do not reconcile")
     return report

@@ -5,7 +5,6 @@ Where a job works batch by batch, the SQL instead derives every intermediate sta
 
 from collections.abc import Sequence
 
-from tallyhouse.analytics import sql as reports
 from tallyhouse.analytics.sql import MONTHLY_FIGURES, sales_fact
 from tallyhouse.entities import CUSTOMERS, ENTITIES, ORDERS, Entity
 from tallyhouse.quality.sql import FIRST_BROKEN_RULE, SCREENED, cleaned, each_entity, landed, missing_parent, screened
@@ -121,7 +120,8 @@ WHERE actual <> expected
 def _loads_so_far(entity: Entity) -> str:
     return f"""
         SELECT {", ".join(entity.columns)}, load.run AS ingested_at, source_file, batch_id, later.run
-        FROM ({landed(entity)}) JOIN batches load ON batch_id = load.batch JOIN batches later ON load.run <= later.run"""
+        FROM ({landed(entity)})
+        JOIN batches load ON batch_id = load.batch JOIN batches later ON load.run <= later.run"""
 
 
 MEDALLION_RUNS = f"""
@@ -210,37 +210,6 @@ WITH {each_entity(_curated, ",")}
 SELECT {each_entity(_curation_counts, ",", sorted(ENTITIES, key=lambda entity: entity.name))}
 """
 
-PUBLISHED_OUTPUTS = "\nUNION ALL\n".join(
-    f"SELECT '{name}' AS output_name, count(*) AS row_count, sum({net})::DECIMAL(28,4) AS net_total FROM ({report})"
-    for name, report, net in (
-        ("sales_detail", reports.SALES_DETAIL, "net_sales"),
-        ("monthly_category_sales", reports.MONTHLY_CATEGORY_SALES, "net_sales"),
-        ("customer_summary", reports.CUSTOMER_SUMMARY, "lifetime_value"),
-        ("top3_products", reports.TOP3_PRODUCTS, "revenue"),
-        ("monthly_growth", reports.MONTHLY_GROWTH, "monthly_revenue"),
-    )
-)
-
-SELECTED_ORDERS = """
-SELECT *, strftime(order_date, '%Y-%m') AS order_month,
-       CASE WHEN order_status IN ('Completed', 'Shipped') THEN 'FULFILLED' ELSE 'OTHER' END AS status_group
-FROM shop_orders
-WHERE order_status NOT IN ('', 'Cancelled') AND sales_channel IN ('Web', 'Mobile') AND order_date >= DATE '2026-01-10'
-"""
-
-CATEGORY_PERFORMANCE = """
-SELECT category, units, exact::DOUBLE AS revenue, order_items,
-       row_number() OVER (ORDER BY exact DESC NULLS LAST, category NULLS LAST)::INT AS revenue_rank,
-       coalesce(units >= 10000, false) AS high_volume
-FROM (
-    SELECT nullif(category, '') AS category, sum(quantity)::BIGINT AS units,
-           sum(quantity * unit_price::DECIMAL(24,2)) AS exact, count(*) AS order_items
-    FROM shop_order_items JOIN shop_products USING (product_id) GROUP BY 1
-)
-"""
-
-HIGH_VOLUME_CATEGORIES = f"SELECT * EXCLUDE (high_volume) FROM ({CATEGORY_PERFORMANCE}) WHERE high_volume"
-
 IMAGE = f"{', '.join(CUSTOMERS.columns)}, source_system"
 NEWEST_FIRST = "ORDER BY changed_at DESC NULLS LAST, change_id DESC"
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, IntegralType, NumericType
 
@@ -12,6 +14,8 @@ from tallyhouse.functions.text import literal, quoted
 from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.operators.profile import orphan_profile
 from tallyhouse.operators.quantiles import lower_median
+from tallyhouse.runtime.session import in_parallel
+from tallyhouse.sources.csv import read_extract
 
 RELATIONSHIPS = {
     "order_customer": (ORDERS, CUSTOMERS),
@@ -30,7 +34,8 @@ def orphans(tables: Tables) -> DataFrame:
 
 def price_outliers(items: DataFrame, factor: int = 3) -> DataFrame:
     """Items priced more than ``factor`` times above or below the exact lower median of their product."""
-    priced = items.where("product_id IS NOT NULL AND unit_price > 0").select("order_item_id", "product_id", "unit_price")
+    prices = items.select("order_item_id", "product_id", "unit_price")
+    priced = prices.where("product_id IS NOT NULL AND unit_price > 0")
     compared = lookup(priced, lower_median(priced, "product_id", "unit_price", "median_price"), "product_id")
     outliers = compared.where(f"unit_price > {factor} * median_price OR {factor} * unit_price < median_price")
     return outliers.selectExpr("*", "IF(unit_price > median_price, 'high', 'low') AS direction")
@@ -56,8 +61,19 @@ def rounding_parity(lines: DataFrame) -> DataFrame:
     return totals.selectExpr("*", f"CAST(detail_total - recomputed_total AS {TOTAL}) AS difference")
 
 
-def inferred_columns(extract: DataFrame) -> DataFrame:
-    """Position, filled rows and type of each column of CSV that was read without a declared schema."""
+def discover_columns(spark: SparkSession, extracts: Mapping[str, str]) -> DataFrame:
+    """Position, filled rows and type of every column of CSV extracts, given by name, that have no declared schema.
+
+    Types are judged on all rows: a sample would miss the one id that needs 64 bits.
+    """
+
+    def describe(name: str) -> DataFrame:
+        return _inferred_columns(read_extract(spark, extracts[name])).select(F.lit(name).alias("table_name"), "*")
+
+    return union_all(in_parallel(spark, describe, extracts))
+
+
+def _inferred_columns(extract: DataFrame) -> DataFrame:
     columns = ", ".join(
         f"""struct({literal(column.name)} AS column_name, {ordinal} AS ordinal,
             count({quoted(column.name)}) AS filled_rows, '{_plain_type(column.dataType)}' AS inferred_type)"""

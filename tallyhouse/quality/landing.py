@@ -32,7 +32,7 @@ def _malformed(lines: DataFrame, entity: Entity) -> DataFrame:
     judged = split_lines(counted, entity.raw_types, keep=[*LINE_COLUMNS, "surplus"]).selectExpr(
         "*", f"CASE WHEN surplus != 0 THEN NULL {unreadable} END AS bad_column"
     )
-    problem = "CASE WHEN surplus < 0 THEN 'too_few_fields' WHEN surplus > 0 THEN 'too_many_fields' ELSE 'bad_number' END"
+    problem = "CASE sign(surplus) WHEN -1 THEN 'too_few_fields' WHEN 1 THEN 'too_many_fields' ELSE 'bad_number' END"
     faulty = judged.where("surplus != 0 OR bad_column IS NOT NULL")
     return faulty.selectExpr(*LINE_COLUMNS, f"{problem} AS problem", "bad_column")
 

@@ -15,9 +15,8 @@ from tallyhouse.operators.sketches import frequent_values
 from tallyhouse.quality import extracts, identity, landing, loads, rejects
 from tallyhouse.quality.screening import Screening, per_entity
 from tallyhouse.runtime.scratch import scratch_folder
-from tallyhouse.runtime.session import in_parallel
-from tallyhouse.sources.csv import parse_lines, read_extract
-from tallyhouse.sources.dataset import export_shop_csv, raw_tables, read_table, shop_tables
+from tallyhouse.sources.csv import parse_lines
+from tallyhouse.sources.dataset import raw_tables, read_table, shop_tables
 from tallyhouse.sources.feeds import LandingFeed, data_lines
 from tallyhouse.sources.sinks import publish_json, publish_parquet
 
@@ -48,17 +47,6 @@ def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.header_verdicts(read_table(spark, data_dir, "landing_lines"))
 
 
-def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The columns and types that a reader without a schema finds in the CSV export of the shop tables."""
-    export_dir = export_shop_csv(spark, data_dir, ENTITIES)
-
-    def describe(entity: Entity) -> DataFrame:
-        columns = extracts.inferred_columns(read_extract(spark, f"{export_dir}/{entity.file_name}"))
-        return columns.selectExpr(f"'shop_{entity.name}' AS table_name", "*")
-
-    return union_all(in_parallel(spark, describe, ENTITIES))
-
-
 def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed customers, standardised and reduced to a row per key, before any validation."""
     return _cleaned_delivery(spark, data_dir, CUSTOMERS)

@@ -11,7 +11,7 @@ from tallyhouse.entities import CUSTOMERS, ENTITIES, ORDER_ITEMS, ORDERS, PRODUC
 EMAIL = r"'[a-z0-9._%+-]+@[a-z0-9.-]+\.[a-z]{2,}'"
 
 
-def each_entity(sql: Callable[[Entity], str], glue: str = "\nUNION ALL\n", entities: Sequence[Entity] = ENTITIES) -> str:
+def each_entity(sql: Callable[[Entity], str], glue: str = " UNION ALL ", entities: Sequence[Entity] = ENTITIES) -> str:
     return glue.join(map(sql, entities))
 
 
@@ -210,25 +210,6 @@ FROM (SELECT *, {entity.columns} AS declared, [lower(trim(n, ' ')) FOR n IN stri
       FROM landing_lines WHERE line_no = 1 AND source_file = '{entity.file_name}')"""
 )
 
-
-def _inferred(entity: Entity) -> str:
-    def column(ordinal: int, name: str) -> str:
-        return rf"""
-        SELECT 'shop_{entity.name}' AS table_name, '{name}' AS column_name, {ordinal} AS ordinal,
-               count(text) AS filled_rows,
-               CASE WHEN bool_and(is_integer AND TRY_CAST(text AS INT) IS NOT NULL) THEN 'int'
-                    WHEN bool_and(is_integer AND TRY_CAST(text AS BIGINT) IS NOT NULL) THEN 'bigint'
-                    WHEN bool_and(TRY_CAST(text AS DOUBLE) IS NOT NULL) THEN 'double'
-                    WHEN bool_and(regexp_full_match(text, '\d+-\d\d-\d\d')) THEN 'date'
-                    ELSE 'string' END AS inferred_type
-        FROM (SELECT {name}::VARCHAR AS text, regexp_full_match(text, '-?\d+') AS is_integer FROM shop_{entity.name})
-        WHERE text <> ''"""
-
-    return "\nUNION ALL".join(column(ordinal, name) for ordinal, name in enumerate(entity.columns, 1))
-
-
-INFERRED_COLUMNS = each_entity(_inferred)
-
 LATEST_ORDER_ITEMS = f"""
 SELECT *, count(*) OVER (PARTITION BY order_item_id) AS version_rows FROM raw_order_items
 QUALIFY row_number() OVER (

@@ -45,13 +45,17 @@ def read_csv(spark: SparkSession, path: str | list[str], types: Mapping[str, str
     return apply_types(spark.read.options(header=True, **DIALECT).schema(text_schema(types)).csv(path), types)
 
 
-def read_extract(spark: SparkSession, path: str, types: Mapping[str, str] | None = None) -> DataFrame:
+def read_extract(
+    spark: SparkSession, path: str, types: Mapping[str, str] | None = None, strict: bool = False
+) -> DataFrame:
     """Read well-formed CSV; without ``types``, names come from the header and types from a pass over all rows.
 
-    Quoted text may span lines. Such files cannot be split, so a large extract should come as a folder of files.
+    A value that does not fit its type is null or, with ``strict``, fails the job. Quoted text may span lines.
+    Such files cannot be split, so a large extract should come as a folder of files.
     """
     may_hold_text = types is None or "string" in types.values()
-    reader = spark.read.options(header=True, multiLine=may_hold_text, **DIALECT)
+    mode = "FAILFAST" if strict else "PERMISSIVE"
+    reader = spark.read.options(header=True, multiLine=may_hold_text, mode=mode, **DIALECT)
     return (reader.schema(ddl(types)) if types else reader.option("inferSchema", True)).csv(path)
 
 

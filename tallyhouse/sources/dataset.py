@@ -8,14 +8,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.entities import CUSTOMERS, ENTITIES, LOAD_TYPES, Entity, Tables, ddl
-from tallyhouse.runtime.scratch import scratch_folder
-from tallyhouse.runtime.session import in_parallel
-from tallyhouse.sources.csv import write_csv
+from tallyhouse.entities import CUSTOMERS, ENTITIES, LOAD_TYPES, Tables, ddl
 
 SCHEMAS = {
     **{f"shop_{entity.name}": ddl(entity.types) for entity in ENTITIES},
@@ -43,10 +38,3 @@ def shop_tables(spark: SparkSession, data_dir: str) -> Tables:
 
 def raw_tables(spark: SparkSession, data_dir: str) -> Tables:
     return Tables(lambda entity: read_table(spark, data_dir, f"raw_{entity.name}"))
-
-
-def export_shop_csv(spark: SparkSession, data_dir: str, entities: Sequence[Entity], export_dir: str | None = None) -> str:
-    """Export shop tables unchanged as the CSV extracts that the publishing jobs read. Returns their folder."""
-    shop, export_dir = shop_tables(spark, data_dir), export_dir or scratch_folder(spark, "extracts")
-    in_parallel(spark, lambda entity: write_csv(shop[entity], f"{export_dir}/{entity.file_name}"), entities)
-    return export_dir

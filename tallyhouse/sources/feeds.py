@@ -12,14 +12,17 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.entities import ENTITIES, Entity, Tables, ddl
 from tallyhouse.functions.csv_text import is_blank
+from tallyhouse.functions.text import from_uri
 from tallyhouse.operators.joins import union_all
 from tallyhouse.runtime.files import Folder
-from tallyhouse.sources.csv import parse_lines, read_csv
+from tallyhouse.sources.csv import parse_lines, read_csv, read_extract
 from tallyhouse.sources.schemas import no_rows
 
 # Stands in for a batch while nothing has been delivered: loading it creates the tables and adds no rows.
 NO_BATCH = ""
 
+SOURCE_FILE = f"{from_uri('_metadata.file_name')} AS source_file"
+
 
 class Feed(Protocol):
     def batches(self) -> list[str]:
@@ -54,7 +57,7 @@ class CsvFeed:
         self._spark = spark
         self._root = Folder(spark, location)
         if not self._root.exists():
-            raise FileNotFoundError(location)
+            raise FileNotFoundError(f"there is no folder {location}")
 
     def batches(self) -> list[str]:
         if self._is_batch(""):
@@ -69,17 +72,17 @@ class CsvFeed:
             raise FileNotFoundError(f"no CSV deliveries in {self._root.uri}/{folder}")
         paths = [f"{self._root.uri}/{folder}/{name}" for name in self._deliveries(folder, [entity])]
         if paths:
-            rows = read_csv(self._spark, paths, entity.raw_types)
+            rows = read_csv(self._spark, paths, entity.raw_types).selectExpr("*", SOURCE_FILE)
         else:
-            rows = no_rows(self._spark, StructType.fromDDL(ddl(entity.raw_types)))
-        return rows.withColumns({"source_file": F.lit(entity.file_name), "batch_id": F.lit(batch_id)})
+            rows = no_rows(self._spark, StructType.fromDDL(f"{ddl(entity.raw_types)}, source_file string"))
+        return rows.withColumn("batch_id", F.lit(batch_id))
 
     def _is_batch(self, folder: str) -> bool:
         return bool(self._deliveries(folder, ENTITIES))
 
     def _deliveries(self, folder: str, entities: Sequence[Entity]) -> list[str]:
         names = self._root.names(folder)
-        return [name for name in names if any(fnmatchcase(name, f"{entity.name}*.csv*") for entity in entities)]
+        return [name for name in names if any(fnmatchcase(name, entity.file_pattern) for entity in entities)]
 
 
 class LandingFeed:
@@ -118,6 +121,21 @@ def open_feed(spark: SparkSession, location: str | Feed) -> Feed:
     """A landing table if the location ends in ``.parquet``, else CSV folders. A ready feed is passed through."""
     if not isinstance(location, str):
         return location
-    if location.rstrip("/").endswith(".parquet"):
-        return LandingFeed(spark.read.parquet(location))
-    return CsvFeed(spark, location)
+    return LandingFeed(spark.read.parquet(location)) if _is_parquet(location) else CsvFeed(spark, location)
+
+
+def read_rows(spark: SparkSession, location: str, expected: StructType | None = None) -> DataFrame:
+    """Parquet if the location ends in ``.parquet``, else CSV with a header.
+
+    CSV columns take their type from ``expected`` if they are in it, and a value that does not fit fails the job.
+    Other types are inferred. So a small delivery is not mistaken for another schema because its ids happen to be low.
+    """
+    if _is_parquet(location):
+        return spark.read.parquet(location)
+    known = {column.name: column.dataType.simpleString() for column in expected or ()}
+    types = {name: known.get(name, inferred) for name, inferred in read_extract(spark, location).dtypes}
+    return read_extract(spark, location, types, strict=True)
+
+
+def _is_parquet(location: str) -> bool:
+    return location.rstrip("/").endswith(".parquet")

@@ -14,7 +14,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyhouse.errors import VersionUnavailableError, WriteConflictError
+from tallyhouse.errors import UsageError, VersionUnavailableError, WriteConflictError
 from tallyhouse.functions.text import quoted
 from tallyhouse.operators.dedupe import latest_per_key
 from tallyhouse.operators.merge import ADDS_ROW, CHANGE_TYPES, REMOVES_ROW, MergeRule, classify_changes
@@ -251,7 +251,7 @@ class VersionedTable:
         for their owner or the store's lifecycle rules to remove.
         """
         if keep < 1:
-            raise ValueError("at least the latest version must be kept")
+            raise UsageError("at least the latest version must be kept")
         oldest, end = self.log.oldest_readable(), self.latest.number + 1
         if end - keep <= oldest:
             return []

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.entities import ENTITIES, Entity, Tables
 from tallyhouse.operators.cleaning import split_valid, validate
+from tallyhouse.operators.joins import union_all
 from tallyhouse.plans.bronze import BronzeLayer, with_load_time
 from tallyhouse.runtime.session import default_settings, in_parallel
 from tallyhouse.sources.csv import parse_lines
 from tallyhouse.sources.feeds import data_lines
 from tallyhouse.sources.versioned import VersionedTable
-from tallyhouse.streaming.runner import Epoch, Inbox, follow
+from tallyhouse.streaming.runner import Epoch, Inbox, bundle, follow, unbundle
 
 # State without a time limit outgrows the heap, so it is kept on disk, and only its changes are uploaded.
 LARGE_STATE_SETTINGS = {
@@ -24,26 +27,40 @@ LARGE_STATE_SETTINGS = {
 }
 
 
-def ingest_landing_lines(spark: SparkSession, inbox: Inbox, bronze_dir: str) -> Tables:
+def ingest_csv_files(spark: SparkSession, inbox: Inbox, bronze_dir: str) -> BronzeLayer:
+    """Append each arriving CSV file to the bronze table of its kind. The folder that it lies in names its batch."""
+    stream = bundle({entity: inbox.read_csv(spark, entity) for entity in ENTITIES})
+    return _ingest(inbox, stream, unbundle, bronze_dir)
+
+
+def ingest_landing_lines(spark: SparkSession, inbox: Inbox, bronze_dir: str) -> BronzeLayer:
     """Append each arriving line of CSV to the bronze table of its kind, with the ``line_id`` that it came from."""
-    bronze = BronzeLayer(spark, bronze_dir)
 
-    def handle(lines: DataFrame, epoch: Epoch) -> None:
-        ingested_at = datetime.now(UTC)
+    def parse(lines: DataFrame) -> Tables:
+        provenance = ["line_id", "source_file", "batch_id"]
+        return Tables(lambda entity: parse_lines(data_lines(lines, entity), entity.raw_types, provenance))
+
+    return _ingest(inbox, inbox.read(spark, "landing_lines"), parse, bronze_dir)
+
+
+def _ingest(inbox: Inbox, stream: DataFrame, by_entity: Callable[[DataFrame], Tables], bronze_dir: str) -> BronzeLayer:
+    bronze = BronzeLayer(stream.sparkSession, bronze_dir)
+    follow(inbox, stream, f"{bronze_dir}/checkpoint", lambda rows, epoch: load_bronze(bronze, by_entity(rows), epoch))
+    return bronze
+
 
-        def load(entity: Entity) -> None:
-            rows = parse_lines(data_lines(lines, entity), entity.raw_types, ["line_id", "source_file", "batch_id"])
-            epoch.append(bronze.tables[entity], with_load_time(rows, entity, ingested_at), partition_by="batch_id")
+def load_bronze(bronze: BronzeLayer, arrivals: Tables, epoch: Epoch) -> None:
+    """Append one micro-batch to the four tables. Rows that bring no ``ingested_at`` all get the same."""
+    ingested_at = datetime.now(UTC)
 
-        in_parallel(spark, load, ENTITIES)
+    def load(entity: Entity) -> None:
+        rows = with_load_time(arrivals[entity], entity, ingested_at)
+        epoch.append(bronze.tables[entity], rows, partition_by="batch_id")
 
-    follow(inbox, inbox.read(spark, "landing_lines"), f"{bronze_dir}/checkpoint", handle)
-    return bronze.read()
+    in_parallel(bronze.spark, load, ENTITIES)
 
 
-def quarantine_invalid(
-    spark: SparkSession, inbox: Inbox, entity: Entity, output_dir: str
-) -> tuple[DataFrame, DataFrame]:
+def quarantine_invalid(spark: SparkSession, inbox: Inbox, entity: Entity, output_dir: str) -> list[VersionedTable]:
     """Route each arriving row to the table ``valid`` or, with its reason, to ``quarantine``. Returns both."""
     outputs = [VersionedTable(spark, f"{output_dir}/{name}") for name in ("valid", "quarantine")]
 
@@ -51,7 +68,7 @@ def quarantine_invalid(
         in_parallel(spark, lambda route: epoch.append(*route), zip(outputs, split_valid(checked, entity)))
 
     follow(inbox, validate(inbox.read(spark, f"raw_{entity.name}"), entity), f"{output_dir}/checkpoint", handle)
-    return outputs[0].read(), outputs[1].read()
+    return outputs
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:
@@ -64,7 +81,7 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     return sightings.agg(F.expr("min(_seen_at) = max(_seen_at) AS _is_new")).where("_is_new").drop("_is_new")
 
 
-def drop_redeliveries(spark: SparkSession, inbox: Inbox, entity: Entity, output_dir: str) -> DataFrame:
+def drop_redeliveries(spark: SparkSession, inbox: Inbox, entity: Entity, output_dir: str) -> VersionedTable:
     """Append each distinct version of a record to ``versions`` when it is first seen, however late a repeat comes.
 
     Rows without a key go to ``set_aside``. No watermark applies, so the state holds every version.
@@ -83,4 +100,4 @@ def drop_redeliveries(spark: SparkSession, inbox: Inbox, entity: Entity, output_
     stream = union_all([rows.where(~has_key), new_versions], fill_missing=True)
     with default_settings(spark, LARGE_STATE_SETTINGS):
         follow(inbox, stream, f"{output_dir}/checkpoint", handle)
-    return versions.read()
+    return versions

@@ -1,71 +1,60 @@
-"""The streaming jobs, backfilled from a dataset folder. Each returns its final stored output."""
+"""The streaming jobs, run over all files of a dataset folder. Each returns its final stored output."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.entities import ENTITIES, ORDER_ITEMS, ORDERS, REJECT_REASON
+from tallyhouse.entities import ORDER_ITEMS, ORDERS, REJECT_REASON
 from tallyhouse.operators.joins import union_all
 from tallyhouse.runtime.scratch import scratch_folder
 from tallyhouse.sources.dataset import read_table, shop_tables
 from tallyhouse.streaming import ingest, reports, upserts
-from tallyhouse.streaming.backfill import backfill
-
-
-def _tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
-    return {name: read_table(spark, data_dir, name) for name in names}
+from tallyhouse.streaming.runner import Inbox
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed CSV lines into the four bronze tables, and show the orders."""
-    lines, bronze_dir = _tables(spark, data_dir, "landing_lines"), scratch_folder(spark, "bronze")
-    bronze = backfill(spark, lines, lambda inbox: ingest.ingest_landing_lines(spark, inbox, bronze_dir))
-    return bronze[ORDERS].select("line_id", *ORDERS.columns, "source_file", "batch_id")
+    bronze = ingest.ingest_landing_lines(spark, Inbox(data_dir), scratch_folder(spark, "bronze"))
+    return bronze.tables[ORDERS].read().select("line_id", *ORDERS.columns, "source_file", "batch_id")
 
 
 def stream_item_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the raw order items as they arrive, and count the stored rows per batch and outcome."""
-    items, output_dir = _tables(spark, data_dir, "raw_order_items"), scratch_folder(spark, "item-quarantine")
-    outputs = backfill(spark, items, lambda inbox: ingest.quarantine_invalid(spark, inbox, ORDER_ITEMS, output_dir))
+    outputs = ingest.quarantine_invalid(spark, Inbox(data_dir), ORDER_ITEMS, scratch_folder(spark, "item-quarantine"))
     outcome = F.expr(f"nvl({REJECT_REASON}, 'valid') AS outcome")
-    return union_all(outputs, fill_missing=True).groupBy("batch_id", outcome).agg(F.expr("count(*) AS row_count"))
+    stored = union_all((table.read() for table in outputs), fill_missing=True)
+    return stored.groupBy("batch_id", outcome).agg(F.expr("count(*) AS row_count"))
 
 
 def stream_order_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct version of a raw order, passed on once."""
-    orders, output_dir = _tables(spark, data_dir, "raw_orders"), scratch_folder(spark, "order-versions")
-    return backfill(spark, orders, lambda inbox: ingest.drop_redeliveries(spark, inbox, ORDERS, output_dir))
+    return ingest.drop_redeliveries(spark, Inbox(data_dir), ORDERS, scratch_folder(spark, "order-versions")).read()
 
 
 def stream_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer table after the stream of changes, with the change behind each row."""
-    changes, output_dir = _tables(spark, data_dir, "customer_changes"), scratch_folder(spark, "customers")
     customers = read_table(spark, data_dir, "shop_customers")
-    return backfill(spark, changes, lambda inbox: upserts.follow_customer_changes(spark, inbox, customers, output_dir))
+    return upserts.follow_customer_changes(spark, Inbox(data_dir), customers, scratch_folder(spark, "customers")).read()
 
 
 def stream_monthly_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly category sales, kept current as the order items stream in."""
-    items, output_dir = _tables(spark, data_dir, "shop_order_items"), scratch_folder(spark, "monthly-category")
-    shop = shop_tables(spark, data_dir)
-    return backfill(spark, items, lambda inbox: reports.follow_monthly_category(spark, inbox, shop, output_dir))
+    output_dir = scratch_folder(spark, "monthly-category")
+    return reports.follow_monthly_category(spark, Inbox(data_dir), shop_tables(spark, data_dir), output_dir).read()
 
 
 def stream_order_item_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streamed items, each matched with its streamed order."""
-    both, output_dir = _tables(spark, data_dir, "shop_orders", "shop_order_items"), scratch_folder(spark, "matches")
-    return backfill(spark, both, lambda inbox: reports.match_items_to_orders(spark, inbox, output_dir))
+    return reports.match_items_to_orders(spark, Inbox(data_dir), scratch_folder(spark, "matches")).read()
 
 
 def stream_daily_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders per day and current status, kept as the raw orders and their updates stream in."""
-    orders, output_dir = _tables(spark, data_dir, "raw_orders"), scratch_folder(spark, "order-status")
-    return backfill(spark, orders, lambda inbox: reports.follow_order_status(spark, inbox, output_dir))
+    return reports.follow_order_status(spark, Inbox(data_dir), scratch_folder(spark, "order-status")).read()
 
 
 def stream_medallion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold's monthly summary after the four raw tables have streamed through all layers."""
-    raw = _tables(spark, data_dir, *(f"raw_{entity.name}" for entity in ENTITIES))
-    layers = [scratch_folder(spark, layer) for layer in ("bronze", "silver", "gold")]
-    return backfill(spark, raw, lambda inbox: upserts.follow_medallion(spark, inbox, *layers))
+    layers = (scratch_folder(spark, layer) for layer in ("bronze", "silver", "gold"))
+    return upserts.follow_medallion(spark, Inbox(data_dir), *layers).monthly.read()

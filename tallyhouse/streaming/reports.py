@@ -21,7 +21,7 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.merge import MergeRule
 from tallyhouse.runtime.scratch import staged
 from tallyhouse.sources.versioned import VersionedTable
-from tallyhouse.streaming.runner import Epoch, Inbox, follow, rows_of
+from tallyhouse.streaming.runner import Epoch, Inbox, bundle, follow, unbundle
 
 
 def _with_stored(rows: DataFrame, table: VersionedTable) -> DataFrame:
@@ -34,7 +34,7 @@ def _added_up(deltas: DataFrame, table: VersionedTable, keys: Sequence[str]) ->
     return _with_stored(deltas, table).groupBy(*keys).agg(*sums)
 
 
-def follow_monthly_category(spark: SparkSession, inbox: Inbox, tables: Tables, output_dir: str) -> DataFrame:
+def follow_monthly_category(spark: SparkSession, inbox: Inbox, tables: Tables, output_dir: str) -> VersionedTable:
     """Keep ``monthly_category`` current as items arrive against the orders, customers and products of ``tables``.
 
     The table ``counted`` remembers which order has been seen in which category, so order counts stay exact when an
@@ -44,7 +44,7 @@ def follow_monthly_category(spark: SparkSession, inbox: Inbox, tables: Tables, o
     keys, amounts = ["order_month", "category"], ["gross_sales", "net_sales", "profit"]
 
     def handle(items: DataFrame, epoch: Epoch) -> None:
-        lines = sales_lines(Tables(lambda entity: items if entity is ORDER_ITEMS else tables[entity]))
+        lines = sales_lines(tables.replacing(ORDER_ITEMS, items))
         sums = lines.groupBy("order_id", *keys).agg(F.expr("sum(quantity) AS units_sold"), *map(total, amounts))
         earlier = counted.read() if counted.exists() else sums.limit(0)
         seen = earlier.selectExpr("order_id AS seen_order", "category AS seen_category")
@@ -55,10 +55,10 @@ def follow_monthly_category(spark: SparkSession, inbox: Inbox, tables: Tables, o
             epoch.append(counted, per_order.where("seen_order IS NULL").select("order_id", "category"))
 
     follow(inbox, inbox.read(spark, "shop_order_items"), f"{output_dir}/checkpoint", handle)
-    return report.read()
+    return report
 
 
-def follow_order_status(spark: SparkSession, inbox: Inbox, output_dir: str) -> DataFrame:
+def follow_order_status(spark: SparkSession, inbox: Inbox, output_dir: str) -> VersionedTable:
     """Keep ``daily_status``, the number of orders per day and status. An update moves its order between groups."""
     report, current = (VersionedTable(spark, f"{output_dir}/{name}") for name in ("daily_status", "current_orders"))
     keys = ["order_date", "order_status"]
@@ -78,10 +78,10 @@ def follow_order_status(spark: SparkSession, inbox: Inbox, output_dir: str) -> D
 
     valid = validate(inbox.read(spark, "raw_orders"), ORDERS).where(IS_VALID).select(ORDERS.key, *recency)
     follow(inbox, valid, f"{output_dir}/checkpoint", handle)
-    return report.read()
+    return report
 
 
-def match_items_to_orders(spark: SparkSession, inbox: Inbox, output_dir: str) -> DataFrame:
+def match_items_to_orders(spark: SparkSession, inbox: Inbox, output_dir: str) -> VersionedTable:
     """Append each item to ``matches`` once its order has arrived and is not cancelled, whichever came first.
 
     Only the orders and the still ``waiting`` items are remembered. Spark's own stream-to-stream join would, without
@@ -89,14 +89,16 @@ def match_items_to_orders(spark: SparkSession, inbox: Inbox, output_dir: str) ->
     """
     matches, waiting, known = (VersionedTable(spark, f"{output_dir}/{n}") for n in ("matches", "waiting", "orders"))
 
-    def handle(arrivals: DataFrame, epoch: Epoch) -> None:
-        epoch.append(known, rows_of(arrivals, "shop_orders"))
-        items = _with_stored(rows_of(arrivals, "shop_order_items"), waiting)
+    def handle(batch: DataFrame, epoch: Epoch) -> None:
+        arrivals = unbundle(batch)
+        epoch.append(known, arrivals[ORDERS])
+        items = _with_stored(arrivals[ORDER_ITEMS], waiting)
         tried = lookup(items, known.read().selectExpr("*", "true AS has_order"), ORDERS.key, "left")
         with staged(tried, "tried-items") as outcome:
             sold = outcome.where(IS_SALE).select(*ORDER_ITEMS.columns, "customer_id", "order_date", "sales_channel")
             epoch.append(matches, sold)
             epoch.overwrite(waiting, outcome.where("has_order IS NULL").select(ORDER_ITEMS.columns))
 
-    follow(inbox, inbox.read_together(spark, "shop_orders", "shop_order_items"), f"{output_dir}/checkpoint", handle)
-    return matches.read()
+    stream = bundle({entity: inbox.read(spark, f"shop_{entity.name}") for entity in (ORDERS, ORDER_ITEMS)})
+    follow(inbox, stream, f"{output_dir}/checkpoint", handle)
+    return matches

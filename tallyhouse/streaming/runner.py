@@ -2,47 +2,64 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
+from tallyhouse.entities import Entity, Tables
+from tallyhouse.functions.text import from_uri
 from tallyhouse.operators.joins import union_all
+from tallyhouse.sources.csv import DIALECT, apply_types, text_schema
 from tallyhouse.sources.dataset import SCHEMAS
+from tallyhouse.sources.feeds import SOURCE_FILE
 from tallyhouse.sources.versioned import VersionedTable
 
 
 @dataclass(frozen=True)
 class Inbox:
-    """A folder with a subfolder of arriving Parquet files per table, named and typed as in ``sources.dataset``.
+    """A folder in which files arrive, each complete from the moment it has its name.
 
     Without ``interval``, a job processes what has arrived and stops; with one, such as ``"5 minutes"``, it keeps
-    running. ``max_files`` bounds the files per table and micro-batch.
+    running. ``max_files`` bounds the files per table and micro-batch; the others wait for the next.
     """
 
     path: str
     interval: str | None = None
     max_files: int = 10_000
 
-    def folder(self, table: str) -> str:
-        return f"{self.path}/{table}"
+    @property
+    def trigger(self) -> dict[str, str | bool]:
+        return {"processingTime": self.interval} if self.interval else {"availableNow": True}
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", self.max_files)
-        return reader.parquet(self.folder(table))
+        """The arriving rows of one of the tables of ``sources.dataset``.
 
-    def read_together(self, spark: SparkSession, *tables: str) -> DataFrame:
-        """Several tables as one stream, so that one checkpoint covers them all. ``rows_of`` parts them again."""
-        tagged = (self.read(spark, table).selectExpr(f"struct(*) AS {table}") for table in tables)
-        return union_all(tagged, fill_missing=True)
+        A delivery is a file such as ``raw_orders.2026-05.parquet``, or a new file in the folder
+        ``raw_orders.parquet``. So a stored dataset can be streamed where it lies.
+        """
+        return self._reader(spark, SCHEMAS[table]).parquet(f"{self.path}/{table}.*parquet")
 
-    @property
-    def trigger(self) -> dict[str, str | bool]:
-        return {"processingTime": self.interval} if self.interval else {"availableNow": True}
+    def read_csv(self, spark: SparkSession, entity: Entity) -> DataFrame:
+        """An entity's arriving CSV files, laid out in batch folders and read as ``sources.feeds.CsvFeed`` does."""
+        reader = self._reader(spark, text_schema(entity.raw_types)).options(header=True, **DIALECT)
+        folder = rf"regexp_extract(_metadata.file_path, r'([^/]+)/{entity.name}[^/]*\.csv[^/]*(?:/[^/]+)?$')"
+        fields = reader.csv(f"{self.path}/*/{entity.file_pattern}")
+        return apply_types(fields.selectExpr("*", SOURCE_FILE, f"{from_uri(folder)} AS batch_id"), entity.raw_types)
+
+    def _reader(self, spark: SparkSession, schema: str) -> DataStreamReader:
+        return spark.readStream.schema(schema).option("maxFilesPerTrigger", self.max_files)
+
+
+def bundle(streams: Mapping[Entity, DataFrame]) -> DataFrame:
+    """The streams of several entities as one, so that one checkpoint covers them all."""
+    return union_all((rows.selectExpr(f"struct(*) AS {e.name}") for e, rows in streams.items()), fill_missing=True)
 
 
-def rows_of(batch: DataFrame, table: str) -> DataFrame:
-    return batch.where(f"{table} IS NOT NULL").select(f"{table}.*")
+def unbundle(batch: DataFrame) -> Tables:
+    """Each entity's rows in a micro-batch of a ``bundle``."""
+    return Tables(lambda entity: batch.where(f"{entity.name} IS NOT NULL").select(f"{entity.name}.*"))
 
 
 @dataclass(frozen=True)

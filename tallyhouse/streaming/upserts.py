@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.entities import ENTITIES, Entity
+from tallyhouse.entities import ENTITIES
 from tallyhouse.plans.bronze import BronzeLayer
 from tallyhouse.plans.customer_table import CustomerTable, unaddressed
 from tallyhouse.plans.gold import GoldLayer
 from tallyhouse.plans.silver import SilverLayer
-from tallyhouse.runtime.session import in_parallel
 from tallyhouse.sources.versioned import VersionedTable
-from tallyhouse.streaming.runner import Epoch, Inbox, follow, rows_of
+from tallyhouse.streaming.ingest import load_bronze
+from tallyhouse.streaming.runner import Epoch, Inbox, bundle, follow, unbundle
 
 
-def follow_customer_changes(spark: SparkSession, inbox: Inbox, customers: DataFrame, output_dir: str) -> DataFrame:
+def follow_customer_changes(
+    spark: SparkSession, inbox: Inbox, customers: DataFrame, output_dir: str
+) -> CustomerTable:
     """Upsert arriving changes into the table ``customers``; those that name no customer go to ``set_aside``."""
     table, set_aside = CustomerTable(spark, f"{output_dir}/customers"), VersionedTable(spark, f"{output_dir}/set_aside")
     table.seed(customers)
@@ -25,26 +27,23 @@ def follow_customer_changes(spark: SparkSession, inbox: Inbox, customers: DataFr
             table.apply_changes(changes, epoch.mark)
 
     follow(inbox, inbox.read(spark, "customer_changes"), f"{output_dir}/checkpoint", handle)
-    return table.read()
+    return table
 
 
-def follow_medallion(spark: SparkSession, inbox: Inbox, bronze_dir: str, silver_dir: str, gold_dir: str) -> DataFrame:
-    """Take the four raw streams through bronze, silver and gold. Returns the stored monthly summary.
+def follow_medallion(spark: SparkSession, inbox: Inbox, bronze_dir: str, silver_dir: str, gold_dir: str) -> GoldLayer:
+    """Take the four raw streams through bronze, silver and gold.
 
     Children wait for their parents and are withdrawn if they lose them, so the outcome depends only on which rows
     have arrived, not on their order. Silver and gold both work from the changes of the layer below.
     """
     bronze, gold = BronzeLayer(spark, bronze_dir), GoldLayer(spark, gold_dir)
     silver = SilverLayer(spark, silver_dir, withdraw=True)
-    streams = {entity: f"raw_{entity.name}" for entity in ENTITIES}
 
-    def handle(arrivals: DataFrame, epoch: Epoch) -> None:
-        def load(entity: Entity) -> None:
-            epoch.append(bronze.tables[entity], rows_of(arrivals, streams[entity]), partition_by="batch_id")
-
-        in_parallel(spark, load, ENTITIES)
+    def handle(batch: DataFrame, epoch: Epoch) -> None:
+        load_bronze(bronze, unbundle(batch), epoch)
         silver.refresh(bronze)
         gold.refresh(silver)
 
-    follow(inbox, inbox.read_together(spark, *streams.values()), f"{bronze_dir}/checkpoint", handle)
-    return gold.monthly.read()
+    stream = bundle({entity: inbox.read(spark, f"raw_{entity.name}") for entity in ENTITIES})
+    follow(inbox, stream, f"{bronze_dir}/checkpoint", handle)
+    return gold

@@ -25,9 +25,6 @@ STATED = {
     plans.gold_incremental_refresh: plans_sql.GOLD_LINE_CHANGES,
     plans.gold_restatement: plans_sql.GOLD_RESTATEMENT,
     plans.curate_raw_extracts: plans_sql.QUALITY_SUMMARY,
-    plans.sales_analytics_publish: plans_sql.PUBLISHED_OUTPUTS,
-    plans.orders_selected_export: plans_sql.SELECTED_ORDERS,
-    plans.category_performance_report: plans_sql.CATEGORY_PERFORMANCE,
     plans.customer_table_lifecycle: plans_sql.CUSTOMER_WRITE_LOG,
     plans.upsert_customers: plans_sql.MERGED_CUSTOMERS,
     plans.upsert_metrics: plans_sql.MERGE_METRICS,
@@ -35,6 +32,7 @@ STATED = {
     plans.time_travel: plans_sql.FIRST_CUSTOMER_VERSIONS,
     plans.version_diff: plans_sql.CHANGED_CUSTOMERS,
     plans.version_retention: plans_sql.RETAINED_VERSIONS,
+    plans.customer_table_rollback: plans_sql.CUSTOMERS_BEFORE_LAST_BATCH,
     plans.schema_evolve: plans_sql.WIDENED_CUSTOMERS,
     plans.customer_history: plans_sql.CUSTOMER_PERIODS,
     analytics.sales_detail: analytics_sql.SALES_DETAIL,
@@ -57,7 +55,6 @@ STATED = {
     quality.csv_typed_scan: quality_sql.LANDED_ORDER_ITEMS,
     quality.csv_malformed_quarantine: quality_sql.MALFORMED_LINES,
     quality.csv_header_check: quality_sql.HEADER_VERDICTS,
-    quality.csv_schema_inference: quality_sql.INFERRED_COLUMNS,
     quality.clean_customers: quality_sql.CLEANED_CUSTOMERS,
     quality.clean_products: quality_sql.CLEANED_PRODUCTS,
     quality.clean_orders: quality_sql.CLEANED_ORDERS,

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -64,10 +66,22 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     found, wanted = Counter(map(exact_part, actual)), Counter(map(exact_part, expected))
     surplus, missing = found - wanted, wanted - found
     if surplus or missing:
-        pytest.fail(f"{surplus.total()} surplus rows {list(surplus)[:3]}, {missing.total()} missing {list(missing)[:3]}")
+        pytest.fail(f"{surplus.total()} surplus {list(surplus)[:3]}, {missing.total()} missing {list(missing)[:3]}")
     assert doubles(actual) == pytest.approx(doubles(expected), rel=1e-9, abs=1e-12)
 
 
+@contextmanager
+def run_ahead(request: pytest.FixtureRequest, check: Callable[..., None]) -> Iterator[dict[tuple, Future]]:
+    """For a fixture: start ``check`` on the parameters of all selected tests that use it, several at a time.
+
+    On small tables a query mostly waits for Spark's planner, so this shortens a long list of them severalfold.
+    """
+    cases = [item.callspec.params for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        yield {tuple(case.values()): pool.submit(check, **case) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
+
 def executed_plan(rows: DataFrame) -> str:
     """The physical plan that Spark ended up with after running the query."""
     rows.collect()

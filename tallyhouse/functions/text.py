@@ -14,8 +14,8 @@ def quoted(column: str) -> str:
 
 
 def literal(value: str) -> str:
-    """Text as a SQL constant."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """Text as a SQL constant. Dollar signs are escaped too, as Spark would take ``${name}`` for a variable."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
 
 
 def trimmed(text: str) -> str:

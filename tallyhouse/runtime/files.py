@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+def without_wildcards(path: str) -> str:
+    """A path that Spark's readers take as it is, even if it holds brackets or stars."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Folder:
     """A folder on HDFS, an object store or a local disk. Names are relative to it."""
 

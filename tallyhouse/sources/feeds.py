@@ -14,7 +14,7 @@ from tallyhouse.entities import ENTITIES, Entity, Tables, ddl
 from tallyhouse.functions.csv_text import is_blank
 from tallyhouse.functions.text import from_uri
 from tallyhouse.operators.joins import union_all
-from tallyhouse.runtime.files import Folder
+from tallyhouse.runtime.files import Folder, without_wildcards
 from tallyhouse.sources.csv import parse_lines, read_csv, read_extract
 from tallyhouse.sources.schemas import no_rows
 
@@ -70,7 +70,7 @@ class CsvFeed:
         folder = "" if self._is_batch("") else batch_id
         if batch_id != NO_BATCH and not self._is_batch(folder):
             raise FileNotFoundError(f"no CSV deliveries in {self._root.uri}/{folder}")
-        paths = [f"{self._root.uri}/{folder}/{name}" for name in self._deliveries(folder, [entity])]
+        paths = [without_wildcards(f"{self._root.uri}/{folder}/{name}") for name in self._deliveries(folder, [entity])]
         if paths:
             rows = read_csv(self._spark, paths, entity.raw_types).selectExpr("*", SOURCE_FILE)
         else:

@@ -9,7 +9,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyhouse.runtime.files import Allotment
+from tallyhouse.runtime.files import Allotment, without_wildcards
 from tallyhouse.sources.schemas import no_rows
 
 # Rows carry a checksum of their file's name through a merge, as the name itself would double the shuffle.
@@ -43,7 +43,8 @@ class TableFiles:
         """The rows of some parts. Columns that a file lacks read as null."""
         if not parts:
             return no_rows(self._spark, schema)
-        return self._spark.read.schema(schema).parquet(*map(self._location, sorted(parts)))
+        paths = (without_wildcards(self._location(part)) for part in sorted(parts))
+        return self._spark.read.schema(schema).parquet(*paths)
 
     def files(self, parts: Collection[str], schema: StructType) -> list[str]:
         return [self._part(uri) for uri in self.scan(parts, schema).inputFiles()] if parts else []

@@ -82,6 +82,17 @@ def run_ahead(request: pytest.FixtureRequest, check: Callable[..., None]) -> Ite
         pool.shutdown(cancel_futures=True)
 
 
+def as_if_large(spark: SparkSession) -> SparkSession:
+    """Scale a session's thresholds down, so that it plans small tables as a cluster would plan huge ones."""
+    spark.conf.set("spark.sql.shuffle.partitions", 16)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    spark.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", 2)
+    for name in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+        spark.conf.set(f"spark.sql.adaptive.{name}", "8k")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    return spark
+
+
 def executed_plan(rows: DataFrame) -> str:
     """The physical plan that Spark ended up with after running the query."""
     rows.collect()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics.sales import distinct_orders, total
+from tallyhouse.functions.orders import IS_SALE
 from tallyhouse.functions.text import month_of
 from tallyhouse.operators.quantiles import with_quantile_scores
 from tallyhouse.operators.timelines import value_as_of
@@ -37,13 +38,16 @@ def rfm_scores(lines: DataFrame) -> DataFrame:
     return with_quantile_scores(profile, RATED_MEASURES, levels=5)
 
 
-def cohort_retention(orders: DataFrame) -> DataFrame:
-    """For the customers who first ordered in a month, how many order again each number of months later.
+def cohort_retention(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """For the known customers who first ordered in a month, how many order again each number of months later.
 
-    Orders are reduced to one row per customer and month first, so the calendar bounds every window.
+    Orders are reduced to one row per customer and month first, so the calendar bounds every join and window.
     """
-    active = orders.where("order_date IS NOT NULL").selectExpr("customer_id", "trunc(order_date, 'month') AS month")
-    members = active.distinct().selectExpr("month", "min(month) OVER (PARTITION BY customer_id) AS cohort")
+    sales = orders.where(f"order_date IS NOT NULL AND {IS_SALE}")
+    active = sales.selectExpr("customer_id", "trunc(order_date, 'month') AS month").distinct()
+    # An inner join, because the optimizer would move a semi join in front of the reduction.
+    known = active.join(customers.select("customer_id"), "customer_id")
+    members = known.selectExpr("month", "min(month) OVER (PARTITION BY customer_id) AS cohort")
     cells = members.groupBy("cohort", "month").agg(F.expr("count(*) AS active_customers"))
     return cells.selectExpr(
         f"{month_of('cohort')} AS cohort_month",

@@ -7,11 +7,12 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analytics import customers, estimates, orders, products, sales, star
-from tallyhouse.entities import ORDER_ITEMS, ORDERS, PRODUCTS
+from tallyhouse.entities import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 from tallyhouse.operators.baskets import frequent_pairs, frequent_sets
 from tallyhouse.operators.joins import BROADCAST_LIMIT_BYTES, join_dimension
-from tallyhouse.runtime.scratch import materialise
+from tallyhouse.runtime.scratch import scratch_folder
 from tallyhouse.sources.dataset import read_table, shop_tables
+from tallyhouse.sources.sinks import publish_parquet
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +34,11 @@ def sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.control_totals(_lines(spark, data_dir))
 
 
+def monthly_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, units, gross and net sales and profit per month and category, as gold would hold them."""
+    return sales.monthly_category(_lines(spark, data_dir))
+
+
 def monthly_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, net sales and profit per month and category."""
     return sales.monthly_category_sales(_lines(spark, data_dir))
@@ -75,7 +81,8 @@ def channel_fulfilment_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each month's first-time buyers order again in later months."""
-    return customers.cohort_retention(star.sales_orders(shop_tables(spark, data_dir)))
+    shop = shop_tables(spark, data_dir)
+    return customers.cohort_retention(shop[ORDERS], shop[CUSTOMERS])
 
 
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,10 +122,11 @@ def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_buyers(spark: SparkSession, data_dir: str, summary_dir: str | None = None) -> DataFrame:
     """Estimated orders and buyers per category, for each month and overall, from stored monthly sketches."""
-    summaries = materialise(estimates.buyer_summaries(_lines(spark, data_dir)), "buyer-summaries")
-    return estimates.distinct_buyers(summaries)
+    summaries = estimates.buyer_summaries(_lines(spark, data_dir))
+    stored = publish_parquet(summaries, summary_dir or scratch_folder(spark, "buyer-summaries"))
+    return estimates.distinct_buyers(stored.rows)
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

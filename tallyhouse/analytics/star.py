@@ -34,14 +34,10 @@ def with_measures(lines: DataFrame) -> DataFrame:
     return lines
 
 
-def sales_orders(tables: Tables) -> DataFrame:
-    """The orders of known customers that are not cancelled, with ``order_month``."""
-    return lookup(_orders(tables, IS_SALE), tables[CUSTOMERS].select("customer_id"), "customer_id", "left_semi")
-
-
 def sales_lines(tables: Tables) -> DataFrame:
     """The sales fact without customer details, for reports that only need the customer to exist."""
-    return _lines_of(sales_orders(tables), tables)
+    orders = lookup(_orders(tables, IS_SALE), tables[CUSTOMERS].select("customer_id"), "customer_id", "left_semi")
+    return _lines_of(orders, tables)
 
 
 def sales_detail(tables: Tables, orders_where: str = IS_SALE) -> DataFrame:

@@ -15,6 +15,7 @@ from tallyhouse.plans import layout, publish
 from tallyhouse.plans.bronze import ingest_bronze
 from tallyhouse.plans.curate import curate_extracts
 from tallyhouse.plans.gold import build_gold
+from tallyhouse.plans.inspection import inspect_delivery
 from tallyhouse.plans.medallion import run_medallion
 from tallyhouse.plans.reconcile import reconcile_layers
 from tallyhouse.plans.silver import SilverLayer, build_silver
@@ -41,6 +42,16 @@ def medallion(
     return runs.orderBy("run_no")
 
 
+def check_delivery(
+    spark: SparkSession,
+    source: Annotated[str, "a folder of CSV files, or one with a subfolder of them per batch"],
+    output: Output,
+    strict: Annotated[bool, "fail if a header departs from the declared columns"] = False,
+) -> DataFrame:
+    """Check the headers of delivered CSV files, and copy their malformed lines to a quarantine."""
+    return inspect_delivery(spark, source, output, strict)
+
+
 def bronze(
     spark: SparkSession,
     source: Deliveries,

@@ -1 +1 @@
-"""Models that are learned from the sales data. Those that predict are judged against a simple baseline."""
+"""Models that are learned from the sales data. Those that predict are measured against a simple baseline."""

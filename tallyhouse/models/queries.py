@@ -1,4 +1,4 @@
-"""The models, trained and judged on a dataset folder."""
+"""The models, trained and measured on a dataset folder."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""What the models are fitted to and judged by, in DuckDB's SQL. The tests hold the Spark jobs to these."""
+"""What the models are fitted to and measured by, in DuckDB's SQL. The tests hold the Spark jobs to these."""
 
 from tallyhouse.analytics.sql import SHOP_SALES
 

@@ -74,12 +74,15 @@ def partition_profile(rows: DataFrame) -> DataFrame:
 
 
 def compare_partitionings(rows: DataFrame, key: str) -> DataFrame:
-    """``partition_profile`` per ``layout``: as scanned, dealt out evenly, hashed by ``key``, and coalesced fourfold."""
+    """``partition_profile`` per ``layout``: as scanned, dealt out evenly, coalesced fourfold, and hashed by ``key``.
+
+    The last is worked out with Spark's own hash and not carried out, so a hot key shows without holding up the job.
+    """
     keys, partitions = rows.select(key), shuffle_partitions(rows.sparkSession)
-    layouts = {
-        "scanned": keys,
-        "even": keys.repartition(partitions),
-        "by_key": keys.repartition(partitions, key),
-        "coalesced": keys.coalesce(math.ceil(partitions / 4)),
+    profiles = {
+        "scanned": partition_profile(keys),
+        "even": partition_profile(keys.repartition(partitions)),
+        "coalesced": partition_profile(keys.coalesce(math.ceil(partitions / 4))),
+        "by_key": key_counts(keys.selectExpr(f"pmod(hash({key}), {partitions}) AS partition_no"), "partition_no"),
     }
-    return union_all(partition_profile(laid).selectExpr(f"'{name}' AS layout", "*") for name, laid in layouts.items())
+    return union_all(profile.selectExpr(f"'{name}' AS layout", "*") for name, profile in profiles.items())

@@ -34,27 +34,27 @@ def curate_extracts(spark: SparkSession, source: str | Feed, output_dir: str) ->
     silver, this keeps a key's last row before validating it: if the last word on a key is wrong, the key is rejected.
     """
     feed, ingested_at = open_feed(spark, source), datetime.now(UTC)
-    judged: dict[Entity, DataFrame] = {}
+    assessed: dict[Entity, DataFrame] = {}
 
-    def judge(entity: Entity) -> DataFrame:
+    def assess(entity: Entity) -> DataFrame:
         unique = clean(with_load_time(feed.read(entity), entity, ingested_at), entity, count_as="copies")
-        checked = check_parents(apply_rules(unique, entity), entity, lambda parent: judged[parent].where(IS_VALID))
-        return materialise(checked, f"judged-{entity.name}")
+        checked = check_parents(apply_rules(unique, entity), entity, lambda parent: assessed[parent].where(IS_VALID))
+        return materialise(checked, f"assessed-{entity.name}")
 
     def publish(entity: Entity) -> None:
-        curated, rejects = split_valid(judged[entity].drop("copies"), entity)
+        curated, rejects = split_valid(assessed[entity].drop("copies"), entity)
         kept = publish_parquet(curated, f"{output_dir}/curated/{entity.name}")
         refused = publish_json(rejects, f"{output_dir}/rejects/{entity.name}", reason_counters(entity))
         reasons = {reason: count for reason, count in refused.metrics.items() if count}
         log.info("%s: %d curated, %d rejected: %s", entity.name, kept.row_count, refused.row_count, reasons)
 
     for generation in GENERATIONS:
-        judged.update(zip(generation, in_parallel(spark, judge, generation)))
+        assessed.update(zip(generation, in_parallel(spark, assess, generation)))
     in_parallel(spark, publish, ENTITIES)
-    return publish_parquet(_quality_summary(judged), f"{output_dir}/quality_summary").rows
+    return publish_parquet(_quality_summary(assessed), f"{output_dir}/quality_summary").rows
 
 
-def _quality_summary(judged: dict[Entity, DataFrame]) -> DataFrame:
+def _quality_summary(assessed: dict[Entity, DataFrame]) -> DataFrame:
     counters = {
         "raw": "nvl(sum(copies), 0)",
         "duplicates": "nvl(sum(copies - 1), 0)",
@@ -63,7 +63,7 @@ def _quality_summary(judged: dict[Entity, DataFrame]) -> DataFrame:
     }
     per_entity = (
         rows.selectExpr(*(f"{sql} AS {entity.name}_{name}" for name, sql in counters.items()))
-        for entity, rows in judged.items()
+        for entity, rows in assessed.items()
     )
     counts = union_all(per_entity, fill_missing=True)
     return counts.selectExpr(*(f"max({name}) AS {name}" for name in sorted(counts.columns)))

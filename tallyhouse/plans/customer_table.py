@@ -14,6 +14,7 @@ from tallyhouse.operators.merge import against_previous
 from tallyhouse.operators.timelines import validity_periods
 from tallyhouse.plans.table_care import add_columns, merge_and_replay, verify_refusal, write_log
 from tallyhouse.sources.feeds import batch_ids, in_batch
+from tallyhouse.sources.sinks import publish_parquet
 from tallyhouse.sources.version_log import Version
 from tallyhouse.sources.versioned import Properties, VersionedTable
 
@@ -113,11 +114,13 @@ def commission(table: VersionedTable, customers: DataFrame, images: DataFrame) -
     """Create a customer table and put it through its first delivery of changes, checking every step.
 
     ``images`` have one row per customer and further columns. The table must refuse them as an ordinary append;
-    it is then widened on purpose, and they are merged and replayed. Returns the table's ``write_log``.
+    it is then widened on purpose, and they are merged and replayed. What that did to existing customers is
+    written to ``changed_customers`` inside the table's folder. Returns the table's ``write_log``.
     """
     table.create(customers)
     verify_refusal(table, images)
     add_columns(table, images)
     merge_and_replay(table, images, KEY)
-    log.info("%d customers changed email, city or segment", changed_customers(table).count())
+    report = publish_parquet(changed_customers(table), f"{table.path}/changed_customers")
+    log.info("%d customers changed email, city or segment", report.row_count)
     return write_log(table)

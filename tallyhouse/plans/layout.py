@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.profile import key_counts
 from tallyhouse.sources.sinks import publish_parquet
@@ -16,9 +17,10 @@ COMPACTION_FACTOR = 4
 
 def rows_per_file(stored: DataFrame, files: int) -> DataFrame:
     """The rows in each of the ``files`` that a write was to produce; a task without rows counts as 0."""
-    numbered = stored.selectExpr("int(regexp_extract(_metadata.file_name, '^part-([0-9]+)')) AS file_no")
-    expected = stored.sparkSession.range(files).selectExpr("int(id) AS file_no")
-    return expected.join(key_counts(numbered, "file_no"), "file_no", "left").fillna({"row_count": 0})
+    counts = key_counts(stored.select("_metadata.file_name"), "file_name")
+    numbered = counts.selectExpr("int(regexp_extract(file_name, '^part-([0-9]+)')) AS file_no", "row_count")
+    expected = stored.sparkSession.range(files).selectExpr("int(id) AS file_no", "0L AS row_count")
+    return expected.union(numbered).groupBy("file_no").agg(F.expr("sum(row_count) AS row_count"))
 
 
 def spread_evenly(rows: DataFrame, path: str, files: int) -> DataFrame:

@@ -3,27 +3,25 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analytics.sales import control_totals
-from tallyhouse.entities import ENTITIES, ORDER_ITEMS
-from tallyhouse.errors import UsageError
+from tallyhouse.entities import ENTITIES, ORDER_ITEMS, Entity
 from tallyhouse.functions.money import LINE_MEASURES
 from tallyhouse.functions.text import literal
 from tallyhouse.operators.diff import verify_same_rows
 from tallyhouse.plans.bronze import BronzeLayer
 from tallyhouse.plans.gold import GoldLayer
 from tallyhouse.plans.reconcile import reconcile_layers
-from tallyhouse.plans.silver import SilverLayer
+from tallyhouse.plans.silver import SilverLayer, SilverUpdate
+from tallyhouse.runtime.session import concurrently
 from tallyhouse.sources.feeds import NO_BATCH, Feed, open_feed
 from tallyhouse.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
-STAGES = ("bronze", *(f"silver_{entity.name}" for entity in ENTITIES), "gold")
-
 
 class Medallion:
     """The three layers and a log of runs. A batch is complete once its run is in that log, and not before.
@@ -34,50 +32,58 @@ class Medallion:
     def __init__(
         self, spark: SparkSession, bronze_dir: str, silver_dir: str, gold_dir: str, incremental: bool = False
     ) -> None:
+        self.spark = spark
         self.bronze = BronzeLayer(spark, bronze_dir)
         self.silver = SilverLayer(spark, silver_dir)
         self.gold = GoldLayer(spark, gold_dir)
         self.runs = VersionedTable(spark, f"{gold_dir}/runs")
         self._update_gold = self.gold.refresh if incremental else self.gold.rebuild
 
-    def catch_up(self, feed: Feed, batches: Sequence[str] | None = None, stop_after: str | None = None) -> None:
+    def catch_up(
+        self, feed: Feed, batches: Sequence[str] = (), replay_last: bool = False, stop_after: Entity | None = None
+    ) -> None:
         """Run those of ``batches``, by default all of the feed's, that are not complete, in order.
 
-        Every stage skips work that is already stored, so an interrupted batch is finished without doubling a row.
-        ``stop_after`` names one of ``STAGES`` at which to leave the last batch, say to inspect silver before
-        gold is published.
+        Every layer skips work that is already stored, so an interrupted batch is finished without doubling a row.
+        While gold is published for one batch, the next is prepared; silver takes it in only when gold is done.
+
+        ``replay_last`` loads the last batch once more, and fails if that adds or removes a sales line.
+        ``stop_after`` leaves the last run once that entity is in silver, say to inspect it before gold follows.
         """
-        if stop_after not in (None, *STAGES):
-            raise UsageError(f"stop_after must be one of {', '.join(STAGES)}")
-        complete = self.runs.latest.partitions
-        pending = [batch for batch in (feed.batches() if batches is None else batches) if batch not in complete]
-        for batch_id in pending:
-            self.run(feed, batch_id, stop_after=stop_after if batch_id == pending[-1] else None)
-        if not pending and not self.runs.exists():
+        batches, complete = batches or feed.batches(), self.runs.latest.partitions
+        if not batches:
             self._create_empty(feed)
-
-    def run(self, feed: Feed, batch_id: str, again: bool = False, stop_after: str | None = None) -> None:
-        """Take one batch through all layers; with ``again``, load it even if bronze already has it."""
-        for stage in self._stages(feed, batch_id, again):
-            log.info("%s: %s is stored", batch_id, stage)
-            if stage == stop_after:
-                return
-        self.runs.append(self._run_record(batch_id), partition_by="batch_id")
-
-    def replay(self, feed: Feed, batch_id: str) -> None:
-        """Load the last batch once more, and fail if that adds or removes a sales line."""
-        before = self.gold.detail.read().select(ORDER_ITEMS.key)
-        self.run(feed, batch_id, again=True)
-        verify_same_rows(before, self.gold.detail.read().select(ORDER_ITEMS.key), f"gold keys after {batch_id} again")
-
-    def _stages(self, feed: Feed, batch_id: str, again: bool) -> Iterator[str]:
+            return
+        pending = [batch for batch in batches if batch not in complete]
+        due = [*pending, batches[-1]] if replay_last else pending
+        for number, batch_id in enumerate(due):
+            with concurrently(self.spark) as start:
+                if number > 0:
+                    start(self._publish, due[number - 1])
+                updates = self._prepare(feed, batch_id, again=number == len(pending))
+            for update in updates:
+                self.silver.commit(update)
+                if update.entity is stop_after and number == len(due) - 1:
+                    return
+        if due:
+            self._publish(due[-1], is_replay=replay_last)
+
+    def _prepare(self, feed: Feed, batch_id: str, again: bool) -> list[SilverUpdate]:
+        """Load bronze and stage silver, unless silver has the batch already: bronze may then be one batch ahead."""
+        if not again and self.silver.tables[ENTITIES[-1]].latest.properties.get("batch_id") == batch_id:
+            return []
         self.bronze.ingest(feed, batch_id, again)
-        yield "bronze"
-        for entity in self.silver.refresh_in_steps(self.bronze, {"batch_id": batch_id}):
-            yield f"silver_{entity.name}"
+        return self.silver.stage_refresh(self.bronze, {"batch_id": batch_id})
+
+    def _publish(self, batch_id: str, is_replay: bool = False) -> None:
+        before = self.gold.detail.latest.number
         if self.gold.is_behind(self.silver):
             self._update_gold(self.silver)
-        yield "gold"
+        if is_replay:
+            old, new = (self.gold.detail.read(version).select(ORDER_ITEMS.key) for version in (before, None))
+            verify_same_rows(old, new, f"gold keys after {batch_id} again")
+        self.runs.append(self._run_record(batch_id), partition_by="batch_id")
+        log.info("%s is complete: %d sales lines", batch_id, self.gold.detail.latest.row_count)
 
     def _run_record(self, batch_id: str) -> DataFrame:
         return control_totals(self.gold.detail.read()).selectExpr(
@@ -90,8 +96,11 @@ class Medallion:
 
     def _create_empty(self, feed: Feed) -> None:
         """Before the first delivery, readers find empty tables rather than none."""
-        self.run(feed, NO_BATCH, stop_after="gold")
-        self.runs.create(self._run_record(NO_BATCH).limit(0), partition_by="batch_id")
+        if not self.runs.exists():
+            self.bronze.ingest(feed, NO_BATCH)
+            self.silver.refresh(self.bronze)
+            self.gold.rebuild(self.silver)
+            self.runs.create(self._run_record(NO_BATCH).limit(0), partition_by="batch_id")
 
 
 def run_medallion(
@@ -100,7 +109,7 @@ def run_medallion(
     bronze_dir: str,
     silver_dir: str,
     gold_dir: str,
-    batches: Sequence[str] | None = None,
+    batches: Sequence[str] = (),
     replay_last: bool = False,
     incremental: bool = False,
     strict: bool = False,
@@ -110,10 +119,7 @@ def run_medallion(
     Batches are taken in the order of their names, unless ``batches`` gives another. With ``strict``, a failed check
     fails the job. Returns the run log: silver's row counts and gold's control totals after each run.
     """
-    feed, medallion = open_feed(spark, source), Medallion(spark, bronze_dir, silver_dir, gold_dir, incremental)
-    batches = batches or feed.batches()
-    medallion.catch_up(feed, batches)
-    if replay_last and batches:
-        medallion.replay(feed, batches[-1])
+    medallion = Medallion(spark, bronze_dir, silver_dir, gold_dir, incremental)
+    medallion.catch_up(open_feed(spark, source), batches, replay_last)
     reconcile_layers(spark, bronze_dir, silver_dir, gold_dir, strict=strict)
     return medallion.runs.read()

@@ -105,7 +105,7 @@ def medallion_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_medallion(spark, table_path(data_dir, "landing_lines"), *_layer_dirs(spark), replay_last=True)
 
 
-def medallion_restart(spark: SparkSession, data_dir: str, stop_after: str = "silver_orders") -> DataFrame:
+def medallion_restart(spark: SparkSession, data_dir: str, stop_after: Entity = ORDERS) -> DataFrame:
     """Gold's detail after a load that stopped within its last batch and was resumed from stored state alone."""
     feed, layers = HistoryFeed(raw_tables(spark, data_dir)), _layer_dirs(spark)
     Medallion(spark, *layers).catch_up(feed, stop_after=stop_after)

@@ -1,20 +1,21 @@
 """The silver layer: the newest valid row of every key whose parents are known, and the rejects beside it.
 
 The layer is maintained from new rows alone. A key's newest valid row is always in one of two places: in silver, or
-*held* among the rejects because a parent is missing. So it is enough to judge the arrivals together with the held
+*held* among the rejects because a parent is missing. So it is enough to assess the arrivals together with the held
 rows, and a late parent releases its children without their being sent again.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from concurrent.futures import Future
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.entities import ENTITIES, GENERATIONS, REJECT_REASON, Entity, Tables
+from tallyhouse.entities import ENTITIES, REJECT_REASON, Entity, Tables
 from tallyhouse.operators.cleaning import (
     IS_REJECTED,
     IS_VALID,
@@ -40,6 +41,15 @@ HELD = "held"
 REJECT_PARTITION = f"IF({LACKS_PARENT}, '{HELD}', 'broken')"
 
 
+class SilverUpdate(NamedTuple):
+    """The next versions of an entity's table and of its rejects: written, but not yet visible to readers."""
+
+    entity: Entity
+    rows: Version
+    rejects: Version
+    properties: Properties
+
+
 class _Intake(NamedTuple):
     """An entity's validated rows for one run, and the progress to record with them.
 
@@ -53,10 +63,10 @@ class _Intake(NamedTuple):
 
 
 class _Standing(NamedTuple):
-    """The keys of an entity that vouch for their children, and those whose newest version is held."""
+    """The keys of an entity that vouch for their children and, if there can be any, those that are held."""
 
     accepted: DataFrame
-    held: DataFrame
+    held: DataFrame | None = None
 
 
 class SilverLayer:
@@ -82,28 +92,39 @@ class SilverLayer:
     def reject_counts(self) -> DataFrame:
         return per_entity(lambda entity: reason_counts(self.rejects[entity].read(), entity))
 
-    def refresh(self, bronze: BronzeLayer) -> list[Entity]:
-        """Take in the rows that bronze has received since the last refresh. Returns the entities that were due."""
-        return list(self.refresh_in_steps(bronze))
-
-    def refresh_in_steps(self, bronze: BronzeLayer, properties: Properties | None = None) -> Iterator[Entity]:
-        """``refresh``, yielding each entity once it is stored."""
-        intakes: dict[Entity, _Intake] = {}
-        for entity in ENTITIES:
-            source = bronze.tables[entity]
-            if self._is_behind(entity, source) or any(parent in intakes for parent in entity.parents):
-                intakes[entity] = self._unread_rows(entity, source, properties or {})
-        return self._run(intakes)
+    def refresh(self, bronze: BronzeLayer) -> None:
+        """Take in the rows that bronze has received since the last refresh."""
+        for update in self.stage_refresh(bronze):
+            self.commit(update)
 
     def absorb(
         self, arrivals: Tables, properties: Properties | None = None, entities: Sequence[Entity] = ENTITIES
-    ) -> list[Entity]:
-        """Take in new bronze rows that the caller has chosen. Returns the entities in the order of their storing."""
+    ) -> None:
+        """Take in new bronze rows that the caller has chosen."""
         intakes = {
             entity: _Intake(validate(arrivals[entity], entity), not self.tables[entity].exists(), properties or {})
             for entity in entities
         }
-        return list(self._run(intakes))
+        for update in _SilverRun(self, intakes).stage():
+            self.commit(update)
+
+    def stage_refresh(self, bronze: BronzeLayer, properties: Properties | None = None) -> list[SilverUpdate]:
+        """The updates that ``refresh`` would commit, parents first. An entity that is up to date has none."""
+        intakes: dict[Entity, _Intake] = {}
+        for entity in ENTITIES:
+            source = bronze.tables[entity]
+            if self._is_behind(entity, source) or any(parent in intakes for parent in entity.parents):
+                intakes[entity] = self._unread_rows(entity, source, properties or {})
+        return _SilverRun(self, intakes).stage()
+
+    def commit(self, update: SilverUpdate) -> None:
+        """The silver table comes last and names its rejects, so an update that stops before then has not happened."""
+        entity, rows, rejects, properties = update
+        self.rejects[entity].commit(rejects, {"run": rows.number})
+        progress = {"run": rows.number, "rejects_version": rejects.number}
+        self.tables[entity].commit(rows, {**progress, "parent_versions": self._parent_versions(entity), **properties})
+        reasons = {reason: rejects.metrics[reason] for reason in entity.reject_reasons if rejects.metrics[reason]}
+        log.info("silver %s: %d rows; rejected in this run: %s", entity.name, rows.row_count, reasons)
 
     def _is_behind(self, entity: Entity, source: VersionedTable) -> bool:
         progress = self.tables[entity].latest.properties
@@ -120,57 +141,63 @@ class SilverLayer:
         rows = source.read(available) if arrivals is None else arrivals
         return _Intake(validate(rows, entity), arrivals is None, {**properties, "bronze_version": available})
 
-    def _run(self, intakes: Mapping[Entity, _Intake]) -> Iterator[Entity]:
-        """Stage all tables, then commit them, parents first.
 
-        A child needs only the verdicts on its parents, so it is judged while their files are still being written.
-        """
-        merges: dict[Entity, PendingMerge] = {}
-        staged = {}
-        with concurrently(self.spark) as start:
-            for generation in GENERATIONS:
-                judging = {e: start(self._judge, e, intakes[e], merges) for e in generation if e in intakes}
-                for entity, judged in judging.items():
-                    merges[entity] = merge = judged.result()
-                    staged[entity] = (
-                        start(self.tables[entity].stage_merge, merge),
-                        start(self._stage_rejects, entity, intakes[entity], merge),
-                    )
-        for entity, (rows, rejects) in staged.items():
-            self._commit(entity, rows.result(), rejects.result(), intakes[entity].properties)
-            yield entity
-
-    def _judge(self, entity: Entity, intake: _Intake, merges: Mapping[Entity, PendingMerge]) -> PendingMerge:
-        """Decide on the arrivals, and on the rows whose verdict can change without their being sent again: held
+class _SilverRun:
+    """Works out and writes what some intakes do to a layer."""
+
+    def __init__(self, layer: SilverLayer, intakes: Mapping[Entity, _Intake]) -> None:
+        self._layer = layer
+        self._intakes = intakes
+        self._merges: dict[Entity, Future[PendingMerge]] = {}
+
+    def stage(self) -> list[SilverUpdate]:
+        """All entities start at once. A child waits only for the decisions on its parents, not for their files."""
+        with concurrently(self._layer.spark) as start:
+            for entity in self._intakes:
+                self._merges[entity] = start(self._decide, entity)
+            writes = [(start(self._stage_rows, entity), start(self._stage_rejects, entity)) for entity in self._intakes]
+        return [
+            SilverUpdate(entity, rows.result(), rejects.result(), intake.properties)
+            for (entity, intake), (rows, rejects) in zip(self._intakes.items(), writes)
+        ]
+
+    def _decide(self, entity: Entity) -> PendingMerge:
+        """Decide on the arrivals, and on the rows whose fate can change without their being sent again: held
         ones, and the stored children of held parents.
         """
-        table = self.tables[entity]
-        parents = {parent: self._standing(parent, merges.get(parent)) for parent in entity.parents}
+        table, intake = self._layer.tables[entity], self._intakes[entity]
+        parents = {parent: self._standing(parent) for parent in entity.parents}
         candidates = [intake.checked]
         if not intake.afresh:
-            self._forget_unfinished_run(entity)
-            candidates.append(self.held(entity).drop(REJECT_REASON))
-            candidates += [lookup(table.read(), parents[p].held, p.key, "left_semi") for p in entity.parents]
+            self._forget_unfinished_update(entity)
+            candidates.append(self._layer.held(entity).drop(REJECT_REASON))
+            for parent, standing in parents.items():
+                if standing.held is not None:
+                    candidates.append(lookup(table.read(), standing.held, parent.key, "left_semi"))
         rows = union_all(candidates, fill_missing=True)
-        judged = check_parents(newest_valid(rows, entity), entity, lambda parent: parents[parent].accepted)
-        return table.prepare_merge(judged, rows, self._merge_rule(entity, intake.afresh))
-
-    def _standing(self, entity: Entity, merge: PendingMerge | None) -> _Standing:
-        """As stored, or as a pending merge leaves it. A stored row whose newer version is held vouches for nobody."""
-        key = entity.key
-        if merge is None:
-            keys, held = self.tables[entity].read().select(key), self.held(entity).select(key)
+        decided = check_parents(newest_valid(rows, entity), entity, lambda parent: parents[parent].accepted)
+        return table.prepare_merge(decided, rows, self._merge_rule(entity))
+
+    def _standing(self, entity: Entity) -> _Standing:
+        """As this run leaves it. A stored row whose newer version is held vouches for nobody."""
+        key, table, intake = entity.key, self._layer.tables[entity], self._intakes.get(entity)
+        keys = [table.read().select(key)] if table.exists() else []
+        if intake is None:
+            held = self._layer.held(entity).select(key)
+        elif entity.parents:
+            merge = self._merges[entity].result()
+            keys.append(merge.changes.where("change_type = 'insert'").select(key))
+            held = merge.set_aside.select(key)
         else:
-            inserted = merge.changes.where("change_type = 'insert'")
-            keys, held = merge.target.select(key).union(inserted.select(key)), merge.set_aside.select(key)
-        return _Standing(keys.join(held, key, "left_anti"), held)
+            return _Standing(union_all([*keys, intake.checked.where(IS_VALID).select(key)]).distinct())
+        return _Standing(union_all(keys).join(held, key, "left_anti"), held)
 
-    def _merge_rule(self, entity: Entity, afresh: bool) -> MergeRule:
+    def _merge_rule(self, entity: Entity) -> MergeRule:
         """The notes are what the rejects need of a held row, and ``is_resend``, by which gold skips needless work."""
         return MergeRule(
             entity.key,
-            newer_by=() if afresh else entity.recency,
-            delete_when=IS_REJECTED if self.withdraw else "false",
+            newer_by=() if self._intakes[entity].afresh else entity.recency,
+            delete_when=IS_REJECTED if self._layer.withdraw else "false",
             skip_when=IS_REJECTED,
             notes={
                 REJECT_REASON: REJECT_REASON,
@@ -179,25 +206,21 @@ class SilverLayer:
             },
         )
 
-    def _stage_rejects(self, entity: Entity, intake: _Intake, merge: PendingMerge) -> Version:
-        rejects = self.rejects[entity]
+    def _stage_rows(self, entity: Entity) -> Version:
+        return self._layer.tables[entity].stage_merge(self._merges[entity].result())
+
+    def _stage_rejects(self, entity: Entity) -> Version:
+        rejects, intake = self._layer.rejects[entity], self._intakes[entity]
+        held = self._merges[entity].result().set_aside.select(intake.checked.columns)
         return rejects.stage_append(
-            intake.checked.where(IS_REJECTED).union(merge.set_aside.select(intake.checked.columns)),
+            intake.checked.where(IS_REJECTED).union(held),
             partition_by=REJECT_PARTITION,
             replace_partitions=rejects.latest.partitions if intake.afresh else [HELD],
             metrics=reason_counters(entity),
         )
 
-    def _commit(self, entity: Entity, rows: Version, rejects: Version, properties: Properties) -> None:
-        """The silver table comes last and names its rejects, so a run that stops before then has not happened."""
-        self.rejects[entity].commit(rejects, {"run": rows.number})
-        progress = {"run": rows.number, "rejects_version": rejects.number}
-        self.tables[entity].commit(rows, {**progress, "parent_versions": self._parent_versions(entity), **properties})
-        reasons = {reason: rejects.metrics[reason] for reason in entity.reject_reasons if rejects.metrics[reason]}
-        log.info("silver %s: %d rows; rejected in this run: %s", entity.name, rows.row_count, reasons)
-
-    def _forget_unfinished_run(self, entity: Entity) -> None:
-        finished, rejects = self.tables[entity].latest.properties, self.rejects[entity]
+    def _forget_unfinished_update(self, entity: Entity) -> None:
+        finished, rejects = self._layer.tables[entity].latest.properties, self._layer.rejects[entity]
         if rejects.latest.properties["run"] != finished["run"]:
             rejects.restore(finished["rejects_version"])
 

@@ -189,19 +189,19 @@ WHERE order_month IN (SELECT order_month FROM was)
 
 def _curated(entity: Entity) -> str:
     return f"""
-judged_{entity.name} AS (
+assessed_{entity.name} AS (
     SELECT *, coalesce({FIRST_BROKEN_RULE[entity]}, {missing_parent(entity, "curated")}) AS reject_reason
     FROM (SELECT *, 1 AS run FROM ({cleaned(entity)})) child
 ),
-curated_{entity.name} AS (FROM judged_{entity.name} WHERE reject_reason IS NULL)"""
+curated_{entity.name} AS (FROM assessed_{entity.name} WHERE reject_reason IS NULL)"""
 
 
 def _curation_counts(entity: Entity) -> str:
     name = entity.name
     return f"""
-    (SELECT coalesce(sum(delivered_rows - 1), 0) FROM judged_{name})::BIGINT AS {name}_duplicates,
+    (SELECT coalesce(sum(delivered_rows - 1), 0) FROM assessed_{name})::BIGINT AS {name}_duplicates,
     (SELECT count(*) FROM ({landed(entity)})) AS {name}_raw,
-    (SELECT count(reject_reason) FROM judged_{name}) AS {name}_rejected,
+    (SELECT count(reject_reason) FROM assessed_{name}) AS {name}_rejected,
     (SELECT count(*) FROM curated_{name}) AS {name}_valid"""
 
 

@@ -64,7 +64,7 @@ def rounding_parity(lines: DataFrame) -> DataFrame:
 def discover_columns(spark: SparkSession, extracts: Mapping[str, str]) -> DataFrame:
     """Position, filled rows and type of every column of CSV extracts, given by name, that have no declared schema.
 
-    Types are judged on all rows: a sample would miss the one id that needs 64 bits.
+    Types are inferred from all rows: a sample would miss the one id that needs 64 bits.
     """
 
     def describe(name: str) -> DataFrame:

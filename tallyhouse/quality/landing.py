@@ -2,38 +2,48 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from tallyhouse.entities import ENTITIES, Entity
 from tallyhouse.functions.csv_text import field_count, typed_field
 from tallyhouse.functions.text import literal, lower_cased
-from tallyhouse.operators.joins import union_all
 from tallyhouse.sources.csv import split_lines
 from tallyhouse.sources.feeds import data_lines
 
 LINE_COLUMNS = ["line_id", "batch_id", "source_file", "line_text"]
 
+# Lines of all kinds are split in one scan, into as many fields as the widest kind has.
+FIELDS = {f"field_{position}": "string" for position in range(max(len(entity.types) for entity in ENTITIES))}
 
-def malformed_lines(lines: DataFrame) -> DataFrame:
-    """The lines that do not fit their declared schema, so that unreadable values can be told from missing ones.
 
-    ``problem`` is ``too_few_fields``, ``too_many_fields`` or ``bad_number``, the last with its first ``bad_column``.
-    """
-    return union_all(_malformed(data_lines(lines, entity), entity) for entity in ENTITIES)
+def _by_kind(sql: Callable[[Entity], object]) -> str:
+    """SQL whose value depends on the kind of file that a line is from; null for an unknown kind."""
+    return f"CASE source_file {' '.join(f'WHEN {literal(e.file_name)} THEN {sql(e)}' for e in ENTITIES)} END"
 
 
-def _malformed(lines: DataFrame, entity: Entity) -> DataFrame:
-    unreadable = " ".join(
-        f"WHEN {name} IS NOT NULL AND {typed_field(name, kind)} IS NULL THEN '{name}'"
-        for name, kind in entity.raw_types.items()
+def _first_unreadable(entity: Entity) -> str:
+    branches = " ".join(
+        f"WHEN {field} IS NOT NULL AND {typed_field(field, kind)} IS NULL THEN '{name}'"
+        for field, (name, kind) in zip(FIELDS, entity.raw_types.items())
         if kind != "string"
     )
-    counted = lines.selectExpr("*", f"{field_count('line_text')} - {len(entity.types)} AS surplus")
-    judged = split_lines(counted, entity.raw_types, keep=[*LINE_COLUMNS, "surplus"]).selectExpr(
-        "*", f"CASE WHEN surplus != 0 THEN NULL {unreadable} END AS bad_column"
+    return f"CASE {branches} END"
+
+
+def malformed_lines(lines: DataFrame) -> DataFrame:
+    """The lines that do not fit their declared schema, so that unreadable values can be told from missing ones.
+
+    ``problem`` is ``too_few_fields``, ``too_many_fields`` or ``bad_number``, the last with its first ``bad_column``.
+    """
+    surplus = f"{field_count('line_text')} - {_by_kind(lambda entity: len(entity.types))}"
+    counted = data_lines(lines, *ENTITIES).selectExpr("*", f"{surplus} AS surplus")
+    examined = split_lines(counted, FIELDS, keep=[*LINE_COLUMNS, "surplus"]).selectExpr(
+        "*", f"IF(surplus = 0, {_by_kind(_first_unreadable)}, NULL) AS bad_column"
     )
     problem = "CASE sign(surplus) WHEN -1 THEN 'too_few_fields' WHEN 1 THEN 'too_many_fields' ELSE 'bad_number' END"
-    faulty = judged.where("surplus != 0 OR bad_column IS NOT NULL")
+    faulty = examined.where("surplus != 0 OR bad_column IS NOT NULL")
     return faulty.selectExpr(*LINE_COLUMNS, f"{problem} AS problem", "bad_column")
 
 
@@ -42,12 +52,10 @@ def header_verdicts(lines: DataFrame) -> DataFrame:
 
     Case and padding do not matter. ``verdict`` is ``ok``, ``reordered`` or ``mismatch``.
     """
-    layouts = " ".join(
-        f"WHEN '{entity.file_name}' THEN array({', '.join(map(literal, entity.columns))})" for entity in ENTITIES
-    )
+    declared = _by_kind(lambda entity: f"array({', '.join(map(literal, entity.columns))})")
     headers = lines.where("line_no = 1").selectExpr(
         "*",
-        f"CASE source_file {layouts} END AS declared",
+        f"{declared} AS declared",
         f"transform(split(line_text, ','), name -> {lower_cased('name')}) AS given",
     )
     return headers.where("declared IS NOT NULL").selectExpr(

@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 
 from py4j.protocol import Py4JError
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.runtime.files import Allotment
@@ -59,6 +60,16 @@ def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
         _release(space, name)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows in the executors' memory, spilling to disk, for the length of a block. What is lost is recomputed."""
+    rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def _scratch_space(spark: SparkSession) -> Allotment:
     return Allotment(spark, f"{shared_folder(spark)}/tallyhouse")
 

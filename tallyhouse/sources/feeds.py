@@ -12,11 +12,12 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.entities import ENTITIES, Entity, Tables, ddl
 from tallyhouse.functions.csv_text import is_blank
-from tallyhouse.functions.text import from_uri
+from tallyhouse.functions.text import from_uri, literal
 from tallyhouse.operators.joins import union_all
 from tallyhouse.runtime.files import Folder, without_wildcards
 from tallyhouse.sources.csv import parse_lines, read_csv, read_extract
 from tallyhouse.sources.schemas import no_rows
+from tallyhouse.sources.text_lines import number_lines, read_lines
 
 # Stands in for a batch while nothing has been delivered: loading it creates the tables and adds no rows.
 NO_BATCH = ""
@@ -42,9 +43,10 @@ def in_batch(rows: DataFrame, batch_id: str | None) -> DataFrame:
     return rows if batch_id is None else rows.where(F.col("batch_id") == batch_id)
 
 
-def data_lines(lines: DataFrame, entity: Entity) -> DataFrame:
-    """An entity's landed lines, without first lines and blank ones."""
-    return lines.where(f"source_file = '{entity.file_name}' AND line_no != 1 AND NOT {is_blank('line_text')}")
+def data_lines(lines: DataFrame, *entities: Entity) -> DataFrame:
+    """The landed lines of some entities, without first lines and blank ones."""
+    kinds = ", ".join(literal(entity.file_name) for entity in entities)
+    return lines.where(f"source_file IN ({kinds}) AND line_no != 1 AND NOT {is_blank('line_text')}")
 
 
 class CsvFeed:
@@ -67,16 +69,31 @@ class CsvFeed:
     def read(self, entity: Entity, batch_id: str | None = None) -> DataFrame:
         if batch_id is None:
             return union_all(self.read(entity, batch) for batch in self.batches() or [NO_BATCH])
-        folder = "" if self._is_batch("") else batch_id
-        if batch_id != NO_BATCH and not self._is_batch(folder):
-            raise FileNotFoundError(f"no CSV deliveries in {self._root.uri}/{folder}")
-        paths = [without_wildcards(f"{self._root.uri}/{folder}/{name}") for name in self._deliveries(folder, [entity])]
+        paths = self._paths(entity, batch_id)
         if paths:
             rows = read_csv(self._spark, paths, entity.raw_types).selectExpr("*", SOURCE_FILE)
         else:
             rows = no_rows(self._spark, StructType.fromDDL(f"{ddl(entity.raw_types)}, source_file string"))
         return rows.withColumn("batch_id", F.lit(batch_id))
 
+    def lines(self) -> DataFrame:
+        """All delivered text as a landing table, so that headers and damaged lines can be checked before a load."""
+        kinds = [(batch, entity, self._paths(entity, batch)) for batch in self.batches() for entity in ENTITIES]
+        if not kinds:
+            raise FileNotFoundError(f"no CSV deliveries in {self._root.uri}")
+        text = union_all(
+            read_lines(self._spark, paths).withColumns({"batch_id": F.lit(batch), "source_file": F.lit(kind.file_name)})
+            for batch, kind, paths in kinds
+            if paths
+        )
+        return number_lines(text).select("line_id", "file_id", "batch_id", "source_file", "line_no", "line_text")
+
+    def _paths(self, entity: Entity, batch_id: str) -> list[str]:
+        folder = "" if self._is_batch("") else batch_id
+        if batch_id != NO_BATCH and not self._is_batch(folder):
+            raise FileNotFoundError(f"no CSV deliveries in {self._root.uri}/{folder}")
+        return [without_wildcards(f"{self._root.uri}/{folder}/{name}") for name in self._deliveries(folder, [entity])]
+
     def _is_batch(self, folder: str) -> bool:
         return bool(self._deliveries(folder, ENTITIES))
 

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamReader
 from tallyhouse.entities import Entity, Tables
 from tallyhouse.functions.text import from_uri
 from tallyhouse.operators.joins import union_all
+from tallyhouse.runtime.scratch import cached
 from tallyhouse.sources.csv import DIALECT, apply_types, text_schema
 from tallyhouse.sources.dataset import SCHEMAS
 from tallyhouse.sources.feeds import SOURCE_FILE
@@ -44,7 +45,7 @@ class Inbox:
     def read_csv(self, spark: SparkSession, entity: Entity) -> DataFrame:
         """An entity's arriving CSV files, laid out in batch folders and read as ``sources.feeds.CsvFeed`` does."""
         reader = self._reader(spark, text_schema(entity.raw_types)).options(header=True, **DIALECT)
-        folder = rf"regexp_extract(_metadata.file_path, r'([^/]+)/{entity.name}[^/]*\.csv[^/]*(?:/[^/]+)?$')"
+        folder = rf"regexp_extract(_metadata.file_path, r'/([^/]++)/{entity.name}[^/]*\.csv[^/]*(?:/[^/]+)?$')"
         fields = reader.csv(f"{self.path}/*/{entity.file_pattern}")
         return apply_types(fields.selectExpr("*", SOURCE_FILE, f"{from_uri(folder)} AS batch_id"), entity.raw_types)
 
@@ -98,11 +99,8 @@ def follow(inbox: Inbox, stream: DataFrame, checkpoint_dir: str, handle: Callabl
 
     def on_batch(rows: DataFrame, number: int) -> None:
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        rows.persist()
-        try:
+        with cached(rows):
             handle(rows, Epoch(f"stream-{query_id}", number))
-        finally:
-            rows.unpersist()
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
     query = writer.trigger(**inbox.trigger).foreachBatch(on_batch).start()

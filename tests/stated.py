@@ -37,6 +37,7 @@ STATED = {
     plans.customer_history: plans_sql.CUSTOMER_PERIODS,
     analytics.sales_detail: analytics_sql.SALES_DETAIL,
     analytics.sales_totals: analytics_sql.SALES_TOTALS,
+    analytics.monthly_category: analytics_sql.MONTHLY_CATEGORY,
     analytics.monthly_category_sales: analytics_sql.MONTHLY_CATEGORY_SALES,
     analytics.monthly_category_sql: analytics_sql.MONTHLY_CATEGORY_SALES,
     analytics.customer_summary: analytics_sql.CUSTOMER_SUMMARY,

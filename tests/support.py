@@ -76,7 +76,8 @@ def run_ahead(request: pytest.FixtureRequest, check: Callable[..., None]) -> Ite
 
     On small tables a query mostly waits for Spark's planner, so this shortens a long list of them severalfold.
     """
-    cases = [item.callspec.params for item in request.session.items if request.fixturename in item.fixturenames]
+    neighbours = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in neighbours if request.fixturename in item.fixturenames]
     with ThreadPoolExecutor(max_workers=6) as pool:
         yield {tuple(case.values()): pool.submit(check, **case) for case in cases}
         pool.shutdown(cancel_futures=True)

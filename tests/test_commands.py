@@ -80,6 +80,17 @@ def test_the_layers_can_be_run_one_by_one_and_a_missed_step_is_noticed(spark, ru
     assert run("reconcile", **layers) == 0
 
 
+def test_a_delivery_with_swapped_columns_is_stopped_before_the_load(spark, run, tmp_path):
+    source = deliver(tmp_path / "in", FIRST)
+    assert run("check-delivery", "--strict", source=source, output=tmp_path / "out") == 0
+
+    # A made-up file, damaged on purpose.
+    (tmp_path / "in/orders_south.csv").write_text(",".join(ORDERS.columns[::-1]) + "\nWeb,Pending,2026-01-10,1,20\n")
+    assert run("check-delivery", "--strict", source=source, output=tmp_path / "out") == 1
+    assert stored(spark, tmp_path / "out/headers", "verdict") == [("ok",)] * 4 + [("reordered",)]
+    assert stored(spark, tmp_path / "out/quarantine", "problem", "bad_column") == [("bad_number", "order_id")]
+
+
 def test_curation_lets_the_last_word_on_a_key_decide(spark, run, tmp_path):
     deliver(tmp_path / "in/1", FIRST)
     deliver(tmp_path / "in/2", SECOND)

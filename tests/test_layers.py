@@ -1,6 +1,7 @@
 """Bronze, silver and gold on deliveries that are small enough to follow by hand."""
 
 import shutil
+from contextlib import contextmanager
 from decimal import Decimal
 
 import pytest
@@ -40,6 +41,20 @@ class Lake:
         return CsvFeed(self.spark, str(self.folder / "deliveries"))
 
 
+@contextmanager
+def killed_before_commit_of(table):
+    commit = VersionedTable.commit
+
+    def commit_or_die(self, *arguments):
+        if self.path.endswith(table):
+            raise ConnectionError("the job was killed")
+        return commit(self, *arguments)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(VersionedTable, "commit", commit_or_die)
+        yield
+
+
 @pytest.fixture(scope="module")
 def first_load(spark, tmp_path_factory):
     lake = Lake(spark, tmp_path_factory.mktemp("lake"))
@@ -89,7 +104,7 @@ def test_an_incremental_run_releases_held_rows_and_leaves_other_months_alone(lak
 
 def test_a_replay_grows_bronze_and_changes_no_sale(lake):
     medallion = lake.open()
-    medallion.replay(lake.deliver("1", FIRST), "1")
+    medallion.catch_up(lake.deliver("1", FIRST), replay_last=True)
     first, again = medallion.runs.read().orderBy("run_no").collect()
     assert first[1:] == again[1:]
     assert medallion.bronze.tables[ORDERS].read().groupBy("ingested_at").count().select("count").collect() == [(5,)] * 2
@@ -106,16 +121,9 @@ def test_a_replay_grows_bronze_and_changes_no_sale(lake):
         ("gold/runs", False),
     ],
 )
-def test_a_run_that_dies_before_any_commit_is_finished_by_the_next(lake, monkeypatch, table, incremental):
-    feed, commit = lake.deliver("2", SECOND), VersionedTable.commit
-
-    def commit_or_die(self, *arguments):
-        if self.path.endswith(table):
-            raise ConnectionError("the job was killed")
-        return commit(self, *arguments)
-
-    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(VersionedTable, "commit", commit_or_die)
+def test_a_run_that_dies_before_any_commit_is_finished_by_the_next(lake, table, incremental):
+    feed = lake.deliver("2", SECOND)
+    with killed_before_commit_of(table):
         lake.open(incremental).catch_up(feed)
     assert sales_of(lake.open().gold.detail.read()) in (SALES_AFTER_FIRST, SALES_AFTER_SECOND)
 
@@ -129,6 +137,18 @@ def test_a_run_that_dies_before_any_commit_is_finished_by_the_next(lake, monkeyp
         assert resumed.bronze.tables[entity].read().count() == len(FIRST[entity]) + len(SECOND[entity])
 
 
+def test_each_run_keeps_its_own_totals_if_the_job_dies_with_bronze_one_batch_ahead(lake):
+    lake.deliver("2", SECOND)
+    feed = lake.deliver("3", {ORDER_ITEMS: ["109,15,1,1,10.00,0.00"]})
+    with killed_before_commit_of("gold/runs"):
+        lake.open().catch_up(feed)
+    resumed = lake.open()
+    assert "3" in resumed.bronze.tables[ORDER_ITEMS].latest.partitions
+
+    resumed.catch_up(feed)
+    assert bag(resumed.runs.read().select("batch_id", "gold_rows")) == bag([("1", 3), ("2", 4), ("3", 5)])
+
+
 def test_a_run_without_news_writes_nothing(lake):
     feed = lake.deliver("1", FIRST)
     before = set(lake.folder.rglob("*"))

@@ -18,7 +18,7 @@ from tallyhouse.models.sql import DAILY_UNITS, DATED_PURCHASES, LABELLED_ORDERS
 from tallyhouse.sources.dataset import shop_tables
 from tests.support import ask_duckdb, bag
 
-# Only these have enough rows, and real patterns in them, to judge accuracy by.
+# Only these have enough rows, and real patterns in them, to measure accuracy by.
 REALISTIC = ("sf0.01", "sf0.1")
 
 on_every_dataset = pytest.mark.parametrize("dataset", [*REALISTIC, "tangled", "empty"])

@@ -15,7 +15,7 @@ from tallyhouse.operators.dedupe import latest_per_key
 from tallyhouse.operators.diff import changed_values, multiset_diff, verify_same_rows
 from tallyhouse.operators.merge import MergeRule, classify_changes
 from tallyhouse.operators.ordered import OrderedGroups
-from tallyhouse.operators.profile import column_profile, compare_partitionings
+from tallyhouse.operators.profile import column_profile, compare_partitionings, partition_profile
 from tallyhouse.operators.quantiles import lower_median, with_quantile_scores
 from tallyhouse.operators.timelines import validity_periods, value_as_of
 from tallyhouse.quality.identity import identity_clusters
@@ -164,3 +164,5 @@ def test_partition_profiles_show_what_a_hot_key_does(spark):
     assert {sum(counts) for counts in sizes.values()} == {900}
     assert sizes["scanned"] == [300] * 3 and sizes["coalesced"] == [900]
     assert max(sizes["even"]) <= 228 and max(sizes["by_key"]) >= 600
+    really_hashed = partition_profile(rows.repartition(4, "product_id")).select("row_count")
+    assert bag(zip(sizes["by_key"])) == bag(really_hashed)

@@ -13,7 +13,7 @@ from tallyhouse.catalog import QUERIES
 from tallyhouse.operators.joins import join_dimension, lookup, measured_bytes
 from tallyhouse.operators.profile import partition_profile
 from tallyhouse.runtime.files import Allotment
-from tallyhouse.runtime.scratch import materialise, shared_folder, staged
+from tallyhouse.runtime.scratch import cached, materialise, shared_folder, staged
 from tallyhouse.runtime.session import in_parallel
 from tallyhouse.sources.versioned import VersionedTable
 from tests.support import as_if_large, bag, executed_plan
@@ -101,6 +101,13 @@ def test_staged_rows_give_their_space_back(spark):
     assert not file.parent.exists()
 
 
+def test_cached_rows_are_released_even_after_a_failure(spark):
+    with pytest.raises(KeyError), cached(spark.range(5)) as rows:
+        assert rows.storageLevel.useMemory and rows.storageLevel.useDisk
+        raise KeyError
+    assert not rows.storageLevel.useMemory
+
+
 def test_only_folders_of_ones_own_making_can_be_removed(spark, tmp_path):
     (tmp_path / "theirs").mkdir()
     space = Allotment(spark, tmp_path)

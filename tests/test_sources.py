@@ -52,6 +52,19 @@ def test_a_batch_may_bring_several_files_of_one_kind_and_none_of_another(spark,
         feed.read(ORDERS, "july")
 
 
+def test_lines_are_numbered_within_their_file_however_it_is_split(own_session, tmp_path):
+    own_session.conf.set("spark.sql.files.maxPartitionBytes", 700)
+    own_session.conf.set("spark.sql.files.openCostInBytes", 1)
+    sizes = {"orders.csv": 900, "orders_north.csv": 3, "products.csv": 1}
+    for name, size in sizes.items():
+        (tmp_path / name).write_text("".join(f"{n}\n" if n % 7 else "\n" for n in range(1, size + 1)))
+    lines = CsvFeed(own_session, str(tmp_path)).lines().collect()
+
+    assert len({row.line_id for row in lines}) == sum(sizes.values())
+    assert sorted(bag((row.file_id,) for row in lines).values()) == sorted(sizes.values())
+    assert all(row.line_text == (str(row.line_no) if row.line_no % 7 else "") for row in lines)
+
+
 def test_an_extract_survives_commas_quotes_padding_and_line_breaks(spark, tmp_path):
     texts = ["a,b", 'say "hi"', " padded ", "two\nlines", "two\r\nlines", "back\\slash", "#hash", "李🔌", None]
     rows = frame(spark, "id int, text string, day date", [(n, text, "2026-03-07") for n, text in enumerate(texts)])

@@ -29,7 +29,7 @@ OPEN_RESULTS = {
 def comparisons(request, spark, datasets):
     def compare(dataset, name):
         query, folder = QUERIES[name], datasets[dataset]
-        assert_matches_sql(query(spark, folder), folder, STATED[query])
+        assert_matches_sql(query(spark.newSession(), folder), folder, STATED[query])
 
     with run_ahead(request, compare) as outcomes:
         yield outcomes

@@ -66,9 +66,13 @@ def table_restore(spark: SparkSession, table: Table, version: Annotated[int, "th
     return table_history(spark, table)
 
 
-def table_compact(spark: SparkSession, table: Table) -> DataFrame:
+def table_compact(
+    spark: SparkSession,
+    table: Table,
+    cluster_by: Annotated[str | None, "give each file one range of this column, so that merges touch few"] = None,
+) -> DataFrame:
     """Rewrite a table into files of even size, after many small writes."""
-    VersionedTable(spark, table).compact()
+    VersionedTable(spark, table).compact(cluster_by)
     return table_history(spark, table)
 
 

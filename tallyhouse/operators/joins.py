@@ -7,15 +7,15 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import AtomicType, BinaryType, NumericType, StringType
 
 from tallyhouse.functions.text import quoted
 from tallyhouse.operators.sketches import frequent_values
 from tallyhouse.runtime.scratch import materialise
-from tallyhouse.runtime.session import shuffle_partitions
+from tallyhouse.runtime.session import SPLIT_SKEWED_JOINS, apply_defaults, shuffle_partitions
 
 BROADCAST_LIMIT_BYTES = 64 << 20
-SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+BYTES_PER_NUMERIC_KEY = 32
 
 # Keys with at least this share of the rows are salted, so there are at most about a thousand of them.
 HOT_KEY_SHARE = 0.001
@@ -37,9 +37,7 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner", matc
     * it must be allowed to add a shuffle after the join. That is switched on unless the session's owner has
       decided otherwise, and costs nothing until a partition is in fact skewed.
     """
-    conf = rows.sparkSession.conf
-    if conf.get(SPLIT_SKEWED_JOINS, None) is None:
-        conf.set(SPLIT_SKEWED_JOINS, "true")
+    apply_defaults(rows.sparkSession, SPLIT_SKEWED_JOINS)
     name = quoted(key)
     others = [quoted(column) for column in table.columns if column != key]
     reshuffled = table.selectExpr(f"greatest({name}, {name}) AS _lookup_key", *others)
@@ -47,6 +45,29 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner", matc
     return rows.join(reshuffled, condition, how).drop("_lookup_key")
 
 
+def counted_keys(keys: DataFrame, count: int) -> DataFrame:
+    """A column of at most ``count`` keys, marked for the cheapest join that this size allows.
+
+    Spark plans by file size, which ignores filters, and so would shuffle a huge table to meet a handful of keys.
+    """
+    if count == 0:
+        return keys.limit(0)
+    return F.broadcast(keys) if keys_fit_broadcast(keys, count) else keys
+
+
+def narrowed(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """``table`` without the keys that ``rows`` lack, if the rows are few enough to do that without a shuffle.
+
+    For joining a small, cached delivery with a large table. Otherwise the join has to shuffle the table anyway.
+    """
+    keys = rows.select(key)
+    return table.join(F.broadcast(keys), key, "left_semi") if keys_fit_broadcast(keys, rows.count()) else table
+
+
+def keys_fit_broadcast(keys: DataFrame, count: int) -> bool:
+    return isinstance(keys.schema[0].dataType, NumericType) and count * BYTES_PER_NUMERIC_KEY <= BROADCAST_LIMIT_BYTES
+
+
 def measured_bytes(table: DataFrame) -> int:
     """The size of a table's rows in memory, counted from the rows, since file sizes hide the compression."""
     widths = [str(16 * (len(table.columns) + 1))]

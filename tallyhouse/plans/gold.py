@@ -12,7 +12,7 @@ from tallyhouse.functions.money import TOTAL
 from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.operators.merge import ALTERS_TABLE, MergeRule
 from tallyhouse.plans.silver import SilverLayer
-from tallyhouse.runtime.scratch import materialise
+from tallyhouse.runtime.scratch import staged
 from tallyhouse.sources.version_log import partition_of
 from tallyhouse.sources.versioned import Properties, VersionedTable
 
@@ -59,12 +59,12 @@ class GoldLayer:
             self.rebuild(silver)
             return None
         tables = silver.read()
-        affected = materialise(_affected_keys(ORDER_ITEMS, revised, tables).distinct(), "affected-items")
-        items = tables[ORDER_ITEMS].join(affected, ORDER_ITEMS.key, "left_semi")
-        lines = sales_detail(tables.replacing(ORDER_ITEMS, items))
         former_values = {f"old_{name}": f"previous.{column}" for name, column in LOGGED_COLUMNS.items()}
         rule = MergeRule(ORDER_ITEMS.key, delete_when="order_id IS NULL", notes=former_values)
-        merge = self.detail.prepare_merge(affected.join(lines, ORDER_ITEMS.key, "left"), affected, rule)
+        with staged(_affected_keys(ORDER_ITEMS, revised, tables).distinct(), "affected-items") as affected:
+            items = tables[ORDER_ITEMS].join(affected, ORDER_ITEMS.key, "left_semi")
+            lines = sales_detail(tables.replacing(ORDER_ITEMS, items))
+            merge = self.detail.prepare_merge(affected.join(lines, ORDER_ITEMS.key, "left"), affected, rule)
         self.detail.commit(self.detail.stage_merge(merge), _versions_of(silver))
         self._refresh_monthly()
         pairs = [sql for name, column in LOGGED_COLUMNS.items() for sql in (f"old_{name}", f"{column} AS new_{name}")]

@@ -25,7 +25,7 @@ from tallyhouse.operators.cleaning import (
     reason_counters,
     validate,
 )
-from tallyhouse.operators.joins import lookup, union_all
+from tallyhouse.operators.joins import counted_keys, lookup, union_all
 from tallyhouse.operators.merge import MergeRule, against_previous
 from tallyhouse.plans.bronze import BronzeLayer
 from tallyhouse.quality.rejects import reason_counts
@@ -40,6 +40,9 @@ log = logging.getLogger(__name__)
 HELD = "held"
 REJECT_PARTITION = f"IF({LACKS_PARENT}, '{HELD}', 'broken')"
 
+# A key that is held although it was stored. Only such a key can have stored children that must be held with it.
+IS_REVOKED = "previous IS NOT NULL AND change_type IN ('delete', 'skipped')"
+
 
 class SilverUpdate(NamedTuple):
     """The next versions of an entity's table and of its rejects: written, but not yet visible to readers."""
@@ -63,10 +66,10 @@ class _Intake(NamedTuple):
 
 
 class _Standing(NamedTuple):
-    """The keys of an entity that vouch for their children and, if there can be any, those that are held."""
+    """The keys of an entity that vouch for their children and, if it has parents itself, those that ceased to."""
 
     accepted: DataFrame
-    held: DataFrame | None = None
+    revoked: DataFrame | None = None
 
 
 class SilverLayer:
@@ -126,10 +129,13 @@ class SilverLayer:
         reasons = {reason: rejects.metrics[reason] for reason in entity.reject_reasons if rejects.metrics[reason]}
         log.info("silver %s: %d rows; rejected in this run: %s", entity.name, rows.row_count, reasons)
 
+    def has_seen_parents(self, entity: Entity) -> bool:
+        """False if a run stopped after it had stored one of the entity's parents."""
+        return self.tables[entity].latest.properties.get("parent_versions") == self._parent_versions(entity)
+
     def _is_behind(self, entity: Entity, source: VersionedTable) -> bool:
-        progress = self.tables[entity].latest.properties
-        seen = progress.get("bronze_version"), progress.get("parent_versions")
-        return seen != (source.latest.number, self._parent_versions(entity))
+        consumed = self.tables[entity].latest.properties.get("bronze_version")
+        return consumed != source.latest.number or not self.has_seen_parents(entity)
 
     def _parent_versions(self, entity: Entity) -> str:
         return ",".join(str(self.tables[parent].latest.number) for parent in entity.parents)
@@ -163,37 +169,39 @@ class _SilverRun:
 
     def _decide(self, entity: Entity) -> PendingMerge:
         """Decide on the arrivals, and on the rows whose fate can change without their being sent again: held
-        ones, and the stored children of held parents.
+        ones, and the stored children of revoked parents.
         """
         table, intake = self._layer.tables[entity], self._intakes[entity]
-        parents = {parent: self._standing(parent) for parent in entity.parents}
+        parents = {parent: self._standing(parent, entity) for parent in entity.parents}
         candidates = [intake.checked]
         if not intake.afresh:
             self._forget_unfinished_update(entity)
             candidates.append(self._layer.held(entity).drop(REJECT_REASON))
             for parent, standing in parents.items():
-                if standing.held is not None:
-                    candidates.append(lookup(table.read(), standing.held, parent.key, "left_semi"))
+                if standing.revoked is not None:
+                    candidates.append(lookup(table.read(), standing.revoked, parent.key, "left_semi"))
         rows = union_all(candidates, fill_missing=True)
         decided = check_parents(newest_valid(rows, entity), entity, lambda parent: parents[parent].accepted)
         return table.prepare_merge(decided, rows, self._merge_rule(entity))
 
-    def _standing(self, entity: Entity) -> _Standing:
-        """As this run leaves it. A stored row whose newer version is held vouches for nobody."""
-        key, table, intake = entity.key, self._layer.tables[entity], self._intakes.get(entity)
+    def _standing(self, parent: Entity, child: Entity) -> _Standing:
+        """As this run leaves it. A child that has missed an update of the parent takes all held keys for revoked."""
+        key, table, intake = parent.key, self._layer.tables[parent], self._intakes.get(parent)
         keys = [table.read().select(key)] if table.exists() else []
         if intake is None:
-            held = self._layer.held(entity).select(key)
-        elif entity.parents:
-            merge = self._merges[entity].result()
+            revoked = self._layer.held(parent).select(key)
+        elif parent.parents:
+            merge = self._merges[parent].result()
             keys.append(merge.changes.where("change_type = 'insert'").select(key))
-            held = merge.set_aside.select(key)
+            revoked = counted_keys(merge.set_aside.where("is_revoked").select(key), merge.draft.metrics["revoked"])
+            if self._layer.tables[child].exists() and not self._layer.has_seen_parents(child):
+                revoked = merge.set_aside.select(key)
         else:
             return _Standing(union_all([*keys, intake.checked.where(IS_VALID).select(key)]).distinct())
-        return _Standing(union_all(keys).join(held, key, "left_anti"), held)
+        return _Standing(union_all(keys).join(revoked, key, "left_anti"), revoked)
 
     def _merge_rule(self, entity: Entity) -> MergeRule:
-        """The notes are what the rejects need of a held row, and ``is_resend``, by which gold skips needless work."""
+        """The notes are what rejects and children need of a held row, and ``is_resend``, which spares gold work."""
         return MergeRule(
             entity.key,
             newer_by=() if self._intakes[entity].afresh else entity.recency,
@@ -202,8 +210,10 @@ class _SilverRun:
             notes={
                 REJECT_REASON: REJECT_REASON,
                 **{raw: f"IF({IS_REJECTED}, {raw}, NULL)" for raw in entity.raw_dates.values()},
+                "is_revoked": IS_REVOKED,
                 "is_resend": f"change_type = 'update' AND {against_previous(entity.columns, '<=>')}",
             },
+            metrics={"revoked": f"count_if({IS_REVOKED})"},
         )
 
     def _stage_rows(self, entity: Entity) -> Version:

@@ -11,11 +11,17 @@ from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_ACTIONS = 8
 
-SETTINGS = {
+SPLIT_SKEWED_JOINS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
+SESSION_DEFAULTS = {
+    **SPLIT_SKEWED_JOINS,
+    # Join by hash table, without sorting, once every partition of one side has been measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
+# These can only be given before the session starts.
+LAUNCH_SETTINGS = {
     # Above 2,000 shuffle partitions Spark keeps only average block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Every batch runs the same few hundred generated classes, more than the default cache of 100 holds.
@@ -29,8 +35,18 @@ def build_session(
     app_name: str = "tallyhouse", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session tuned for skewed joins. Without ``master``, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName(app_name).config(map={**LAUNCH_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    apply_defaults(spark, SESSION_DEFAULTS)
+    return spark
+
+
+def apply_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those of ``settings`` that the session's owner has not set, and return their names."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -39,10 +55,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, apply those of ``settings`` that the session's owner has not set."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+    """``apply_defaults`` for the length of a block."""
+    unset = apply_defaults(spark, settings)
     try:
         yield
     finally:

@@ -49,11 +49,14 @@ class TableFiles:
     def files(self, parts: Collection[str], schema: StructType) -> list[str]:
         return [self._part(uri) for uri in self.scan(parts, schema).inputFiles()] if parts else []
 
-    def files_with(self, checksums: Collection[int], scanned: DataFrame) -> list[str]:
-        """Those files of a scan whose ``FILE_CHECKSUM`` is among ``checksums``."""
-        if not checksums:
-            return []
-        return [self._part(uri) for uri in scanned.inputFiles() if _file_checksum(uri) in checksums]
+    def find(self, keys: DataFrame, parts: Collection[str], schema: StructType) -> DataFrame:
+        """The rows that have one of ``keys``, each with the checksum of its file as ``_file``."""
+        rows = self.scan(parts, schema).selectExpr("*", f"{FILE_CHECKSUM if parts else '0L'} AS _file")
+        return rows.join(keys, keys.columns, "left_semi")
+
+    def files_with(self, checksums: Collection[int], parts: Collection[str], schema: StructType) -> list[str]:
+        addresses = self.scan(parts, schema).inputFiles() if checksums else []
+        return [self._part(uri) for uri in addresses if _file_checksum(uri) in checksums]
 
     def release(self, files: Collection[str]) -> list[str]:
         """Delete those of the files that were written through this object, and return the addresses of the rest."""

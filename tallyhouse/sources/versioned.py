@@ -12,16 +12,18 @@ from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.errors import UsageError, VersionUnavailableError, WriteConflictError
 from tallyhouse.functions.text import quoted
 from tallyhouse.operators.dedupe import latest_per_key
+from tallyhouse.operators.joins import keys_fit_broadcast
 from tallyhouse.operators.merge import ADDS_ROW, CHANGE_TYPES, REMOVES_ROW, MergeRule, classify_changes
 from tallyhouse.runtime.files import Folder
 from tallyhouse.runtime.metrics import observed
 from tallyhouse.sources.schemas import admit
-from tallyhouse.sources.table_files import FILE_CHECKSUM, TableFiles
+from tallyhouse.sources.table_files import TableFiles
 from tallyhouse.sources.version_log import PARTITION_COLUMN, Version, VersionLog, partition_of
 
 Properties = Mapping[str, str | int | None]
@@ -29,16 +31,18 @@ Properties = Mapping[str, str | int | None]
 # Among the changes of a merge, new and updated rows get folders of their own, which become part of the table.
 TABLE_ROWS = "/is_table_row=true"
 
+# From this size on, it pays to read a table's keys first, and then whole rows only from the files that match.
+LARGE_TABLE_ROWS = 20_000_000
+
 
 @dataclass(frozen=True)
 class PendingMerge:
-    """A merge whose changes are worked out and stored, but not yet applied to the table's ``target`` rows.
+    """A merge whose changes are worked out and stored, but not yet applied to the table.
 
     ``changes`` holds the inserted, updated, deleted and skipped source rows with their ``change_type``, and
     ``set_aside`` only the last two kinds.
     """
 
-    target: DataFrame
     changes: DataFrame
     set_aside: DataFrame
     key: str
@@ -184,11 +188,10 @@ class VersionedTable:
         stored, schema = self.latest, source.drop(*rule.notes).schema
         if stored.number >= 0:
             schema = admit(stored.schema, schema, allow_new_columns, allow_missing_columns=False)
-        target = self._data.scan(stored.parts, schema)
-        located = target.selectExpr("*", f"{FILE_CHECKSUM if stored.parts else '0L'} AS _file")
-        matched = located.join(source_keys.select(quoted(rule.key)).distinct(), rule.key, "left_semi")
+        keys = source_keys.select(quoted(rule.key)).distinct()
+        parts = self._parts_holding(keys, stored)
         classified, observation = observed(
-            _clustered(classify_changes(matched, source, rule), stored),
+            _clustered(classify_changes(self._data.find(keys, parts, schema), source, rule), stored),
             {
                 "touched": f"collect_set(IF({REMOVES_ROW}, previous._file, NULL))",
                 **{name: f"count_if(change_type = '{name}')" for name in CHANGE_TYPES},
@@ -204,12 +207,11 @@ class VersionedTable:
         row_count = stored.row_count + counts["insert"] - counts["delete"]
         draft = stored.successor("MERGE", schema)
         return PendingMerge(
-            target=target,
             changes=self._data.scan(change_parts, changes.schema),
             set_aside=self._data.scan([part for part in change_parts if TABLE_ROWS not in part], changes.schema),
             key=rule.key,
             draft=replace(draft, change_parts=change_parts, metrics=counts, row_count=row_count),
-            touched_files=self._data.files_with(touched, target),
+            touched_files=self._data.files_with(touched, parts, schema),
         )
 
     def stage_merge(self, merge: PendingMerge) -> Version:
@@ -220,9 +222,7 @@ class VersionedTable:
         parts = [part for part in stored_parts if part not in touched and part not in opened]
         parts += [part for part in draft.change_parts if TABLE_ROWS in part]
         if touched:
-            replaced_keys = merge.changes.where(REMOVES_ROW).select(quoted(merge.key))
-            neighbours = self._data.scan(touched, draft.schema).join(replaced_keys, merge.key, "left_anti")
-            parts += self._data.write(_clustered(neighbours, draft), draft.layout)
+            parts += self._data.write(self._unreplaced_rows(merge), draft.layout)
         return replace(draft, parts=parts)
 
     def commit(self, staged: Version, properties: Properties | None = None) -> Version:
@@ -232,10 +232,17 @@ class VersionedTable:
         self.log.add(version)
         return version
 
-    def compact(self) -> Version:
-        """Rewrite the same rows into files of even size, after many small writes."""
-        stored = self._readable(None)
-        rows = _clustered(self.read(), stored) if stored.partition_by else self.read().hint("rebalance")
+    def compact(self, cluster_by: str | None = None) -> Version:
+        """Rewrite the same rows into files of even size, after many small writes.
+
+        With ``cluster_by``, each file holds one range of that column. Merges that concern only recent keys then
+        leave all other files alone.
+        """
+        stored, rows = self._readable(None), self.read()
+        if cluster_by:
+            rows = rows.repartitionByRange(*map(F.expr, [*stored.layout.values(), quoted(cluster_by)]))
+        else:
+            rows = _clustered(rows, stored) if stored.partition_by else rows.hint("rebalance")
         draft = replace(stored.successor("COMPACT", stored.schema), parts=[], row_count=0)
         return self.commit(replace(self._add_rows(draft, rows), metrics={}))
 
@@ -274,6 +281,20 @@ class VersionedTable:
             raise VersionUnavailableError(f"version {number} of {self.path} has expired")
         return version
 
+    def _parts_holding(self, keys: DataFrame, stored: Version) -> list[str]:
+        if stored.row_count < LARGE_TABLE_ROWS:
+            return stored.parts
+        one_per_file = self._data.find(keys, stored.parts, stored.schema).select("_file").distinct()
+        return self._data.files_with({checksum for (checksum,) in one_per_file.collect()}, stored.parts, stored.schema)
+
+    def _unreplaced_rows(self, merge: PendingMerge) -> DataFrame:
+        """What stays of the touched files. Unless a shuffle scatters them, the rows still lie by partition."""
+        rows, counts = self._data.scan(merge.touched_files, merge.draft.schema), merge.draft.metrics
+        replaced = merge.changes.where(REMOVES_ROW).select(quoted(merge.key))
+        if keys_fit_broadcast(replaced, counts["update"] + counts["delete"]):
+            return rows.join(F.broadcast(replaced), merge.key, "left_anti")
+        return _clustered(rows.join(replaced, merge.key, "left_anti"), merge.draft)
+
     def _add_rows(self, draft: Version, rows: DataFrame, metrics: Mapping[str, str] | None = None) -> Version:
         counted, observation = observed(rows, {"insert": "count(*)", **(metrics or {})})
         written = self._data.write(counted, draft.layout)

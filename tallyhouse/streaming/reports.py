@@ -17,7 +17,7 @@ from tallyhouse.entities import ORDER_ITEMS, ORDERS, Tables
 from tallyhouse.functions.orders import IS_SALE
 from tallyhouse.operators.cleaning import IS_VALID, validate
 from tallyhouse.operators.dedupe import latest_per_key
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, narrowed
 from tallyhouse.operators.merge import MergeRule
 from tallyhouse.runtime.scratch import staged
 from tallyhouse.sources.versioned import VersionedTable
@@ -44,9 +44,10 @@ def follow_monthly_category(spark: SparkSession, inbox: Inbox, tables: Tables, o
     keys, amounts = ["order_month", "category"], ["gross_sales", "net_sales", "profit"]
 
     def handle(items: DataFrame, epoch: Epoch) -> None:
-        lines = sales_lines(tables.replacing(ORDER_ITEMS, items))
+        orders = narrowed(tables[ORDERS], items, ORDERS.key)
+        lines = sales_lines(tables.replacing(ORDER_ITEMS, items).replacing(ORDERS, orders))
         sums = lines.groupBy("order_id", *keys).agg(F.expr("sum(quantity) AS units_sold"), *map(total, amounts))
-        earlier = counted.read() if counted.exists() else sums.limit(0)
+        earlier = narrowed(counted.read(), items, ORDERS.key) if counted.exists() else sums.limit(0)
         seen = earlier.selectExpr("order_id AS seen_order", "category AS seen_category")
         marked = sums.join(seen, F.expr("order_id = seen_order AND category <=> seen_category"), "left")
         with staged(marked, "order-sums") as per_order:
@@ -93,7 +94,8 @@ def match_items_to_orders(spark: SparkSession, inbox: Inbox, output_dir: str) ->
         arrivals = unbundle(batch)
         epoch.append(known, arrivals[ORDERS])
         items = _with_stored(arrivals[ORDER_ITEMS], waiting)
-        tried = lookup(items, known.read().selectExpr("*", "true AS has_order"), ORDERS.key, "left")
+        orders = narrowed(known.read(), items, ORDERS.key)
+        tried = lookup(items, orders.selectExpr("*", "true AS has_order"), ORDERS.key, "left")
         with staged(tried, "tried-items") as outcome:
             sold = outcome.where(IS_SALE).select(*ORDER_ITEMS.columns, "customer_id", "order_date", "sales_channel")
             epoch.append(matches, sold)

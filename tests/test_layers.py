@@ -168,6 +168,16 @@ def test_an_order_that_loses_its_customer_is_kept_or_withdrawn_with_its_items(la
     assert bag(silver.held(ORDER_ITEMS).select("order_item_id")) == bag(zip([100, 101, 104, 105, 107]))
 
 
+def test_items_catch_up_with_a_withdrawal_that_they_missed(lake):
+    bronze, silver = lake.open().bronze, SilverLayer(lake.spark, lake.layers[1], withdraw=True)
+    bronze.ingest(lake.deliver("2", {ORDERS: ["10,999,2026-01-10,Completed,Web"]}), "2")
+    with killed_before_commit_of("silver/order_items"):
+        silver.refresh(bronze)
+    bronze.ingest(lake.deliver("3", {ORDERS: ["15,1,2026-03-01,Pending,Web"]}), "3")
+    silver.refresh(bronze)
+    assert bag(silver.tables[ORDER_ITEMS].read().select("order_item_id")) == bag(zip([102, 103]))
+
+
 def test_a_corrected_batch_replaces_its_load_and_its_rejects(lake):
     medallion = lake.open()
     medallion.bronze.replace(lake.deliver("1", {CUSTOMERS: [*FIRST[CUSTOMERS][1:3], *SECOND[CUSTOMERS]]}), "1")

@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tallyhouse.catalog import QUERIES
-from tallyhouse.operators.joins import join_dimension, lookup, measured_bytes
+from tallyhouse.operators.joins import counted_keys, join_dimension, lookup, measured_bytes, narrowed
 from tallyhouse.operators.profile import partition_profile
 from tallyhouse.runtime.files import Allotment
 from tallyhouse.runtime.scratch import cached, materialise, shared_folder, staged
@@ -51,6 +51,20 @@ def test_a_dimension_is_broadcast_only_if_it_is_measured_to_fit(own_session):
     assert largest_share(large) < 0.15
 
 
+@pytest.mark.parametrize(
+    ("kind", "count", "join"), [("bigint", 3, "Broadcast"), ("bigint", 10**9, "SortMerge"), ("string", 3, "SortMerge")]
+)
+def test_keys_are_broadcast_only_if_their_number_and_width_bound_their_size(own_session, kind, count, join):
+    table, keys = (as_if_large(own_session).range(size).selectExpr(f"{kind}(id) AS key") for size in (100, 3))
+    assert join in executed_plan(lookup(table, counted_keys(keys, count), "key", "left_semi"))
+
+
+def test_a_table_is_narrowed_to_a_small_delivery_but_not_to_a_large_one(spark):
+    table = spark.range(100)
+    assert bag(narrowed(table, spark.range(98, 105), "id")) == bag([(98,), (99,)])
+    assert narrowed(table, spark.range(10**7), "id") is table
+
+
 @pytest.mark.parametrize(
     "name", ["sales_detail", "sales_cube", "silver_order_items", "reject_root_cause", "join_fanout_check", "table_diff"]
 )

@@ -70,6 +70,19 @@ def test_a_merge_rewrites_only_the_files_that_it_touches(table, cities):
     assert set(table.read().inputFiles()) & set(table.read(1).inputFiles()) == first_files
 
 
+def test_a_large_clustered_table_is_merged_by_way_of_its_matching_files(own_session, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyhouse.sources.versioned.LARGE_TABLE_ROWS", 100)
+    own_session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    table = VersionedTable(own_session, tmp_path)
+    table.create(own_session.range(1000).selectExpr("id", "'old' AS city").repartition(5))
+    table.compact(cluster_by="id")
+    for first, end in ((990, 1010), (2000, 2005)):
+        table.merge(own_session.range(first, end).selectExpr("id", "'new' AS city"), "id")
+
+    assert len(set(table.read(1).inputFiles()) & set(table.read().inputFiles())) == 3
+    assert bag(table.read()) == bag((n, "old" if n < 990 else "new") for n in [*range(1010), *range(2000, 2005)])
+
+
 @pytest.mark.parametrize("rows", [[(1, "Lima"), (1, "Rome")], [(None, "Lima")]])
 def test_a_merge_refuses_ambiguous_keys(table, cities, rows):
     with pytest.raises(WriteConflictError):

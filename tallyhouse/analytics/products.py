@@ -25,7 +25,8 @@ def product_totals(items: DataFrame) -> DataFrame:
 
 def category_performance(totals: DataFrame, products: DataFrame, high_volume: int = HIGH_VOLUME_UNITS) -> DataFrame:
     """Roll ``product_totals`` up to categories, rank these by revenue and flag those that sell many units."""
-    categories = lookup(totals, products.select("product_id", "category"), "product_id").groupBy("category").agg(
+    catalogue = products.selectExpr("product_id", "string(category) AS category")
+    categories = lookup(totals, catalogue, "product_id").groupBy("category").agg(
         F.expr("sum(units) AS units"), F.expr("sum(revenue) AS exact_revenue"), F.expr("sum(row_count) AS order_items")
     )
     return categories.selectExpr(

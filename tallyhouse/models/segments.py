@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.analytics.customers import buying_profile
 from tallyhouse.runtime.metrics import observed
 from tallyhouse.runtime.scratch import materialise
+from tallyhouse.sources.sinks import publish_parquet
 
 # Logarithms keep a few very large accounts from claiming the clusters.
 COORDINATES = ("log1p(recency_days)", "ln(order_count)", "log1p(greatest(net_spend, 0))")
@@ -42,7 +43,7 @@ def fit_clusters(profile: DataFrame, model_dir: str, clusters: int = 5, seed: in
     model = profile.sparkSession.range(1, numPartitions=1).selectExpr(
         f"{_doubles(scaling.means)} AS means", f"{_doubles(scaling.scales)} AS scales", f"array({by_spend}) AS centres"
     )
-    model.write.mode("overwrite").parquet(model_dir)
+    publish_parquet(model, model_dir)
 
 
 def assign_clusters(profile: DataFrame, model_dir: str) -> DataFrame:

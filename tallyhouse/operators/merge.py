@@ -22,13 +22,14 @@ class MergeRule:
 
     ``delete_when`` and ``skip_when`` are SQL conditions on the source row. ``notes`` are columns that are kept with
     the changes but do not become columns of the table, and ``metrics`` are counters for the table's history; both
-    are SQL over the result of ``classify_changes``.
+    are SQL over the result of ``classify_changes``. With ``from_scratch``, the table counts as empty beforehand.
     """
 
     key: str
     newer_by: Sequence[str] = ()
     delete_when: str = "false"
     skip_when: str = "false"
+    from_scratch: bool = False
     notes: Mapping[str, str] = field(default_factory=dict)
     metrics: Mapping[str, str] = field(default_factory=dict)
 

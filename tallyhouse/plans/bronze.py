@@ -39,8 +39,7 @@ class BronzeLayer:
         A table that already has the batch is left alone, so an interrupted load can simply be repeated.
         With ``again``, the batch is appended regardless.
         """
-        due = [entity for entity, table in self.tables.items() if again or batch_id not in table.latest.partitions]
-        self._load(feed, batch_id, due)
+        self._load(feed, batch_id, [entity for entity in ENTITIES if again or not self._has_batch(entity, batch_id)])
 
     def replace(self, feed: Feed, batch_id: str) -> None:
         """Put a corrected delivery in the place of all that is stored for its batch. Other batches keep their files."""
@@ -74,12 +73,18 @@ class BronzeLayer:
 
         return union_all(map(summary, ENTITIES))
 
+    def _has_batch(self, entity: Entity, batch_id: str) -> bool:
+        stored = self.tables[entity].latest
+        return batch_id in stored.partitions or f"no rows in {batch_id}" in stored.properties
+
     def _load(self, feed: Feed, batch_id: str, entities: Sequence[Entity], replacing: Sequence[str] = ()) -> None:
         ingested_at = self._next_load_time()
 
         def load(entity: Entity) -> None:
-            rows = with_load_time(feed.read(entity, batch_id), entity, ingested_at)
-            self.tables[entity].append(rows, "batch_id", replacing, properties={"ingested_at": ingested_at.isoformat()})
+            table, rows = self.tables[entity], with_load_time(feed.read(entity, batch_id), entity, ingested_at)
+            staged = table.stage_append(rows, "batch_id", replacing)
+            remark = {} if staged.metrics["insert"] else {f"no rows in {batch_id}": None}
+            table.commit(staged, {"ingested_at": ingested_at.isoformat(), **remark})
 
         in_parallel(self.spark, load, entities)
 

@@ -11,7 +11,7 @@ from tallyhouse.entities import ENTITIES, ORDER_ITEMS, Entity, Tables
 from tallyhouse.functions.money import TOTAL
 from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.operators.merge import ALTERS_TABLE, MergeRule
-from tallyhouse.plans.silver import SilverLayer
+from tallyhouse.plans.silver import SilverLayer, version_property
 from tallyhouse.runtime.scratch import staged
 from tallyhouse.sources.version_log import partition_of
 from tallyhouse.sources.versioned import Properties, VersionedTable
@@ -35,16 +35,16 @@ class GoldLayer:
         detail = self.detail.latest
         if self.monthly.latest.properties.get("detail_version") != detail.number:
             return True
-        return any(detail.properties.get(name) != number for name, number in _versions_of(silver).items())
+        return not silver.versions().items() <= detail.properties.items()
 
     def rebuild(self, silver: SilverLayer) -> None:
         """Overwrite both tables from all of silver, whatever rows and schema they had."""
-        self.publish(silver.read(), _versions_of(silver))
+        self.publish(silver.read(), silver.versions())
 
     def publish(self, tables: Tables, versions: Properties | None = None) -> None:
         """Overwrite both tables from any clean star. Without silver's ``versions``, the next refresh is a rebuild."""
         lines = sales_detail(tables).hint("rebalance", "order_month")
-        unknown = {f"{entity.name}_version": None for entity in ENTITIES}
+        unknown = {version_property(entity): None for entity in ENTITIES}
         self.detail.overwrite(lines, "order_month", properties=versions or unknown)
         self._rebuild_monthly()
 
@@ -65,13 +65,13 @@ class GoldLayer:
             items = tables[ORDER_ITEMS].join(affected, ORDER_ITEMS.key, "left_semi")
             lines = sales_detail(tables.replacing(ORDER_ITEMS, items))
             merge = self.detail.prepare_merge(affected.join(lines, ORDER_ITEMS.key, "left"), affected, rule)
-        self.detail.commit(self.detail.stage_merge(merge), _versions_of(silver))
+        self.detail.commit(self.detail.stage_merge(merge), silver.versions())
         self._refresh_monthly()
         pairs = [sql for name, column in LOGGED_COLUMNS.items() for sql in (f"old_{name}", f"{column} AS new_{name}")]
         return merge.changes.where(ALTERS_TABLE).selectExpr(ORDER_ITEMS.key, "change_type", *pairs)
 
     def _revised_keys(self, silver: SilverLayer, entity: Entity) -> DataFrame | None:
-        since = self.detail.latest.properties.get(f"{entity.name}_version")
+        since = self.detail.latest.properties.get(version_property(entity))
         changes = None if since is None else silver.tables[entity].read_changes(since, notes=["is_resend boolean"])
         if changes is None:
             return None
@@ -91,10 +91,6 @@ class GoldLayer:
         self.monthly.append(summary, replace_partitions=months, properties={"detail_version": detail.number})
 
 
-def _versions_of(silver: SilverLayer) -> dict[str, int]:
-    return {f"{entity.name}_version": table.latest.number for entity, table in silver.tables.items()}
-
-
 def _affected_keys(entity: Entity, revised: dict[Entity, DataFrame], tables: Tables) -> DataFrame:
     """The keys, possibly repeated, that were revised themselves or descend from a record that was."""
     inherited = (

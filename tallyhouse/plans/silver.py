@@ -44,6 +44,10 @@ REJECT_PARTITION = f"IF({LACKS_PARENT}, '{HELD}', 'broken')"
 IS_REVOKED = "previous IS NOT NULL AND change_type IN ('delete', 'skipped')"
 
 
+def version_property(entity: Entity) -> str:
+    return f"{entity.name}_version"
+
+
 class SilverUpdate(NamedTuple):
     """The next versions of an entity's table and of its rejects: written, but not yet visible to readers."""
 
@@ -56,8 +60,7 @@ class SilverUpdate(NamedTuple):
 class _Intake(NamedTuple):
     """An entity's validated rows for one run, and the progress to record with them.
 
-    With ``afresh``, the rows are the entity's whole history: they replace all rejects, and stored rows even if
-    those are newer.
+    With ``afresh``, the rows are the entity's whole history: its table and its rejects are made anew from them.
     """
 
     checked: DataFrame
@@ -76,7 +79,8 @@ class SilverLayer:
     """One table and one reject table per entity.
 
     By default nothing is deleted: a key whose newest version loses a parent keeps its stored row. With
-    ``withdraw``, that row leaves silver until the parent is back.
+    ``withdraw``, that row leaves silver until the parent is back. Only if bronze takes back rows that silver has
+    read, as for a corrected delivery, are the entity and its descendants rebuilt.
     """
 
     def __init__(self, spark: SparkSession, path: str, withdraw: bool = False) -> None:
@@ -115,35 +119,41 @@ class SilverLayer:
         """The updates that ``refresh`` would commit, parents first. An entity that is up to date has none."""
         intakes: dict[Entity, _Intake] = {}
         for entity in ENTITIES:
-            source = bronze.tables[entity]
-            if self._is_behind(entity, source) or any(parent in intakes for parent in entity.parents):
-                intakes[entity] = self._unread_rows(entity, source, properties or {})
+            source, parents = bronze.tables[entity], [intakes[p] for p in entity.parents if p in intakes]
+            if parents or self._is_behind(entity, source):
+                afresh = any(parent.afresh for parent in parents) or self._missed_a_rebuild(entity)
+                intakes[entity] = self._unread_rows(entity, source, afresh, properties or {})
         return _SilverRun(self, intakes).stage()
 
     def commit(self, update: SilverUpdate) -> None:
         """The silver table comes last and names its rejects, so an update that stops before then has not happened."""
         entity, rows, rejects, properties = update
         self.rejects[entity].commit(rejects, {"run": rows.number})
-        progress = {"run": rows.number, "rejects_version": rejects.number}
-        self.tables[entity].commit(rows, {**progress, "parent_versions": self._parent_versions(entity), **properties})
+        progress = {"run": rows.number, "rejects_version": rejects.number, **self.versions(entity.parents)}
+        self.tables[entity].commit(rows, {**progress, **properties})
         reasons = {reason: rejects.metrics[reason] for reason in entity.reject_reasons if rejects.metrics[reason]}
         log.info("silver %s: %d rows; rejected in this run: %s", entity.name, rows.row_count, reasons)
 
+    def versions(self, entities: Sequence[Entity] = ENTITIES) -> dict[str, int]:
+        """The latest versions of some tables, as properties for a table that is derived from them."""
+        return {version_property(entity): self.tables[entity].latest.number for entity in entities}
+
     def has_seen_parents(self, entity: Entity) -> bool:
         """False if a run stopped after it had stored one of the entity's parents."""
-        return self.tables[entity].latest.properties.get("parent_versions") == self._parent_versions(entity)
+        return self.versions(entity.parents).items() <= self.tables[entity].latest.properties.items()
 
     def _is_behind(self, entity: Entity, source: VersionedTable) -> bool:
         consumed = self.tables[entity].latest.properties.get("bronze_version")
         return consumed != source.latest.number or not self.has_seen_parents(entity)
 
-    def _parent_versions(self, entity: Entity) -> str:
-        return ",".join(str(self.tables[parent].latest.number) for parent in entity.parents)
+    def _missed_a_rebuild(self, entity: Entity) -> bool:
+        progress = self.tables[entity].latest.properties
+        return not all(self.tables[p].only_merged(progress.get(version_property(p), -1)) for p in entity.parents)
 
-    def _unread_rows(self, entity: Entity, source: VersionedTable, properties: Properties) -> _Intake:
-        """What bronze has gained; or all of it, on the first run and after a batch has been replaced."""
+    def _unread_rows(self, entity: Entity, source: VersionedTable, afresh: bool, properties: Properties) -> _Intake:
+        """What bronze has gained; or all of it, if that is asked for or cannot be told apart."""
         consumed, available = self.tables[entity].latest.properties.get("bronze_version"), source.latest.number
-        arrivals = None if consumed is None else source.read_appended(consumed, available)
+        arrivals = None if afresh or consumed is None else source.read_appended(consumed, available)
         rows = source.read(available) if arrivals is None else arrivals
         return _Intake(validate(rows, entity), arrivals is None, {**properties, "bronze_version": available})
 
@@ -187,7 +197,7 @@ class _SilverRun:
     def _standing(self, parent: Entity, child: Entity) -> _Standing:
         """As this run leaves it. A child that has missed an update of the parent takes all held keys for revoked."""
         key, table, intake = parent.key, self._layer.tables[parent], self._intakes.get(parent)
-        keys = [table.read().select(key)] if table.exists() else []
+        keys = [] if intake and intake.afresh else [table.read().select(key)]
         if intake is None:
             revoked = self._layer.held(parent).select(key)
         elif parent.parents:
@@ -204,9 +214,10 @@ class _SilverRun:
         """The notes are what rejects and children need of a held row, and ``is_resend``, which spares gold work."""
         return MergeRule(
             entity.key,
-            newer_by=() if self._intakes[entity].afresh else entity.recency,
+            newer_by=entity.recency,
             delete_when=IS_REJECTED if self._layer.withdraw else "false",
             skip_when=IS_REJECTED,
+            from_scratch=self._intakes[entity].afresh,
             notes={
                 REJECT_REASON: REJECT_REASON,
                 **{raw: f"IF({IS_REJECTED}, {raw}, NULL)" for raw in entity.raw_dates.values()},

@@ -7,6 +7,8 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+from tallyhouse.errors import UsageError
+
 
 def without_wildcards(path: str) -> str:
     """A path that Spark's readers take as it is, even if it holds brackets or stars."""
@@ -56,6 +58,13 @@ class Folder:
             raise FileExistsError(f"{self.uri}/{name}")
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse to overwrite a location that holds anything but an earlier output, such as the job's own input."""
+    folder = Folder(spark, path)
+    if not folder.exists("_SUCCESS") and not all(name.startswith("part-") for name in folder.names()):
+        raise UsageError(f"{path} holds other files than an earlier output, and is not overwritten")
+
+
 class Allotment(Folder):
     """A folder in which this object hands out fresh subfolders, and may remove those and nothing else."""
 

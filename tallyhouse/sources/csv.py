@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.entities import ddl
 from tallyhouse.functions.csv_text import typed_field
+from tallyhouse.runtime.files import require_replaceable
 
 DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
@@ -61,4 +62,5 @@ def read_extract(
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Overwrite a folder with CSV files that ``read_extract`` reads back unchanged, but for empty text."""
+    require_replaceable(rows.sparkSession, path)
     rows.write.mode("overwrite").options(header=True, emptyValue="", **DIALECT).csv(path)

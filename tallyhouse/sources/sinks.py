@@ -9,6 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from tallyhouse.errors import VerificationError
+from tallyhouse.runtime.files import require_replaceable
 from tallyhouse.runtime.metrics import observed
 
 # Spark's default JSON formats stop at milliseconds.
@@ -40,6 +41,7 @@ def publish_json(rows: DataFrame, path: str, metrics: Mapping[str, str] | None =
 def _publish(
     rows: DataFrame, path: str, file_format: str, options: Mapping[str, str], metrics: Mapping[str, str]
 ) -> Published:
+    require_replaceable(rows.sparkSession, path)
     counted, observation = observed(rows, {"row_count": "count(*)", **metrics})
     counted.write.mode("overwrite").format(file_format).options(**options).save(path)
     measured = dict(observation.get)

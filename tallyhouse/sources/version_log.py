@@ -87,6 +87,11 @@ class VersionLog:
             raise VersionUnavailableError(f"{self._folder.uri} has no version {number}")
         return Version(**json.loads(self._folder.read_text(self._name(number))))
 
+    def between(self, since: int, until: int | None = None) -> list[Version]:
+        """The versions after ``since``, up to and including ``until`` or the latest."""
+        last = self.latest().number if until is None else until
+        return [self.get(number) for number in range(since + 1, last + 1)]
+
     def add(self, version: Version) -> None:
         try:
             self._folder.create_text(self._name(version.number), json.dumps(asdict(version)))

@@ -78,24 +78,35 @@ class VersionedTable:
         return self._data.scan(parts, state.schema)
 
     def read_appended(self, since: int, until: int | None = None) -> DataFrame | None:
-        """The rows added after version ``since``; None if rows were also replaced or rewritten."""
-        state, before = self._readable(until), set(self.log.get(since).parts)
-        if not before.issubset(state.parts):
+        """The rows added after version ``since``; None if some that it had were replaced, or if that is unknown."""
+        state, parts, added = self._readable(until), set(self.log.get(since).parts), set()
+        for version in self.log.between(since, state.number):
+            before, parts = parts, set(version.parts)
+            if version.operation == "COMPACT":
+                continue
+            gone, new = before - parts, parts - before
+            if not gone <= added:
+                return None
+            added = (added - gone) | new
+        if added - parts and since + 1 < self.log.oldest_readable():
             return None
-        return self._data.scan([part for part in state.parts if part not in before], state.schema)
+        return self._data.scan(added, state.schema)
 
     def read_changes(self, since: int, until: int | None = None, notes: Sequence[str] = ()) -> DataFrame | None:
         """The changes that were merged after version ``since``, with ``notes`` given as ``name type``.
 
         None if these versions have expired, or if another kind of write has changed rows too.
         """
-        last = self.latest.number if until is None else until
-        versions = [self.log.get(number) for number in range(since + 1, last + 1)]
-        if since + 1 < self.log.oldest_readable() or any(v.operation not in ("MERGE", "COMPACT") for v in versions):
+        if since + 1 < self.log.oldest_readable() or not self.only_merged(since, until):
             return None
+        versions = self.log.between(since, until)
         schema = StructType([*self.latest.schema, *StructType.fromDDL(", ".join(["change_type string", *notes]))])
         return self._data.scan([part for version in versions for part in version.change_parts], schema)
 
+    def only_merged(self, since: int, until: int | None = None) -> bool:
+        """Whether merges alone have changed rows after version ``since``."""
+        return all(version.operation in ("MERGE", "COMPACT") for version in self.log.between(since, until))
+
     def create(self, rows: DataFrame, partition_by: str | None = None) -> Version:
         """Write the first version, and refuse if there is one."""
         self._require_absent()
@@ -186,7 +197,10 @@ class VersionedTable:
         broadcasts them and the table is never shuffled.
         """
         stored, schema = self.latest, source.drop(*rule.notes).schema
-        if stored.number >= 0:
+        operation = "MERGE"
+        if stored.number >= 0 and rule.from_scratch:
+            stored, operation = replace(stored, parts=[], row_count=0), "WRITE"
+        elif stored.number >= 0:
             schema = admit(stored.schema, schema, allow_new_columns, allow_missing_columns=False)
         keys = source_keys.select(quoted(rule.key)).distinct()
         parts = self._parts_holding(keys, stored)
@@ -205,7 +219,7 @@ class VersionedTable:
         counts = dict(observation.get)
         touched = set(counts.pop("touched"))
         row_count = stored.row_count + counts["insert"] - counts["delete"]
-        draft = stored.successor("MERGE", schema)
+        draft = stored.successor(operation, schema)
         return PendingMerge(
             changes=self._data.scan(change_parts, changes.schema),
             set_aside=self._data.scan([part for part in change_parts if TABLE_ROWS not in part], changes.schema),

@@ -50,7 +50,8 @@ class Inbox:
         return apply_types(fields.selectExpr("*", SOURCE_FILE, f"{from_uri(folder)} AS batch_id"), entity.raw_types)
 
     def _reader(self, spark: SparkSession, schema: str) -> DataStreamReader:
-        return spark.readStream.schema(schema).option("maxFilesPerTrigger", self.max_files)
+        """By default Spark would pass over a file that is stamped a week earlier than one it has already read."""
+        return spark.readStream.schema(schema).options(maxFilesPerTrigger=self.max_files, maxFileAge="36500d")
 
 
 def bundle(streams: Mapping[Entity, DataFrame]) -> DataFrame:

@@ -120,6 +120,12 @@ def test_the_order_export_keeps_recent_online_sales(spark, run, tmp_path):
     assert stored(spark, tmp_path / "out", "order_id") == [(12,)]
 
 
+def test_a_job_refuses_to_overwrite_its_own_input(run, tmp_path):
+    source = f"{deliver(tmp_path, CLEAN)}/orders.csv"
+    assert [run("export-orders", source=source, output=output) for output in (tmp_path, source)] == [1, 1]
+    assert len(list(tmp_path.glob("*.csv"))) == 4 and (tmp_path / "orders.csv").is_file()
+
+
 def test_categories_are_ranked_from_csv_without_a_schema(run, tmp_path, capsys):
     folder = deliver(tmp_path, CLEAN)
     assert run("rank-categories", items=f"{folder}/order_items.csv", products=f"{folder}/products.csv") == 0

@@ -3,6 +3,7 @@
 import shutil
 from contextlib import contextmanager
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -159,6 +160,13 @@ def test_a_run_without_news_writes_nothing(lake):
     assert set(lake.folder.rglob("*")) == before
 
 
+def test_a_batch_that_lacks_an_entity_still_counts_as_loaded(lake):
+    bronze, feed = lake.open().bronze, lake.deliver("2", {ORDERS: SECOND[ORDERS]})
+    for _ in range(2):
+        bronze.ingest(feed, "2")
+    assert {table.latest.number for table in bronze.tables.values()} == {1}
+
+
 @pytest.mark.parametrize(("withdraw", "items_left"), [(False, [100, 101, 102, 103]), (True, [102, 103])])
 def test_an_order_that_loses_its_customer_is_kept_or_withdrawn_with_its_items(lake, withdraw, items_left):
     bronze, silver = lake.open().bronze, SilverLayer(lake.spark, lake.layers[1], withdraw)
@@ -178,13 +186,41 @@ def test_items_catch_up_with_a_withdrawal_that_they_missed(lake):
     assert bag(silver.tables[ORDER_ITEMS].read().select("order_item_id")) == bag(zip([102, 103]))
 
 
-def test_a_corrected_batch_replaces_its_load_and_its_rejects(lake):
-    medallion = lake.open()
-    medallion.bronze.replace(lake.deliver("1", {CUSTOMERS: [*FIRST[CUSTOMERS][1:3], *SECOND[CUSTOMERS]]}), "1")
+def test_a_corrected_batch_replaces_its_load_and_all_that_came_of_it(lake):
+    medallion = lake.open(incremental=True)
+    corrected = {**FIRST, CUSTOMERS: [FIRST[CUSTOMERS][0], *SECOND[CUSTOMERS]]}
+    medallion.bronze.replace(lake.deliver("1", corrected), "1")
     medallion.silver.refresh(medallion.bronze)
-    assert medallion.bronze.tables[CUSTOMERS].read().count() == 3
+    medallion.gold.refresh(medallion.silver)
+
+    assert medallion.bronze.tables[CUSTOMERS].read().count() == 2
     assert medallion.silver.rejects[CUSTOMERS].read().isEmpty()
-    assert bag(medallion.silver.tables[ORDERS].read().select("order_id")) == bag(zip([10, 11, 12, 13]))
+    assert bag(medallion.silver.tables[ORDERS].read().select("order_id")) == bag(zip([10, 13]))
+    reconcile_layers(lake.spark, *lake.layers, strict=True)
+
+
+def test_children_follow_a_rebuilt_parent_even_after_a_stop(lake):
+    bronze, silver = lake.open().bronze, lake.open().silver
+    customers = bronze.tables[CUSTOMERS]
+    customers.append(customers.read().where("customer_id != 1"), replace_partitions=["1"])
+    with killed_before_commit_of("silver/rejects/orders"):
+        silver.refresh(bronze)
+    silver.refresh(bronze)
+    assert bag(silver.tables[ORDER_ITEMS].read().select("order_item_id")) == bag(zip([102, 103]))
+
+
+def test_compacting_and_expiring_between_runs_forces_no_rebuild(lake):
+    medallion = lake.open(incremental=True)
+    orders = medallion.silver.tables[ORDERS]
+    for table in (medallion.bronze.tables[ORDERS], orders, medallion.silver.rejects[ORDERS], medallion.gold.detail):
+        table.compact()
+        for address in table.expire(keep=1):
+            Path(address.removeprefix("file:")).unlink()
+    medallion.catch_up(lake.deliver("2", SECOND))
+
+    assert orders.latest.operation == medallion.gold.detail.latest.operation == "MERGE"
+    assert sales_of(medallion.gold.detail.read()) == SALES_AFTER_SECOND
+    assert bag(medallion.silver.reject_counts()) == bag(REJECTS_AFTER_SECOND)
 
 
 def test_the_audit_notices_each_kind_of_damage(first_load):

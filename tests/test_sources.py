@@ -1,15 +1,18 @@
 """Reading deliveries, and writing outputs that read back unchanged."""
 
+import csv
 import gzip
+import io
 from datetime import date
 from decimal import Decimal
+from random import Random
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql.types import StructType
 
-from tallyhouse.entities import ENTITIES, ORDER_ITEMS, ORDERS, PRODUCTS
-from tallyhouse.sources.csv import read_csv, read_extract, write_csv
+from tallyhouse.entities import ENTITIES, ORDER_ITEMS, ORDERS, PRODUCTS, ddl
+from tallyhouse.sources.csv import parse_lines, read_csv, read_extract, write_csv
 from tallyhouse.sources.dataset import read_table
 from tallyhouse.sources.feeds import CsvFeed, LandingFeed, read_rows
 from tallyhouse.sources.sinks import publish_json, publish_parquet
@@ -73,6 +76,23 @@ def test_an_extract_survives_commas_quotes_padding_and_line_breaks(spark, tmp_pa
     assert bag(read_extract(spark, str(tmp_path))) == bag(rows)
 
 
+def test_random_text_survives_as_an_extract_and_as_a_line(spark, tmp_path):
+    chance, types = Random(6), {"id": "int", "a": "string", "b": "string"}
+
+    def rows(alphabet):
+        return [(n, *("".join(chance.choices(alphabet, k=chance.randint(1, 5))) for _ in "ab")) for n in range(3000)]
+
+    def as_line(row):
+        text = io.StringIO()
+        csv.writer(text, lineterminator="").writerow(row)
+        return (text.getvalue(),)
+
+    extract, landed = rows('a,"" \t\\#\'é\r\n'), rows('a,"" \t\\#\'é')
+    write_csv(frame(spark, ddl(types), extract), str(tmp_path))
+    assert bag(read_extract(spark, str(tmp_path), types)) == bag(extract)
+    assert bag(parse_lines(frame(spark, "line_text string", map(as_line, landed)), types)) == bag(landed)
+
+
 def test_loose_csv_takes_the_types_that_are_expected_of_it(spark, tmp_path):
     expected = StructType.fromDDL("zip string, id bigint")
     (tmp_path / "good.csv").write_text("id,zip,day\n1,00501,2026-03-07\n")

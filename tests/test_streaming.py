@@ -1,5 +1,6 @@
 """A stream must end in the same place however it is cut, and wherever it is killed."""
 
+import os
 from pathlib import Path
 from random import Random
 
@@ -117,12 +118,13 @@ def test_a_killed_stream_neither_loses_nor_doubles_rows(interrupted_runs, job):
     interrupted_runs[job,].result()
 
 
-def test_csv_files_are_loaded_once_each_under_the_name_of_their_folder(spark, tmp_path):
+def test_csv_files_are_loaded_once_each_however_old_under_the_name_of_their_folder(spark, tmp_path):
     inbox, bronze_dir = Inbox(str(tmp_path / "inbox"), max_files=1), str(tmp_path / "bronze")
     deliver(tmp_path / "inbox/may", FIRST)
     ingest.ingest_csv_files(spark, inbox, bronze_dir)
     deliver(tmp_path / "inbox/june + july", SECOND)
     deliver(tmp_path / "inbox/august/orders.csv", {ORDERS: SECOND[ORDERS]})
+    os.utime(tmp_path / "inbox/june + july/orders.csv", times=(0, 0))
     bronze = ingest.ingest_csv_files(spark, inbox, bronze_dir)
     for entity in ENTITIES:
         assert bag(bronze.tables[entity].read().drop("ingested_at")) == bag(CsvFeed(spark, inbox.path).read(entity))

@@ -108,6 +108,18 @@ def test_random_merges_move_rows_between_oddly_named_partitions(spark, tmp_path)
     assert bag(table.read(partitions=["5%", ""])) == bag(row for row in expected.values() if row[2] in ("5%", None))
 
 
+def test_appended_rows_can_be_told_apart_until_earlier_ones_are_replaced(spark, tmp_path, cities):
+    table = VersionedTable(spark, tmp_path)
+    table.append(cities((1, "Oslo")), partition_by="city")
+    table.append(cities((2, "Lima"), (3, "Rome")))
+    table.append(cities((4, "Lima")), replace_partitions=["Lima"])
+    table.compact()
+    assert bag(table.read_appended(since=0)) == bag([(3, "Rome"), (4, "Lima")])
+    assert table.read_appended(since=1) is None and table.read_appended(since=2).isEmpty()
+    table.expire(keep=1)
+    assert table.read_appended(since=0) is None
+
+
 def test_a_failed_job_changes_nothing(spark, table):
     with pytest.raises(SparkRuntimeException):
         table.overwrite(spark.range(9, numPartitions=3).selectExpr("IF(id < 8, id, raise_error('broken')) AS id"))

@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.errors import SchemaMismatchError
 from tallyhouse.functions.text import quoted
 
 CHANGE_TYPES = ("insert", "update", "delete", "unchanged", "stale", "skipped")
@@ -52,6 +53,9 @@ def classify_changes(target: DataFrame, source: DataFrame, rule: MergeRule) -> D
 
     Both sides have at most one row per key, so the join cannot be skewed.
     """
+    for reserved in ("previous", "change_type"):
+        if reserved in source.columns:
+            raise SchemaMismatchError(reserved, "has a name that a merge needs for itself")
     shared = [name for name in target.columns if name in source.columns]
     too_late = against_previous(rule.newer_by, "<") if rule.newer_by else "false"
     verdict = f"""

@@ -65,7 +65,7 @@ class GoldLayer:
             items = tables[ORDER_ITEMS].join(affected, ORDER_ITEMS.key, "left_semi")
             lines = sales_detail(tables.replacing(ORDER_ITEMS, items))
             merge = self.detail.prepare_merge(affected.join(lines, ORDER_ITEMS.key, "left"), affected, rule)
-        self.detail.commit(self.detail.stage_merge(merge), silver.versions())
+        self.detail.commit(merge.stage(), silver.versions())
         self._refresh_monthly()
         pairs = [sql for name, column in LOGGED_COLUMNS.items() for sql in (f"old_{name}", f"{column} AS new_{name}")]
         return merge.changes.where(ALTERS_TABLE).selectExpr(ORDER_ITEMS.key, "change_type", *pairs)

@@ -31,8 +31,9 @@ from tallyhouse.plans.bronze import BronzeLayer
 from tallyhouse.quality.rejects import reason_counts
 from tallyhouse.quality.screening import per_entity
 from tallyhouse.runtime.session import concurrently
+from tallyhouse.sources.table_merge import PendingMerge
 from tallyhouse.sources.version_log import Version
-from tallyhouse.sources.versioned import PendingMerge, Properties, VersionedTable
+from tallyhouse.sources.versioned import Properties, VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -228,7 +229,7 @@ class _SilverRun:
         )
 
     def _stage_rows(self, entity: Entity) -> Version:
-        return self._layer.tables[entity].stage_merge(self._merges[entity].result())
+        return self._merges[entity].result().stage()
 
     def _stage_rejects(self, entity: Entity) -> Version:
         rejects, intake = self._layer.rejects[entity], self._intakes[entity]

@@ -21,6 +21,17 @@ def _file_checksum(uri: str) -> int:
     return zlib.crc32("/".join(uri.split("/")[-2:]).encode())
 
 
+def gathered(rows: DataFrame, layout: Mapping[str, str]) -> DataFrame:
+    """Bring each partition's rows together, so that not every task writes into every one. Large ones are split."""
+    if not layout:
+        return rows
+    return _labelled(rows, layout).hint("rebalance", *layout).drop(*layout)
+
+
+def _labelled(rows: DataFrame, layout: Mapping[str, str]) -> DataFrame:
+    return rows.selectExpr("*", *(f"{sql} AS {name}" for name, sql in layout.items()))
+
+
 class TableFiles:
     """A *part* is a folder or a file. It is named relative to the table, so that the table can be moved; only data
     that was adopted from elsewhere has a full address.
@@ -33,8 +44,7 @@ class TableFiles:
     def write(self, rows: DataFrame, layout: Mapping[str, str]) -> list[str]:
         """Write a new folder with one level of subfolders per ``layout`` expression, and return the innermost."""
         folders = [self._folder.new_subfolder("rows")]
-        labelled = rows.selectExpr("*", *(f"{sql} AS {name}" for name, sql in layout.items()))
-        labelled.write.partitionBy(*layout).parquet(self._location(folders[0]))
+        _labelled(rows, layout).write.partitionBy(*layout).parquet(self._location(folders[0]))
         for _ in layout:
             folders = [f"{folder}/{name}" for folder in folders for name in self._folder.names(folder)]
         return folders
@@ -54,6 +64,11 @@ class TableFiles:
         rows = self.scan(parts, schema).selectExpr("*", f"{FILE_CHECKSUM if parts else '0L'} AS _file")
         return rows.join(keys, keys.columns, "left_semi")
 
+    def files_holding(self, keys: DataFrame, parts: Collection[str], schema: StructType) -> list[str]:
+        """The files that hold one of ``keys``, found by reading that column alone."""
+        one_per_file = self.find(keys, parts, schema).select("_file").distinct()
+        return self.files_with({checksum for (checksum,) in one_per_file.collect()}, parts, schema)
+
     def files_with(self, checksums: Collection[int], parts: Collection[str], schema: StructType) -> list[str]:
         addresses = self.scan(parts, schema).inputFiles() if checksums else []
         return [self._part(uri) for uri in addresses if _file_checksum(uri) in checksums]

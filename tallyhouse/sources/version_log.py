@@ -65,6 +65,9 @@ class Version:
         columns = schema.toNullable().jsonValue()["fields"]
         return replace(self, number=self.number + 1, operation=operation, columns=columns, metrics={}, change_parts=[])
 
+    def emptied(self) -> Version:
+        return replace(self, parts=[], row_count=0)
+
 
 class VersionLog:
     """A version exists from the moment its file does, so readers never see a half-written table."""

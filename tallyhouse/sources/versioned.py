@@ -8,7 +8,7 @@ A job that feeds several tables can stage them all before it commits any. A tabl
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,37 +18,16 @@ from pyspark.sql.types import StructType
 from tallyhouse.errors import UsageError, VersionUnavailableError, WriteConflictError
 from tallyhouse.functions.text import quoted
 from tallyhouse.operators.dedupe import latest_per_key
-from tallyhouse.operators.joins import keys_fit_broadcast
-from tallyhouse.operators.merge import ADDS_ROW, CHANGE_TYPES, REMOVES_ROW, MergeRule, classify_changes
+from tallyhouse.operators.merge import MergeRule
 from tallyhouse.runtime.files import Folder
 from tallyhouse.runtime.metrics import observed
 from tallyhouse.sources.schemas import admit
-from tallyhouse.sources.table_files import TableFiles
-from tallyhouse.sources.version_log import PARTITION_COLUMN, Version, VersionLog, partition_of
+from tallyhouse.sources.table_files import TableFiles, gathered
+from tallyhouse.sources.table_merge import PendingMerge, write_changes
+from tallyhouse.sources.version_log import Version, VersionLog, partition_of
 
 Properties = Mapping[str, str | int | None]
 
-# Among the changes of a merge, new and updated rows get folders of their own, which become part of the table.
-TABLE_ROWS = "/is_table_row=true"
-
-# From this size on, it pays to read a table's keys first, and then whole rows only from the files that match.
-LARGE_TABLE_ROWS = 20_000_000
-
-
-@dataclass(frozen=True)
-class PendingMerge:
-    """A merge whose changes are worked out and stored, but not yet applied to the table.
-
-    ``changes`` holds the inserted, updated, deleted and skipped source rows with their ``change_type``, and
-    ``set_aside`` only the last two kinds.
-    """
-
-    changes: DataFrame
-    set_aside: DataFrame
-    key: str
-    draft: Version
-    touched_files: list[str]
-
 
 class VersionedTable:
     """A Parquet table with schema enforcement, upserts, time travel and retention."""
@@ -123,7 +102,7 @@ class VersionedTable:
         self, rows: DataFrame, partition_by: str | None = None, properties: Properties | None = None
     ) -> Version:
         """Replace all rows and the schema. ``partition_by`` is a SQL expression."""
-        draft = replace(self.latest.successor("WRITE", rows.schema), partition_by=partition_by, parts=[], row_count=0)
+        draft = replace(self.latest.successor("WRITE", rows.schema).emptied(), partition_by=partition_by)
         return self.commit(self._add_rows(draft, rows), properties)
 
     def append(
@@ -163,7 +142,7 @@ class VersionedTable:
         pending = self.prepare_merge(unique, source, rule, allow_new_columns)
         if pending.draft.metrics.pop("ambiguous"):
             raise WriteConflictError(f"the source for {self.path} has null or repeated values of {key}")
-        return self.commit(self.stage_merge(pending), properties)
+        return self.commit(pending.stage(), properties)
 
     def stage_append(
         self,
@@ -193,51 +172,17 @@ class VersionedTable:
         """Work out the changes of a merge, for jobs that derive other tables from them before they commit.
 
         ``source`` has one row per non-null key. ``source_keys`` is a table that is cheap to read and has all of
-        these keys, and possibly more. The stored rows are first cut down to them: when they are few, Spark
-        broadcasts them and the table is never shuffled.
+        these keys, and possibly more.
         """
         stored, schema = self.latest, source.drop(*rule.notes).schema
-        operation = "MERGE"
-        if stored.number >= 0 and rule.from_scratch:
-            stored, operation = replace(stored, parts=[], row_count=0), "WRITE"
-        elif stored.number >= 0:
+        if stored.number < 0:
+            draft = stored.successor("MERGE", schema)
+        elif rule.from_scratch:
+            draft = stored.successor("WRITE", schema).emptied()
+        else:
             schema = admit(stored.schema, schema, allow_new_columns, allow_missing_columns=False)
-        keys = source_keys.select(quoted(rule.key)).distinct()
-        parts = self._parts_holding(keys, stored)
-        classified, observation = observed(
-            _clustered(classify_changes(self._data.find(keys, parts, schema), source, rule), stored),
-            {
-                "touched": f"collect_set(IF({REMOVES_ROW}, previous._file, NULL))",
-                **{name: f"count_if(change_type = '{name}')" for name in CHANGE_TYPES},
-                **rule.metrics,
-            },
-        )
-        changes = classified.where("change_type NOT IN ('unchanged', 'stale')").selectExpr(
-            *map(quoted, schema.names), "change_type", *(f"{sql} AS {name}" for name, sql in rule.notes.items())
-        )
-        change_parts = self._data.write(changes, {"is_table_row": ADDS_ROW, **stored.layout})
-        counts = dict(observation.get)
-        touched = set(counts.pop("touched"))
-        row_count = stored.row_count + counts["insert"] - counts["delete"]
-        draft = stored.successor(operation, schema)
-        return PendingMerge(
-            changes=self._data.scan(change_parts, changes.schema),
-            set_aside=self._data.scan([part for part in change_parts if TABLE_ROWS not in part], changes.schema),
-            key=rule.key,
-            draft=replace(draft, change_parts=change_parts, metrics=counts, row_count=row_count),
-            touched_files=self._data.files_with(touched, parts, schema),
-        )
-
-    def stage_merge(self, merge: PendingMerge) -> Version:
-        """The version with a merge applied. Only the files that hold an updated or deleted row are rewritten."""
-        draft, touched = merge.draft, set(merge.touched_files)
-        opened = {file.rpartition("/")[0] for file in touched}.intersection(draft.parts)
-        stored_parts = [*draft.parts, *self._data.files(opened, draft.schema)]
-        parts = [part for part in stored_parts if part not in touched and part not in opened]
-        parts += [part for part in draft.change_parts if TABLE_ROWS in part]
-        if touched:
-            parts += self._data.write(self._unreplaced_rows(merge), draft.layout)
-        return replace(draft, parts=parts)
+            draft = stored.successor("MERGE", schema)
+        return write_changes(self._data, draft, source, source_keys, rule)
 
     def commit(self, staged: Version, properties: Properties | None = None) -> Version:
         """Make a staged version the latest. This fails if another write has been committed since it was staged."""
@@ -256,8 +201,8 @@ class VersionedTable:
         if cluster_by:
             rows = rows.repartitionByRange(*map(F.expr, [*stored.layout.values(), quoted(cluster_by)]))
         else:
-            rows = _clustered(rows, stored) if stored.partition_by else rows.hint("rebalance")
-        draft = replace(stored.successor("COMPACT", stored.schema), parts=[], row_count=0)
+            rows = gathered(rows, stored.layout) if stored.partition_by else rows.hint("rebalance")
+        draft = stored.successor("COMPACT", stored.schema).emptied()
         return self.commit(replace(self._add_rows(draft, rows), metrics={}))
 
     def restore(self, version: int) -> Version:
@@ -295,20 +240,6 @@ class VersionedTable:
             raise VersionUnavailableError(f"version {number} of {self.path} has expired")
         return version
 
-    def _parts_holding(self, keys: DataFrame, stored: Version) -> list[str]:
-        if stored.row_count < LARGE_TABLE_ROWS:
-            return stored.parts
-        one_per_file = self._data.find(keys, stored.parts, stored.schema).select("_file").distinct()
-        return self._data.files_with({checksum for (checksum,) in one_per_file.collect()}, stored.parts, stored.schema)
-
-    def _unreplaced_rows(self, merge: PendingMerge) -> DataFrame:
-        """What stays of the touched files. Unless a shuffle scatters them, the rows still lie by partition."""
-        rows, counts = self._data.scan(merge.touched_files, merge.draft.schema), merge.draft.metrics
-        replaced = merge.changes.where(REMOVES_ROW).select(quoted(merge.key))
-        if keys_fit_broadcast(replaced, counts["update"] + counts["delete"]):
-            return rows.join(F.broadcast(replaced), merge.key, "left_anti")
-        return _clustered(rows.join(replaced, merge.key, "left_anti"), merge.draft)
-
     def _add_rows(self, draft: Version, rows: DataFrame, metrics: Mapping[str, str] | None = None) -> Version:
         counted, observation = observed(rows, {"insert": "count(*)", **(metrics or {})})
         written = self._data.write(counted, draft.layout)
@@ -319,11 +250,3 @@ class VersionedTable:
     def _files_of(self, numbers: range) -> set[str]:
         parts = {part for version in map(self.log.get, numbers) for part in (*version.parts, *version.change_parts)}
         return set(self._data.files(parts, self.latest.schema))
-
-
-def _clustered(rows: DataFrame, version: Version) -> DataFrame:
-    """Gather each partition's rows, so that not every task writes a file into every partition."""
-    if not version.partition_by:
-        return rows
-    labelled = rows.selectExpr("*", f"{version.partition_by} AS {PARTITION_COLUMN}")
-    return labelled.hint("rebalance", PARTITION_COLUMN).drop(PARTITION_COLUMN)

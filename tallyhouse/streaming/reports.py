@@ -75,7 +75,7 @@ def follow_order_status(spark: SparkSession, inbox: Inbox, output_dir: str) -> V
             " AS (order_date, order_status, order_count)"
         )
         epoch.overwrite(report, _added_up(moves.where("order_date IS NOT NULL"), report, keys).where("order_count > 0"))
-        current.commit(current.stage_merge(merge), epoch.mark)
+        current.commit(merge.stage(), epoch.mark)
 
     valid = validate(inbox.read(spark, "raw_orders"), ORDERS).where(IS_VALID).select(ORDERS.key, *recency)
     follow(inbox, valid, f"{output_dir}/checkpoint", handle)

@@ -12,6 +12,9 @@ from tallyhouse.runtime.session import build_session
 from tests.support import write_dataset
 from tests.tangled import tangled_tables
 
+# On tiny tables, the optimising compiler and the concurrent collector cost more time than they save.
+JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC -XX:MetaspaceSize=1g -Xms4g"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -22,8 +25,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.ui.explainMode": "simple",
-        # On tiny tables, the optimising compiler costs more time than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+        "spark.buffer.pageSize": "1m",
+        "spark.driver.extraJavaOptions": JAVA_OPTIONS,
     }
     session = build_session("tallyhouse-tests", "local[8,2]", settings)
     session.sparkContext.setLogLevel("OFF")

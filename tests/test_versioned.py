@@ -71,7 +71,7 @@ def test_a_merge_rewrites_only_the_files_that_it_touches(table, cities):
 
 
 def test_a_large_clustered_table_is_merged_by_way_of_its_matching_files(own_session, tmp_path, monkeypatch):
-    monkeypatch.setattr("tallyhouse.sources.versioned.LARGE_TABLE_ROWS", 100)
+    monkeypatch.setattr("tallyhouse.sources.table_merge.LARGE_TABLE_ROWS", 100)
     own_session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     table = VersionedTable(own_session, tmp_path)
     table.create(own_session.range(1000).selectExpr("id", "'old' AS city").repartition(5))

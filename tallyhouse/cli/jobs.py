@@ -155,7 +155,7 @@ def query(
     return publish_parquet(result, output).rows if output else result
 
 
-def queries(spark: SparkSession) -> None:
+def queries() -> None:
     """List the named reports, audits and models."""
     for name, function in sorted(QUERIES.items()):
         print(f"{name:30}{inspect.getdoc(function).splitlines()[0]}")

@@ -40,10 +40,11 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
-    """One option for each parameter after the session; those without a default are required."""
+    """One option for each parameter but the session; those without a default are required."""
     parser.set_defaults(command=command)
-    _, *parameters = inspect.signature(command).parameters.values()
-    for parameter in parameters:
+    for parameter in inspect.signature(command).parameters.values():
+        if parameter.name == "spark":
+            continue
         kind, text = get_args(parameter.annotation)
         presence = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
         flag = f"--{parameter.name.replace('_', '-')}"
@@ -56,8 +57,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     command, master, rows_shown = options.pop("command"), options.pop("master"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
+    if "spark" in inspect.signature(command).parameters:
+        options["spark"] = build_session(f"tallyhouse-{command.__name__}", master)
     try:
-        result = command(build_session(f"tallyhouse-{command.__name__}", master), **options)
+        result = command(**options)
     except (TallyhouseError, FileNotFoundError) as error:
         log.error("%s", error)
         return 1

@@ -12,6 +12,7 @@ from tallyhouse.functions.csv_text import typed_field
 from tallyhouse.runtime.files import require_replaceable
 
 DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+LARGE_FILE_BYTES = 1 << 30
 
 
 def text_schema(types: Mapping[str, str]) -> str:
@@ -51,15 +52,23 @@ def read_extract(
 ) -> DataFrame:
     """Read well-formed CSV; without ``types``, names come from the header and types from a pass over all rows.
 
-    A value that does not fit its type is null or, with ``strict``, fails the job. Quoted text may span lines.
-    Such files cannot be split, so a large extract should come as a folder of files.
+    A value that does not fit its type is null or, with ``strict``, fails the job. Quoted text may span lines, but
+    then no file can be split between tasks, so such an extract should come as a folder of files.
     """
-    may_hold_text = types is None or "string" in types.values()
+    whole_files = (types is None or "string" in types.values()) and not _should_be_split(spark, path)
     mode = "FAILFAST" if strict else "PERMISSIVE"
-    reader = spark.read.options(header=True, multiLine=may_hold_text, mode=mode, **DIALECT)
+    reader = spark.read.options(header=True, multiLine=whole_files, mode=mode, **DIALECT)
     return (reader.schema(ddl(types)) if types else reader.option("inferSchema", True)).csv(path)
 
 
+def _should_be_split(spark: SparkSession, path: str) -> bool:
+    """Whether a file is too large for one task, and every line is a whole record, with no quote left open."""
+    lines = spark.read.text(path)
+    if lines.where(f"_metadata.file_size > {LARGE_FILE_BYTES}").isEmpty():
+        return False
+    return lines.where("""(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1""").isEmpty()
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
     """Overwrite a folder with CSV files that ``read_extract`` reads back unchanged, but for empty text."""
     require_replaceable(rows.sparkSession, path)

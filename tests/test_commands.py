@@ -164,6 +164,25 @@ def test_a_table_goes_through_its_whole_life(spark, run, tmp_path, capsys):
     assert bag(VersionedTable(spark, table).read()) == bag([(1, "Oslo"), (5_000_000_000, "Lima")])
 
 
+@pytest.mark.parametrize(
+    ("command", "options", "table"),
+    [
+        ("stream-lines", ["bronze"], "bronze/orders"),
+        ("stream-quarantine", ["entity", "output"], "quarantine"),
+        ("stream-dedupe", ["entity", "output"], "versions"),
+        ("stream-customers", ["data", "output"], "customers"),
+        ("stream-sales", ["data", "output"], "monthly_category"),
+        ("stream-order-status", ["output"], "daily_status"),
+        ("stream-matches", ["output"], "matches"),
+        ("stream-medallion", ["bronze", "silver", "gold"], "gold/gold_sales_detail"),
+    ],
+)
+def test_each_stream_fills_its_table(spark, run, datasets, layers, tmp_path, command, options, table):
+    values = {"entity": "customers", "data": datasets["tangled"], "output": tmp_path, **layers}
+    assert run(command, inbox=datasets["tangled"], **{name: values[name] for name in options}) == 0
+    assert VersionedTable(spark, tmp_path / table).latest.row_count > 0
+
+
 def test_a_named_query_can_be_listed_run_and_stored(spark, run, datasets, tmp_path, capsys):
     assert run("queries") == 0 and "sales_totals" in capsys.readouterr().out
     assert run("query", name="sales_totals", data=datasets["sf0.001"], output=tmp_path) == 0

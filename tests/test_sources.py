@@ -76,6 +76,18 @@ def test_an_extract_survives_commas_quotes_padding_and_line_breaks(spark, tmp_pa
     assert bag(read_extract(spark, str(tmp_path))) == bag(rows)
 
 
+@pytest.mark.parametrize(("odd_text", "is_split"), [('a,"b"', True), ("two\nlines", False)])
+def test_a_large_extract_is_split_between_tasks_if_no_record_spans_lines(
+    own_session, tmp_path, monkeypatch, odd_text, is_split
+):
+    monkeypatch.setattr("tallyhouse.sources.csv.LARGE_FILE_BYTES", 1000)
+    own_session.conf.set("spark.sql.files.maxPartitionBytes", 1000)
+    rows = frame(own_session, "id int, text string", [(n, odd_text if n == 400 else "plain") for n in range(500)])
+    write_csv(rows.coalesce(1), str(tmp_path))
+    extract = read_extract(own_session, str(tmp_path))
+    assert bag(extract) == bag(rows) and (extract.rdd.getNumPartitions() > 1) == is_split
+
+
 def test_random_text_survives_as_an_extract_and_as_a_line(spark, tmp_path):
     chance, types = Random(6), {"id": "int", "a": "string", "b": "string"}
 

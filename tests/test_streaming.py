@@ -1,6 +1,8 @@
 """A stream must end in the same place however it is cut, and wherever it is killed."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from random import Random
 
@@ -130,6 +132,27 @@ def test_csv_files_are_loaded_once_each_however_old_under_the_name_of_their_fold
         assert bag(bronze.tables[entity].read().drop("ingested_at")) == bag(CsvFeed(spark, inbox.path).read(entity))
 
 
+def test_a_stream_with_an_interval_waits_for_files_until_it_is_stopped(own_session, tmp_path):
+    inbox, orders = Inbox(str(tmp_path / "inbox"), "1 second"), VersionedTable(own_session, tmp_path / "bronze/orders")
+    deliver(tmp_path / "upload/may", FIRST)
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(ingest.ingest_csv_files, own_session, inbox, str(tmp_path / "bronze"))
+        while not own_session.streams.active and not job.done():
+            time.sleep(0.1)
+        (query,) = own_session.streams.active
+        try:
+            query.processAllAvailable()
+            assert not orders.exists()
+            (tmp_path / "upload").rename(inbox.path)
+            deadline = time.monotonic() + 60
+            while not orders.exists() and time.monotonic() < deadline:
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    job.result()
+    assert orders.read().count() == len(FIRST[ORDERS])
+
+
 def test_a_join_within_a_micro_batch_splits_a_hot_key(own_session, tmp_path):
     items = as_if_large(own_session).range(60_000, numPartitions=12)
     items = items.selectExpr("id AS order_item_id", "IF(id % 3 = 0, 0, id % 997) AS order_id")

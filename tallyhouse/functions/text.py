@@ -28,12 +28,15 @@ def lower_cased(text: str) -> str:
 
 
 def capitalised(text: str, synonyms: Mapping[str, str] | None = None) -> str:
-    """Trimmed, with each word capitalised; ``synonyms`` then maps variant spellings to the standard one."""
+    """Trimmed, with each word capitalised; ``synonyms`` then maps variant spellings to the standard one.
+
+    Capitalising is slow. The null case is spelt out so that the optimizer can test the result for null without it.
+    """
     words = f"initcap({trimmed(text)})"
-    if not synonyms:
-        return words
-    branches = " ".join(f"WHEN {literal(variant)} THEN {literal(form)}" for variant, form in synonyms.items())
-    return f"CASE {words} {branches} ELSE {words} END"
+    if synonyms:
+        branches = " ".join(f"WHEN {literal(variant)} THEN {literal(form)}" for variant, form in synonyms.items())
+        words = f"CASE {words} {branches} ELSE {words} END"
+    return f"IF({text} IS NULL, NULL, nvl({words}, ''))"
 
 
 def is_email(text: str) -> str:

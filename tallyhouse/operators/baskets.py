@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup, union_all
+from tallyhouse.runtime.metrics import observed
 from tallyhouse.runtime.scratch import materialise, materialise_counted
 from tallyhouse.runtime.session import shuffle_partitions
 
@@ -19,14 +20,13 @@ TILE = 64
 def frequent_pairs(members: DataFrame, min_baskets: int, tile: int = TILE) -> DataFrame:
     """Pairs ``item_a < item_b`` that share at least ``min_baskets`` baskets, with their confidence and lift."""
     members = materialise(members, "basket-members")
+    all_baskets, oversized = _size_up(members, tile)
     supports = materialise(_item_supports(members, min_baskets), "item-supports")
-    pairs = _pair_counts(lookup(members, supports, "item", "left_semi"), min_baskets, tile)
+    pairs = _pair_counts(lookup(members, supports, "item", "left_semi"), oversized, min_baskets, tile)
     for side in "ab":
         pairs = lookup(pairs, supports.toDF(f"item_{side}", f"{side}_baskets"), f"item_{side}")
-    all_baskets = members.agg(F.count_distinct("basket")).scalar()
-    return pairs.selectExpr("*", "pair_baskets / a_baskets AS confidence").withColumn(
-        "lift", F.expr("CAST(pair_baskets AS double)") * all_baskets / F.expr("CAST(a_baskets AS double) * b_baskets")
-    )
+    lift = f"double(pair_baskets) * {all_baskets} / (double(a_baskets) * b_baskets)"
+    return pairs.selectExpr("*", "pair_baskets / a_baskets AS confidence", f"{lift} AS lift")
 
 
 def frequent_sets(members: DataFrame, min_baskets: int, min_share: Fraction, tile: int = TILE) -> DataFrame:
@@ -37,10 +37,10 @@ def frequent_sets(members: DataFrame, min_baskets: int, min_share: Fraction, til
     ``items`` in ascending order, ``baskets`` and ``support``.
     """
     members = materialise(members, "basket-members")
-    all_baskets = members.select("basket").distinct().count()
+    all_baskets, oversized = _size_up(members, tile)
     threshold = max(min_baskets, math.ceil(all_baskets * min_share))
     common = lookup(members, _item_supports(members, threshold), "item", "left_semi")
-    pairs = materialise(_pair_counts(common, threshold, tile), "frequent-pairs")
+    pairs = materialise(_pair_counts(common, oversized, threshold, tile), "frequent-pairs")
     found = [pairs.selectExpr("array(item_a, item_b) AS items", "pair_baskets AS baskets")]
 
     # Lists hold frequent items only, of which there are at most the mean basket size divided by min_share.
@@ -75,7 +75,14 @@ def _item_supports(members: DataFrame, min_baskets: int) -> DataFrame:
     return members.groupBy("item").agg(F.expr("count(*) AS baskets")).where(f"baskets >= {min_baskets}")
 
 
-def _pair_counts(members: DataFrame, min_baskets: int, tile: int) -> DataFrame:
+def _size_up(members: DataFrame, tile: int) -> tuple[int, DataFrame | None]:
+    """The number of baskets, and those with more than ``tile`` items if there are any."""
+    sizes, seen = observed(members.groupBy("basket").count(), {"baskets": "count(*)"})
+    oversized, large_baskets = materialise_counted(sizes.where(f"count > {tile}").select("basket"), "large-baskets")
+    return seen.get["baskets"], oversized if large_baskets else None
+
+
+def _pair_counts(members: DataFrame, oversized: DataFrame | None, min_baskets: int, tile: int) -> DataFrame:
     """``item_a, item_b, pair_baskets`` for the pairs in at least ``min_baskets`` baskets.
 
     A small basket, of at most ``tile`` items, lists its pairs, which keeps that work linear in the rows. A large
@@ -83,11 +90,9 @@ def _pair_counts(members: DataFrame, min_baskets: int, tile: int) -> DataFrame:
     a small basket has that pair too, so its few large baskets are just probed for the pairs already found. Only
     the items that recur in large baskets are paired there, tile by tile across the cluster.
     """
-    oversized = members.groupBy("basket").count().where(f"count > {tile}").selectExpr("basket", "true AS is_large")
-    oversized, large_baskets = materialise_counted(oversized, "large-baskets")
-    small = lookup(members, oversized, "basket", "left_anti").groupBy("basket").agg(F.expr("collect_list(item) AS a"))
-    counts = _count_tile_pairs(small.selectExpr("a", "a AS b"))
-    if large_baskets:
+    small = members if oversized is None else lookup(members, oversized, "basket", "left_anti")
+    counts = _count_tile_pairs(small.groupBy("basket").agg(F.expr("collect_list(item) AS a")).selectExpr("a", "a AS b"))
+    if oversized is not None:
         large = materialise(lookup(members, oversized, "basket", "left_semi"), "large-members")
         recurring = _item_supports(large, min_baskets)
         probed = _probe(counts, lookup(large, recurring, "item", "left_anti"), large)

@@ -58,7 +58,7 @@ def counted_keys(keys: DataFrame, count: int) -> DataFrame:
 def narrowed(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """``table`` without the keys that ``rows`` lack, if the rows are few enough to do that without a shuffle.
 
-    For joining a small, cached delivery with a large table. Otherwise the join has to shuffle the table anyway.
+    For joining a small delivery with a large table. Otherwise the join has to shuffle the table anyway.
     """
     keys = rows.select(key)
     return table.join(F.broadcast(keys), key, "left_semi") if keys_fit_broadcast(keys, rows.count()) else table

@@ -12,6 +12,7 @@ from tallyhouse.entities import ENTITIES, Entity, Tables
 from tallyhouse.operators.cleaning import split_valid, validate
 from tallyhouse.operators.joins import union_all
 from tallyhouse.plans.bronze import BronzeLayer, with_load_time
+from tallyhouse.runtime.scratch import cached
 from tallyhouse.runtime.session import default_settings, in_parallel
 from tallyhouse.sources.csv import parse_lines
 from tallyhouse.sources.feeds import data_lines
@@ -45,19 +46,22 @@ def ingest_landing_lines(spark: SparkSession, inbox: Inbox, bronze_dir: str) ->
 
 def _ingest(inbox: Inbox, stream: DataFrame, by_entity: Callable[[DataFrame], Tables], bronze_dir: str) -> BronzeLayer:
     bronze = BronzeLayer(stream.sparkSession, bronze_dir)
-    follow(inbox, stream, f"{bronze_dir}/checkpoint", lambda rows, epoch: load_bronze(bronze, by_entity(rows), epoch))
+    follow(inbox, stream, f"{bronze_dir}/checkpoint", lambda rows, epoch: load_bronze(bronze, rows, epoch, by_entity))
     return bronze
 
 
-def load_bronze(bronze: BronzeLayer, arrivals: Tables, epoch: Epoch) -> None:
-    """Append one micro-batch to the four tables. Rows that bring no ``ingested_at`` all get the same."""
-    ingested_at = datetime.now(UTC)
+def load_bronze(
+    bronze: BronzeLayer, batch: DataFrame, epoch: Epoch, by_entity: Callable[[DataFrame], Tables] = unbundle
+) -> None:
+    """Read one micro-batch once and append it to the four tables. Rows without ``ingested_at`` all get the same."""
+    arrivals, ingested_at = by_entity(batch), datetime.now(UTC)
 
     def load(entity: Entity) -> None:
         rows = with_load_time(arrivals[entity], entity, ingested_at)
         epoch.append(bronze.tables[entity], rows, partition_by="batch_id")
 
-    in_parallel(bronze.spark, load, ENTITIES)
+    with cached(batch):
+        in_parallel(bronze.spark, load, ENTITIES)
 
 
 def quarantine_invalid(spark: SparkSession, inbox: Inbox, entity: Entity, output_dir: str) -> list[VersionedTable]:
@@ -90,10 +94,11 @@ def drop_redeliveries(spark: SparkSession, inbox: Inbox, entity: Entity, output_
     has_key = F.col(entity.key).isNotNull()
 
     def handle(passed: DataFrame, epoch: Epoch) -> None:
-        # The state is saved as the rows are computed, so compute all of them even if both tables are up to date.
-        passed.count()
-        epoch.append(versions, passed.where(has_key).select(entity.columns))
-        epoch.append(set_aside, passed.where(~has_key))
+        with cached(passed):
+            # The state is saved as the rows are computed, so compute all of them even if both tables are up to date.
+            passed.count()
+            epoch.append(versions, passed.where(has_key).select(entity.columns))
+            epoch.append(set_aside, passed.where(~has_key))
 
     rows = inbox.read(spark, f"raw_{entity.name}")
     new_versions = first_sightings(rows.where(has_key).select(entity.columns))

@@ -11,7 +11,6 @@ from pyspark.sql.streaming import DataStreamReader
 from tallyhouse.entities import Entity, Tables
 from tallyhouse.functions.text import from_uri
 from tallyhouse.operators.joins import union_all
-from tallyhouse.runtime.scratch import cached
 from tallyhouse.sources.csv import DIALECT, apply_types, text_schema
 from tallyhouse.sources.dataset import SCHEMAS
 from tallyhouse.sources.feeds import SOURCE_FILE
@@ -95,13 +94,12 @@ def follow(inbox: Inbox, stream: DataFrame, checkpoint_dir: str, handle: Callabl
     """Pass each micro-batch, or the groups that it changes in an aggregate, to ``handle`` until the stream ends.
 
     Inside ``handle`` the rows are an ordinary DataFrame, so its joins get adaptive execution and with it the
-    splitting of hot keys, which Spark's stateful stream operators lack.
+    splitting of hot keys, which Spark's stateful stream operators lack. Each action reads the arrived files again.
     """
 
     def on_batch(rows: DataFrame, number: int) -> None:
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with cached(rows):
-            handle(rows, Epoch(f"stream-{query_id}", number))
+        handle(rows, Epoch(f"stream-{query_id}", number))
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
     query = writer.trigger(**inbox.trigger).foreachBatch(on_batch).start()

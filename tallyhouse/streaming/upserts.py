@@ -11,7 +11,7 @@ from tallyhouse.plans.gold import GoldLayer
 from tallyhouse.plans.silver import SilverLayer
 from tallyhouse.sources.versioned import VersionedTable
 from tallyhouse.streaming.ingest import load_bronze
-from tallyhouse.streaming.runner import Epoch, Inbox, bundle, follow, unbundle
+from tallyhouse.streaming.runner import Epoch, Inbox, bundle, follow
 
 
 def follow_customer_changes(
@@ -40,7 +40,7 @@ def follow_medallion(spark: SparkSession, inbox: Inbox, bronze_dir: str, silver_
     silver = SilverLayer(spark, silver_dir, withdraw=True)
 
     def handle(batch: DataFrame, epoch: Epoch) -> None:
-        load_bronze(bronze, unbundle(batch), epoch)
+        load_bronze(bronze, batch, epoch)
         silver.refresh(bronze)
         gold.refresh(silver)
 

@@ -80,6 +80,11 @@ def test_a_report_reads_only_its_columns_and_filters_in_the_scan(own_session, da
     assert "ReadSchema: struct<customer_id:bigint>" in plan and "ReadSchema: struct<product_id:bigint>" in plan
 
 
+def test_rows_are_validated_without_capitalising_their_text(spark, datasets):
+    reasons = QUERIES["validate_orders"](spark, datasets["sf0.001"]).select("reject_reason")
+    assert "initcap" not in executed_plan(reasons)
+
+
 def test_a_top_list_is_cut_before_its_groups_are_shuffled(spark, datasets):
     assert re.search("WindowGroupLimit.*Partial", executed_plan(QUERIES["top3_products"](spark, datasets["sf0.001"])))
 

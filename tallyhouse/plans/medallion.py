@@ -45,28 +45,34 @@ class Medallion:
         """Run those of ``batches``, by default all of the feed's, that are not complete, in order.
 
         Every layer skips work that is already stored, so an interrupted batch is finished without doubling a row.
-        While gold is published for one batch, the next is prepared; silver takes it in only when gold is done.
 
         ``replay_last`` loads the last batch once more, and fails if that adds or removes a sales line.
         ``stop_after`` leaves the last run once that entity is in silver, say to inspect it before gold follows.
         """
         batches, complete = batches or feed.batches(), self.runs.latest.partitions
-        if not batches:
-            self._create_empty(feed)
-            return
         pending = [batch for batch in batches if batch not in complete]
-        due = [*pending, batches[-1]] if replay_last else pending
-        for number, batch_id in enumerate(due):
+        if not batches and not self.runs.exists():
+            self._create_empty(feed)
+        elif batches and replay_last:
+            self._run(feed, [*pending, batches[-1]], stop_after, ends_in_replay=True)
+        elif pending:
+            self._run(feed, pending, stop_after)
+        else:
+            self._follow_bronze()
+
+    def _run(self, feed: Feed, batches: Sequence[str], stop_after: Entity | None, ends_in_replay: bool = False) -> None:
+        """While gold is published for one batch, the next is prepared; silver takes it in only when gold is done."""
+        for number, batch_id in enumerate(batches):
+            is_last = number == len(batches) - 1
             with concurrently(self.spark) as start:
                 if number > 0:
-                    start(self._publish, due[number - 1])
-                updates = self._prepare(feed, batch_id, again=number == len(pending))
+                    start(self._publish, batches[number - 1])
+                updates = self._prepare(feed, batch_id, again=is_last and ends_in_replay)
             for update in updates:
                 self.silver.commit(update)
-                if update.entity is stop_after and number == len(due) - 1:
+                if is_last and update.entity is stop_after:
                     return
-        if due:
-            self._publish(due[-1], is_replay=replay_last)
+        self._publish(batches[-1], ends_in_replay)
 
     def _prepare(self, feed: Feed, batch_id: str, again: bool) -> list[SilverUpdate]:
         """Load bronze and stage silver, unless silver has the batch already: bronze may then be one batch ahead."""
@@ -94,13 +100,17 @@ class Medallion:
             *LINE_MEASURES,
         )
 
+    def _follow_bronze(self) -> None:
+        """Without a new batch, bronze may still have changed, as when a delivery was corrected."""
+        self.silver.refresh(self.bronze)
+        if self.gold.is_behind(self.silver):
+            self._update_gold(self.silver)
+
     def _create_empty(self, feed: Feed) -> None:
         """Before the first delivery, readers find empty tables rather than none."""
-        if not self.runs.exists():
-            self.bronze.ingest(feed, NO_BATCH)
-            self.silver.refresh(self.bronze)
-            self.gold.rebuild(self.silver)
-            self.runs.create(self._run_record(NO_BATCH).limit(0), partition_by="batch_id")
+        self.bronze.ingest(feed, NO_BATCH)
+        self._follow_bronze()
+        self.runs.create(self._run_record(NO_BATCH).limit(0), partition_by="batch_id")
 
 
 def run_medallion(

@@ -188,10 +188,9 @@ def test_items_catch_up_with_a_withdrawal_that_they_missed(lake):
 
 def test_a_corrected_batch_replaces_its_load_and_all_that_came_of_it(lake):
     medallion = lake.open(incremental=True)
-    corrected = {**FIRST, CUSTOMERS: [FIRST[CUSTOMERS][0], *SECOND[CUSTOMERS]]}
-    medallion.bronze.replace(lake.deliver("1", corrected), "1")
-    medallion.silver.refresh(medallion.bronze)
-    medallion.gold.refresh(medallion.silver)
+    feed = lake.deliver("1", {**FIRST, CUSTOMERS: [FIRST[CUSTOMERS][0], *SECOND[CUSTOMERS]]})
+    medallion.bronze.replace(feed, "1")
+    medallion.catch_up(feed)
 
     assert medallion.bronze.tables[CUSTOMERS].read().count() == 2
     assert medallion.silver.rejects[CUSTOMERS].read().isEmpty()

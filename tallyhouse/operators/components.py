@@ -6,20 +6,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
-from tallyhouse.runtime.scratch import materialise
+from tallyhouse.runtime.scratch import Workspace
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, work: Workspace | None = None) -> DataFrame:
     """For a two-column edge list: every ``node`` but the smallest of its component, with that one as ``root``.
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond"
     (2014). The number of edges never grows, and a chain shrinks by half with each pass. Every pass is stored, so
-    a lost executor costs at most one of them.
+    a lost executor costs at most one of them, and removed once the next is written. The result lives as long as
+    ``work``, or else until the process ends.
     """
+    work = work or Workspace.until_exit(edges.sparkSession)
+    current, spare = work.nested(), work.nested()
     links = edges.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
-    links = materialise(links.distinct(), "links")
+    links = current.store(links.distinct(), "links")
     while not _are_stars(links):
-        links = materialise(_small_star(_large_star(links)), "links")
+        links = spare.store(_small_star(_large_star(links)), "links")
+        current.clear()
+        current, spare = spare, current
     return links
 
 

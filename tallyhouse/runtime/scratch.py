@@ -11,7 +11,7 @@ from py4j.protocol import Py4JError
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.runtime.files import Allotment
+from tallyhouse.runtime.files import Allotment, without_wildcards
 from tallyhouse.runtime.metrics import observed
 
 
@@ -27,37 +27,82 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+class Workspace:
+    """Intermediate tables in the shared folder. As a context manager, it removes them when the block ends.
+
+    Unlike a cache, a written table survives the loss of executors, and later joins are planned on its true size.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._space = Allotment(spark, f"{shared_folder(spark)}/tallyhouse")
+        self._names: list[str] = []
+        self._nested: list[Workspace] = []
+
+    @classmethod
+    def until_exit(cls, spark: SparkSession) -> Workspace:
+        """A workspace that lasts until the process ends, for tables that a lazy result still reads from."""
+        work = cls(spark)
+        atexit.register(work.clear)
+        return work
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.clear()
+
+    def nested(self) -> Workspace:
+        """A workspace that can be cleared by itself, and is cleared with this one at the latest."""
+        self._nested.append(Workspace(self._spark))
+        return self._nested[-1]
+
+    def folder(self, label: str) -> str:
+        """A new, unused location."""
+        name = self._space.new_subfolder(label)
+        self._names.append(name)
+        return f"{self._space.uri}/{name}"
+
+    def store(self, rows: DataFrame, label: str) -> DataFrame:
+        """Compute ``rows`` once and cut their lineage."""
+        path = self.folder(label)
+        rows.write.parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(without_wildcards(path))
+
+    def store_counted(self, rows: DataFrame, label: str, where: str = "true") -> tuple[DataFrame, int]:
+        """``store``, also giving the number of rows that meet a condition, counted as they are written."""
+        counted, observation = observed(rows, {"row_count": f"count_if({where})"})
+        return self.store(counted, label), observation.get["row_count"]
+
+    def clear(self) -> None:
+        """Remove what was stored here. Failing to, say because Spark has already gone, must not fail the job."""
+        for work in self._nested:
+            work.clear()
+        while self._names:
+            with suppress(Py4JError, OSError):
+                self._space.remove(self._names.pop())
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, unused location. It lasts until the process ends, since lazy results may still read from it."""
-    space = _scratch_space(spark)
-    name = space.new_subfolder(label)
-    atexit.register(_release, space, name)
-    return f"{space.uri}/{name}"
+    """A new, unused location that lasts until the process ends."""
+    return Workspace.until_exit(spark).folder(label)
 
 
 def materialise(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage.
-
-    Unlike a cache, the written table survives the loss of executors, and later joins are planned on its true size.
-    """
-    return _written(rows, scratch_folder(rows.sparkSession, label))
+    """``Workspace.store``, for rows that are needed until the process ends."""
+    return Workspace.until_exit(rows.sparkSession).store(rows, label)
 
 
 def materialise_counted(rows: DataFrame, label: str, where: str = "true") -> tuple[DataFrame, int]:
-    """``materialise``, also giving the number of rows that meet a condition, counted as they are written."""
-    counted, observation = observed(rows, {"row_count": f"count_if({where})"})
-    return materialise(counted, label), observation.get["row_count"]
+    """``Workspace.store_counted``, for rows that are needed until the process ends."""
+    return Workspace.until_exit(rows.sparkSession).store_counted(rows, label, where)
 
 
 @contextmanager
 def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
-    """``materialise`` for the length of a block, for long-running jobs that must give their space back."""
-    space = _scratch_space(rows.sparkSession)
-    name = space.new_subfolder(label)
-    try:
-        yield _written(rows, f"{space.uri}/{name}")
-    finally:
-        _release(space, name)
+    """``Workspace.store`` for the length of a block, for long-running jobs that must give their space back."""
+    with Workspace(rows.sparkSession) as work:
+        yield work.store(rows, label)
 
 
 @contextmanager
@@ -68,18 +113,3 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
-
-
-def _scratch_space(spark: SparkSession) -> Allotment:
-    return Allotment(spark, f"{shared_folder(spark)}/tallyhouse")
-
-
-def _written(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def _release(space: Allotment, name: str) -> None:
-    """Failing to tidy up, say because Spark has already gone, must not fail the job."""
-    with suppress(Py4JError, OSError):
-        space.remove(name)

@@ -21,7 +21,7 @@ class Training:
 
     hidden: int = 32
     attention: int = 16
-    steps: int = 2500
+    steps: int = 1000
     bags_per_step: int = 64
     learning_rate: float = 0.01
     weight_decay: float = 0.05

@@ -6,6 +6,7 @@ import json
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,7 +38,7 @@ class QualityClassifier:
         """Learn from (doc_id, text) and (doc_id, label), where 1 is good and 0 is bad.
 
         The executors encode a hash sample of at most ``max_documents`` labelled documents. As many of them, each
-        whole, as have ``max_passages`` passages in all (370 bytes each) are collected for training. Null ids and
+        whole, as have ``max_passages`` passages in all (370 bytes each) go to one task for training. Null ids and
         labels are ignored, and an id's repeated labels are averaged. Without any labels, every text scores 0.5.
         """
         known = labels.select("doc_id", "label").dropna().groupBy("doc_id").agg(F.avg("label").alias("label"))
@@ -50,9 +51,11 @@ class QualityClassifier:
             bags = work.store(labelled.select(lot, "label", bag.alias("bag")), "bags")
             sizes = bags.selectExpr("lot", f"length(bag) div {2 * FEATURES}").orderBy("lot").take(max_documents)
             fitting = np.searchsorted(np.cumsum([size for _, size in sizes]), max_passages, side="right")
-            sample = sorted(bags.where(F.col("lot") <= sizes[fitting - 1].lot).collect()) if fitting else []
-        instances = [np.frombuffer(row.bag, np.float16).reshape(-1, FEATURES) for row in sample]
-        return cls(fit(instances, np.array([row.label for row in sample]), FEATURES, training))
+            if not fitting:
+                return cls(fit([], np.empty(0), FEATURES, training))
+            sample = bags.where(F.col("lot") <= sizes[fitting - 1].lot).groupBy()
+            trained = sample.applyInArrow(lambda table: _train(table, training), "weights string")
+            return cls(_from_json(trained.collect()[0].weights))
 
     def assess(self, text: Column | str = "text") -> Column:
         """A struct of ``score``, ``n_passages``, and the ``key_passage`` (from 0; the first of equals) by attention.
@@ -74,9 +77,22 @@ class QualityClassifier:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the weights as JSON. An earlier model in the folder is never replaced."""
-        Folder(spark, folder).create_text(MODEL_FILE, json.dumps({k: v.tolist() for k, v in self.weights.items()}))
+        Folder(spark, folder).create_text(MODEL_FILE, _as_json(self.weights))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> QualityClassifier:
-        stored = json.loads(Folder(spark, folder).read_text(MODEL_FILE))
-        return cls({name: np.array(values) for name, values in stored.items()})
+        return cls(_from_json(Folder(spark, folder).read_text(MODEL_FILE)))
+
+
+def _train(sample: pa.Table, training: Training) -> pa.Table:
+    sample = sample.sort_by("lot")
+    bags = [np.frombuffer(bag, np.float16).reshape(-1, FEATURES) for bag in sample["bag"].to_pylist()]
+    return pa.table({"weights": [_as_json(fit(bags, sample["label"].to_numpy(), FEATURES, training))]})
+
+
+def _as_json(weights: Weights) -> str:
+    return json.dumps({name: values.tolist() for name, values in weights.items()})
+
+
+def _from_json(text: str) -> Weights:
+    return {name: np.array(values) for name, values in json.loads(text).items()}

@@ -7,6 +7,7 @@ terms the text may be used. Words are runs of ASCII letters, digits and all non-
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
@@ -97,8 +98,9 @@ class LicenseScanner:
         folded = text.translate(FOLDING)
         words = folded.split()
         hits = sorted(self._hits(words), key=lambda hit: (hit.word, -hit.end))
-        tags = [steps for steps in self._tags(text, folded, [hit for hit in hits if hit.label is None]) if steps]
-        notices = [postfix(tokens) for tokens in _choices([hit for hit in hits if hit.label], words)]
+        tags, tagged_words = self._tags(text, folded, [hit for hit in hits if hit.label is None])
+        in_prose = [hit for hit in hits if hit.label and hit.word not in tagged_words]
+        notices = [postfix(tokens) for tokens in _choices(in_prose, words)]
         statements = sorted({*map(tuple, tags + notices)})
         if not statements:
             return len(words), hits, [], None, None, 0.0
@@ -117,17 +119,24 @@ class LicenseScanner:
             counted_to = last
             yield Hit(words_before - phrase.count(" ") - 1, phrase, label)
 
-    def _tags(self, text: bytes, folded: bytes, tags: Sequence[Hit]) -> Iterator[list[str]]:
-        """The postfix steps of each tag, read from the original text, where its brackets and dots still stand."""
+    def _tags(self, text: bytes, folded: bytes, tags: Sequence[Hit]) -> tuple[list[list[str]], set[int]]:
+        """Each tag's postfix steps, read from the original text with its brackets and dots, and the words they take."""
         offsets = [word.start() for word in re.finditer(rb"[^ ]+", folded)] if tags else []
+        expressions, taken, position = [], set(), 0
+
+        def tokens() -> Iterator[str]:
+            nonlocal position
+            while token := TAG_TOKEN.match(text, position):
+                yield label_of(token[1].decode(), self._terms)
+                position = token.end()
+
         for tag in tags:
             if colon := TAG_END.match(text, offsets[tag.end - 1]):
-                yield postfix(self._tokens(text, colon.end()))
-
-    def _tokens(self, text: bytes, position: int) -> Iterator[str]:
-        while token := TAG_TOKEN.match(text, position):
-            position = token.end()
-            yield label_of(token[1].decode(), self._terms)
+                position = colon.end()
+                if steps := postfix(tokens()):
+                    expressions.append(steps)
+                    taken.update(range(tag.end, bisect_left(offsets, position)))
+        return expressions, taken
 
 
 def _choices(notices: Sequence[Hit], words: Sequence[bytes]) -> list[list[str]]:

@@ -34,6 +34,10 @@ ARTICLE_WORDS = frozenset("article content entry main post story".split())
 
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+UNFINISHED_MARKUP = re.compile(r"<[A-Za-z/!?]")
+
+# The standard parser raises on these. Browsers read them as the start of a comment and as U+FFFD.
+UNPARSABLE = re.compile(r"<!\[|&#[0-9]{99,}")
 
 
 class Element:
@@ -74,10 +78,12 @@ class Page(HTMLParser):
         super().__init__()
         self.title, self.blocks, self.elements = "", [], [Element("", {}, None)]
         self._open, self._open_tags = [self.elements[0]], Counter()
-        self._pending: list[str] = []
+        self._texts: list[str] = []
         self._linked = 0
-        self.feed(html)
-        self.close()
+        self.feed(UNPARSABLE.sub(lambda found: "<!x" if found[0] == "<![" else "&#0", html))
+        # What the parser still holds is the last text, or markup that never ends and that no browser would show.
+        if not UNFINISHED_MARKUP.match(self.rawdata):
+            self.close()
         self._end_block()
         for element in reversed(self.elements[1:]):
             element.parent.prose += element.prose
@@ -85,7 +91,7 @@ class Page(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
-            self._pending.append(" ")
+            self._texts.append(" ")
         elif tag == "a" and self._open[-1].tag == "a":
             self._close("a")
         elif tag not in WITHIN_BLOCKS and not self._open[-1].is_unseen:
@@ -104,7 +110,7 @@ class Page(HTMLParser):
     def handle_data(self, data: str) -> None:
         element = self._open[-1]
         if not element.is_unseen:
-            self._pending.append(data)
+            self._texts.append(data)
             self._linked += len(data.strip()) if element.is_link else 0
         elif element.tag == "title":
             self.title = self.title or " ".join(data.split())
@@ -120,7 +126,7 @@ class Page(HTMLParser):
                 return
 
     def _end_block(self) -> None:
-        if text := " ".join("".join(self._pending).split()):
+        if text := " ".join("".join(self._texts).split()):
             self.blocks.append(Block(text, min(self._linked / len(text), 1.0), self._open[-1].box))
             self._open[-1].box.prose += self.blocks[-1].prose
-        self._pending, self._linked = [], 0
+        self._texts, self._linked = [], 0

@@ -11,8 +11,9 @@ from pyspark.sql.types import AtomicType, BinaryType, NumericType, StringType
 
 from tallyhouse.functions.text import quoted
 from tallyhouse.operators.sketches import frequent_values
+from tallyhouse.runtime.lineage import may_be_partitioned
 from tallyhouse.runtime.scratch import materialise
-from tallyhouse.runtime.session import SPLIT_SKEWED_JOINS, apply_defaults, shuffle_partitions
+from tallyhouse.runtime.session import shuffle_partitions
 
 BROADCAST_LIMIT_BYTES = 64 << 20
 BYTES_PER_NUMERIC_KEY = 32
@@ -30,19 +31,18 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner", matc
     """Join ``rows`` to ``table`` so that Spark can split the partition of a hot key. The rows' columns come first.
 
     Spark broadcasts ``table`` if its size is under the session's threshold and shuffles both sides if not.
-    Adaptive execution then splits oversized partitions, but on two conditions, which this function meets:
-
-    * both sides must come straight from a shuffle. A table that was just grouped by the key would skip its own,
-      so the join is on an equal value that Spark does not recognise as the grouping key;
-    * it must be allowed to add a shuffle after the join. That is switched on unless the session's owner has
-      decided otherwise, and costs nothing until a partition is in fact skewed.
+    Adaptive execution then splits oversized partitions, but only if both sides come straight from a shuffle. A table
+    that was just grouped by the key would skip its own, so such a table is joined on an equal value that Spark does
+    not recognise as that key. A plain scan keeps its key, and so receives the filters on it from the other side.
     """
-    apply_defaults(rows.sparkSession, SPLIT_SKEWED_JOINS)
     name = quoted(key)
     others = [quoted(column) for column in table.columns if column != key]
-    reshuffled = table.selectExpr(f"greatest({name}, {name}) AS _lookup_key", *others)
-    condition = F.expr(f"{name} {'<=>' if match_nulls else '='} _lookup_key")
-    return rows.join(reshuffled, condition, how).drop("_lookup_key")
+    joined_on = f"greatest({name}, {name})" if may_be_partitioned(table) else name
+    alias = "_lookup_key"
+    while alias in (*rows.columns, *table.columns):
+        alias += "_"
+    condition = F.expr(f"{name} {'<=>' if match_nulls else '='} {alias}")
+    return rows.join(table.selectExpr(f"{joined_on} AS {alias}", *others), condition, how).drop(alias)
 
 
 def counted_keys(keys: DataFrame, count: int) -> DataFrame:

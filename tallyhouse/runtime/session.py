@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_ACTIONS = 8
 
+# Lets Spark split a skewed join even if that takes another shuffle. It costs nothing until a partition is skewed.
 SPLIT_SKEWED_JOINS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
 SESSION_DEFAULTS = {

@@ -1,9 +1,10 @@
 """A retail dataset: one folder with a Parquet file or folder per table.
 
-``shop_<entity>``      typed extracts with one row per key
-``raw_<entity>``       the load history of a dirty batch feed
-``customer_changes``   a change feed of full customer images
-``landing_lines``      delivered CSV text, one row per line
+``shop_<entity>``        typed extracts with one row per key
+``raw_<entity>``         the load history of a dirty batch feed
+``corrected_<entity>``   batches of that feed that were delivered anew, in full
+``customer_changes``     a change feed of full customer images
+``landing_lines``        delivered CSV text, one row per line
 """
 
 from __future__ import annotations
@@ -11,10 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.entities import CUSTOMERS, ENTITIES, LOAD_TYPES, Tables, ddl
+from tallyhouse.runtime.session import SPLIT_SKEWED_JOINS, apply_defaults
 
 SCHEMAS = {
     **{f"shop_{entity.name}": ddl(entity.types) for entity in ENTITIES},
     **{f"raw_{entity.name}": ddl({**entity.raw_types, **LOAD_TYPES}) for entity in ENTITIES},
+    **{f"corrected_{entity.name}": ddl({**entity.raw_types, **LOAD_TYPES}) for entity in ENTITIES},
     "customer_changes": (
         f"change_id bigint, {ddl(CUSTOMERS.types)}, source_system string, changed_at timestamp_ntz, batch_id string"
     ),
@@ -29,6 +32,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Open a table at the start of a query. Unless the session's owner has decided, skewed joins may be split."""
+    apply_defaults(spark, SPLIT_SKEWED_JOINS)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 

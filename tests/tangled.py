@@ -44,6 +44,8 @@ def tangled_tables(seed: int) -> dict[str, list[tuple]]:
     for entity, count in KEY_COUNTS.items():
         tables[f"shop_{entity.name}"] = [(key, *_record(chance, entity)[1:]) for key in range(count)]
         tables[f"raw_{entity.name}"] = list(_history(chance, entity))
+    for entity in ENTITIES:
+        tables[f"corrected_{entity.name}"] = list(_correction(chance, entity, tables[f"raw_{entity.name}"]))
     return tables
 
 
@@ -75,6 +77,14 @@ def _history(chance: Random, entity: Entity) -> Iterator[tuple]:
         yield (*record, ingested_at, entity.file_name, BATCHES[batch])
 
 
+def _correction(chance: Random, entity: Entity, history: list[tuple]) -> Iterator[tuple]:
+    """The last batch with half of its rows and some new ones. Products also get a batch that was never sent."""
+    kept = [row[:-3] for row in history if row[-1] == BATCHES[-1] and chance.random() < 0.5]
+    for record in kept + [_record(chance, entity, as_delivered=True) for _ in range(KEY_COUNTS[entity] // 3)]:
+        batch = "late" if entity is PRODUCTS and chance.random() < 0.3 else BATCHES[-1]
+        yield (*record, "2026-07-06 00:00:00", entity.file_name, batch)
+
+
 def _changes(chance: Random) -> Iterator[tuple]:
     images = [_record(chance, CUSTOMERS) for _ in range(60)]
     for change_id in range(90):

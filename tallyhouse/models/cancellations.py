@@ -26,7 +26,7 @@ FEATURES = {
     "sales_channel": "sales_channel",
     "segment": "segment",
     "is_new_account": f"datediff(order_date, signup_date) < {NEW_ACCOUNT_DAYS}",
-    "discount_tens": "rint(least(greatest(mean_discount, 0), 35) / 2.5) / 4",
+    "discount_tens": "rint(mean_discount / 2.5) / 4",
 }
 
 

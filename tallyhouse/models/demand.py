@@ -14,15 +14,15 @@ from tallyhouse.runtime.scratch import materialise
 LEVEL_DECAY = 0.75
 RHYTHM_DECAY = 0.97
 
-# A day counts for at most this multiple of its category's 90th percentile, so one bulk order cannot set the level.
-SPIKE_LIMIT = 2
 
-
-def forecast_demand(lines: DataFrame, start: date, days: int = 28) -> Outcome:
+def forecast_demand(lines: DataFrame, start: date, days: int = 28, spike_limit: float | None = 2) -> Outcome:
     """Forecast each category's units for ``days`` days from ``start``, beside the units really sold.
 
     Only earlier days are used. The forecast is the category's smoothed weekly volume times the weekday's share of
     a week, which is learned from all categories together. The baseline repeats the last week before ``start``.
+
+    In learning, a day counts for at most ``spike_limit`` times its category's 90th percentile, so that one bulk order
+    cannot set the level; with None it counts in full. The units really sold are never limited.
     """
     sold = lines.where("category IS NOT NULL AND order_date IS NOT NULL AND quantity > 0")
     per_day = sold.groupBy("category", F.expr(f"datediff(order_date, DATE '{start}') AS day"))
@@ -33,7 +33,7 @@ def forecast_demand(lines: DataFrame, start: date, days: int = 28) -> Outcome:
         "category",
         "pmod(day, 7) AS weekday",
         "(-day - 1) DIV 7 AS weeks_ago",
-        f"least(units, {SPIKE_LIMIT} * {typical}) AS units",
+        f"least(units, {spike_limit} * {typical}) AS units" if spike_limit else "units",
     )
     # Weeks without sales have no rows, but count in the sum of the weights.
     all_weights = f"(1 - pow({LEVEL_DECAY}, max(weeks_ago) + 1)) / {1 - LEVEL_DECAY}"

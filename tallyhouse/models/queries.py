@@ -12,21 +12,26 @@ from tallyhouse.runtime.scratch import scratch_folder
 from tallyhouse.sources.dataset import shop_tables
 
 
-def customer_value_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five groups of customers with similar recency, frequency and spend."""
-    return segments.value_clusters(sales_lines(shop_tables(spark, data_dir)), scratch_folder(spark, "cluster-model"))
+def customer_value_clusters(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Five groups of customers with similar recency, frequency and spend. The model is kept at ``location``."""
+    model_dir = location or scratch_folder(spark, "cluster-model")
+    return segments.value_clusters(sales_lines(shop_tables(spark, data_dir)), model_dir)
 
 
-def order_cancellation_model(spark: SparkSession, data_dir: str, cutoff: date = date(2026, 3, 1)) -> DataFrame:
-    """The probability that each order from ``cutoff`` on is cancelled, learned from the earlier ones."""
-    model_dir = scratch_folder(spark, "cancellation-model")
+def order_cancellation_model(
+    spark: SparkSession, data_dir: str, cutoff: date = date(2026, 3, 1), location: str | None = None
+) -> DataFrame:
+    """The probability that each order from ``cutoff`` on is cancelled. The model is kept at ``location``."""
+    model_dir = location or scratch_folder(spark, "cancellation-model")
     return cancellations.predict_cancellations(shop_tables(spark, data_dir), cutoff, model_dir).predictions
 
 
-def product_recommendations(spark: SparkSession, data_dir: str, cutoff: date = date(2026, 4, 1)) -> DataFrame:
-    """Five new products for each customer, learned from the purchases before ``cutoff``."""
-    lines, output_dir = sales_lines(shop_tables(spark, data_dir)), scratch_folder(spark, "recommendations")
-    return recommendations.recommend_products(lines, cutoff, output_dir).predictions
+def product_recommendations(
+    spark: SparkSession, data_dir: str, cutoff: date = date(2026, 4, 1), location: str | None = None
+) -> DataFrame:
+    """Five new products for each customer, learned from the purchases before ``cutoff`` and kept at ``location``."""
+    output_dir = location or scratch_folder(spark, "recommendations")
+    return recommendations.recommend_products(sales_lines(shop_tables(spark, data_dir)), cutoff, output_dir).predictions
 
 
 def category_demand_forecast(spark: SparkSession, data_dir: str, start: date = date(2026, 6, 3)) -> DataFrame:

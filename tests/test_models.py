@@ -6,14 +6,16 @@ from datetime import date, timedelta
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics.sql import BUYING_PROFILE
 from tallyhouse.analytics.star import sales_lines
 from tallyhouse.entities import ORDERS
 from tallyhouse.models import queries
-from tallyhouse.models.cancellations import predict_cancellations
+from tallyhouse.models.cancellations import order_features, predict_cancellations, score
 from tallyhouse.models.demand import forecast_demand
+from tallyhouse.models.segments import assign_clusters
 from tallyhouse.models.sql import DAILY_UNITS, DATED_PURCHASES, LABELLED_ORDERS
 from tallyhouse.sources.dataset import shop_tables
 from tests.support import ask_duckdb, bag
@@ -116,3 +118,22 @@ def test_later_sales_have_no_influence_on_the_forecast(spark, datasets):
         for rows in (lines, lines.where(F.col("order_date") < start))
     )
     assert knowing and knowing == pytest.approx(blind)
+
+
+def test_kept_models_give_the_same_answers_in_a_new_session(spark, datasets, tmp_path):
+    folder, later = datasets["sf0.001"], spark.newSession()
+    clusters = queries.customer_value_clusters(spark, folder, location=f"{tmp_path}/clusters")
+    profile = later.createDataFrame(clusters.drop("cluster_no").toArrow())
+    assert bag(assign_clusters(profile, f"{tmp_path}/clusters")) == bag(clusters)
+
+    scored = bag(queries.order_cancellation_model(spark, folder, location=f"{tmp_path}/cancellations"))
+    model = PipelineModel.load(f"{tmp_path}/cancellations")
+    assert scored and scored <= bag(score(model, order_features(shop_tables(later, folder))))
+
+    offered = bag(queries.product_recommendations(spark, folder, location=f"{tmp_path}/offers"))
+    assert offered and offered == bag(later.read.parquet(f"{tmp_path}/offers"))
+
+
+def test_a_missing_discount_stays_missing_and_a_high_one_stays_high(spark, datasets):
+    discounts = {row.discount_tens for row in order_features(shop_tables(spark, datasets["tangled"])).collect()}
+    assert None in discounts and max(discounts - {None}) > 5

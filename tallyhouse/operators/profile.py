@@ -73,16 +73,15 @@ def partition_profile(rows: DataFrame) -> DataFrame:
     return key_counts(rows.selectExpr("spark_partition_id() AS partition_no"), "partition_no")
 
 
-def compare_partitionings(rows: DataFrame, key: str) -> DataFrame:
-    """``partition_profile`` per ``layout``: as scanned, dealt out evenly, coalesced fourfold, and hashed by ``key``.
+def compare_partitionings(rows: DataFrame, key: str, try_out: bool = False) -> DataFrame:
+    """``partition_profile`` per ``layout``, from one pass: as ``scanned``, and hashed ``by_key``.
 
-    The last is worked out with Spark's own hash and not carried out, so a hot key shows without holding up the job.
+    The latter is worked out with Spark's own hash and not carried out, so a hot key shows without holding up the job.
+    ``try_out`` adds two layouts at the cost of a pass each: dealt out ``even``, and ``coalesced`` fourfold.
     """
     keys, partitions = rows.select(key), shuffle_partitions(rows.sparkSession)
-    profiles = {
-        "scanned": partition_profile(keys),
-        "even": partition_profile(keys.repartition(partitions)),
-        "coalesced": partition_profile(keys.coalesce(math.ceil(partitions / 4))),
-        "by_key": key_counts(keys.selectExpr(f"pmod(hash({key}), {partitions}) AS partition_no"), "partition_no"),
-    }
-    return union_all(profile.selectExpr(f"'{name}' AS layout", "*") for name, profile in profiles.items())
+    placed = keys.selectExpr("spark_partition_id() AS scanned", f"pmod(hash({key}), {partitions}) AS by_key")
+    by_layout = placed.unpivot([], None, "layout", "partition_no").groupBy("layout", "partition_no")
+    tried = {"even": keys.repartition(partitions), "coalesced": keys.coalesce(math.ceil(partitions / 4))}
+    others = (partition_profile(laid_out).selectExpr(f"'{name}' AS layout", "*") for name, laid_out in tried.items())
+    return union_all([by_layout.agg(F.expr("count(*) AS row_count")), *(others if try_out else ())])

@@ -245,6 +245,6 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def partition_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order items per partition as scanned, dealt out evenly, hashed by product, and coalesced."""
-    return profile.compare_partitionings(read_table(spark, data_dir, "shop_order_items"), PRODUCTS.key)
+def partition_profile(spark: SparkSession, data_dir: str, try_out: bool = False) -> DataFrame:
+    """The order items per partition as scanned and hashed by product; on request also dealt evenly and coalesced."""
+    return profile.compare_partitionings(read_table(spark, data_dir, "shop_order_items"), PRODUCTS.key, try_out)

@@ -159,7 +159,7 @@ def test_a_profile_tells_nulls_blanks_and_repeats_apart(spark):
 def test_partition_profiles_show_what_a_hot_key_does(spark):
     rows = spark.range(900, numPartitions=3).selectExpr("IF(id % 3 = 0, id, NULL) AS product_id")
     sizes = defaultdict(list)
-    for layout, _, row_count in compare_partitionings(rows, "product_id").collect():
+    for layout, _, row_count in compare_partitionings(rows, "product_id", try_out=True).collect():
         sizes[layout].append(row_count)
     assert {sum(counts) for counts in sizes.values()} == {900}
     assert sizes["scanned"] == [300] * 3 and sizes["coalesced"] == [900]

@@ -100,3 +100,21 @@ def daily_trend(lines: DataFrame) -> DataFrame:
         f"CAST(sum(net_sales) OVER ({week}) AS {TOTAL}) AS trailing_week_sales",
         f"CAST(sum(net_sales) OVER ({year}) AS {TOTAL}) AS year_to_date_sales",
     )
+
+
+def price_waterfall(wide_detail: DataFrame) -> DataFrame:
+    """Per month and category, how value at list price shrinks to profit, over the lines that have both."""
+    is_priced = "list_price IS NOT NULL AND profit IS NOT NULL"
+    steps = {
+        "list_value": "quantity * list_price",
+        "markdown": "quantity * list_price - gross_sales",
+        "discount_amount": "discount_amount",
+        "net_sales": "net_sales",
+        "cost_of_goods": "quantity * cost_price",
+        "profit": "profit",
+    }
+    return wide_detail.groupBy("order_month", "category").agg(
+        F.expr("count(*) AS line_count"),
+        F.expr(f"count_if({is_priced}) AS priced_lines"),
+        *(total(f"IF({is_priced}, {sql}, NULL)", name) for name, sql in steps.items()),
+    )

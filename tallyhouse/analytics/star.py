@@ -42,9 +42,13 @@ def sales_lines(tables: Tables) -> DataFrame:
 
 def sales_detail(tables: Tables, orders_where: str = IS_SALE) -> DataFrame:
     """The full sales fact, one row per sales line; another ``orders_where`` admits the items of other orders."""
-    customers = tables[CUSTOMERS].select("customer_id", *CUSTOMER_DETAILS)
-    orders = lookup(_orders(tables, orders_where), customers, "customer_id")
-    return _lines_of(orders, tables).selectExpr(*DETAIL_COLUMNS)
+    return wide_sales_detail(tables, orders_where).selectExpr(*DETAIL_COLUMNS)
+
+
+def wide_sales_detail(tables: Tables, orders_where: str = IS_SALE) -> DataFrame:
+    """``sales_detail`` with every column of the four tables."""
+    orders = lookup(_orders(tables, orders_where), tables[CUSTOMERS].selectExpr(*CUSTOMERS.columns), "customer_id")
+    return _lines_of(orders, tables).selectExpr(*DETAIL_COLUMNS, "email", "signup_date", "list_price")
 
 
 def _orders(tables: Tables, condition: str) -> DataFrame:
@@ -53,4 +57,4 @@ def _orders(tables: Tables, condition: str) -> DataFrame:
 
 def _lines_of(orders: DataFrame, tables: Tables) -> DataFrame:
     items = lookup(tables[ORDER_ITEMS].selectExpr(*ORDER_ITEMS.columns), orders, "order_id")
-    return with_measures(lookup(items, tables[PRODUCTS].selectExpr("product_id", *PRODUCT_DETAILS), "product_id"))
+    return with_measures(lookup(items, tables[PRODUCTS].selectExpr(*PRODUCTS.columns), "product_id"))

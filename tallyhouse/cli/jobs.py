@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analytics.orders import EXPORT_START
 from tallyhouse.catalog import QUERIES
-from tallyhouse.cli.options import Bronze, Dataset, Deliveries, Gold, Incremental, Output, Rows, Silver
+from tallyhouse.cli.options import Bronze, Dataset, Deliveries, Gold, Incremental, Multiline, Output, Rows, Silver
 from tallyhouse.errors import UsageError
 from tallyhouse.plans import layout, publish
 from tallyhouse.plans.bronze import ingest_bronze
+from tallyhouse.plans.correction import apply_corrections
 from tallyhouse.plans.curate import curate_extracts
+from tallyhouse.plans.drift import load_by_header
+from tallyhouse.plans.erasure import erase_dormant_customers
 from tallyhouse.plans.gold import build_gold
 from tallyhouse.plans.inspection import inspect_delivery
 from tallyhouse.plans.medallion import run_medallion
@@ -63,6 +66,35 @@ def bronze(
     return ingest_bronze(spark, source, bronze, batch, replace).orderBy("batch_id", "source_file")
 
 
+def bronze_by_header(spark: SparkSession, source: Deliveries, bronze: Bronze) -> DataFrame:
+    """Load delivered CSV into bronze by header names, and count what a load by position would have got wrong."""
+    misread = load_by_header(spark, source, bronze)
+    return misread.groupBy("batch_id", "source_file", "column_name").count().orderBy("batch_id", "source_file")
+
+
+def correct(
+    spark: SparkSession,
+    corrections: Annotated[str, "a folder with the tables corrected_<entity>.parquet"],
+    bronze: Bronze,
+    silver: Silver,
+) -> DataFrame:
+    """Replace faulty batches with corrected deliveries, and count what that does to silver."""
+    outcomes = apply_corrections(spark, corrections, bronze, silver)
+    return outcomes.groupBy("entity", "outcome").count().orderBy("entity", "outcome")
+
+
+def erase_dormant(
+    spark: SparkSession,
+    bronze: Bronze,
+    silver: Silver,
+    gold: Gold,
+    cutoff: Annotated[date, "customers who have neither signed up nor ordered since this day are dormant"],
+) -> None:
+    """Erase dormant customers' names and emails in all layers, and print the old folders that must be deleted."""
+    for address in erase_dormant_customers(spark, bronze, silver, gold, cutoff).leftovers:
+        print(address)
+
+
 def silver(
     spark: SparkSession,
     bronze: Bronze,
@@ -103,9 +135,15 @@ def publish_analytics(
     spark: SparkSession,
     source: Annotated[str, "a folder with clean customers.csv, products.csv, orders.csv and order_items.csv"],
     output: Output,
+    multiline: Multiline = False,
 ) -> DataFrame:
     """Publish the sales detail and four reports as Parquet."""
-    return publish.publish_sales_analytics(spark, source, output)
+    return publish.publish_sales_analytics(spark, source, output, multiline)
+
+
+def publish_waterfall(spark: SparkSession, data: Dataset, output: Output) -> DataFrame:
+    """Publish the sales detail with every source column, and how value at list price shrinks to profit."""
+    return publish.publish_price_waterfall(spark, data, output).orderBy("order_month", "category")
 
 
 def export_orders(
@@ -113,23 +151,27 @@ def export_orders(
     source: Annotated[str, "a clean CSV extract of orders"],
     output: Output,
     since: Annotated[date, f"the first order date to export (default: {EXPORT_START})"] = EXPORT_START,
+    multiline: Multiline = False,
 ) -> DataFrame:
     """Publish the recent online orders of an extract as Parquet."""
-    return publish.export_selected_orders(spark, source, output, since)
+    return publish.export_selected_orders(spark, source, output, since, multiline)
 
 
 def rank_categories(
     spark: SparkSession,
     items: Annotated[str, "a CSV extract of order items"],
     products: Annotated[str, "a CSV extract of products"],
+    multiline: Multiline = False,
 ) -> DataFrame:
     """Rank the product categories by revenue, and flag those that sell many units."""
-    return publish.report_categories(spark, items, products).ranking
+    return publish.report_categories(spark, items, products, multiline).ranking
 
 
-def describe_csv(spark: SparkSession, sources: Annotated[Sequence[str], "CSV files or folders"]) -> DataFrame:
+def describe_csv(
+    spark: SparkSession, sources: Annotated[Sequence[str], "CSV files or folders"], multiline: Multiline = False
+) -> DataFrame:
     """Discover the column names and types of CSV that comes without a schema."""
-    return discover_columns(spark, {source: source for source in sources})
+    return discover_columns(spark, {source: source for source in sources}, multiline)
 
 
 def rebalance(
@@ -137,9 +179,11 @@ def rebalance(
     source: Rows,
     output: Output,
     file_rows: Annotated[int, f"the rows per spread file (default: {layout.ROWS_PER_FILE})"] = layout.ROWS_PER_FILE,
+    multiline: Multiline = False,
 ) -> DataFrame:
     """Rewrite a table as evenly filled Parquet files, and compact these into a quarter as many."""
-    return layout.rebalance(read_rows(spark, source), output, file_rows).orderBy("layout", "file_no")
+    rows = read_rows(spark, source, multiline=multiline)
+    return layout.rebalance(rows, output, file_rows).orderBy("layout", "file_no")
 
 
 def query(
@@ -147,11 +191,14 @@ def query(
     name: Annotated[str, "one of the names that the command queries lists"],
     data: Dataset,
     output: Annotated[str | None, "a folder to overwrite with the whole result, as Parquet"] = None,
+    keep: Annotated[str | None, "a new folder in which a model keeps what it has learned"] = None,
 ) -> DataFrame:
     """Run a named report, audit or model on a dataset folder."""
     if name not in QUERIES:
         raise UsageError(f"there is no query named {name}")
-    result = QUERIES[name](spark, data)
+    if keep and "location" not in inspect.signature(QUERIES[name]).parameters:
+        raise UsageError(f"{name} learns nothing that could be kept")
+    result = QUERIES[name](spark, data, **({"location": keep} if keep else {}))
     return publish_parquet(result, output).rows if output else result
 
 

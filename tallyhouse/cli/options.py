@@ -11,3 +11,4 @@ Output = Annotated[str, "the folder to write to"]
 Table = Annotated[str, "the folder of a versioned table"]
 Dataset = Annotated[str, "a dataset folder with one Parquet file or folder per table"]
 Incremental = Annotated[bool, "apply only the changed sales lines to gold, instead of overwriting it"]
+Multiline = Annotated[bool, "let quoted text in CSV span lines, and fail on a quote that is left open"]

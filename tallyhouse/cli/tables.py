@@ -5,9 +5,9 @@ from typing import Annotated
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.cli.options import Rows, Table
+from tallyhouse.cli.options import Multiline, Rows, Table
 from tallyhouse.operators.diff import changed_values
-from tallyhouse.plans.table_care import write_log
+from tallyhouse.plans.table_care import overwrite_from_file, write_log, write_modes
 from tallyhouse.sources.feeds import read_rows
 from tallyhouse.sources.versioned import VersionedTable
 
@@ -16,10 +16,24 @@ VersionNumber = Annotated[int | None, "a version number; by default the latest"]
 Widen = Annotated[bool, "let this one write add columns to the table"]
 
 
-def table_append(spark: SparkSession, table: Table, source: Rows, allow_new_columns: Widen = False) -> DataFrame:
+def table_overwrite(
+    spark: SparkSession,
+    table: Table,
+    source: Rows,
+    replace_schema: Annotated[bool, "let this one write change the table's columns"] = False,
+    multiline: Multiline = False,
+) -> DataFrame:
+    """Replace all rows of a table, creating it if it is absent. Its earlier versions stay readable."""
+    overwrite_from_file(VersionedTable(spark, table), source, replace_schema=replace_schema, multiline=multiline)
+    return table_history(spark, table)
+
+
+def table_append(
+    spark: SparkSession, table: Table, source: Rows, allow_new_columns: Widen = False, multiline: Multiline = False
+) -> DataFrame:
     """Append rows that fit a table's schema, creating the table if it is absent."""
     target = VersionedTable(spark, table)
-    target.append(read_rows(spark, source, target.latest.schema), allow_new_columns=allow_new_columns)
+    target.append(read_rows(spark, source, target.latest.schema, multiline), allow_new_columns=allow_new_columns)
     return table_history(spark, table)
 
 
@@ -30,10 +44,11 @@ def table_merge(
     key: Key,
     newer_by: Annotated[Sequence[str], "the columns by which the greatest row of a key wins"] = (),
     allow_new_columns: Widen = False,
+    multiline: Multiline = False,
 ) -> DataFrame:
     """Update the known keys of a table and insert the new ones, creating the table if it is absent."""
     target = VersionedTable(spark, table)
-    target.merge(read_rows(spark, source, target.latest.schema), key, newer_by, allow_new_columns)
+    target.merge(read_rows(spark, source, target.latest.schema, multiline), key, newer_by, allow_new_columns)
     return table_history(spark, table)
 
 
@@ -43,8 +58,9 @@ def table_show(spark: SparkSession, table: Table, version: VersionNumber = None)
 
 
 def table_history(spark: SparkSession, table: Table) -> DataFrame:
-    """List a table's versions, newest first, with what each write did."""
-    return write_log(VersionedTable(spark, table)).orderBy("version", ascending=False)
+    """List a table's versions, newest first, with how each was written and what that did."""
+    stored = VersionedTable(spark, table)
+    return write_modes(stored).join(write_log(stored), ["version", "operation"]).orderBy("version", ascending=False)
 
 
 def table_diff(
@@ -69,14 +85,14 @@ def table_restore(spark: SparkSession, table: Table, version: Annotated[int, "th
 def table_compact(
     spark: SparkSession,
     table: Table,
-    cluster_by: Annotated[str | None, "give each file one range of this column, so that merges touch few"] = None,
+    cluster_by: Annotated[str | None, "give each file one range of this column, for filters to skip by"] = None,
 ) -> DataFrame:
-    """Rewrite a table into files of even size, after many small writes."""
+    """Rewrite a table into files of even size, leaving superseded rows behind."""
     VersionedTable(spark, table).compact(cluster_by)
     return table_history(spark, table)
 
 
 def table_expire(spark: SparkSession, table: Table, keep: Annotated[int, "how many versions stay readable"]) -> None:
-    """Expire a table's older versions, and print the files that are no longer needed, for their owner to remove."""
+    """Expire a table's older versions, and print the folders that nothing needs, for their owner to remove."""
     for address in VersionedTable(spark, table).expire(keep):
         print(address)

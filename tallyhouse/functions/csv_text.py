@@ -21,5 +21,12 @@ def field_count(line: str) -> str:
     return f"""(length(regexp_replace({line}, '"[^"]*"|[^,"]+', '')) + 1)"""
 
 
+def all_fields(line: str) -> str:
+    """However many fields a line has, as an array of texts without their enclosing quotes; empty ones are null."""
+    unquoted = """IF(startswith(field, '"'), replace(substring(field, 2, length(field) - 2), '""', '"'), field)"""
+    fields = f"""regexp_extract_all({line} || ',', '("(?:[^"]++|"")*+"|[^,]*+),')"""
+    return f"transform({fields}, field -> nullif({unquoted}, ''))"
+
+
 def is_blank(line: str) -> str:
     return rf"(NOT rlike({line}, r'\S'))"

@@ -45,3 +45,19 @@ def changed_values(old: DataFrame, new: DataFrame, key: str, columns: Sequence[s
     unchanged = " AND ".join(f"{was} <=> {now}" for was, now in pairs)
     side_by_side = [name for pair in pairs for name in pair]
     return before.join(after, key).where(f"NOT ({unchanged})").select(quoted(key), *side_by_side)
+
+
+def row_changes(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """What turns ``old`` into ``new``, by ``change_type``: inserted and updated rows as they are, deleted as they were.
+
+    Each table has one row per key. A column that one of them lacks counts as null there.
+    """
+    old, new = old.selectExpr("*", "true AS _old"), new.selectExpr("*", "false AS _old")
+    both = old.unionByName(new, allowMissingColumns=True)
+    row = f"struct({', '.join(map(quoted, both.drop('_old').columns))})"
+    sides = both.groupBy(quoted(key)).agg(
+        F.expr(f"first({row}) FILTER (WHERE _old) AS _was"), F.expr(f"first({row}) FILTER (WHERE NOT _old) AS _now")
+    )
+    change_type = "CASE WHEN _was IS NULL THEN 'insert' WHEN _now IS NULL THEN 'delete' ELSE 'update' END"
+    changed = sides.where("NOT _was <=> _now").selectExpr("nvl(_now, _was) AS _row", f"{change_type} AS change_type")
+    return changed.select("_row.*", "change_type")

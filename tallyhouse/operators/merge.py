@@ -12,8 +12,6 @@ from tallyhouse.functions.text import quoted
 
 CHANGE_TYPES = ("insert", "update", "delete", "unchanged", "stale", "skipped")
 
-ADDS_ROW = "change_type IN ('insert', 'update')"
-REMOVES_ROW = "change_type IN ('update', 'delete')"
 ALTERS_TABLE = "change_type IN ('insert', 'update', 'delete')"
 
 
@@ -23,14 +21,14 @@ class MergeRule:
 
     ``delete_when`` and ``skip_when`` are SQL conditions on the source row. ``notes`` are columns that are kept with
     the changes but do not become columns of the table, and ``metrics`` are counters for the table's history; both
-    are SQL over the result of ``classify_changes``. With ``from_scratch``, the table counts as empty beforehand.
+    are SQL over the result of ``classify_changes``. A source that ``is_complete`` deletes the keys that it lacks.
     """
 
     key: str
     newer_by: Sequence[str] = ()
     delete_when: str = "false"
     skip_when: str = "false"
-    from_scratch: bool = False
+    is_complete: bool = False
     notes: Mapping[str, str] = field(default_factory=dict)
     metrics: Mapping[str, str] = field(default_factory=dict)
 
@@ -45,7 +43,7 @@ def classify_changes(target: DataFrame, source: DataFrame, rule: MergeRule) -> D
     """The source rows, each with the target's row of its key as struct ``previous``, and a ``change_type``.
 
     ``stale``      the stored row is greater by ``newer_by``, so the source row came too late
-    ``delete``     the source row meets ``delete_when``
+    ``delete``     the source row meets ``delete_when``, or a complete source lacks the key
     ``skipped``    it meets ``skip_when``, or there is nothing to delete
     ``insert``     the key is new
     ``unchanged``  all shared columns are equal
@@ -60,6 +58,7 @@ def classify_changes(target: DataFrame, source: DataFrame, rule: MergeRule) -> D
     too_late = against_previous(rule.newer_by, "<") if rule.newer_by else "false"
     verdict = f"""
         CASE
+            WHEN _in_source IS NULL THEN 'delete'
             WHEN previous IS NOT NULL AND {too_late} THEN 'stale'
             WHEN previous IS NOT NULL AND ({rule.delete_when}) THEN 'delete'
             WHEN ({rule.delete_when}) OR ({rule.skip_when}) THEN 'skipped'
@@ -68,6 +67,5 @@ def classify_changes(target: DataFrame, source: DataFrame, rule: MergeRule) -> D
             ELSE 'update'
         END"""
     stored = target.selectExpr(quoted(rule.key), "struct(*) AS previous")
-    return source.join(stored, rule.key, "left").selectExpr(
-        *map(quoted, source.columns), "previous", f"{verdict} AS change_type"
-    )
+    met = source.selectExpr("*", "true AS _in_source").join(stored, rule.key, "full" if rule.is_complete else "left")
+    return met.selectExpr(*map(quoted, source.columns), "previous", f"{verdict} AS change_type")

@@ -12,7 +12,7 @@ from tallyhouse.entities import ENTITIES, Entity, Tables
 from tallyhouse.operators.joins import union_all
 from tallyhouse.runtime.scratch import materialise
 from tallyhouse.runtime.session import in_parallel
-from tallyhouse.sources.feeds import NO_BATCH, Feed, batch_ids, open_feed
+from tallyhouse.sources.feeds import NO_BATCH, Feed, batch_ids, for_batches, open_feed
 from tallyhouse.sources.versioned import VersionedTable
 
 
@@ -33,6 +33,13 @@ class BronzeLayer:
     def read(self) -> Tables:
         return Tables(lambda entity: self.tables[entity].read())
 
+    def has_batch(self, batch_id: str) -> bool:
+        return all(self._has_batch(entity, batch_id) for entity in ENTITIES)
+
+    def store_history(self, history: Tables) -> None:
+        """Append the rows of earlier loads as they are, all batches at once."""
+        in_parallel(self.spark, lambda entity: self.tables[entity].append(history[entity], "batch_id"), ENTITIES)
+
     def ingest(self, feed: Feed, batch_id: str, again: bool = False) -> None:
         """Append a batch to the four tables, under one ``ingested_at`` that is later than that of any earlier load.
 
@@ -103,9 +110,9 @@ def ingest_bronze(
     """
     feed, bronze = open_feed(spark, source), BronzeLayer(spark, bronze_dir)
     batches = feed.batches() if batch_id is None else [batch_id]
-    for batch in batches or [NO_BATCH]:
-        if replace:
-            bronze.replace(feed, batch)
-        else:
-            bronze.ingest(feed, batch)
+    due = [batch for batch in batches or [NO_BATCH] if replace or not bronze.has_batch(batch)]
+    load = bronze.replace if replace else bronze.ingest
+    with for_batches(spark, feed, due) as deliveries:
+        for batch in due:
+            load(deliveries, batch)
     return bronze.load_summary()

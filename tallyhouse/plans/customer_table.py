@@ -5,14 +5,23 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from tallyhouse.entities import CUSTOMERS
+from tallyhouse.entities import CUSTOMERS, ddl
 from tallyhouse.operators.dedupe import latest_per_key
-from tallyhouse.operators.diff import changed_values
+from tallyhouse.operators.diff import changed_values, row_changes
 from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.merge import against_previous
 from tallyhouse.operators.timelines import validity_periods
-from tallyhouse.plans.table_care import add_columns, merge_and_replay, verify_refusal, write_log
+from tallyhouse.plans.table_care import (
+    add_columns,
+    merge_and_replay,
+    overwrite_from_file,
+    readable_versions,
+    verify_refusal,
+    write_log,
+    write_modes,
+)
 from tallyhouse.sources.feeds import batch_ids, in_batch
 from tallyhouse.sources.sinks import publish_parquet
 from tallyhouse.sources.version_log import Version
@@ -68,12 +77,18 @@ class CustomerTable(VersionedTable):
             self.apply_changes(in_batch(changes, batch_id), {"batch_id": batch_id})
 
     def change_feed(self, since: int = 0) -> DataFrame:
-        """The rows that each version after ``since`` inserted or updated, with ``version`` and ``change_type``."""
-        steps = [(number - 1, number) for number in range(since + 1, self.latest.number + 1)] or [(since, since)]
-        return union_all(
-            self.read_changes(old, new).selectExpr(f"{new} AS version", "change_type", *self.latest.schema.names)
-            for old, new in steps
+        """The rows that each version after ``since`` changed, with ``version`` and ``change_type``.
+
+        Merges have stored their changes. Those of any other write, such as a rollback, come from comparing it with
+        the version before. A range that has expired raises ``VersionUnavailableError``.
+        """
+        others = (version.number for version in self.log.between(since) if version.operation in ("WRITE", "RESTORE"))
+        compared = (
+            row_changes(self.read(number - 1), self.read(number), KEY).selectExpr("*", f"{number} AS table_version")
+            for number in others
         )
+        changes = union_all([self.read_changes(since), *compared], fill_missing=True)
+        return changes.selectExpr("table_version AS version", "change_type", *self.latest.schema.names)
 
     def batch_metrics(self) -> DataFrame:
         """Per merged batch, from the history: customers inserted, stale, unchanged, updated and untouched."""
@@ -124,3 +139,18 @@ def commission(table: VersionedTable, customers: DataFrame, images: DataFrame) -
     report = publish_parquet(changed_customers(table), f"{table.path}/changed_customers")
     log.info("%d customers changed email, city or segment", report.row_count)
     return write_log(table)
+
+
+def merge_between_reloads(
+    table: VersionedTable, customers_csv: str, changes: DataFrame, multiline: bool = False
+) -> DataFrame:
+    """One cycle between two full extracts: load, append the newcomers, merge all changes, and load again.
+
+    The append widens the table and the second load narrows it again. Returns how each version was written.
+    """
+    types, images = StructType.fromDDL(ddl(CUSTOMERS.types)), newest_images(changes)
+    overwrite_from_file(table, customers_csv, types, replace_schema=True, multiline=multiline)
+    table.append(newcomers(changes, table.read()), allow_new_columns=True)
+    table.merge(images, KEY)
+    overwrite_from_file(table, customers_csv, types, replace_schema=True, multiline=multiline)
+    return write_modes(table).join(readable_versions(table), "version")

@@ -51,7 +51,7 @@ class GoldLayer:
     def refresh(self, silver: SilverLayer) -> DataFrame | None:
         """Apply only the lines that silver's changes insert, update or delete, and return the log of these.
 
-        Months without such a line keep their files in both tables. If silver's changes are not known, as on the
+        Months without such a line keep their folders in both tables. If silver's changes are not known, as on the
         first run, gold is rebuilt and there is no log.
         """
         revised = {entity: self._revised_keys(silver, entity) for entity in ENTITIES}
@@ -66,15 +66,16 @@ class GoldLayer:
             lines = sales_detail(tables.replacing(ORDER_ITEMS, items))
             merge = self.detail.prepare_merge(affected.join(lines, ORDER_ITEMS.key, "left"), affected, rule)
         self.detail.commit(merge.stage(), silver.versions())
+        self.detail.tidy()
         self._refresh_monthly()
         pairs = [sql for name, column in LOGGED_COLUMNS.items() for sql in (f"old_{name}", f"{column} AS new_{name}")]
         return merge.changes.where(ALTERS_TABLE).selectExpr(ORDER_ITEMS.key, "change_type", *pairs)
 
     def _revised_keys(self, silver: SilverLayer, entity: Entity) -> DataFrame | None:
         since = self.detail.latest.properties.get(version_property(entity))
-        changes = None if since is None else silver.tables[entity].read_changes(since, notes=["is_resend boolean"])
-        if changes is None:
+        if since is None or not silver.tables[entity].knows_changes(since):
             return None
+        changes = silver.tables[entity].read_changes(since, notes=["is_resend boolean"])
         return changes.where(f"{ALTERS_TABLE} AND is_resend IS NOT TRUE").select(entity.key)
 
     def _rebuild_monthly(self) -> None:
@@ -86,7 +87,8 @@ class GoldLayer:
         if since is None:
             self._rebuild_monthly()
             return
-        months = set(map(partition_of, set(self.detail.log.get(since).parts) ^ set(detail.parts)))
+        summarised = self.detail.log.get(since)
+        months = set(map(partition_of, {*summarised.parts, *summarised.masks} ^ {*detail.parts, *detail.masks}))
         summary = monthly_category(self.detail.read(partitions=months))
         self.monthly.append(summary, replace_partitions=months, properties={"detail_version": detail.number})
 

@@ -17,7 +17,7 @@ from tallyhouse.plans.gold import GoldLayer
 from tallyhouse.plans.reconcile import reconcile_layers
 from tallyhouse.plans.silver import SilverLayer, SilverUpdate
 from tallyhouse.runtime.session import concurrently
-from tallyhouse.sources.feeds import NO_BATCH, Feed, open_feed
+from tallyhouse.sources.feeds import NO_BATCH, Feed, for_batches, open_feed
 from tallyhouse.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -53,15 +53,15 @@ class Medallion:
         pending = [batch for batch in batches if batch not in complete]
         if not batches and not self.runs.exists():
             self._create_empty(feed)
-        elif batches and replay_last:
-            self._run(feed, [*pending, batches[-1]], stop_after, ends_in_replay=True)
-        elif pending:
-            self._run(feed, pending, stop_after)
+        elif due := [*pending, *batches[-1:]] if replay_last else pending:
+            with for_batches(self.spark, feed, due) as deliveries:
+                self._run(deliveries, due, stop_after, ends_in_replay=replay_last)
         else:
             self._follow_bronze()
 
-    def _run(self, feed: Feed, batches: Sequence[str], stop_after: Entity | None, ends_in_replay: bool = False) -> None:
+    def _run(self, feed: Feed, batches: Sequence[str], stop_after: Entity | None, ends_in_replay: bool) -> None:
         """While gold is published for one batch, the next is prepared; silver takes it in only when gold is done."""
+        self.silver.tidy()
         for number, batch_id in enumerate(batches):
             is_last = number == len(batches) - 1
             with concurrently(self.spark) as start:

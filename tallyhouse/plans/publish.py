@@ -1,10 +1,11 @@
-"""Jobs that read clean CSV extracts and publish reports."""
+"""Jobs that read clean extracts and publish reports. With ``multiline``, quoted text in CSV may span lines."""
 
 from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -13,17 +14,18 @@ from tallyhouse.analytics import sales
 from tallyhouse.analytics.customers import customer_summary
 from tallyhouse.analytics.orders import EXPORT_START, select_orders
 from tallyhouse.analytics.products import category_performance, product_totals
-from tallyhouse.analytics.star import sales_detail
-from tallyhouse.entities import ORDER_ITEMS, ORDERS, PRODUCTS, Tables
+from tallyhouse.analytics.star import sales_detail, wide_sales_detail
+from tallyhouse.entities import ENTITIES, ORDER_ITEMS, ORDERS, PRODUCTS, Tables
 from tallyhouse.functions.money import LINE_MEASURES
 from tallyhouse.functions.orders import IS_SALE
 from tallyhouse.operators.diff import verify_same_rows
 from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.profile import hottest_key
-from tallyhouse.runtime.metrics import observed
+from tallyhouse.runtime.metrics import observed, was_observed
 from tallyhouse.runtime.scratch import materialise
 from tallyhouse.runtime.session import in_parallel
 from tallyhouse.sources.csv import read_extract
+from tallyhouse.sources.dataset import shop_tables
 from tallyhouse.sources.sinks import publish_parquet
 
 log = logging.getLogger(__name__)
@@ -37,29 +39,34 @@ REPORTS = {
 }
 
 
-def read_extracts(spark: SparkSession, input_dir: str) -> Tables:
+def read_extracts(spark: SparkSession, input_dir: str, multiline: bool = False) -> Tables:
     """``customers.csv``, ``products.csv``, ``orders.csv`` and ``order_items.csv`` under their declared schemas."""
-    return Tables(lambda entity: read_extract(spark, f"{input_dir}/{entity.file_name}", entity.types))
+    return Tables(lambda kind: read_extract(spark, f"{input_dir}/{kind.file_name}", kind.types, multiline=multiline))
 
 
 def export_selected_orders(
-    spark: SparkSession, orders_csv: str, output_dir: str, since: date = EXPORT_START
+    spark: SparkSession, orders_csv: str, output_dir: str, since: date = EXPORT_START, multiline: bool = False
 ) -> DataFrame:
     """Publish an extract's online orders from ``since`` on as Parquet. Returns them as read back and counted."""
-    return publish_parquet(select_orders(read_extract(spark, orders_csv, ORDERS.types), since=since), output_dir).rows
+    orders = read_extract(spark, orders_csv, ORDERS.types, multiline=multiline)
+    return publish_parquet(select_orders(orders, since=since), output_dir).rows
 
 
-def publish_sales_analytics(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+def publish_sales_analytics(spark: SparkSession, input_dir: str, output_dir: str, multiline: bool = False) -> DataFrame:
     """Publish the sales detail and four reports as Parquet. Returns each output's row count and net total.
 
     The star is joined once, and the reports read the published detail. That stays on offer as the view
     ``gold_sales_detail``, and the job fails if the monthly report differs from the same question asked in SQL.
     """
-    extracts = read_extracts(spark, input_dir)
-    joined, seen = observed(sales_detail(extracts, orders_where="true"), {"joined_rows": "count(*)"})
+    extracts = read_extracts(spark, input_dir, multiline)
+    in_parallel(spark, extracts.__getitem__, ENTITIES)
+    items, parsed = observed(extracts[ORDER_ITEMS], {"row_count": "count(*)"})
+    lines = sales_detail(extracts.replacing(ORDER_ITEMS, items), orders_where="true")
+    joined, seen = observed(lines, {"joined_rows": "count(*)"})
     totals = {measure: f"sum({measure})" for measure in LINE_MEASURES}
     detail = publish_parquet(joined.where(IS_SALE), f"{output_dir}/sales_detail", totals)
-    counts = extracts[ORDER_ITEMS].count(), seen.get["joined_rows"], detail.row_count
+    item_count = parsed.get["row_count"] if was_observed(parsed) else extracts[ORDER_ITEMS].count()
+    counts = item_count, seen.get["joined_rows"], detail.row_count
     log.info("%d items, %d joined, %d not cancelled; totals: %s", *counts, detail.metrics)
 
     def publish(name: str) -> DataFrame:
@@ -76,6 +83,12 @@ def publish_sales_analytics(spark: SparkSession, input_dir: str, output_dir: str
     )
 
 
+def publish_price_waterfall(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Publish a dataset's ``wide_sales_detail`` and, from what was stored, the ``price_waterfall``. Returns that."""
+    detail = publish_parquet(wide_sales_detail(shop_tables(spark, data_dir)), f"{output_dir}/wide_sales_detail")
+    return publish_parquet(sales.price_waterfall(detail.rows), f"{output_dir}/price_waterfall").rows
+
+
 @dataclass(frozen=True)
 class CategoryReport:
     """Category totals, computed once for both lists, and the product with the most items, if there are any."""
@@ -92,9 +105,15 @@ class CategoryReport:
         return self.totals.where("high_volume").drop("high_volume")
 
 
-def report_categories(spark: SparkSession, items_csv: str, products_csv: str) -> CategoryReport:
-    """Summarise order items by the categories of their products, inferring the column types of both extracts."""
-    items, products = in_parallel(spark, lambda path: read_extract(spark, path), (items_csv, products_csv))
+def report_categories(
+    spark: SparkSession, items_csv: str, products_csv: str, multiline: bool = False
+) -> CategoryReport:
+    """Summarise order items by the categories of their products, inferring the column types of both extracts.
+
+    A category is a name even if it looks like a number, so ``007`` and ``7`` stay apart.
+    """
+    read = partial(read_extract, spark, multiline=multiline, known_types={"category": "string"})
+    items, products = in_parallel(spark, read, (items_csv, products_csv))
     per_product = materialise(product_totals(items), "product-totals")
     hottest = hottest_key(per_product, PRODUCTS.key).first()
     log.info("hottest product: %s", hottest)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,10 +13,14 @@ from tallyhouse.entities import CUSTOMERS, ENTITIES, ORDER_ITEMS, ORDERS, Entity
 from tallyhouse.operators.joins import union_all
 from tallyhouse.plans import customer_table, layout, silver_history, table_care
 from tallyhouse.plans.bronze import BronzeLayer, ingest_bronze
+from tallyhouse.plans.correction import apply_corrections
 from tallyhouse.plans.curate import curate_extracts
 from tallyhouse.plans.customer_table import CustomerTable
+from tallyhouse.plans.drift import load_by_header
+from tallyhouse.plans.erasure import erase_dormant_customers
 from tallyhouse.plans.gold import GoldLayer, build_gold, restatement
 from tallyhouse.plans.medallion import Medallion, run_medallion
+from tallyhouse.plans.publish import publish_price_waterfall
 from tallyhouse.plans.reconcile import failed_checks, reconcile_layers
 from tallyhouse.plans.silver import SilverLayer, build_silver
 from tallyhouse.quality.screening import Screening
@@ -42,6 +47,13 @@ def _adopt_raw_tables(spark: SparkSession, data_dir: str, bronze_dir: str) -> Br
     return bronze
 
 
+def _store_bronze_and_silver(spark: SparkSession, data_dir: str, bronze_dir: str, silver_dir: str) -> None:
+    """Layers of their own, for jobs that go on to change bronze."""
+    bronze = BronzeLayer(spark, bronze_dir)
+    bronze.store_history(raw_tables(spark, data_dir))
+    SilverLayer(spark, silver_dir).refresh(bronze)
+
+
 def _customer_feed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "shop_customers"), read_table(spark, data_dir, "customer_changes")
 
@@ -66,6 +78,31 @@ def bronze_batch_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze.tables[ORDERS].read()
 
 
+def csv_drift_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the landed files into bronze by their header names, and list what a load by position gets wrong."""
+    return load_by_header(spark, table_path(data_dir, "landing_lines"), scratch_folder(spark, "bronze"))
+
+
+def silver_batch_correction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What replacing faulty batches with their corrected deliveries does to each row of silver and its rejects."""
+    bronze_dir, silver_dir, _ = _layer_dirs(spark)
+    _store_bronze_and_silver(spark, data_dir, bronze_dir, silver_dir)
+    return apply_corrections(spark, data_dir, bronze_dir, silver_dir)
+
+
+def dormant_customer_erasure(spark: SparkSession, data_dir: str, cutoff: date = date(2026, 1, 1)) -> DataFrame:
+    """The names and emails in all layers after those of customers who are dormant since ``cutoff`` were erased."""
+    bronze_dir, silver_dir, gold_dir = _layer_dirs(spark)
+    _store_bronze_and_silver(spark, data_dir, bronze_dir, silver_dir)
+    build_gold(spark, silver_dir, gold_dir)
+    return erase_dormant_customers(spark, bronze_dir, silver_dir, gold_dir, cutoff).identities()
+
+
+def sales_price_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the sales fact with every source column, and show how value at list price shrinks to profit."""
+    return publish_price_waterfall(spark, data_dir, scratch_folder(spark, "price-waterfall"))
+
+
 def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store silver and its rejects from the raw tables, and account for every raw row."""
     bronze_dir, silver_dir, _ = _layer_dirs(spark)

@@ -30,16 +30,18 @@ from tallyhouse.operators.merge import MergeRule, against_previous
 from tallyhouse.plans.bronze import BronzeLayer
 from tallyhouse.quality.rejects import reason_counts
 from tallyhouse.quality.screening import per_entity
+from tallyhouse.runtime.scratch import Workspace
 from tallyhouse.runtime.session import concurrently
+from tallyhouse.sources.feeds import batch_ids
 from tallyhouse.sources.table_merge import PendingMerge
 from tallyhouse.sources.version_log import Version
 from tallyhouse.sources.versioned import Properties, VersionedTable
 
 log = logging.getLogger(__name__)
 
-# A reject table has two partitions: rows that break a rule only accumulate, held rows are replaced on every run.
-HELD = "held"
-REJECT_PARTITION = f"IF({LACKS_PARENT}, '{HELD}', 'broken')"
+# In a reject table, rows that break a rule accumulate in a partition per batch. Held rows are replaced on every run.
+HELD, BROKEN_IN = "held", "broken-"
+REJECT_PARTITION = f"IF({LACKS_PARENT}, '{HELD}', '{BROKEN_IN}' || batch_id)"
 
 # A key that is held although it was stored. Only such a key can have stored children that must be held with it.
 IS_REVOKED = "previous IS NOT NULL AND change_type IN ('delete', 'skipped')"
@@ -61,12 +63,14 @@ class SilverUpdate(NamedTuple):
 class _Intake(NamedTuple):
     """An entity's validated rows for one run, and the progress to record with them.
 
-    With ``afresh``, the rows are the entity's whole history: its table and its rejects are made anew from them.
+    With ``afresh``, the rows are the entity's whole history: its table is brought in line with them, and its rejects
+    are made anew. Otherwise only the broken rows of ``whole_batches`` give way to those that come now.
     """
 
     checked: DataFrame
     afresh: bool
     properties: Properties
+    whole_batches: Sequence[str] = ()
 
 
 class _Standing(NamedTuple):
@@ -81,7 +85,7 @@ class SilverLayer:
 
     By default nothing is deleted: a key whose newest version loses a parent keeps its stored row. With
     ``withdraw``, that row leaves silver until the parent is back. Only if bronze takes back rows that silver has
-    read, as for a corrected delivery, are the entity and its descendants rebuilt.
+    read, as for a corrected delivery, are the entity and its descendants assessed anew, and the differences merged.
     """
 
     def __init__(self, spark: SparkSession, path: str, withdraw: bool = False) -> None:
@@ -93,25 +97,31 @@ class SilverLayer:
     def read(self) -> Tables:
         return Tables(lambda entity: self.tables[entity].read())
 
-    def held(self, entity: Entity, version: int | None = None) -> DataFrame:
-        """The valid rows that wait for a parent, now or at a version of the reject table."""
-        return self.rejects[entity].read(version, partitions=[HELD])
+    def held(self, entity: Entity) -> DataFrame:
+        """The valid rows that wait for a parent."""
+        return self.rejects[entity].read(partitions=[HELD])
 
     def reject_counts(self) -> DataFrame:
         return per_entity(lambda entity: reason_counts(self.rejects[entity].read(), entity))
 
     def refresh(self, bronze: BronzeLayer) -> None:
         """Take in the rows that bronze has received since the last refresh."""
+        self.tidy()
         for update in self.stage_refresh(bronze):
             self.commit(update)
 
+    def tidy(self) -> None:
+        for table in (*self.tables.values(), *self.rejects.values()):
+            table.tidy()
+
     def absorb(
         self, arrivals: Tables, properties: Properties | None = None, entities: Sequence[Entity] = ENTITIES
     ) -> None:
-        """Take in new bronze rows that the caller has chosen."""
+        """Take in whole batches of bronze rows that the caller has chosen. Taking one in again changes nothing."""
+        batches = batch_ids(arrivals[entity] for entity in entities)
         intakes = {
-            entity: _Intake(validate(arrivals[entity], entity), not self.tables[entity].exists(), properties or {})
-            for entity in entities
+            e: _Intake(validate(arrivals[e], e), not self.tables[e].exists(), properties or {}, batches)
+            for e in entities
         }
         for update in _SilverRun(self, intakes).stage():
             self.commit(update)
@@ -149,7 +159,7 @@ class SilverLayer:
 
     def _missed_a_rebuild(self, entity: Entity) -> bool:
         progress = self.tables[entity].latest.properties
-        return not all(self.tables[p].only_merged(progress.get(version_property(p), -1)) for p in entity.parents)
+        return any(self.tables[p].operations(progress.get(version_property(p), -1)) - {"MERGE"} for p in entity.parents)
 
     def _unread_rows(self, entity: Entity, source: VersionedTable, afresh: bool, properties: Properties) -> _Intake:
         """What bronze has gained; or all of it, if that is asked for or cannot be told apart."""
@@ -165,11 +175,17 @@ class _SilverRun:
     def __init__(self, layer: SilverLayer, intakes: Mapping[Entity, _Intake]) -> None:
         self._layer = layer
         self._intakes = intakes
+        self._checked: dict[Entity, Future[DataFrame]] = {}
         self._merges: dict[Entity, Future[PendingMerge]] = {}
 
     def stage(self) -> list[SilverUpdate]:
-        """All entities start at once. A child waits only for the decisions on its parents, not for their files."""
-        with concurrently(self._layer.spark) as start:
+        """All entities start at once. A child waits only for the decisions on its parents, not for their files.
+
+        The validated rows are stored first, since candidates, keys, children and rejects all draw on them.
+        """
+        with Workspace(self._layer.spark) as work, concurrently(self._layer.spark) as start:
+            for entity, intake in self._intakes.items():
+                self._checked[entity] = start(work.store, intake.checked, f"validated-{entity.name}")
             for entity in self._intakes:
                 self._merges[entity] = start(self._decide, entity)
             writes = [(start(self._stage_rows, entity), start(self._stage_rejects, entity)) for entity in self._intakes]
@@ -184,7 +200,7 @@ class _SilverRun:
         """
         table, intake = self._layer.tables[entity], self._intakes[entity]
         parents = {parent: self._standing(parent, entity) for parent in entity.parents}
-        candidates = [intake.checked]
+        candidates = [self._checked[entity].result()]
         if not intake.afresh:
             self._forget_unfinished_update(entity)
             candidates.append(self._layer.held(entity).drop(REJECT_REASON))
@@ -198,7 +214,7 @@ class _SilverRun:
     def _standing(self, parent: Entity, child: Entity) -> _Standing:
         """As this run leaves it. A child that has missed an update of the parent takes all held keys for revoked."""
         key, table, intake = parent.key, self._layer.tables[parent], self._intakes.get(parent)
-        keys = [] if intake and intake.afresh else [table.read().select(key)]
+        keys = [table.read().select(key)] if table.exists() else []
         if intake is None:
             revoked = self._layer.held(parent).select(key)
         elif parent.parents:
@@ -208,17 +224,19 @@ class _SilverRun:
             if self._layer.tables[child].exists() and not self._layer.has_seen_parents(child):
                 revoked = merge.set_aside.select(key)
         else:
-            return _Standing(union_all([*keys, intake.checked.where(IS_VALID).select(key)]).distinct())
+            arrived = self._checked[parent].result().where(IS_VALID).select(key)
+            return _Standing(union_all([arrived] if intake.afresh else [*keys, arrived]).distinct())
         return _Standing(union_all(keys).join(revoked, key, "left_anti"), revoked)
 
     def _merge_rule(self, entity: Entity) -> MergeRule:
         """The notes are what rejects and children need of a held row, and ``is_resend``, which spares gold work."""
+        afresh = self._intakes[entity].afresh
         return MergeRule(
             entity.key,
-            newer_by=entity.recency,
-            delete_when=IS_REJECTED if self._layer.withdraw else "false",
+            newer_by=() if afresh else entity.recency,
+            delete_when=IS_REJECTED if afresh or self._layer.withdraw else "false",
             skip_when=IS_REJECTED,
-            from_scratch=self._intakes[entity].afresh,
+            is_complete=afresh,
             notes={
                 REJECT_REASON: REJECT_REASON,
                 **{raw: f"IF({IS_REJECTED}, {raw}, NULL)" for raw in entity.raw_dates.values()},
@@ -233,11 +251,12 @@ class _SilverRun:
 
     def _stage_rejects(self, entity: Entity) -> Version:
         rejects, intake = self._layer.rejects[entity], self._intakes[entity]
-        held = self._merges[entity].result().set_aside.select(intake.checked.columns)
+        checked, set_aside = self._checked[entity].result(), self._merges[entity].result().set_aside
+        replaced = [HELD, *(f"{BROKEN_IN}{batch}" for batch in intake.whole_batches)]
         return rejects.stage_append(
-            intake.checked.where(IS_REJECTED).union(held),
+            checked.union(set_aside.select(checked.columns)).where(IS_REJECTED),
             partition_by=REJECT_PARTITION,
-            replace_partitions=rejects.latest.partitions if intake.afresh else [HELD],
+            replace_partitions=rejects.latest.partitions if intake.afresh else replaced,
             metrics=reason_counters(entity),
         )
 

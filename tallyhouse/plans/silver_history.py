@@ -1,6 +1,7 @@
 """What happened to silver's rows from batch to batch, read from the versions of its tables.
 
-These reports need a layer whose runs were recorded with a ``batch_id`` property and have not expired.
+These reports need a layer whose runs were recorded with a ``batch_id`` property. Once a run has expired, they
+raise ``VersionUnavailableError``.
 """
 
 from __future__ import annotations
@@ -12,8 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.entities import ENTITIES, REJECT_REASON, Entity, Tables
 from tallyhouse.functions.text import literal
-from tallyhouse.operators.joins import union_all
-from tallyhouse.plans.silver import SilverLayer
+from tallyhouse.plans.silver import HELD, SilverLayer
 from tallyhouse.sources.feeds import NO_BATCH, batch_ids
 from tallyhouse.sources.version_log import Version
 
@@ -36,10 +36,9 @@ def first_holds(silver: SilverLayer, entity: Entity) -> DataFrame:
     A key with a valid row is either held or accepted, so only the few held rows of each run are read.
     """
     runs = _runs(silver, entity)
-    holds = union_all(
-        silver.held(entity, run.properties["rejects_version"]).selectExpr(entity.key, REJECT_REASON, f"{index} AS run")
-        for index, run in enumerate(runs)
-    )
+    versions = [run.properties["rejects_version"] for run in runs]
+    held = silver.rejects[entity].read_replacements(versions, HELD)
+    holds = held.withColumn("run", F.array_position(F.lit(versions), F.col("table_version")).cast("int") - 1)
     by_run = f"PARTITION BY {entity.key} ORDER BY run"
     marked = holds.selectExpr("*", f"run - min(run) OVER ({by_run}) < row_number() OVER ({by_run}) AS in_first_spell")
     first_spells = marked.where("in_first_spell").groupBy(entity.key)
@@ -58,12 +57,8 @@ def first_holds(silver: SilverLayer, entity: Entity) -> DataFrame:
 def with_provenance(silver: SilverLayer, entity: Entity) -> DataFrame:
     """The stored rows with ``first_stored_batch``, and ``is_stale`` if a newer version is waiting for a parent."""
     table = silver.tables[entity]
-    inserts = union_all(
-        table.read_changes(run.number - 1, run.number)
-        .where("change_type = 'insert'")
-        .selectExpr(entity.key, f"{literal(run.properties['batch_id'])} AS batch", f"{run.number} AS run")
-        for run in _runs(silver, entity)
-    )
-    debuts = inserts.groupBy(entity.key).agg(F.expr("min_by(batch, run) AS first_stored_batch"))
+    batches = ", ".join(f"{run.number}, {literal(run.properties['batch_id'])}" for run in _runs(silver, entity))
+    inserts = table.read_changes(since=-1).where("change_type = 'insert'")
+    debuts = inserts.groupBy(entity.key).agg(F.expr(f"map({batches})[min(table_version)] AS first_stored_batch"))
     waiting = silver.held(entity).selectExpr(entity.key, "true AS is_stale")
     return table.read().join(debuts, entity.key).join(waiting, entity.key, "left").fillna({"is_stale": False})

@@ -5,9 +5,19 @@ Where a job works batch by batch, the SQL instead derives every intermediate sta
 
 from collections.abc import Sequence
 
-from tallyhouse.analytics.sql import MONTHLY_FIGURES, sales_fact
+from tallyhouse.analytics.sql import MONTHLY_FIGURES, SHOP_SALES, sales_fact
 from tallyhouse.entities import CUSTOMERS, ENTITIES, ORDERS, Entity
-from tallyhouse.quality.sql import FIRST_BROKEN_RULE, SCREENED, cleaned, each_entity, landed, missing_parent, screened
+from tallyhouse.quality.sql import (
+    EMAIL,
+    FIRST_BROKEN_RULE,
+    SCREENED,
+    SPLIT_LINES,
+    cleaned,
+    each_entity,
+    landed,
+    missing_parent,
+    screened,
+)
 
 
 def _batches(entities: Sequence[Entity]) -> str:
@@ -315,3 +325,79 @@ SELECT customer_id, (row_number() OVER v)::INT AS period_no, email, city, segmen
        lead(changed_at) OVER v AS valid_to, valid_to IS NULL AS is_current
 FROM openers WINDOW v AS (PARTITION BY customer_id ORDER BY changed_at NULLS FIRST)
 """
+
+MISREAD_FIELDS = each_entity(
+    lambda entity: f"""
+SELECT line_id, batch_id, source_file, column_name,
+       fields[list_position({entity.columns}, column_name)] AS positional_text,
+       fields[list_position(header, column_name)] AS named_text
+FROM (
+    SELECT *, unnest(list_distinct({entity.columns} || header)) AS column_name
+    FROM ({SPLIT_LINES}) JOIN (
+        SELECT file_id, source_file, [lower(trim(n, ' ')) FOR n IN string_split(line_text, ',')] AS header
+        FROM landing_lines WHERE line_no = 1 QUALIFY line_id = min(line_id) OVER (PARTITION BY file_id, source_file)
+    ) USING (file_id, source_file)
+)
+WHERE source_file = '{entity.file_name}' AND header IS NOT NULL AND positional_text IS DISTINCT FROM named_text"""
+)
+
+
+def _before_and_after_correction(entity: Entity) -> str:
+    raw, corrected = f"raw_{entity.name}", f"corrected_{entity.name}"
+    return f"""
+        SELECT *, 'old' AS run FROM {raw}
+        UNION ALL SELECT *, 'new' FROM {raw} ANTI JOIN {corrected} USING (batch_id)
+        UNION ALL SELECT * REPLACE (
+            coalesce((SELECT max(ingested_at) FROM {raw} WHERE batch_id = c.batch_id), ingested_at) AS ingested_at
+        ), 'new' FROM {corrected} c"""
+
+
+CORRECTION_OUTCOMES = f"WITH {screened(_before_and_after_correction)} " + each_entity(
+    lambda entity: f"""
+SELECT '{entity.name}' AS entity, {entity.key} AS business_key, 'rejected' AS outcome, batch_id, reject_reason
+FROM rejects_{entity.name} WHERE run = 'new'
+UNION ALL
+SELECT '{entity.name}', {entity.key},
+       CASE WHEN n.run IS NULL THEN 'removed' WHEN o.run IS NULL THEN 'inserted'
+            WHEN {" OR ".join(f"o.{name} IS DISTINCT FROM n.{name}" for name in entity.columns)} THEN 'updated'
+            ELSE 'unchanged' END,
+       coalesce(n.batch_id, o.batch_id), NULL
+FROM (FROM silver_{entity.name} WHERE run = 'old') o
+FULL JOIN (FROM silver_{entity.name} WHERE run = 'new') n USING ({entity.key})"""
+)
+
+IDENTITIES_AFTER_ERASURE = f"""
+WITH {SCREENED}, {sales_fact("silver")},
+active AS (
+    SELECT customer_id, true AS is_active FROM silver_customers WHERE signup_date >= '2026-01-01'
+    UNION SELECT customer_id, true FROM silver_orders WHERE order_date >= '2026-01-01'
+),
+stored AS (
+    SELECT 'bronze_customers' AS table_name, customer_id, customer_name AS name, email AS address FROM raw_customers
+    UNION ALL SELECT 'silver_customers', customer_id, customer_name, email FROM silver_customers
+    UNION ALL SELECT 'customer_rejects', customer_id, customer_name, email FROM rejects_customers
+    UNION ALL SELECT 'gold_sales_detail', customer_id, customer_name, NULL FROM detail
+)
+SELECT table_name, customer_id, CASE WHEN is_active OR name IS NULL THEN name ELSE 'Erased' END AS customer_name,
+       CASE WHEN is_active OR address IS NULL THEN address
+            WHEN regexp_full_match(lower(trim(address, ' ')), {EMAIL}) THEN 'erased@erased.example'
+            ELSE 'erased' END AS email,
+       count(*) AS row_count
+FROM stored LEFT JOIN active USING (customer_id) GROUP BY ALL
+"""
+
+PRICE_WATERFALL = f"""
+WITH {SHOP_SALES},
+lines AS (
+    SELECT detail.*, list_price, list_price IS NOT NULL AND profit IS NOT NULL AS priced
+    FROM detail JOIN shop_products USING (product_id)
+)
+SELECT order_month, category, count(*) AS line_count, count(*) FILTER (priced) AS priced_lines,
+       (sum(quantity * list_price::DECIMAL(24,2)) FILTER (priced))::DECIMAL(28,4) AS list_value,
+       (list_value - sum(gross_sales) FILTER (priced))::DECIMAL(28,4) AS markdown,
+       (sum(discount_amount) FILTER (priced))::DECIMAL(28,4) AS discount_amount,
+       (sum(net_sales) FILTER (priced))::DECIMAL(28,4) AS net_sales,
+       (sum(quantity * cost_price::DECIMAL(24,2)) FILTER (priced))::DECIMAL(28,4) AS cost_of_goods,
+       (sum(profit) FILTER (priced))::DECIMAL(28,4) AS profit
+FROM lines GROUP BY 1, 2
+"""

@@ -7,10 +7,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallyhouse.errors import SchemaMismatchError, VerificationError, VersionUnavailableError
+from tallyhouse.errors import SchemaMismatchError, VerificationError
 from tallyhouse.operators.diff import verify_same_rows
 from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.merge import CHANGE_TYPES
+from tallyhouse.sources.feeds import read_rows
+from tallyhouse.sources.schemas import admit
 from tallyhouse.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -50,6 +54,26 @@ def offer_appends(table: VersionedTable, offers: Mapping[str, DataFrame]) -> Dat
     return union_all(outcomes)
 
 
+def overwrite_from_file(
+    table: VersionedTable,
+    source: str,
+    types: StructType | None = None,
+    replace_schema: bool = False,
+    multiline: bool = False,
+) -> None:
+    """Replace a table's rows with those of a Parquet or CSV file, creating it if absent. Earlier versions stay.
+
+    CSV columns take their type from ``types``, else from the table, else from their values. The file must have
+    exactly the stored columns, unless ``replace_schema`` lets this one write change them.
+    """
+    rows = read_rows(table.spark, source, StructType([*table.latest.schema, *(types or ())]), multiline)
+    if table.exists() and not replace_schema:
+        admit(table.latest.schema, rows.schema, allow_missing_columns=False)
+        table.overwrite(rows.to(table.latest.schema), table.latest.partition_by)
+    else:
+        table.overwrite(rows)
+
+
 def add_columns(table: VersionedTable, like: DataFrame) -> None:
     """Give the table the further columns of ``like`` by one write without rows, and verify that it adds none."""
     before = table.latest.row_count
@@ -79,18 +103,29 @@ def write_log(table: VersionedTable) -> DataFrame:
     )
 
 
+def write_modes(table: VersionedTable) -> DataFrame:
+    """Per version, from the stored history: how it was written, and how many rows that write was offered."""
+    offered = " + ".join(f"nvl(metrics.{name}, 0)" for name in CHANGE_TYPES)
+    return table.history().selectExpr(
+        "version", "operation", "parameters.mode AS write_mode", "parameters.key AS merge_key", f"{offered} source_rows"
+    )
+
+
+def readable_versions(table: VersionedTable) -> DataFrame:
+    """The versions that have not expired, with the rows and columns that reading each of them gives."""
+    versions = {number: table.read(number) for number in range(table.log.oldest_readable(), table.latest.number + 1)}
+    return union_all(
+        rows.selectExpr(f"{number} AS version", "count(*) AS table_rows", f"{len(rows.columns)} AS column_count")
+        for number, rows in versions.items()
+    )
+
+
 def retention_report(table: VersionedTable) -> DataFrame:
     """Per version ever stored: the rows that it had when written, and those that reading it gives now, if it can."""
-    counts = []
-    for number in range(table.latest.number + 1):
-        try:
-            counts.append(table.read(number).agg(F.lit(number).alias("version"), F.expr("count(*) AS rows_read")))
-        except VersionUnavailableError as refusal:
-            log.info("%s", refusal)
-    return table.history().join(union_all(counts), "version", "left").selectExpr(
+    return table.history().join(readable_versions(table), "version", "left").selectExpr(
         "version",
         "properties.batch_id AS batch_id",
         "row_count AS recorded_rows",
-        "rows_read IS NOT NULL AS readable",
-        "rows_read",
+        "table_rows IS NOT NULL AS readable",
+        "table_rows AS rows_read",
     )

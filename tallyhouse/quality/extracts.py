@@ -61,14 +61,15 @@ def rounding_parity(lines: DataFrame) -> DataFrame:
     return totals.selectExpr("*", f"CAST(detail_total - recomputed_total AS {TOTAL}) AS difference")
 
 
-def discover_columns(spark: SparkSession, extracts: Mapping[str, str]) -> DataFrame:
+def discover_columns(spark: SparkSession, extracts: Mapping[str, str], multiline: bool = False) -> DataFrame:
     """Position, filled rows and type of every column of CSV extracts, given by name, that have no declared schema.
 
     Types are inferred from all rows: a sample would miss the one id that needs 64 bits.
     """
 
     def describe(name: str) -> DataFrame:
-        return _inferred_columns(read_extract(spark, extracts[name])).select(F.lit(name).alias("table_name"), "*")
+        extract = read_extract(spark, extracts[name], multiline=multiline)
+        return _inferred_columns(extract).select(F.lit(name).alias("table_name"), "*")
 
     return union_all(in_parallel(spark, describe, extracts))
 

@@ -23,6 +23,10 @@ def _by_kind(sql: Callable[[Entity], object]) -> str:
     return f"CASE source_file {' '.join(f'WHEN {literal(e.file_name)} THEN {sql(e)}' for e in ENTITIES)} END"
 
 
+DECLARED_NAMES = _by_kind(lambda entity: f"array({', '.join(map(literal, entity.columns))})")
+HEADER_NAMES = f"transform(split(line_text, ','), name -> {lower_cased('name')})"
+
+
 def _first_unreadable(entity: Entity) -> str:
     branches = " ".join(
         f"WHEN {field} IS NOT NULL AND {typed_field(field, kind)} IS NULL THEN '{name}'"
@@ -52,12 +56,7 @@ def header_verdicts(lines: DataFrame) -> DataFrame:
 
     Case and padding do not matter. ``verdict`` is ``ok``, ``reordered`` or ``mismatch``.
     """
-    declared = _by_kind(lambda entity: f"array({', '.join(map(literal, entity.columns))})")
-    headers = lines.where("line_no = 1").selectExpr(
-        "*",
-        f"{declared} AS declared",
-        f"transform(split(line_text, ','), name -> {lower_cased('name')}) AS given",
-    )
+    headers = lines.where("line_no = 1").selectExpr("*", f"{DECLARED_NAMES} AS declared", f"{HEADER_NAMES} AS given")
     return headers.where("declared IS NOT NULL").selectExpr(
         "line_id",
         "file_id",

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import re
+from typing import ClassVar
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-from tallyhouse.errors import UsageError
-
 
 def without_wildcards(path: str) -> str:
     """A path that Spark's readers take as it is, even if it holds brackets or stars."""
@@ -30,12 +29,15 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._resolve(name))
 
-    def names(self, name: str = "") -> list[str]:
-        """The sorted entries of a subfolder, without hidden ones; none if it does not exist."""
+    def size(self, name: str) -> int:
+        return self._fs.getContentSummary(self._resolve(name)).getLength()
+
+    def names(self, name: str = "", hidden: tuple[str, ...] = (".", "_")) -> list[str]:
+        """The sorted entries of a subfolder, without those that start as ``hidden``; none if it does not exist."""
         if not self.exists(name):
             return []
         entries = (status.getPath().getName() for status in self._fs.listStatus(self._resolve(name)))
-        return sorted(entry for entry in entries if not entry.startswith((".", "_")))
+        return sorted(entry for entry in entries if not entry.startswith(hidden))
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._resolve(name))
@@ -58,31 +60,23 @@ class Folder:
             raise FileExistsError(f"{self.uri}/{name}")
 
 
-def require_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuse to overwrite a location that holds anything but an earlier output, such as the job's own input."""
-    folder = Folder(spark, path)
-    if not folder.exists("_SUCCESS") and not all(name.startswith("part-") for name in folder.names()):
-        raise UsageError(f"{path} holds other files than an earlier output, and is not overwritten")
-
-
 class Allotment(Folder):
-    """A folder in which this object hands out fresh subfolders, and may remove those and nothing else."""
+    """A folder in which fresh subfolders are handed out. Those of this run may be removed, and nothing else."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path)
-        self._made: set[str] = set()
+    _made: ClassVar[set[str]] = set()
 
     def new_subfolder(self, label: str) -> str:
         name = f"{label}-{uuid4().hex}"
-        self._made.add(name)
+        self._made.add(f"{self.uri}/{name}")
         return name
 
     def owns(self, name: str) -> bool:
         steps = name.split("/")
-        return steps[0] in self._made and ".." not in steps
+        return f"{self.uri}/{steps[0]}" in self._made and ".." not in steps
 
     def remove(self, name: str) -> None:
-        """Delete a subfolder that this object handed out, or something inside one."""
+        """Delete a subfolder that this run has made, or something inside one."""
         if not self.owns(name):
             raise PermissionError(f"{self.uri}/{name} was not made by this run")
         self._fs.delete(self._resolve(name), True)
+        self._made.discard(f"{self.uri}/{name}")

@@ -15,3 +15,8 @@ def observed(rows: DataFrame, metrics: Mapping[str, str]) -> tuple[DataFrame, Ob
     """
     observation = Observation()
     return rows.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in metrics.items())), observation
+
+
+def was_observed(observation: Observation) -> bool:
+    """False if Spark left the observed step out of the finished job, as it does below a join with an empty table."""
+    return observation._jo.getRow().length() > 0

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import chain, repeat
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.entities import ddl
 from tallyhouse.functions.csv_text import typed_field
-from tallyhouse.runtime.files import require_replaceable
+from tallyhouse.sources.csv_records import RECORD_SEPARATOR, has_open_quotes, store_records
+from tallyhouse.sources.sinks import replacing_output
 
 DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-LARGE_FILE_BYTES = 1 << 30
 
 
 def text_schema(types: Mapping[str, str]) -> str:
@@ -48,28 +49,34 @@ def read_csv(spark: SparkSession, path: str | list[str], types: Mapping[str, str
 
 
 def read_extract(
-    spark: SparkSession, path: str, types: Mapping[str, str] | None = None, strict: bool = False
+    spark: SparkSession,
+    path: str,
+    types: Mapping[str, str] | None = None,
+    strict: bool = False,
+    multiline: bool = False,
+    known_types: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Read well-formed CSV; without ``types``, names come from the header and types from a pass over all rows.
-
-    A value that does not fit its type is null or, with ``strict``, fails the job. Quoted text may span lines, but
-    then no file can be split between tasks, so such an extract should come as a folder of files.
-    """
-    whole_files = (types is None or "string" in types.values()) and not _should_be_split(spark, path)
-    mode = "FAILFAST" if strict else "PERMISSIVE"
-    reader = spark.read.options(header=True, multiLine=whole_files, mode=mode, **DIALECT)
-    return (reader.schema(ddl(types)) if types else reader.option("inferSchema", True)).csv(path)
+    """Read CSV with a header. Files of any size are read alike, and are split between tasks.
 
+    Without ``types``, names come from the header and types from a pass over all rows, but for ``known_types``.
+    A value that does not fit its type is null or, with ``strict``, fails the job.
 
-def _should_be_split(spark: SparkSession, path: str) -> bool:
-    """Whether a file is too large for one task, and every line is a whole record, with no quote left open."""
-    lines = spark.read.text(path)
-    if lines.where(f"_metadata.file_size > {LARGE_FILE_BYTES}").isEmpty():
-        return False
-    return lines.where("""(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1""").isEmpty()
+    Every line is a row, so a stray quote spoils no other. With ``multiline``, quoted text may span lines instead,
+    and a quote that is left open fails the job.
+    """
+    options = {"header": True, "mode": "FAILFAST" if strict else "PERMISSIVE", **DIALECT}
+    names, has_text = None, types is None or "string" in types.values()
+    if multiline and has_text and has_open_quotes(spark, path):
+        names = spark.read.csv(path, **options).columns
+        path, options = store_records(spark, path), {**options, "header": False, "lineSep": RECORD_SEPARATOR}
+    if types is None:
+        inferred = dict(spark.read.csv(path, inferSchema=True, **options).dtypes)
+        kinds = zip(names or inferred, chain(inferred.values(), repeat("string")))
+        types = {name: (known_types or {}).get(name, kind) for name, kind in kinds}
+    return spark.read.csv(path, ddl(types) or None, **options)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Overwrite a folder with CSV files that ``read_extract`` reads back unchanged, but for empty text."""
-    require_replaceable(rows.sparkSession, path)
-    rows.write.mode("overwrite").options(header=True, emptyValue="", **DIALECT).csv(path)
+    """Overwrite a folder with CSV files that a multiline ``read_extract`` reads back unchanged, but for empty text."""
+    with replacing_output(rows, path):
+        rows.write.mode("overwrite").options(header=True, emptyValue="", **DIALECT).csv(path)

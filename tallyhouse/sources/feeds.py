@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from fnmatch import fnmatchcase
 from typing import Protocol
 
@@ -15,6 +16,8 @@ from tallyhouse.functions.csv_text import is_blank
 from tallyhouse.functions.text import from_uri, literal
 from tallyhouse.operators.joins import union_all
 from tallyhouse.runtime.files import Folder, without_wildcards
+from tallyhouse.runtime.scratch import Workspace
+from tallyhouse.runtime.session import SPLIT_SKEWED_JOINS, apply_defaults
 from tallyhouse.sources.csv import parse_lines, read_csv, read_extract
 from tallyhouse.sources.schemas import no_rows
 from tallyhouse.sources.text_lines import number_lines, read_lines
@@ -49,6 +52,13 @@ def data_lines(lines: DataFrame, *entities: Entity) -> DataFrame:
     return lines.where(f"source_file IN ({kinds}) AND line_no != 1 AND NOT {is_blank('line_text')}")
 
 
+def by_batch_and_kind(lines: DataFrame, work: Workspace) -> DataFrame:
+    """Lines copied in one pass to a folder per batch and kind of file, so that each can be read without the others."""
+    folder = work.folder("landed-lines")
+    lines.write.partitionBy("batch_id", "source_file").parquet(folder)
+    return lines.sparkSession.read.schema(lines.schema).parquet(without_wildcards(folder)).fillna(NO_BATCH, "batch_id")
+
+
 class CsvFeed:
     """One folder per batch, with files or folders named like ``orders.csv`` or ``orders_north.csv``.
 
@@ -115,6 +125,11 @@ class LandingFeed:
         lines = data_lines(in_batch(self._lines, batch_id), entity)
         return parse_lines(lines, entity.raw_types, keep=["source_file", "batch_id"])
 
+    def split(self, batches: Sequence[str], work: Workspace) -> LandingFeed:
+        """A feed of only these batches, from which each batch and entity is read without a scan of the rest."""
+        lines = data_lines(self._lines, *ENTITIES).where(F.col("batch_id").isin(*batches))
+        return LandingFeed(by_batch_and_kind(lines.select("line_no", "line_text", "batch_id", "source_file"), work))
+
 
 class HistoryFeed:
     """An earlier load history, delivered again batch by batch. Its rows keep their own ``ingested_at``."""
@@ -136,12 +151,30 @@ class HistoryFeed:
 
 def open_feed(spark: SparkSession, location: str | Feed) -> Feed:
     """A landing table if the location ends in ``.parquet``, else CSV folders. A ready feed is passed through."""
+    apply_defaults(spark, SPLIT_SKEWED_JOINS)
     if not isinstance(location, str):
         return location
     return LandingFeed(spark.read.parquet(location)) if _is_parquet(location) else CsvFeed(spark, location)
 
 
-def read_rows(spark: SparkSession, location: str, expected: StructType | None = None) -> DataFrame:
+def landed_lines(spark: SparkSession, location: str) -> DataFrame:
+    """The numbered lines of a landing table or of CSV folders, told apart as by ``open_feed``."""
+    return spark.read.parquet(location) if _is_parquet(location) else CsvFeed(spark, location).lines()
+
+
+@contextmanager
+def for_batches(spark: SparkSession, feed: Feed, batches: Sequence[str]) -> Iterator[Feed]:
+    """A feed from which to load several batches without scanning a landing table for each batch and entity."""
+    if not isinstance(feed, LandingFeed) or len(set(batches)) < 2:
+        yield feed
+        return
+    with Workspace(spark) as work:
+        yield feed.split(batches, work)
+
+
+def read_rows(
+    spark: SparkSession, location: str, expected: StructType | None = None, multiline: bool = False
+) -> DataFrame:
     """Parquet if the location ends in ``.parquet``, else CSV with a header.
 
     CSV columns take their type from ``expected`` if they are in it, and a value that does not fit fails the job.
@@ -150,8 +183,7 @@ def read_rows(spark: SparkSession, location: str, expected: StructType | None =
     if _is_parquet(location):
         return spark.read.parquet(location)
     known = {column.name: column.dataType.simpleString() for column in expected or ()}
-    types = {name: known.get(name, inferred) for name, inferred in read_extract(spark, location).dtypes}
-    return read_extract(spark, location, types, strict=True)
+    return read_extract(spark, location, strict=True, multiline=multiline, known_types=known)
 
 
 def _is_parquet(location: str) -> bool:

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.errors import VerificationError
-from tallyhouse.runtime.files import require_replaceable
+from tallyhouse.errors import UsageError, VerificationError
+from tallyhouse.runtime.files import Folder, without_wildcards
+from tallyhouse.runtime.lineage import input_locations
 from tallyhouse.runtime.metrics import observed
 
+OUTPUT_MARK = "_TALLYHOUSE_OUTPUT"
+
 # Spark's default JSON formats stop at milliseconds.
 JSON_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -38,15 +42,31 @@ def publish_json(rows: DataFrame, path: str, metrics: Mapping[str, str] | None =
     return _publish(rows, path, "json", JSON_OPTIONS, metrics or {})
 
 
+@contextmanager
+def replacing_output(rows: DataFrame, path: str) -> Iterator[None]:
+    """Guard a write of ``rows`` over ``path``, and mark the result as an output of this library.
+
+    Only an empty folder or one with that mark is overwritten, and never one that the rows are read from.
+    """
+    folder = Folder(rows.sparkSession, path)
+    if folder.names(hidden=("_temporary",)):
+        if not folder.exists(OUTPUT_MARK):
+            raise UsageError(f"{path} is not an earlier output of this library, and is not overwritten")
+        if any(f"{location}/".startswith(f"{folder.uri}/") for location in input_locations(rows)):
+            raise UsageError(f"{path} holds the job's own input, and is not overwritten")
+    yield
+    folder.create_text(OUTPUT_MARK, "")
+
+
 def _publish(
     rows: DataFrame, path: str, file_format: str, options: Mapping[str, str], metrics: Mapping[str, str]
 ) -> Published:
-    require_replaceable(rows.sparkSession, path)
     counted, observation = observed(rows, {"row_count": "count(*)", **metrics})
-    counted.write.mode("overwrite").format(file_format).options(**options).save(path)
+    with replacing_output(rows, path):
+        counted.write.mode("overwrite").format(file_format).options(**options).save(path)
     measured = dict(observation.get)
     written = measured.pop("row_count")
-    stored = rows.sparkSession.read.schema(rows.schema).format(file_format).options(**options).load(path)
+    stored = rows.sparkSession.read.load(without_wildcards(path), file_format, rows.schema, **options)
     found = stored.count()
     if found != written:
         raise VerificationError(f"{written} rows were written to {path}, but {found} were read back")

@@ -1,86 +1,100 @@
-"""The Parquet data of one versioned table."""
+"""The Parquet folders of one versioned table."""
 
 from __future__ import annotations
 
-import zlib
-from collections.abc import Collection, Mapping
-from urllib.parse import unquote
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
+from tallyhouse.errors import SchemaMismatchError
+from tallyhouse.functions.text import quoted
+from tallyhouse.operators.joins import counted_keys
 from tallyhouse.runtime.files import Allotment, without_wildcards
 from tallyhouse.sources.schemas import no_rows
+from tallyhouse.sources.version_log import Version, in_partitions, partition_of
 
-# Rows carry a checksum of their file's name through a merge, as the name itself would double the shuffle.
-# Two files with one checksum only mean that a file is rewritten needlessly.
-FILE_CHECKSUM = "crc32(substring_index(_metadata.file_path, '/', -2))"
+# Every stored row carries the number of the version that wrote it. Adopted data has none, and is older than all.
+WRITTEN_BY = "_table_version"
 
+# Sorted files get small pages, as a lookup by their column reads whole pages.
+SORTED_FILE_OPTIONS = {"parquet.page.row.count.limit": "1024"}
 
-def _file_checksum(uri: str) -> int:
-    return zlib.crc32("/".join(uri.split("/")[-2:]).encode())
+
+def stamped(columns: Iterable[StructField]) -> StructType:
+    return StructType([*columns, StructField(WRITTEN_BY, IntegerType())])
 
 
 def gathered(rows: DataFrame, layout: Mapping[str, str]) -> DataFrame:
     """Bring each partition's rows together, so that not every task writes into every one. Large ones are split."""
     if not layout:
         return rows
-    return _labelled(rows, layout).hint("rebalance", *layout).drop(*layout)
+    return labelled(rows, layout).hint("rebalance", *layout).drop(*layout)
 
 
-def _labelled(rows: DataFrame, layout: Mapping[str, str]) -> DataFrame:
+def labelled(rows: DataFrame, layout: Mapping[str, str]) -> DataFrame:
     return rows.selectExpr("*", *(f"{sql} AS {name}" for name, sql in layout.items()))
 
 
 class TableFiles:
-    """A *part* is a folder or a file. It is named relative to the table, so that the table can be moved; only data
-    that was adopted from elsewhere has a full address.
-    """
+    """Folders are named relative to the table, so that it can be moved; only adopted data has a full address."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._folder = Allotment(spark, path)
 
-    def write(self, rows: DataFrame, layout: Mapping[str, str]) -> list[str]:
-        """Write a new folder with one level of subfolders per ``layout`` expression, and return the innermost."""
-        folders = [self._folder.new_subfolder("rows")]
-        _labelled(rows, layout).write.partitionBy(*layout).parquet(self._location(folders[0]))
-        for _ in layout:
+    def write(self, rows: DataFrame, draft: Version) -> list[str]:
+        """Write rows of a version into a new folder for each of their partitions."""
+        return self.write_nested(labelled(rows, {WRITTEN_BY: str(draft.number), **draft.layout}), draft, [])
+
+    def write_nested(self, rows: DataFrame, draft: Version, outer_levels: Sequence[str]) -> list[str]:
+        """``write`` for rows that carry their version and partition, with a level of folders per further column."""
+        if WRITTEN_BY in draft.schema.names:
+            raise SchemaMismatchError(WRITTEN_BY, "has a name that the table needs for itself")
+        folders, levels = [self._folder.new_subfolder("rows")], [*outer_levels, *draft.layout]
+        writer = rows.write
+        if draft.sort_by:
+            writer = rows.sortWithinPartitions(*levels, quoted(draft.sort_by)).write.options(**SORTED_FILE_OPTIONS)
+        writer.partitionBy(*levels).parquet(self._location(folders[0]))
+        for _ in levels:
             folders = [f"{folder}/{name}" for folder in folders for name in self._folder.names(folder)]
         return folders
 
-    def scan(self, parts: Collection[str], schema: StructType) -> DataFrame:
-        """The rows of some parts. Columns that a file lacks read as null."""
-        if not parts:
+    def scan(self, folders: Collection[str], schema: StructType) -> DataFrame:
+        """All rows in some folders. Columns that a file lacks read as null."""
+        if not folders:
             return no_rows(self._spark, schema)
-        paths = (without_wildcards(self._location(part)) for part in sorted(parts))
+        paths = (without_wildcards(self._location(folder)) for folder in sorted(folders))
         return self._spark.read.schema(schema).parquet(*paths)
 
-    def files(self, parts: Collection[str], schema: StructType) -> list[str]:
-        return [self._part(uri) for uri in self.scan(parts, schema).inputFiles()] if parts else []
+    def live_rows(self, state: Version, parts: Collection[str]) -> DataFrame:
+        """The rows in some of a version's parts, without those whose key a later merge has superseded."""
+        masks = in_partitions(state.masks, set(map(partition_of, parts)))
+        if not masks:
+            return self.scan(parts, state.schema)
+        superseded = counted_keys(self.masked_keys(state, masks).toDF("_masked_key", "_masked_by"), state.masked_rows)
+        is_older = F.expr(f"{quoted(state.mask_key)} = _masked_key AND nvl({WRITTEN_BY}, -1) < _masked_by")
+        return self.scan(parts, stamped(state.schema)).join(superseded, is_older, "left_anti").drop(WRITTEN_BY)
 
-    def find(self, keys: DataFrame, parts: Collection[str], schema: StructType) -> DataFrame:
-        """The rows that have one of ``keys``, each with the checksum of its file as ``_file``."""
-        rows = self.scan(parts, schema).selectExpr("*", f"{FILE_CHECKSUM if parts else '0L'} AS _file")
-        return rows.join(keys, keys.columns, "left_semi")
+    def masked_keys(self, state: Version, masks: Collection[str]) -> DataFrame:
+        return self.scan(masks, stamped([state.schema[state.mask_key]]))
 
-    def files_holding(self, keys: DataFrame, parts: Collection[str], schema: StructType) -> list[str]:
-        """The files that hold one of ``keys``, found by reading that column alone."""
-        one_per_file = self.find(keys, parts, schema).select("_file").distinct()
-        return self.files_with({checksum for (checksum,) in one_per_file.collect()}, parts, schema)
+    def size(self, folder: str) -> float:
+        """In bytes. Adopted data counts as endless, so that it is never taken for small."""
+        return float("inf") if _is_adopted(folder) else self._folder.size(folder)
 
-    def files_with(self, checksums: Collection[int], parts: Collection[str], schema: StructType) -> list[str]:
-        addresses = self.scan(parts, schema).inputFiles() if checksums else []
-        return [self._part(uri) for uri in addresses if _file_checksum(uri) in checksums]
+    def release(self, folders: Collection[str]) -> list[str]:
+        """Delete those of the folders that this run wrote; return the addresses of the table's others that are left."""
+        left = [folder for folder in sorted(folders) if not _is_adopted(folder) and self._folder.exists(folder)]
+        foreign = [self._location(folder) for folder in left if not self._folder.owns(folder)]
+        for folder in filter(self._folder.owns, left):
+            self._folder.remove(folder)
+        return foreign
 
-    def release(self, files: Collection[str]) -> list[str]:
-        """Delete those of the files that were written through this object, and return the addresses of the rest."""
-        for file in filter(self._folder.owns, files):
-            self._folder.remove(file)
-        return [self._location(file) for file in sorted(files) if not self._folder.owns(file)]
+    def _location(self, folder: str) -> str:
+        return folder if _is_adopted(folder) else f"{self._folder.uri}/{folder}"
 
-    def _location(self, part: str) -> str:
-        return part if ":/" in part else f"{self._folder.uri}/{part}"
 
-    def _part(self, uri: str) -> str:
-        return unquote(uri).replace(":///", ":/", 1).removeprefix(f"{self._folder.uri}/")
+def _is_adopted(folder: str) -> bool:
+    return ":/" in folder

@@ -1,7 +1,7 @@
-"""A merge into a versioned table, as two Spark jobs.
+"""A merge into a versioned table: one join, and one write of what changes.
 
-The first joins the source with the stored rows of its keys and writes what changes. Its new and updated rows become
-part of the table as they are. The second copies the remaining rows out of the files that held a replaced one.
+New and updated rows go into a folder beside the stored ones, and the keys that they supersede into a *mask*, which
+readers anti-join. So a merge writes in proportion to its source, however its keys are scattered.
 """
 
 from __future__ import annotations
@@ -9,18 +9,26 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.text import quoted
-from tallyhouse.operators.joins import keys_fit_broadcast
-from tallyhouse.operators.merge import ADDS_ROW, CHANGE_TYPES, REMOVES_ROW, MergeRule, classify_changes
+from tallyhouse.operators.merge import CHANGE_TYPES, MergeRule, classify_changes
 from tallyhouse.runtime.metrics import observed
-from tallyhouse.sources.table_files import TableFiles, gathered
+from tallyhouse.sources.table_files import WRITTEN_BY, TableFiles, gathered, labelled
 from tallyhouse.sources.version_log import Version
 
-# From this size on, it pays to read a table's keys first, and then whole rows only from the files that match.
-LARGE_TABLE_ROWS = 20_000_000
+# An unpartitioned table is rewritten once it holds this many superseded rows per live one. That bounds the space
+# which they waste, and costs a fixed multiple of the changes since the last time.
+MOST_SUPERSEDED = 0.15
+
+# The folders that a change is written to. Unchanged and stale rows go nowhere.
+ROLES = """
+    CASE change_type
+        WHEN 'insert' THEN array('row')
+        WHEN 'update' THEN array('row', 'mask')
+        WHEN 'delete' THEN array('aside', 'mask')
+        WHEN 'skipped' THEN array('aside')
+    END"""
 
 
 @dataclass(frozen=True)
@@ -28,10 +36,8 @@ class PendingMerge:
     """A merge whose changes are worked out and stored, but not yet applied. ``draft.metrics`` counts them."""
 
     files: TableFiles
-    key: str
     draft: Version
     change_schema: StructType
-    touched_files: frozenset[str]
 
     @property
     def changes(self) -> DataFrame:
@@ -41,54 +47,54 @@ class PendingMerge:
     @property
     def set_aside(self) -> DataFrame:
         """Only the deleted and skipped ones."""
-        return self.files.scan(set(self.draft.change_parts) - self._added_parts, self.change_schema)
-
-    @property
-    def _added_parts(self) -> set[str]:
-        return {part for part in self.draft.change_parts if "/is_table_row=true" in part}
+        return self.files.scan(set(self.draft.change_parts) - set(self.draft.parts), self.change_schema)
 
     def stage(self) -> Version:
         """The version with the merge applied, ready to be committed."""
-        parts, touched = set(self.draft.parts), self.touched_files
-        if touched:
-            opened_folders = parts & {file.rpartition("/")[0] for file in touched}
-            parts = parts.union(self.files.files(opened_folders, self.draft.schema)) - opened_folders - touched
-            parts.update(self.files.write(self._remaining_rows(), self.draft.layout))
-        return replace(self.draft, parts=sorted(parts | self._added_parts))
-
-    def _remaining_rows(self) -> DataFrame:
-        """What stays of the touched files. Unless a shuffle scatters them, the rows still lie by partition."""
-        rows, counts = self.files.scan(self.touched_files, self.draft.schema), self.draft.metrics
-        replaced = self.changes.where(REMOVES_ROW).select(quoted(self.key))
-        if keys_fit_broadcast(replaced, counts["update"] + counts["delete"]):
-            return rows.join(F.broadcast(replaced), self.key, "left_anti")
-        return gathered(rows.join(replaced, self.key, "left_anti"), self.draft.layout)
+        draft = self.draft
+        if draft.partition_by or draft.masked_rows <= MOST_SUPERSEDED * draft.row_count:
+            return draft
+        parts = self.files.write(self.files.live_rows(draft, draft.parts), draft)
+        return replace(draft, parts=parts, masks=[], masked_rows=0)
 
 
 def write_changes(
     files: TableFiles, draft: Version, source: DataFrame, source_keys: DataFrame, rule: MergeRule
 ) -> PendingMerge:
-    """Run the first job against the rows of ``draft``.
+    """Join the source with the rows of ``draft``, and store the changes.
 
-    These are first cut down to the source's keys: when those are few, Spark broadcasts them and the table is
-    never shuffled.
+    The stored rows are first cut down to the source's keys: when those are few, Spark broadcasts them and the table
+    is never shuffled.
     """
-    keys = source_keys.select(quoted(rule.key)).distinct()
-    parts = draft.parts if draft.row_count < LARGE_TABLE_ROWS else files.files_holding(keys, draft.parts, draft.schema)
+    stored = labelled(files.live_rows(draft, draft.parts), draft.layout)
+    if not rule.is_complete:
+        stored = stored.join(source_keys.select(quoted(rule.key)).distinct(), rule.key, "left_semi")
     classified, observation = observed(
-        gathered(classify_changes(files.find(keys, parts, draft.schema), source, rule), draft.layout),
-        {
-            "touched": f"collect_set(IF({REMOVES_ROW}, previous._file, NULL))",
-            **{name: f"count_if(change_type = '{name}')" for name in CHANGE_TYPES},
-            **rule.metrics,
-        },
+        gathered(classify_changes(stored, source, rule), draft.layout),
+        {**{name: f"count_if(change_type = '{name}')" for name in CHANGE_TYPES}, **rule.metrics},
     )
-    changes = classified.where("change_type NOT IN ('unchanged', 'stale')").selectExpr(
-        *map(quoted, draft.schema.names), "change_type", *(f"{sql} AS {name}" for name, sql in rule.notes.items())
+    values = {name: quoted(name) for name in [*draft.schema.names, "change_type"]} | dict(rule.notes)
+    changes = classified.selectExpr("*", f"explode({ROLES}) AS change_role").selectExpr(
+        *(sql if name == rule.key else _unless_mask(sql, "NULL", name) for name, sql in values.items()),
+        *(_unless_mask(sql, f"previous.{name}", name) for name, sql in draft.layout.items()),
+        f"{draft.number} AS {WRITTEN_BY}",
+        "change_role",
     )
-    change_parts = files.write(changes, {"is_table_row": ADDS_ROW, **draft.layout})
+    written = files.write_nested(changes, draft, ["change_role"])
+    rows, aside, masks = ([f for f in written if f"/change_role={role}" in f] for role in ("row", "aside", "mask"))
     counts = dict(observation.get)
-    touched = files.files_with(set(counts.pop("touched")), parts, draft.schema)
-    row_count = draft.row_count + counts["insert"] - counts["delete"]
-    draft = replace(draft, change_parts=change_parts, metrics=counts, row_count=row_count)
-    return PendingMerge(files, rule.key, draft, changes.schema, frozenset(touched))
+    draft = replace(
+        draft,
+        parts=[*draft.parts, *rows],
+        masks=[*draft.masks, *masks],
+        mask_key=rule.key,
+        masked_rows=draft.masked_rows + counts["update"] + counts["delete"],
+        change_parts=[*rows, *aside],
+        metrics=counts,
+        row_count=draft.row_count + counts["insert"] - counts["delete"],
+    )
+    return PendingMerge(files, draft, changes.schema[: len(values)])
+
+
+def _unless_mask(value: str, in_mask: str, name: str) -> str:
+    return f"IF(change_role = 'mask', {in_mask}, {value}) AS {quoted(name)}"

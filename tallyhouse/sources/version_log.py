@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Collection, Iterable
 from dataclasses import asdict, dataclass, field, replace
 from urllib.parse import unquote
 
@@ -11,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.errors import VersionUnavailableError, WriteConflictError
-from tallyhouse.runtime.files import Folder
+from tallyhouse.runtime.files import Folder, without_wildcards
 
 PARTITION_COLUMN = "table_partition"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 HISTORY_SCHEMA = """
     number int, operation string, committed_at timestamp, row_count bigint, columns array<struct<name: string>>,
-    metrics map<string, bigint>, properties map<string, string>
+    parameters map<string, string>, metrics map<string, bigint>, properties map<string, string>
 """
 
 
@@ -28,12 +29,17 @@ def partition_of(part: str) -> str:
     return unquote(match[1]) if match and match[1] != NULL_PARTITION else ""
 
 
+def in_partitions(folders: Iterable[str], partitions: Collection[str]) -> list[str]:
+    return [folder for folder in folders if partition_of(folder) in partitions]
+
+
 @dataclass(frozen=True)
 class Version:
     """One state of a table. Number -1 stands for a table that does not exist yet.
 
-    ``parts`` are the Parquet folders and files that hold its rows, and ``change_parts`` those that hold what a
-    merge changed. ``metrics`` describe this write alone. ``properties`` are inherited by later versions, which
+    ``parts`` are the Parquet folders that hold its rows. ``masks`` hold the values of ``mask_key``, at most
+    ``masked_rows`` of them, whose earlier rows a merge has superseded, and ``change_parts`` what it changed.
+    ``parameters`` and ``metrics`` describe this write alone. ``properties`` are inherited by later versions, which
     lets a job record its progress in the same step as its data.
     """
 
@@ -42,10 +48,15 @@ class Version:
     committed_at: str = ""
     columns: list[dict] = field(default_factory=list)
     partition_by: str | None = None
+    sort_by: str | None = None
     row_count: int = 0
+    parameters: dict[str, str] = field(default_factory=dict)
     metrics: dict[str, int] = field(default_factory=dict)
     properties: dict[str, str | int | None] = field(default_factory=dict)
     parts: list[str] = field(default_factory=list)
+    masks: list[str] = field(default_factory=list)
+    mask_key: str | None = None
+    masked_rows: int = 0
     change_parts: list[str] = field(default_factory=list)
 
     @property
@@ -60,13 +71,14 @@ class Version:
     def layout(self) -> dict[str, str]:
         return {PARTITION_COLUMN: self.partition_by} if self.partition_by else {}
 
-    def successor(self, operation: str, schema: StructType) -> Version:
+    def successor(self, operation: str, schema: StructType, **parameters: str) -> Version:
         """A draft of the next version, so far with the same rows."""
         columns = schema.toNullable().jsonValue()["fields"]
-        return replace(self, number=self.number + 1, operation=operation, columns=columns, metrics={}, change_parts=[])
+        draft = replace(self, number=self.number + 1, columns=columns, metrics={}, change_parts=[])
+        return replace(draft, operation=operation, parameters=parameters)
 
     def emptied(self) -> Version:
-        return replace(self, parts=[], row_count=0)
+        return replace(self, parts=[], masks=[], masked_rows=0, row_count=0)
 
 
 class VersionLog:
@@ -109,13 +121,14 @@ class VersionLog:
         self._folder.create_text(f"expired_before/{number}", "")
 
     def history(self) -> DataFrame:
-        entries = self._spark.read.schema(HISTORY_SCHEMA).json(f"{self._folder.uri}/versions")
+        entries = self._spark.read.schema(HISTORY_SCHEMA).json(without_wildcards(f"{self._folder.uri}/versions"))
         return entries.selectExpr(
             "number AS version",
             "operation",
             "committed_at",
             "row_count",
             "size(columns) AS column_count",
+            "parameters",
             "metrics",
             "properties",
         )

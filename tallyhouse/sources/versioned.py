@@ -22,12 +22,15 @@ from tallyhouse.operators.merge import MergeRule
 from tallyhouse.runtime.files import Folder
 from tallyhouse.runtime.metrics import observed
 from tallyhouse.sources.schemas import admit
-from tallyhouse.sources.table_files import TableFiles, gathered
+from tallyhouse.sources.table_files import WRITTEN_BY, TableFiles, gathered, stamped
 from tallyhouse.sources.table_merge import PendingMerge, write_changes
-from tallyhouse.sources.version_log import Version, VersionLog, partition_of
+from tallyhouse.sources.table_tidying import tidied
+from tallyhouse.sources.version_log import Version, VersionLog, in_partitions
 
 Properties = Mapping[str, str | int | None]
 
+MAX_FOLDERS = 12
+
 
 class VersionedTable:
     """A Parquet table with schema enforcement, upserts, time travel and retention."""
@@ -53,8 +56,13 @@ class VersionedTable:
     def read(self, version: int | None = None, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the latest or a given version; only those of ``partitions``, if these are named."""
         state = self._readable(version)
-        parts = [part for part in state.parts if partitions is None or partition_of(part) in partitions]
-        return self._data.scan(parts, state.schema)
+        parts = state.parts if partitions is None else in_partitions(state.parts, partitions)
+        return self._data.live_rows(state, parts)
+
+    def read_replacements(self, versions: Collection[int], partition: str) -> DataFrame:
+        """In one scan, a partition as each of some versions wrote it anew, with that number as ``table_version``."""
+        parts = {part for number in versions for part in in_partitions(self._readable(number).parts, [partition])}
+        return self._with_version(parts, self.latest.schema)
 
     def read_appended(self, since: int, until: int | None = None) -> DataFrame | None:
         """The rows added after version ``since``; None if some that it had were replaced, or if that is unknown."""
@@ -64,27 +72,31 @@ class VersionedTable:
             if version.operation == "COMPACT":
                 continue
             gone, new = before - parts, parts - before
-            if not gone <= added:
+            if not gone <= added or version.metrics.get("update") or version.metrics.get("delete"):
                 return None
             added = (added - gone) | new
         if added - parts and since + 1 < self.log.oldest_readable():
             return None
         return self._data.scan(added, state.schema)
 
-    def read_changes(self, since: int, until: int | None = None, notes: Sequence[str] = ()) -> DataFrame | None:
-        """The changes that were merged after version ``since``, with ``notes`` given as ``name type``.
+    def read_changes(self, since: int, until: int | None = None, notes: Sequence[str] = ()) -> DataFrame:
+        """What merges changed after version ``since``: the rows with ``change_type``, ``table_version`` and ``notes``.
 
-        None if these versions have expired, or if another kind of write has changed rows too.
+        Notes are given as ``name type``. Other kinds of write leave no changes. Expired versions are refused.
         """
-        if since + 1 < self.log.oldest_readable() or not self.only_merged(since, until):
-            return None
-        versions = self.log.between(since, until)
+        if since + 1 < self.log.oldest_readable():
+            raise VersionUnavailableError(f"the changes to {self.path} after version {since} have expired")
         schema = StructType([*self.latest.schema, *StructType.fromDDL(", ".join(["change_type string", *notes]))])
-        return self._data.scan([part for version in versions for part in version.change_parts], schema)
+        parts = [part for version in self.log.between(since, until) for part in version.change_parts]
+        return self._with_version(parts, schema)
+
+    def operations(self, since: int) -> set[str]:
+        """The kinds of write that may have changed rows after version ``since``."""
+        return {version.operation for version in self.log.between(since)} - {"COMPACT"}
 
-    def only_merged(self, since: int, until: int | None = None) -> bool:
-        """Whether merges alone have changed rows after version ``since``."""
-        return all(version.operation in ("MERGE", "COMPACT") for version in self.log.between(since, until))
+    def knows_changes(self, since: int) -> bool:
+        """Whether ``read_changes`` tells all that has happened after version ``since``."""
+        return since + 1 >= self.log.oldest_readable() and self.operations(since) <= {"MERGE", "SYNC"}
 
     def create(self, rows: DataFrame, partition_by: str | None = None) -> Version:
         """Write the first version, and refuse if there is one."""
@@ -96,14 +108,19 @@ class VersionedTable:
         self._require_absent()
         parts = [Folder(self.spark, parquet_path).uri]
         row_count = self._data.scan(parts, schema).count()
-        return self.commit(replace(self.latest.successor("WRITE", schema), parts=parts, row_count=row_count))
+        draft = self.latest.successor("WRITE", schema, mode="Adopt")
+        return self.commit(replace(draft, parts=parts, row_count=row_count))
 
     def overwrite(
-        self, rows: DataFrame, partition_by: str | None = None, properties: Properties | None = None
+        self,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        properties: Properties | None = None,
+        sort_by: str | None = None,
     ) -> Version:
-        """Replace all rows and the schema. ``partition_by`` is a SQL expression."""
-        draft = replace(self.latest.successor("WRITE", rows.schema).emptied(), partition_by=partition_by)
-        return self.commit(self._add_rows(draft, rows), properties)
+        """Replace all rows and the schema. ``partition_by`` is a SQL expression; ``sort_by`` orders every file."""
+        draft = self.latest.successor("WRITE", rows.schema, mode="Overwrite").emptied()
+        return self.commit(self._add_rows(replace(draft, partition_by=partition_by, sort_by=sort_by), rows), properties)
 
     def append(
         self,
@@ -112,13 +129,15 @@ class VersionedTable:
         replace_partitions: Collection[str] = (),
         allow_new_columns: bool = False,
         properties: Properties | None = None,
+        sort_by: str | None = None,
     ) -> Version:
-        """Add rows that fit the stored schema, creating the table with ``partition_by`` if it is absent.
+        """Add rows that fit the stored schema, creating the table with ``partition_by`` and ``sort_by`` if absent.
 
         The stored rows of ``replace_partitions`` leave in the same step; other partitions are not rewritten.
         ``allow_new_columns`` widens the schema for this write only, and older rows then read null there.
         """
-        return self.commit(self.stage_append(rows, partition_by, replace_partitions, allow_new_columns), properties)
+        staged = self.stage_append(rows, partition_by, replace_partitions, allow_new_columns, sort_by=sort_by)
+        return self.commit(staged, properties)
 
     def merge(
         self,
@@ -151,19 +170,24 @@ class VersionedTable:
         replace_partitions: Collection[str] = (),
         allow_new_columns: bool = False,
         metrics: Mapping[str, str] | None = None,
+        sort_by: str | None = None,
     ) -> Version:
         """The version that ``append`` would commit. ``metrics`` are SQL counters to record with it."""
         stored = self.latest
         if stored.number < 0:
-            draft = replace(stored.successor("WRITE", rows.schema), partition_by=partition_by)
-            return self._add_rows(draft, rows, metrics)
+            draft = stored.successor("WRITE", rows.schema, mode="Append")
+            return self._add_rows(replace(draft, partition_by=partition_by, sort_by=sort_by), rows, metrics)
         if replace_partitions and not stored.partition_by:
             raise WriteConflictError(f"{self.path} has no partitions to replace")
-        draft = stored.successor("WRITE", admit(stored.schema, rows.schema, allow_new_columns))
-        leaving = {part for part in stored.parts if partition_of(part) in replace_partitions}
-        if leaving:
-            remaining_rows = stored.row_count - self._data.scan(leaving, stored.schema).count()
-            draft = replace(draft, parts=[p for p in stored.parts if p not in leaving], row_count=remaining_rows)
+        draft = stored.successor("WRITE", admit(stored.schema, rows.schema, allow_new_columns), mode="Append")
+        if leaving := in_partitions(stored.parts, replace_partitions):
+            staying = stored.partitions - set(replace_partitions)
+            draft = replace(
+                draft,
+                parts=in_partitions(stored.parts, staying),
+                masks=in_partitions(stored.masks, staying),
+                row_count=stored.row_count - self._data.live_rows(stored, leaving).count(),
+            )
         return self._add_rows(draft, rows, metrics)
 
     def prepare_merge(
@@ -175,13 +199,11 @@ class VersionedTable:
         these keys, and possibly more.
         """
         stored, schema = self.latest, source.drop(*rule.notes).schema
-        if stored.number < 0:
-            draft = stored.successor("MERGE", schema)
-        elif rule.from_scratch:
-            draft = stored.successor("WRITE", schema).emptied()
-        else:
+        if stored.number >= 0:
             schema = admit(stored.schema, schema, allow_new_columns, allow_missing_columns=False)
-            draft = stored.successor("MERGE", schema)
+        if stored.masks and stored.mask_key != rule.key:
+            stored = self.compact()
+        draft = stored.successor("SYNC" if rule.is_complete and self.exists() else "MERGE", schema, key=rule.key)
         return write_changes(self._data, draft, source, source_keys, rule)
 
     def commit(self, staged: Version, properties: Properties | None = None) -> Version:
@@ -192,10 +214,9 @@ class VersionedTable:
         return version
 
     def compact(self, cluster_by: str | None = None) -> Version:
-        """Rewrite the same rows into files of even size, after many small writes.
+        """Rewrite all rows into files of even size, leaving the superseded ones behind.
 
-        With ``cluster_by``, each file holds one range of that column. Merges that concern only recent keys then
-        leave all other files alone.
+        With ``cluster_by``, each file holds one range of that column, so that filters on it skip the other files.
         """
         stored, rows = self._readable(None), self.read()
         if cluster_by:
@@ -205,25 +226,33 @@ class VersionedTable:
         draft = stored.successor("COMPACT", stored.schema).emptied()
         return self.commit(replace(self._add_rows(draft, rows), metrics={}))
 
+    def tidy(self, max_folders: int | None = None) -> None:
+        """Join the small folders of partitions that have more than ``max_folders``, by default ``MAX_FOLDERS``.
+
+        Jobs that write often call this every time: it mostly does nothing, and never copies a row more than a
+        logarithmic number of times.
+        """
+        if draft := tidied(self._data, self.latest, max_folders or MAX_FOLDERS):
+            self.commit(draft)
+
     def restore(self, version: int) -> Version:
         """Make the rows, schema and properties of an earlier version current again, as a new version."""
         earlier, number = self._readable(version), self.latest.number + 1
-        return self.commit(replace(earlier.successor("RESTORE", earlier.schema), number=number))
+        return self.commit(replace(earlier.successor("RESTORE", earlier.schema, to=str(version)), number=number))
 
     def expire(self, keep: int) -> list[str]:
-        """Make all but the newest ``keep`` versions unreadable, and free the files that only they needed.
+        """Make all but the newest ``keep`` versions unreadable, and free the folders that only they needed.
 
-        Only files written through this object are deleted. The others that are no longer needed are returned,
-        for their owner or the store's lifecycle rules to remove.
+        Only what this run wrote is deleted. Folders of earlier runs are returned, by every call for as long as they
+        exist, for their owner or the store's lifecycle rules to remove. Adopted data is never among them.
         """
         if keep < 1:
             raise UsageError("at least the latest version must be kept")
-        oldest, end = self.log.oldest_readable(), self.latest.number + 1
-        if end - keep <= oldest:
-            return []
-        unneeded = self._files_of(range(oldest, end - keep)) - self._files_of(range(end - keep, end))
-        self.log.expire_before(end - keep)
-        return self._data.release(unneeded)
+        end = self.latest.number + 1
+        if end - keep > self.log.oldest_readable():
+            self.log.expire_before(end - keep)
+        oldest = self.log.oldest_readable()
+        return self._data.release(self._folders_of(range(oldest)) - self._folders_of(range(oldest, end)))
 
     def _require_absent(self) -> None:
         if self.exists():
@@ -242,11 +271,14 @@ class VersionedTable:
 
     def _add_rows(self, draft: Version, rows: DataFrame, metrics: Mapping[str, str] | None = None) -> Version:
         counted, observation = observed(rows, {"insert": "count(*)", **(metrics or {})})
-        written = self._data.write(counted, draft.layout)
+        written = self._data.write(counted, draft)
         counts = dict(observation.get)
         parts = [*draft.parts, *written] if counts["insert"] else draft.parts
         return replace(draft, parts=parts, row_count=draft.row_count + counts["insert"], metrics=counts)
 
-    def _files_of(self, numbers: range) -> set[str]:
-        parts = {part for version in map(self.log.get, numbers) for part in (*version.parts, *version.change_parts)}
-        return set(self._data.files(parts, self.latest.schema))
+    def _with_version(self, folders: Collection[str], schema: StructType) -> DataFrame:
+        return self._data.scan(folders, stamped(schema)).withColumnRenamed(WRITTEN_BY, "table_version")
+
+    def _folders_of(self, numbers: range) -> set[str]:
+        versions = map(self.log.get, numbers)
+        return {folder for version in versions for folder in (*version.parts, *version.masks, *version.change_parts)}

@@ -13,47 +13,49 @@ from pyspark.sql import functions as F
 
 from tallyhouse.analytics.sales import total
 from tallyhouse.analytics.star import sales_lines
-from tallyhouse.entities import ORDER_ITEMS, ORDERS, Tables
+from tallyhouse.entities import CUSTOMERS, ORDER_ITEMS, ORDERS, Tables
 from tallyhouse.functions.orders import IS_SALE
 from tallyhouse.operators.cleaning import IS_VALID, validate
 from tallyhouse.operators.dedupe import latest_per_key
-from tallyhouse.operators.joins import lookup, narrowed
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.merge import MergeRule
 from tallyhouse.runtime.scratch import staged
+from tallyhouse.runtime.session import in_parallel
 from tallyhouse.sources.versioned import VersionedTable
+from tallyhouse.streaming.memory import KeyedMemory
 from tallyhouse.streaming.runner import Epoch, Inbox, bundle, follow, unbundle
 
 
-def _with_stored(rows: DataFrame, table: VersionedTable) -> DataFrame:
-    return rows.unionByName(table.read()) if table.exists() else rows
-
-
 def _added_up(deltas: DataFrame, table: VersionedTable, keys: Sequence[str]) -> DataFrame:
     """The table's figures plus ``deltas``, which have the same columns."""
     sums = (F.expr(f"CAST(sum({name}) AS {kind}) AS {name}") for name, kind in deltas.dtypes if name not in keys)
-    return _with_stored(deltas, table).groupBy(*keys).agg(*sums)
+    return (deltas.unionByName(table.read()) if table.exists() else deltas).groupBy(*keys).agg(*sums)
 
 
 def follow_monthly_category(spark: SparkSession, inbox: Inbox, tables: Tables, output_dir: str) -> VersionedTable:
     """Keep ``monthly_category`` current as items arrive against the orders, customers and products of ``tables``.
 
     The table ``counted`` remembers which order has been seen in which category, so order counts stay exact when an
-    order's lines arrive apart.
+    order's lines arrive apart. Orders and customers are copied once into a layout in which they can be looked up.
     """
-    report, counted = (VersionedTable(spark, f"{output_dir}/{name}") for name in ("monthly_category", "counted"))
+    report = VersionedTable(spark, f"{output_dir}/monthly_category")
+    counted, orders = (KeyedMemory(spark, f"{output_dir}/{name}", ORDERS.key) for name in ("counted", "orders"))
+    customers = KeyedMemory(spark, f"{output_dir}/customers", CUSTOMERS.key)
+    copies = [(orders, tables[ORDERS]), (customers, tables[CUSTOMERS].select(CUSTOMERS.key))]
+    in_parallel(spark, lambda copy: KeyedMemory.mirror(*copy), copies)
     keys, amounts = ["order_month", "category"], ["gross_sales", "net_sales", "profit"]
 
     def handle(items: DataFrame, epoch: Epoch) -> None:
-        orders = narrowed(tables[ORDERS], items, ORDERS.key)
-        lines = sales_lines(tables.replacing(ORDER_ITEMS, items).replacing(ORDERS, orders))
+        star = tables.replacing(ORDER_ITEMS, items).replacing(ORDERS, orders.matching(items))
+        lines = sales_lines(star.replacing(CUSTOMERS, customers.matching(star[ORDERS])))
         sums = lines.groupBy("order_id", *keys).agg(F.expr("sum(quantity) AS units_sold"), *map(total, amounts))
-        earlier = narrowed(counted.read(), items, ORDERS.key) if counted.exists() else sums.limit(0)
+        earlier = counted.matching(items) if counted.table.exists() else sums.limit(0)
         seen = earlier.selectExpr("order_id AS seen_order", "category AS seen_category")
         marked = sums.join(seen, F.expr("order_id = seen_order AND category <=> seen_category"), "left")
         with staged(marked, "order-sums") as per_order:
             deltas = per_order.selectExpr(*keys, "bigint(seen_order IS NULL) AS num_orders", "units_sold", *amounts)
             epoch.overwrite(report, _added_up(deltas, report, keys))
-            epoch.append(counted, per_order.where("seen_order IS NULL").select("order_id", "category"))
+            counted.remember(per_order.where("seen_order IS NULL").select("order_id", "category"), epoch)
 
     follow(inbox, inbox.read(spark, "shop_order_items"), f"{output_dir}/checkpoint", handle)
     return report
@@ -69,6 +71,7 @@ def follow_order_status(spark: SparkSession, inbox: Inbox, output_dir: str) -> V
     def handle(orders: DataFrame, epoch: Epoch) -> None:
         if not epoch.is_due(current):
             return
+        current.tidy()
         merge = current.prepare_merge(latest_per_key(orders, [ORDERS.key], recency), orders, rule)
         moves = merge.changes.selectExpr(
             "stack(2, order_date, order_status, 1L, old_order_date, old_order_status, -1L)"
@@ -88,18 +91,21 @@ def match_items_to_orders(spark: SparkSession, inbox: Inbox, output_dir: str) ->
     Only the orders and the still ``waiting`` items are remembered. Spark's own stream-to-stream join would, without
     a time limit, keep every item for ever, and all items of one order in one task.
     """
-    matches, waiting, known = (VersionedTable(spark, f"{output_dir}/{n}") for n in ("matches", "waiting", "orders"))
+    matches = VersionedTable(spark, f"{output_dir}/matches")
+    waiting, known = (KeyedMemory(spark, f"{output_dir}/{name}", ORDERS.key) for name in ("waiting", "orders"))
 
     def handle(batch: DataFrame, epoch: Epoch) -> None:
         arrivals = unbundle(batch)
-        epoch.append(known, arrivals[ORDERS])
-        items = _with_stored(arrivals[ORDER_ITEMS], waiting)
-        orders = narrowed(known.read(), items, ORDERS.key)
-        tried = lookup(items, orders.selectExpr("*", "true AS has_order"), ORDERS.key, "left")
+        known.remember(arrivals[ORDERS], epoch)
+        items = arrivals[ORDER_ITEMS].where(f"{ORDERS.key} IS NOT NULL")
+        woken = waiting.buckets_of(arrivals[ORDERS]) if waiting.table.exists() else set()
+        if woken:
+            items = items.unionByName(waiting.table.read(partitions=woken))
+        tried = lookup(items, known.matching(items).selectExpr("*", "true AS has_order"), ORDERS.key, "left")
         with staged(tried, "tried-items") as outcome:
             sold = outcome.where(IS_SALE).select(*ORDER_ITEMS.columns, "customer_id", "order_date", "sales_channel")
             epoch.append(matches, sold)
-            epoch.overwrite(waiting, outcome.where("has_order IS NULL").select(ORDER_ITEMS.columns))
+            waiting.remember(outcome.where("has_order IS NULL").select(ORDER_ITEMS.columns), epoch, replacing=woken)
 
     stream = bundle({entity: inbox.read(spark, f"shop_{entity.name}") for entity in (ORDERS, ORDER_ITEMS)})
     follow(inbox, stream, f"{output_dir}/checkpoint", handle)

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamReader
 from tallyhouse.entities import Entity, Tables
 from tallyhouse.functions.text import from_uri
 from tallyhouse.operators.joins import union_all
+from tallyhouse.runtime.session import SPLIT_SKEWED_JOINS, default_settings
 from tallyhouse.sources.csv import DIALECT, apply_types, text_schema
 from tallyhouse.sources.dataset import SCHEMAS
 from tallyhouse.sources.feeds import SOURCE_FILE
@@ -83,6 +84,7 @@ class Epoch:
 
     def append(self, table: VersionedTable, rows: DataFrame, partition_by: str | None = None) -> None:
         if self.is_due(table):
+            table.tidy()
             table.append(rows, partition_by, properties=self.mark)
 
     def overwrite(self, table: VersionedTable, rows: DataFrame) -> None:
@@ -102,7 +104,8 @@ def follow(inbox: Inbox, stream: DataFrame, checkpoint_dir: str, handle: Callabl
         handle(rows, Epoch(f"stream-{query_id}", number))
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
-    query = writer.trigger(**inbox.trigger).foreachBatch(on_batch).start()
+    with default_settings(stream.sparkSession, SPLIT_SKEWED_JOINS):
+        query = writer.trigger(**inbox.trigger).foreachBatch(on_batch).start()
     try:
         query.awaitTermination()
     finally:

@@ -24,6 +24,7 @@ def follow_customer_changes(
     def handle(changes: DataFrame, epoch: Epoch) -> None:
         epoch.append(set_aside, unaddressed(changes))
         if epoch.is_due(table):
+            table.tidy()
             table.apply_changes(changes, epoch.mark)
 
     follow(inbox, inbox.read(spark, "customer_changes"), f"{output_dir}/checkpoint", handle)

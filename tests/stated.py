@@ -14,6 +14,10 @@ from tallyhouse.streaming import sql as streaming_sql
 STATED = {
     plans.medallion_run: plans_sql.MEDALLION_RUNS,
     plans.bronze_ingest: plans_sql.BRONZE_LOAD_SUMMARY,
+    plans.csv_drift_repair: plans_sql.MISREAD_FIELDS,
+    plans.silver_batch_correction: plans_sql.CORRECTION_OUTCOMES,
+    plans.dormant_customer_erasure: plans_sql.IDENTITIES_AFTER_ERASURE,
+    plans.sales_price_waterfall: plans_sql.PRICE_WATERFALL,
     plans.silver_build: plans_sql.SILVER_ROW_ACCOUNT,
     plans.gold_build: plans_sql.GOLD_MONTHLY_CATEGORY,
     plans.reconciliation_report: plans_sql.RECONCILIATION_REPORT,

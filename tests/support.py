@@ -98,3 +98,14 @@ def executed_plan(rows: DataFrame) -> str:
     """The physical plan that Spark ended up with after running the query."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def records_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many records the tasks of an action read from files, by the session's own statistics."""
+    context = spark.sparkContext._jsc.sc()
+    first_job = context.dagScheduler().numTotalJobs()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first_job, context.dagScheduler().numTotalJobs()))
+    stages = {stage for job in jobs if job for stage in job.stageIds}
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)

@@ -9,6 +9,8 @@ import pytest
 from tallyhouse.catalog import QUERIES
 from tallyhouse.cli.main import COMMANDS, main
 from tallyhouse.entities import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
+from tallyhouse.plans.publish import report_categories
+from tallyhouse.sources.csv import write_csv
 from tallyhouse.sources.dataset import read_table, table_path
 from tallyhouse.sources.versioned import VersionedTable
 from tests.shop import FIRST, SALES_AFTER_FIRST, SALES_AFTER_SECOND, SECOND, deliver, sales_of
@@ -126,6 +128,43 @@ def test_a_job_refuses_to_overwrite_its_own_input(run, tmp_path):
     assert len(list(tmp_path.glob("*.csv"))) == 4 and (tmp_path / "orders.csv").is_file()
 
 
+@pytest.mark.parametrize("write", [write_csv, lambda rows, path: rows.write.csv(path, header=True)])
+def test_a_folder_that_spark_wrote_is_not_mistaken_for_the_jobs_output(spark, run, datasets, tmp_path, write):
+    source = tmp_path / "orders"
+    write(read_table(spark, datasets["tangled"], "shop_orders"), str(source))
+    files = {file: file.read_bytes() for file in source.iterdir()}
+    assert [run("export-orders", source=source, output=output) for output in (source, tmp_path)] == [1, 1]
+    assert files == {file: file.read_bytes() for file in source.iterdir()}
+    assert [run("export-orders", source=source, output=tmp_path / "out") for _ in range(2)] == [0, 0]
+
+
+def test_categories_that_look_like_numbers_stay_apart(spark, tmp_path):
+    folder = deliver(tmp_path, {**CLEAN, PRODUCTS: ["1,Mug,007,,4.00,10.00", "2,Kite,7,,12.00,20.00"]})
+    report = report_categories(spark, f"{folder}/order_items.csv", f"{folder}/products.csv")
+    assert report.ranking.select("category", "units").collect() == [("007", 10001), ("7", 5)]
+
+
+def test_drifted_files_are_loaded_by_their_header_names(spark, run, tmp_path):
+    # A made-up file with swapped, missing and extra columns.
+    source = deliver(tmp_path / "in", {ORDERS: CLEAN[ORDERS][:1]})
+    (tmp_path / "in/orders_south.csv").write_text(' Customer_ID,order_id,note\n1,20,"a, ""b"""\ntwo,21\n')
+    for _ in range(2):
+        assert run("bronze-by-header", source=source, bronze=tmp_path) == 0
+    orders, undeclared = (VersionedTable(spark, tmp_path / name).read() for name in ("orders", "undeclared_fields"))
+    assert bag(orders.select(ORDERS.columns[:3])) == bag([(10, 1, "2026-01-09"), (20, 1, None), (21, None, None)])
+    assert undeclared.select("column_name", "text").collect() == [("note", 'a, "b"')]
+
+
+def test_a_table_is_overwritten_from_a_file_but_changes_its_columns_only_on_request(spark, run, tmp_path, capsys):
+    table, narrow, wide = tmp_path / "table", tmp_path / "narrow.csv", tmp_path / "wide.csv"
+    narrow.write_text("id\n1\n")
+    wide.write_text("id,city\n2,Rome\n")
+    assert [run("table-overwrite", table=table, source=source) for source in (narrow, narrow, wide)] == [0, 0, 1]
+    assert run("table-overwrite", "--replace-schema", table=table, source=wide) == 0
+    assert "|2|WRITE|Overwrite|NULL|1|" in capsys.readouterr().out.replace(" ", "")
+    assert [VersionedTable(spark, table).read(version).collect() for version in (1, 2)] == [[(1,)], [(2, "Rome")]]
+
+
 def test_categories_are_ranked_from_csv_without_a_schema(run, tmp_path, capsys):
     folder = deliver(tmp_path, CLEAN)
     assert run("rank-categories", items=f"{folder}/order_items.csv", products=f"{folder}/products.csv") == 0
@@ -159,7 +198,7 @@ def test_a_table_goes_through_its_whole_life(spark, run, tmp_path, capsys):
     assert "|1|Oslo|Rome|" in capsys.readouterr().out.replace(" ", "")
 
     assert run("table-restore", table=table, version=0) == run("table-compact", table=table) == 0
-    assert run("table-expire", table=table, keep=1) == 0 and ".parquet" in capsys.readouterr().out
+    assert run("table-expire", table=table, keep=1) == 0 and len(list(table.rglob("*.parquet"))) == 1
     assert (run("table-show", table=table), run("table-show", table=table, version=1)) == (0, 1)
     assert bag(VersionedTable(spark, table).read()) == bag([(1, "Oslo"), (5_000_000_000, "Lima")])
 

@@ -2,21 +2,26 @@
 
 import shutil
 from contextlib import contextmanager
+from datetime import date
 from decimal import Decimal
-from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.entities import CUSTOMERS, ENTITIES, ORDER_ITEMS, ORDERS, Tables
-from tallyhouse.errors import VerificationError
+from tallyhouse.errors import VerificationError, VersionUnavailableError
+from tallyhouse.plans.correction import apply_corrections
+from tallyhouse.plans.erasure import erase_dormant_customers
 from tallyhouse.plans.medallion import Medallion
 from tallyhouse.plans.reconcile import audit, reconcile_layers
 from tallyhouse.plans.silver import SilverLayer, account_for_rows
-from tallyhouse.sources.feeds import CsvFeed
+from tallyhouse.plans.silver_history import absorb_batches, with_provenance
+from tallyhouse.sources.dataset import raw_tables
+from tallyhouse.sources.feeds import CsvFeed, HistoryFeed
 from tallyhouse.sources.versioned import VersionedTable
 from tests.shop import FIRST, SALES_AFTER_FIRST, SALES_AFTER_SECOND, SECOND, deliver, sales_of
-from tests.support import bag
+from tests.support import bag, write_dataset
 
 REJECTS_AFTER_SECOND = [
     ("customers", "invalid_email", 1, 1),
@@ -214,7 +219,7 @@ def test_compacting_and_expiring_between_runs_forces_no_rebuild(lake):
     for table in (medallion.bronze.tables[ORDERS], orders, medallion.silver.rejects[ORDERS], medallion.gold.detail):
         table.compact()
         for address in table.expire(keep=1):
-            Path(address.removeprefix("file:")).unlink()
+            shutil.rmtree(address.removeprefix("file:"))
     medallion.catch_up(lake.deliver("2", SECOND))
 
     assert orders.latest.operation == medallion.gold.detail.latest.operation == "MERGE"
@@ -222,6 +227,53 @@ def test_compacting_and_expiring_between_runs_forces_no_rebuild(lake):
     assert bag(medallion.silver.reject_counts()) == bag(REJECTS_AFTER_SECOND)
 
 
+def stored_rows(silver, entities=ENTITIES):
+    return [bag(tables[entity].read()) for entity in entities for tables in (silver.tables, silver.rejects)]
+
+
+def test_absorbing_a_batch_again_changes_nothing_and_expired_runs_are_refused(spark, datasets, tmp_path):
+    silver, entities = SilverLayer(spark, tmp_path), (CUSTOMERS, ORDERS)
+    history = raw_tables(spark, datasets["tangled"])
+    absorb_batches(silver, history, entities)
+    before = stored_rows(silver, entities)
+    silver.absorb(HistoryFeed(history).split_last()[1], entities=entities)
+    assert stored_rows(silver, entities) == before
+
+    silver.tables[ORDERS].expire(keep=1)
+    with pytest.raises(VersionUnavailableError, match="expired"):
+        with_provenance(silver, ORDERS)
+
+
+def test_a_correction_is_merged_into_silver_once_and_gold_can_follow_it(lake):
+    corrected = [(2, "Jo", "jo@example.com", None, None, "2025-02-01", None, "2030-01-01", "customers.csv", "1")]
+    corrections, medallion = write_dataset(lake.folder, {"corrected_customers": corrected}), lake.open()
+    outcomes = apply_corrections(lake.spark, corrections, *lake.layers[:2]).where("outcome IN ('removed', 'updated')")
+    expected = [(2, "updated"), *((key, "removed") for key in (1, 10, 100, 101))]
+    assert bag(outcomes.select("business_key", "outcome")) == bag(expected)
+
+    before = stored_rows(medallion.silver)
+    apply_corrections(lake.spark, corrections, *lake.layers[:2])
+    assert stored_rows(medallion.silver) == before
+    changes = medallion.gold.refresh(medallion.silver).select("order_item_id", "change_type")
+    assert bag(changes) == bag([(100, "delete"), (101, "delete"), (102, "update")])
+
+
+def test_once_its_leftovers_are_deleted_no_file_knows_an_erased_customer(lake):
+    erasure = erase_dormant_customers(lake.spark, *lake.layers, cutoff=date(2026, 2, 1))
+    assert list(erasure.erased_rows.values()) == [3, 1, 1, 2]
+    for address in erasure.leftovers:
+        shutil.rmtree(address.removeprefix("file:"))
+    contents = str([pq.ParquetFile(file).read().to_pylist() for file in lake.folder.rglob("*.parquet")]).lower()
+    assert "lee, jo" in contents and not any(value in contents for value in ("ana ruiz", "ana@", "kim berg"))
+
+    again = erase_dormant_customers(lake.spark, *lake.layers, cutoff=date(2026, 2, 1))
+    assert not any(again.erased_rows.values()) and not again.leftovers
+    medallion = lake.open(incremental=True)
+    medallion.catch_up(lake.deliver("2", SECOND))
+    assert sales_of(medallion.gold.detail.read()) == SALES_AFTER_SECOND
+    assert bag(medallion.silver.reject_counts()) == bag(REJECTS_AFTER_SECOND)
+
+
 def test_the_audit_notices_each_kind_of_damage(first_load):
     medallion = first_load.open()
     silver, detail = medallion.silver.read(), medallion.gold.detail.read()

@@ -16,7 +16,7 @@ from tallyhouse.runtime.files import Allotment
 from tallyhouse.runtime.scratch import cached, materialise, shared_folder, staged
 from tallyhouse.runtime.session import in_parallel
 from tallyhouse.sources.versioned import VersionedTable
-from tests.support import as_if_large, bag, executed_plan
+from tests.support import as_if_large, bag, executed_plan, records_read
 
 
 def largest_share(rows):
@@ -80,6 +80,19 @@ def test_a_report_reads_only_its_columns_and_filters_in_the_scan(own_session, da
     assert "ReadSchema: struct<customer_id:bigint>" in plan and "ReadSchema: struct<product_id:bigint>" in plan
 
 
+def test_a_filter_on_the_key_reaches_both_sides_of_a_lookup_which_leaves_the_session_alone(own_session, datasets):
+    own_session.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    settings, folder = own_session.conf.getAll, datasets["sf0.001"]
+    items, orders = (own_session.read.parquet(f"{folder}/shop_{name}.parquet") for name in ("order_items", "orders"))
+    assert executed_plan(lookup(items, orders, "order_id").where("order_id > 5")).count("GreaterThan(order_id,5)") == 2
+    assert own_session.conf.getAll == settings
+
+
+def test_the_landing_table_is_scanned_a_fixed_number_of_times(spark, datasets):
+    lines = spark.read.parquet(f"{datasets['sf0.01']}/landing_lines.parquet").count()
+    assert lines < records_read(spark, lambda: QUERIES["bronze_ingest"](spark, datasets["sf0.01"])) <= 3 * lines
+
+
 def test_rows_are_validated_without_capitalising_their_text(spark, datasets):
     reasons = QUERIES["validate_orders"](spark, datasets["sf0.001"]).select("reject_reason")
     assert "initcap" not in executed_plan(reasons)

@@ -12,6 +12,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql.types import StructType
 
 from tallyhouse.entities import ENTITIES, ORDER_ITEMS, ORDERS, PRODUCTS, ddl
+from tallyhouse.errors import UsageError, VerificationError
 from tallyhouse.sources.csv import parse_lines, read_csv, read_extract, write_csv
 from tallyhouse.sources.dataset import read_table
 from tallyhouse.sources.feeds import CsvFeed, LandingFeed, read_rows
@@ -72,20 +73,41 @@ def test_an_extract_survives_commas_quotes_padding_and_line_breaks(spark, tmp_pa
     texts = ["a,b", 'say "hi"', " padded ", "two\nlines", "two\r\nlines", "back\\slash", "#hash", "李🔌", None]
     rows = frame(spark, "id int, text string, day date", [(n, text, "2026-03-07") for n, text in enumerate(texts)])
     write_csv(rows, str(tmp_path))
-    assert bag(read_extract(spark, str(tmp_path), dict(rows.dtypes))) == bag(rows)
-    assert bag(read_extract(spark, str(tmp_path))) == bag(rows)
+    assert bag(read_extract(spark, str(tmp_path), dict(rows.dtypes), multiline=True)) == bag(rows)
+    assert bag(read_extract(spark, str(tmp_path), multiline=True)) == bag(rows)
 
 
-@pytest.mark.parametrize(("odd_text", "is_split"), [('a,"b"', True), ("two\nlines", False)])
-def test_a_large_extract_is_split_between_tasks_if_no_record_spans_lines(
-    own_session, tmp_path, monkeypatch, odd_text, is_split
-):
-    monkeypatch.setattr("tallyhouse.sources.csv.LARGE_FILE_BYTES", 1000)
+@pytest.mark.parametrize("odd_text", ['a,"b"', 'two\n\n"lines"'])
+def test_a_large_extract_is_split_between_tasks_even_if_records_span_lines(own_session, tmp_path, odd_text):
     own_session.conf.set("spark.sql.files.maxPartitionBytes", 1000)
-    rows = frame(own_session, "id int, text string", [(n, odd_text if n == 400 else "plain") for n in range(500)])
+    rows = frame(own_session, "id int, text string", [(n, odd_text if n % 2 else "plain") for n in range(500)])
     write_csv(rows.coalesce(1), str(tmp_path))
-    extract = read_extract(own_session, str(tmp_path))
-    assert bag(extract) == bag(rows) and (extract.rdd.getNumPartitions() > 1) == is_split
+    extract = read_extract(own_session, str(tmp_path), multiline=True)
+    assert bag(extract) == bag(rows) and extract.rdd.getNumPartitions() > 4
+
+
+# Made-up files, damaged on purpose.
+@pytest.mark.parametrize("multiline", [False, True])
+@pytest.mark.parametrize("text", ["1,a\r\n2,b\r\n3,c\n", '1,"a"b"c"d\n2,b\n3,c\n', "1,a\n   \n2,b\n3,c"])
+def test_mixed_line_ends_misplaced_quotes_and_blank_lines_cost_no_row(spark, tmp_path, text, multiline):
+    (tmp_path / "rows.csv").write_bytes(f"id,text\n{text}".encode())
+    found = read_extract(spark, str(tmp_path), multiline=multiline).collect()
+    assert [row.id for row in found] == [1, 2, 3] and found[1:] == [(2, "b"), (3, "c")]
+
+
+def test_records_span_lines_of_either_ending(spark, tmp_path):
+    (tmp_path / "rows.csv").write_bytes(b'\nid,text\r\n1,"a\r\nb"\r\n \n2,"c\n"\n3,d\r\n')
+    assert bag(read_extract(spark, str(tmp_path), multiline=True)) == bag([(1, "a\r\nb"), (2, "c\n"), (3, "d")])
+
+
+@pytest.mark.parametrize("damaged", [{0}, {0, 50}])
+def test_an_unclosed_quote_spoils_only_its_own_line_or_fails_the_job(spark, tmp_path, damaged):
+    # Made-up lines, damaged on purpose.
+    lines = (f'{n},"open' if n in damaged else f"{n},plain" for n in range(100))
+    (tmp_path / "rows.csv").write_text("\n".join(["id,text", *lines]))
+    assert [row.id for row in read_extract(spark, str(tmp_path)).collect()] == list(range(100))
+    with pytest.raises(VerificationError, match="record 2 of .*rows.csv"):
+        read_extract(spark, str(tmp_path), multiline=True)
 
 
 def test_random_text_survives_as_an_extract_and_as_a_line(spark, tmp_path):
@@ -101,7 +123,7 @@ def test_random_text_survives_as_an_extract_and_as_a_line(spark, tmp_path):
 
     extract, landed = rows('a,"" \t\\#\'é\r\n'), rows('a,"" \t\\#\'é')
     write_csv(frame(spark, ddl(types), extract), str(tmp_path))
-    assert bag(read_extract(spark, str(tmp_path), types)) == bag(extract)
+    assert bag(read_extract(spark, str(tmp_path), types, multiline=True)) == bag(extract)
     assert bag(parse_lines(frame(spark, "line_text string", map(as_line, landed)), types)) == bag(landed)
 
 
@@ -125,3 +147,10 @@ def test_an_output_reads_back_unchanged_and_replaces_the_last(spark, tmp_path, p
 
     emptied = publish(rows.where("price < 0"), str(tmp_path))
     assert emptied.row_count == 0 and emptied.rows.dtypes == rows.dtypes
+
+
+def test_an_output_is_not_overwritten_with_rows_that_are_read_from_it(spark, tmp_path):
+    published = publish_parquet(spark.range(5), str(tmp_path / "the [output]"))
+    with pytest.raises(UsageError, match="own input"):
+        publish_parquet(spark.range(9).join(published.rows, "id"), str(tmp_path / "the [output]"))
+    assert published.rows.count() == 5

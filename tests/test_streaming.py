@@ -17,9 +17,10 @@ from tallyhouse.sources.dataset import SCHEMAS, shop_tables, table_path
 from tallyhouse.sources.feeds import CsvFeed
 from tallyhouse.sources.versioned import VersionedTable
 from tallyhouse.streaming import ingest, reports, sql, upserts
-from tallyhouse.streaming.runner import Inbox, follow
+from tallyhouse.streaming.memory import KeyedMemory
+from tallyhouse.streaming.runner import Epoch, Inbox, follow
 from tests.shop import FIRST, SECOND, deliver
-from tests.support import as_if_large, assert_matches_sql, bag, executed_plan, run_ahead
+from tests.support import as_if_large, ask_duckdb, assert_matches_sql, bag, executed_plan, records_read, run_ahead
 
 PORTIONS = 3
 
@@ -120,6 +121,27 @@ def test_a_killed_stream_neither_loses_nor_doubles_rows(interrupted_runs, job):
     interrupted_runs[job,].result()
 
 
+@pytest.mark.parametrize("job", [sum_sales, match])
+def test_ten_new_items_read_a_small_share_of_the_history(spark, datasets, tmp_path, job):
+    data_dir, inbox, output = datasets["sf0.1"], Inbox(str(tmp_path)), str(tmp_path / "output")
+    items = pq.read_table(table_path(data_dir, "shop_order_items"))
+    (tmp_path / "shop_orders.parquet").symlink_to(table_path(data_dir, "shop_orders"))
+    pq.write_table(items[:-10], tmp_path / "shop_order_items.1.parquet")
+    job(spark, inbox, data_dir, output)
+    pq.write_table(items[-10:], tmp_path / "shop_order_items.2.parquet")
+    assert records_read(spark, lambda: job(spark, inbox, data_dir, output)) < 0.1 * len(items)
+    assert job(spark, inbox, data_dir, output).count() == len(ask_duckdb(data_dir, JOBS[job][0]))
+
+
+def test_many_micro_batches_leave_few_folders_and_lose_no_row(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyhouse.sources.versioned.MAX_FOLDERS", 3)
+    memory = KeyedMemory(spark, str(tmp_path), "id", buckets=2)
+    for number in range(12):
+        memory.remember(spark.range(10 * number, 10 * number + 10), Epoch("stream", number))
+        assert len(memory.table.latest.parts) <= 2 * 4
+    assert bag(memory.matching(spark.range(5, 500, 7))) == bag(zip(range(5, 120, 7)))
+
+
 def test_csv_files_are_loaded_once_each_however_old_under_the_name_of_their_folder(spark, tmp_path):
     inbox, bronze_dir = Inbox(str(tmp_path / "inbox"), max_files=1), str(tmp_path / "bronze")
     deliver(tmp_path / "inbox/may", FIRST)

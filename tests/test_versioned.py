@@ -1,13 +1,18 @@
 """Versioned tables: schema enforcement, upserts, time travel and retention."""
 
+import shutil
 from pathlib import Path
 from random import Random
+from urllib.parse import unquote
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 
 from tallyhouse.errors import SchemaMismatchError, VersionUnavailableError, WriteConflictError
+from tallyhouse.plans.customer_table import CustomerTable
 from tallyhouse.plans.table_care import offer_appends, write_log
+from tallyhouse.sources.dataset import read_table
 from tallyhouse.sources.versioned import VersionedTable
 from tests.support import bag, frame
 
@@ -63,24 +68,71 @@ def test_a_merge_updates_inserts_and_can_be_replayed(table, cities):
     assert bag(write_log(table)) == bag(expected)
 
 
-def test_a_merge_rewrites_only_the_files_that_it_touches(table, cities):
-    first_files = set(table.read().inputFiles())
-    table.append(cities((3, "Lima"), (4, "Rome")))
-    table.merge(cities((1, "Oslo"), (3, "Bern")), "id")
-    assert set(table.read().inputFiles()) & set(table.read(1).inputFiles()) == first_files
+def numbers(spark, ids, city, files=1):
+    return spark.range(ids.start, ids.stop, ids.step, files).selectExpr("id", f"'{city}' AS city")
 
 
-def test_a_large_clustered_table_is_merged_by_way_of_its_matching_files(own_session, tmp_path, monkeypatch):
-    monkeypatch.setattr("tallyhouse.sources.table_merge.LARGE_TABLE_ROWS", 100)
-    own_session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    table = VersionedTable(own_session, tmp_path)
-    table.create(own_session.range(1000).selectExpr("id", "'old' AS city").repartition(5))
-    table.compact(cluster_by="id")
-    for first, end in ((990, 1010), (2000, 2005)):
-        table.merge(own_session.range(first, end).selectExpr("id", "'new' AS city"), "id")
+def test_scattered_updates_write_in_proportion_to_themselves_and_list_no_files(spark, tmp_path):
+    sizes = set()
+    for files in (2, 60):
+        table = VersionedTable(spark, tmp_path / str(files))
+        table.create(numbers(spark, range(6000), "old", files))
+        first_files = data_files(table)
+        table.merge(numbers(spark, range(0, 6100, 50), "new"), "id")
 
-    assert len(set(table.read(1).inputFiles()) & set(table.read().inputFiles())) == 3
-    assert bag(table.read()) == bag((n, "old" if n < 990 else "new") for n in [*range(1010), *range(2000, 2005)])
+        assert sum(pq.read_metadata(file).num_rows for file in data_files(table) - first_files) == 122 + 120
+        expected = {**dict.fromkeys(range(6000), "old"), **dict.fromkeys(range(0, 6100, 50), "new")}
+        assert bag(table.read()) == bag(expected.items())
+        sizes.add(max(Path(table.path).glob("versions/*.json")).stat().st_size)
+    assert max(sizes) - min(sizes) < 10
+
+
+def test_superseded_rows_are_shed_once_they_are_a_fair_share_of_the_table(spark, tmp_path):
+    table = VersionedTable(spark, tmp_path)
+    table.create(numbers(spark, range(100), "old"))
+    assert [bool(table.merge(numbers(spark, range(10), city), "id").masks) for city in "abc"] == [True, False, True]
+    assert bag(table.read()) == bag((n, "c" if n < 10 else "old") for n in range(100))
+
+
+@pytest.mark.parametrize("partition_by", [None, "id % 2"])
+def test_tidying_bounds_the_folders_and_leaves_large_ones_alone(spark, tmp_path, partition_by):
+    table, expected = VersionedTable(spark, tmp_path), dict.fromkeys(range(50_000), "old")
+    base = table.create(numbers(spark, range(50_000), "old"), partition_by).parts
+    for step in range(5):
+        table.merge(numbers(spark, range(2 * step, 2 * step + 4), step), "id")
+        expected |= dict.fromkeys(range(2 * step, 2 * step + 4), str(step))
+        table.tidy(max_folders=2)
+        assert max(len(table.latest.parts), len(table.latest.masks)) <= 3 * len(base)
+    assert set(base) <= set(table.latest.parts) and bag(table.read()) == bag(expected.items())
+
+
+def test_a_merge_by_another_key_and_a_later_append_see_only_live_rows(spark, tmp_path):
+    table, rows = VersionedTable(spark, tmp_path), spark.range(100).selectExpr("id", "string(id) AS city")
+    table.create(rows)
+    table.merge(numbers(spark, range(1), "moved"), "id")
+    table.merge(numbers(spark, range(500, 501), "1"), "city")
+    table.append(numbers(spark, range(600, 601), "1"))
+    assert bag(table.read()) == bag([(0, "moved"), (500, "1"), (600, "1"), *rows.collect()[2:]])
+
+
+def test_the_change_feed_keeps_a_copy_in_step_across_a_rollback_until_it_expires(spark, datasets, tmp_path):
+    table = CustomerTable(spark, tmp_path)
+    table.seed(read_table(spark, datasets["tangled"], "shop_customers"))
+    table.apply_batches(read_table(spark, datasets["tangled"], "customer_changes"))
+    table.restore(0)
+    table.compact()
+    table.apply_changes(read_table(spark, datasets["tangled"], "customer_changes").where("change_id < 9"))
+
+    copy, feed = {row[0]: tuple(row) for row in table.read(0).collect()}, table.change_feed().collect()
+    for version in range(1, table.latest.number + 1):
+        copy |= {row[2]: None if row.change_type == "delete" else row[2:] for row in feed if row.version == version}
+        assert bag(filter(None, copy.values())) == bag(table.read(version))
+    assert {row.change_type for row in feed} == {"insert", "update", "delete"}
+
+    table.expire(keep=1)
+    assert bag(table.change_feed(since=5)) == bag(row for row in feed if row.version == 6)
+    with pytest.raises(VersionUnavailableError, match="expired"):
+        table.change_feed()
 
 
 @pytest.mark.parametrize("rows", [[(1, "Lima"), (1, "Rome")], [(None, "Lima")]])
@@ -152,24 +204,32 @@ def test_restoring_and_compacting_add_versions_and_lose_nothing(spark, table, ci
     assert table.latest.number == 4 and table.read(2).collect() == [(0,)]
 
 
-def test_expiry_frees_only_the_files_that_no_kept_version_needs(table, cities):
-    first_files = data_files(table)
+def test_expiry_frees_only_the_folders_that_no_kept_version_needs(spark, table, cities):
+    table.overwrite(cities((1, "Rome")))
     table.append(cities((3, "Lima")))
-    table.merge(cities((1, "Rome")), "id")
-    all_files = data_files(table)
+    needed = {Path(unquote(file).removeprefix("file:")) for file in table.read().inputFiles()}
+    assert needed < data_files(table)
     for _ in range(2):
-        assert table.expire(keep=1) == []
-        assert data_files(table) == all_files - first_files
-    assert bag(table.read()) == bag([(1, "Rome"), (2, None), (3, "Lima")]) and table.history().count() == 3
+        assert VersionedTable(spark, table.path).expire(keep=1) == []
+        assert data_files(table) == needed
+    assert bag(table.read()) == bag([(1, "Rome"), (3, "Lima")]) and table.history().count() == 3
     with pytest.raises(VersionUnavailableError, match="expired"):
         table.read(1)
 
 
-def test_expiry_reports_but_never_removes_files_from_elsewhere(spark, tmp_path, cities):
+def test_expiry_reports_the_folders_of_earlier_runs_until_they_are_gone(spark, table, cities, tmp_path):
+    inherited = VersionedTable(spark, shutil.copytree(table.path, tmp_path / "inherited"))
+    inherited.overwrite(cities((1, "Rome")))
+    (unneeded,) = inherited.expire(keep=1)
+    assert inherited.expire(keep=1) == [unneeded]
+    shutil.rmtree(unneeded.removeprefix("file:"))
+    assert inherited.expire(keep=1) == [] and inherited.read().collect() == [(1, "Rome")]
+
+
+def test_expiry_never_touches_adopted_data(spark, tmp_path, cities):
     cities((1, "Oslo")).write.parquet(str(tmp_path / "theirs"))
     table = VersionedTable(spark, tmp_path / "table")
     table.adopt(str(tmp_path / "theirs"), cities().schema)
     table.merge(cities((1, "Rome")), "id")
-    (unneeded,) = table.expire(keep=1)
-    assert "theirs" in unneeded and Path(unneeded.removeprefix("file:")).exists()
-    assert table.read().collect() == [(1, "Rome")]
+    assert table.expire(keep=1) == [] and table.read().collect() == [(1, "Rome")]
+    assert spark.read.parquet(str(tmp_path / "theirs")).collect() == [(1, "Oslo")]

@@ -38,6 +38,7 @@ class PendingMerge:
     files: TableFiles
     draft: Version
     change_schema: StructType
+    new_masks: list[str]
 
     @property
     def changes(self) -> DataFrame:
@@ -55,6 +56,7 @@ class PendingMerge:
         if draft.partition_by or draft.masked_rows <= MOST_SUPERSEDED * draft.row_count:
             return draft
         parts = self.files.write(self.files.live_rows(draft, draft.parts), draft)
+        self.files.release(self.new_masks)
         return replace(draft, parts=parts, masks=[], masked_rows=0)
 
 
@@ -93,7 +95,7 @@ def write_changes(
         metrics=counts,
         row_count=draft.row_count + counts["insert"] - counts["delete"],
     )
-    return PendingMerge(files, draft, changes.schema[: len(values)])
+    return PendingMerge(files, draft, changes.schema[: len(values)], masks)
 
 
 def _unless_mask(value: str, in_mask: str, name: str) -> str:

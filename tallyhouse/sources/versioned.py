@@ -273,7 +273,10 @@ class VersionedTable:
         counted, observation = observed(rows, {"insert": "count(*)", **(metrics or {})})
         written = self._data.write(counted, draft)
         counts = dict(observation.get)
-        parts = [*draft.parts, *written] if counts["insert"] else draft.parts
+        if not counts["insert"]:
+            self._data.release(written)
+            return replace(draft, metrics=counts)
+        parts = [*draft.parts, *written]
         return replace(draft, parts=parts, row_count=draft.row_count + counts["insert"], metrics=counts)
 
     def _with_version(self, folders: Collection[str], schema: StructType) -> DataFrame:

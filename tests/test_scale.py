@@ -88,9 +88,10 @@ def test_a_filter_on_the_key_reaches_both_sides_of_a_lookup_which_leaves_the_ses
     assert own_session.conf.getAll == settings
 
 
-def test_the_landing_table_is_scanned_a_fixed_number_of_times(spark, datasets):
+def test_the_landing_table_is_scanned_a_fixed_number_of_times(spark, datasets, tmp_path):
     lines = spark.read.parquet(f"{datasets['sf0.01']}/landing_lines.parquet").count()
-    assert lines < records_read(spark, lambda: QUERIES["bronze_ingest"](spark, datasets["sf0.01"])) <= 3 * lines
+    read = records_read(spark, tmp_path / "log", lambda: QUERIES["bronze_ingest"](spark, datasets["sf0.01"]))
+    assert lines < read <= 3 * lines
 
 
 def test_rows_are_validated_without_capitalising_their_text(spark, datasets):

@@ -129,7 +129,7 @@ def test_ten_new_items_read_a_small_share_of_the_history(spark, datasets, tmp_pa
     pq.write_table(items[:-10], tmp_path / "shop_order_items.1.parquet")
     job(spark, inbox, data_dir, output)
     pq.write_table(items[-10:], tmp_path / "shop_order_items.2.parquet")
-    assert records_read(spark, lambda: job(spark, inbox, data_dir, output)) < 0.1 * len(items)
+    assert records_read(spark, tmp_path / "log", lambda: job(spark, inbox, data_dir, output)) < 0.1 * len(items)
     assert job(spark, inbox, data_dir, output).count() == len(ask_duckdb(data_dir, JOBS[job][0]))
 
 

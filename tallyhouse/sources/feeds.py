@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from fnmatch import fnmatchcase
@@ -77,14 +78,14 @@ class CsvFeed:
         return [name for name in self._root.names() if self._is_batch(name)]
 
     def read(self, entity: Entity, batch_id: str | None = None) -> DataFrame:
-        if batch_id is None:
-            return union_all(self.read(entity, batch) for batch in self.batches() or [NO_BATCH])
-        paths = self._paths(entity, batch_id)
-        if paths:
-            rows = read_csv(self._spark, paths, entity.raw_types).selectExpr("*", SOURCE_FILE)
-        else:
-            rows = no_rows(self._spark, StructType.fromDDL(f"{ddl(entity.raw_types)}, source_file string"))
-        return rows.withColumn("batch_id", F.lit(batch_id))
+        batches = self.batches() if batch_id is None else [batch_id]
+        paths = [path for batch in batches for path in self._paths(entity, batch)]
+        if not paths:
+            columns = f"{ddl(entity.raw_types)}, source_file string, batch_id string"
+            return no_rows(self._spark, StructType.fromDDL(columns))
+        folder = from_uri(f"split(_metadata.file_path, '/+')[{len(re.split('/+', self._root.uri.rstrip('/')))}]")
+        batch = literal(batches[0]) if len(batches) == 1 else folder
+        return read_csv(self._spark, paths, entity.raw_types).selectExpr("*", SOURCE_FILE, f"{batch} AS batch_id")
 
     def lines(self) -> DataFrame:
         """All delivered text as a landing table, so that headers and damaged lines can be checked before a load."""

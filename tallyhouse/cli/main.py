@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from typing import Any, get_args
 
@@ -23,17 +23,18 @@ OPTION_KINDS: dict[Any, dict[str, Any]] = {
     bool: {"action": "store_true"},
     int: {"type": int},
     int | None: {"type": int},
+    float: {"type": float},
     date: {"type": date.fromisoformat},
     Sequence[str]: {"nargs": "+"},
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tallyhouse", description="Jobs of a retail lakehouse on Spark.")
+def build_parser(program: str, description: str, functions: Mapping[str, Callable]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description=description)
     parser.add_argument("--master", help="the Spark master, such as local[8]; by default spark-submit decides")
     parser.add_argument("--show", type=int, default=50, help="how many rows of the result to print (default: 50)")
     commands = parser.add_subparsers(title="commands", metavar="COMMAND", required=True)
-    for name, command in COMMANDS.items():
+    for name, command in functions.items():
         text = inspect.getdoc(command)
         _add_options(commands.add_parser(name.replace("_", "-"), help=text.splitlines()[0], description=text), command)
     return parser
@@ -52,8 +53,12 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    return run_command(build_parser("tallyhouse", "Jobs of a retail lakehouse on Spark.", COMMANDS), arguments)
+
+
+def run_command(parser: argparse.ArgumentParser, arguments: Sequence[str] | None) -> int:
     """Run one command. The exit status is 1 if a job refused its input or found its own output wrong."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(parser.parse_args(arguments))
     command, master, rows_shown = options.pop("command"), options.pop("master"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)

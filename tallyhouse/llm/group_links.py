@@ -58,7 +58,7 @@ def spanning_links(
 def _strays(large: DataFrame, roots: DataFrame) -> DataFrame:
     """The members of large groups that did not reach their group's most common root."""
     votes = roots.groupBy("grp", "root").count()
-    main = votes.groupBy("grp").agg(F.expr("max_by(root, count) AS main"))
+    main = votes.groupBy("grp").agg(F.expr("max(struct(count, root)).root AS main"))
     settled = lookup(roots, main, "grp").where("root = main")
     return large.join(settled, ["grp", "id"], "left_anti")
 

@@ -26,9 +26,12 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # With fewer pieces of a width than this, merging them one by one is faster. The ids are the same either way.
 FEWEST_IN_STEP = 16
 
+# Texts are encoded together until they have this many pieces, which bounds a task's memory at any batch size.
+PIECES_PER_STEP = 1_000_000
+
 
 class Vocabulary:
-    """Encodes and decodes one Arrow batch at a time. Each distinct piece of a batch is merged only once."""
+    """Encodes and decodes one Arrow batch at a time. A piece that recurs in it is merged only once."""
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
         if any(bytes([byte]) not in ranks for byte in range(256)):
@@ -42,10 +45,15 @@ class Vocabulary:
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)])
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        split = pa.array(map(self._splitter.findall, texts.to_pylist()), pa.list_(pa.binary()))
-        pieces = split.flatten().dictionary_encode()
-        ids = self._piece_ids(pieces.dictionary).take(pieces.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(split.offsets), ids.values)
+        steps, pending, counts = [], [], [0]
+        for pieces in map(self._splitter.findall, texts.to_pylist()):
+            pending += pieces
+            counts.append(len(pieces))
+            if len(pending) >= PIECES_PER_STEP:
+                steps.append(self._ids_of_each(pending))
+                pending = []
+        ids = pa.concat_arrays([*steps, self._ids_of_each(pending)])
+        return pa.ListArray.from_arrays(ids.offsets.take(np.cumsum(counts)), ids.values)
 
     def decode(self, lists: pa.Array) -> pa.Array:
         ids = lists.flatten()
@@ -54,7 +62,11 @@ class Vocabulary:
         offsets = np.cumsum([0, *lists.value_lengths().fill_null(0).to_numpy()], dtype=np.int32)
         return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens, mask=lists.is_null()), b"")
 
-    def _piece_ids(self, pieces: pa.Array) -> pa.Array:
+    def _ids_of_each(self, pieces: list[str]) -> pa.Array:
+        distinct = pa.array(pieces, pa.binary()).dictionary_encode()
+        return self._merged(distinct.dictionary).take(distinct.indices)
+
+    def _merged(self, pieces: pa.Array) -> pa.Array:
         """A piece that is a token stays whole. The others are merged, those of similar length together."""
         lengths = pc.binary_length(pieces).to_numpy()
         bounds = np.concatenate([[0], np.cumsum(lengths)])

@@ -24,7 +24,11 @@ CORPUS_SETTINGS = {
 }
 
 
-def read_corpus(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Open a table at the start of a job, and apply those of ``CORPUS_SETTINGS`` that the session leaves open."""
+def open_table(spark: SparkSession, path: str) -> DataFrame:
+    """Open Parquet data at the start of a job, and apply those of ``CORPUS_SETTINGS`` that the session leaves open."""
     apply_defaults(spark, CORPUS_SETTINGS)
-    return spark.read.parquet(table_path(data_dir, table))
+    return spark.read.parquet(path)
+
+
+def read_corpus(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return open_table(spark, table_path(data_dir, table))

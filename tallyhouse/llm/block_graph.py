@@ -57,7 +57,8 @@ def _own_marking(element: Element, inherited: int, page_prose: float) -> int:
     signs = element.words & FURNITURE_WORDS | FURNITURE_TAGS & {element.tag}
     if signs:
         is_landmark = element.tag in FURNITURE_TAGS and element.tag != "form"
-        wraps_article = element.has_headline and 2 * element.prose > page_prose and not is_landmark
+        is_weighty = element.tag in ARTICLE_TAGS or 2 * element.prose > page_prose
+        wraps_article = element.has_headline and is_weighty and not is_landmark
         heads_article = signs == {"header"} and (inherited >= MAIN or bool(element.words & ARTICLE_WORDS - {"main"}))
         if not (wraps_article or heads_article):
             return FURNITURE

@@ -35,6 +35,7 @@ LAYOUTS = {
     f"<div>Part two<br>first<br>second</div><div>{THREE}</div></div><div><div>{BLURB}</div></div>",
     "wrapped in a form": f"<form><nav>{LINKS}</nav><div>{BODY}</div><footer>{BLURB}</footer></form>",
     "headed article": f"<article>{BODY.replace('<h1>The title</h1>', '<header><h1>The title</h1></header>')}</article>",
+    "tagged article": f'<article class="tag-social">{BODY}</article><div id="comments"><p>{CHATTER * 9}</p></div>',
     "teasers as articles": f"<div>{BODY}</div><div>{f'<article><p>{BLURB}</p></article>' * 2}</div>",
 }
 

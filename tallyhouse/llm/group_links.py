@@ -2,7 +2,8 @@
 
 A group that fits one block is settled in one task. A larger one is cut into blocks that all receive the same few
 pivots. Members that reach the same pivot are connected already, so in a group of copies hardly anything is left to
-do. Only the rest, the strays, then meet every block. No link that would join two components is missed.
+do. Only the rest, the strays, then meet every block; where they are many, the caller may offer finer groups instead.
+Either way, no link that would join two components is missed.
 """
 
 from __future__ import annotations
@@ -15,25 +16,35 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.runtime.scratch import Workspace
 from tallyhouse.runtime.session import shuffle_partitions
 
 PIVOTS = 4
 ROWS_PER_BATCH = 50_000
 
+# Strays travel in parties of a block's size, each of which takes a copy of the whole group. Beyond this many,
+# regrouping is cheaper.
+MOST_PARTIES = 4
+
 # Given the payloads of a cell, a linker returns a test: which of some other members does member i link with?
 LinkTest = Callable[[int, np.ndarray], np.ndarray]
 Linker = Callable[[Sequence[bytes]], LinkTest]
 
 
 def spanning_links(
-    members: DataFrame, payloads: DataFrame, linker: Linker, block_weight: int, work: Workspace
+    members: DataFrame,
+    payloads: DataFrame,
+    linker: Linker,
+    block_weight: int,
+    work: Workspace,
+    regroup: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Links (id, root) that connect exactly what testing all pairs of each group would connect.
 
     ``members`` has (grp, id, weight) and ``payloads`` has (id, payload). A task holds the payloads of two blocks at
-    most, each of about ``block_weight``. The result lives as long as ``work``.
+    most, each of about ``block_weight``. ``regroup`` makes new ``members`` of some ids, such that all that must be
+    linked among them still share a group. The result lives as long as ``work``.
     """
     pivots = ", ".join(f"min_by(id, xxhash64(id, {draw}))" for draw in range(PIVOTS))
     sizes = members.groupBy("grp").agg(F.expr("count(*) AS size"), F.expr("sum(weight) AS total"))
@@ -51,8 +62,15 @@ def spanning_links(
     )
     first = work.store(_roots(seats.unionByName(pivot_seats), payloads, linker), "roots")
     strays = work.store(_strays(large, first), "strays")
-    second = _roots(_meetings(large, strays, block_weight), payloads, linker)
-    return first.unionByName(second).select("id", "root")
+    parties = strays.groupBy("grp").agg(F.expr(f"least(count(*), ceil(sum(weight) / {block_weight})) AS parties"))
+    parties, crowded = work.store_counted(parties, "parties", f"parties > {MOST_PARTIES}")
+    found = [first]
+    if regroup and crowded:
+        ids = lookup(large, parties.where(f"parties > {MOST_PARTIES}"), "grp", "left_semi").select("id").distinct()
+        found.append(spanning_links(regroup(ids), payloads, linker, block_weight, work))
+        parties = parties.where(f"parties <= {MOST_PARTIES}")
+    found.append(_roots(_meetings(large, strays, parties), payloads, linker))
+    return union_all(links.select("id", "root") for links in found)
 
 
 def _strays(large: DataFrame, roots: DataFrame) -> DataFrame:
@@ -63,9 +81,8 @@ def _strays(large: DataFrame, roots: DataFrame) -> DataFrame:
     return large.join(settled, ["grp", "id"], "left_anti")
 
 
-def _meetings(large: DataFrame, strays: DataFrame, block_weight: int) -> DataFrame:
+def _meetings(large: DataFrame, strays: DataFrame, parties: DataFrame) -> DataFrame:
     """Seats in one cell for each block of a group and each party of its strays."""
-    parties = strays.groupBy("grp").agg(F.expr(f"least(count(*), ceil(sum(weight) / {block_weight})) AS parties"))
     hosts = lookup(large, parties, "grp").withColumn("party", F.expr("explode(sequence(0L, parties - 1))"))
     guests = lookup(strays, parties, "grp").withColumn("party", F.expr("pmod(xxhash64(id), parties)"))
     guests = guests.withColumn("block", F.expr("explode(sequence(0L, blocks - 1))"))

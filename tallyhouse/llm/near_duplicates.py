@@ -5,12 +5,14 @@
 3. Only the suspects' texts are moved. Within each cluster, links are decided on the full sets.
 4. The links are closed into components.
 
-Buckets and clusters of any size are handled by ``group_links``, which lists no pairs and caps nothing.
+Buckets and clusters of any size are handled by ``group_links``, which lists no pairs and caps nothing. Those that
+are large without being copies are broken up by ``rare_shingles``.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -24,6 +26,7 @@ from tallyhouse.functions.text import quoted
 from tallyhouse.llm.broadcasts import broadcast_helper
 from tallyhouse.llm.columns import or_empty, per_text
 from tallyhouse.llm.group_links import spanning_links
+from tallyhouse.llm.rare_shingles import by_rare_shingles
 from tallyhouse.llm.shingles import SIGNATURE_LENGTH, CirculantMinHash, agreement_test, jaccard_test
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import counted_keys, lookup
@@ -81,8 +84,7 @@ def near_duplicate_components(docs: DataFrame, likeness: Likeness = Likeness())
         distinct_sets = work.store(distinct_sets, "sets")
         copies = lookup(linkable.select("digest", "doc_id"), distinct_sets.select("digest", "id"), "digest")
 
-        suspects = _suspects(distinct_sets, likeness, work)
-        confirmed = _confirmed_links(docs, suspects, likeness, work)
+        confirmed = _LinkSearch(docs, distinct_sets, likeness, work).links()
         roots = connected_components(confirmed.union(copies.select("doc_id", "id")), work).toDF("doc_id", "root")
         components = lookup(sketches.select("doc_id", "n_shingles"), roots, "doc_id", "left").selectExpr(
             "doc_id", "n_shingles", "nvl(root, doc_id) AS component_id", "root IS NULL AS kept"
@@ -115,21 +117,43 @@ def _sketches(docs: DataFrame, likeness: Likeness) -> DataFrame:
     return sketched.select("doc_id", "weight", "it.*")
 
 
-def _suspects(sets: DataFrame, likeness: Likeness, work: Workspace) -> DataFrame:
-    """(grp, id, weight) for the sets that may have a link; linked sets are always in the same group."""
-    length = likeness.band_length
-    starts = range(1, SIGNATURE_LENGTH - length + 2, length)
-    bands = F.array(*(F.xxhash64(F.lit(start), F.substring("payload", start, length)) for start in starts))
-    members = sets.select(F.explode(bands).alias("grp"), "id", F.lit(1).alias("weight"))
-    screen = partial(agreement_test, least=likeness.least_agreement)
-    links = spanning_links(members, sets.select("id", "payload"), screen, likeness.block_signatures, work)
-    clusters = connected_components(links, work).selectExpr("root AS grp", "explode(array(node, root)) AS id")
-    return clusters.distinct().join(sets.select("id", "weight"), "id")
-
-
-def _confirmed_links(docs: DataFrame, suspects: DataFrame, likeness: Likeness, work: Workspace) -> DataFrame:
-    suspects, count = work.store_counted(suspects, "suspects")
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), or_empty("text").cast("binary").alias("payload"))
-    texts = work.store(texts.join(counted_keys(suspects.select("id"), count), "id", "left_semi"), "suspect-texts")
-    exact = partial(jaccard_test, width=likeness.width, threshold=Fraction(likeness.threshold).limit_denominator())
-    return spanning_links(suspects, texts, exact, likeness.block_text_bytes, work)
+class _LinkSearch:
+    """From the distinct ``sets`` (id, weight, signature as payload) of some documents to their confirmed links."""
+
+    def __init__(self, docs: DataFrame, sets: DataFrame, likeness: Likeness, work: Workspace) -> None:
+        self._texts = docs.select(F.col("doc_id").cast("bigint"), or_empty("text").cast("binary")).toDF("id", "payload")
+        self._sets, self._likeness, self._work = sets, likeness, work
+        self._threshold = Fraction(likeness.threshold).limit_denominator()
+
+    def links(self) -> DataFrame:
+        suspects = self._suspects(self._band_buckets(), regroup=self._rare_shingle_buckets)
+        return spanning_links(
+            suspects,
+            self._texts_of(suspects),
+            partial(jaccard_test, width=self._likeness.width, threshold=self._threshold),
+            self._likeness.block_text_bytes,
+            self._work,
+            regroup=lambda ids: self._suspects(self._rare_shingle_buckets(ids)),
+        )
+
+    def _band_buckets(self) -> DataFrame:
+        length = self._likeness.band_length
+        starts = range(1, SIGNATURE_LENGTH - length + 2, length)
+        bands = F.array(*(F.xxhash64(F.lit(start), F.substring("payload", start, length)) for start in starts))
+        return self._sets.select(F.explode(bands).alias("grp"), "id", F.lit(1).alias("weight"))
+
+    def _rare_shingle_buckets(self, ids: DataFrame) -> DataFrame:
+        texts = self._texts_of(self._work.store(ids, "crowded-ids"))
+        return by_rare_shingles(texts, self._likeness.width, self._threshold, self._work).withColumn("weight", F.lit(1))
+
+    def _suspects(self, buckets: DataFrame, regroup: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """(grp, id, weight): the clusters of sets whose signatures are alike within a bucket."""
+        screen = partial(agreement_test, least=self._likeness.least_agreement)
+        signatures = self._sets.select("id", "payload")
+        links = spanning_links(buckets, signatures, screen, self._likeness.block_signatures, self._work, regroup)
+        members = connected_components(links, self._work).selectExpr("root AS grp", "explode(array(node, root)) AS id")
+        return self._work.store(members.distinct().join(self._sets.select("id", "weight"), "id"), "suspects")
+
+    def _texts_of(self, stored: DataFrame) -> DataFrame:
+        ids = counted_keys(stored.select("id"), stored.count())
+        return self._work.store(self._texts.join(ids, "id", "left_semi"), "chosen-texts")

@@ -39,11 +39,9 @@ class CirculantMinHash:
 
     def sketch(self, text: bytes) -> tuple[int, bytes | None, bytes | None]:
         """The size, a 128-bit digest and the signature of a text's set. The empty set has only a size."""
-        words = text.lower().split()
-        if not words:
+        hashes = shingle_hashes(text, self.width)
+        if not len(hashes):
             return 0, None, None
-        hashes = np.sort(run_hashes(word_hashes(words), min(self.width, len(words))))
-        hashes = hashes[np.concatenate([[True], hashes[1:] != hashes[:-1]])]
         signature = self.signature(hashes >> np.uint64(64 - UNIVERSE_BITS))
         return len(hashes), xxhash.xxh3_128_digest(hashes.tobytes()), signature.astype(np.uint8).tobytes()
 
@@ -91,3 +89,10 @@ def jaccard_test(texts: Sequence[bytes], width: int, threshold: Fraction) -> Lin
 def shingle_set(text: bytes, width: int) -> set[tuple[bytes, ...]]:
     words = text.lower().split()
     return set(zip(*(words[offset:] for offset in range(min(width, len(words))))))
+
+
+def shingle_hashes(text: bytes, width: int) -> np.ndarray:
+    """The same set as ascending 64-bit hashes."""
+    words = text.lower().split()
+    hashes = np.sort(run_hashes(word_hashes(words), min(width, len(words))))
+    return np.concatenate([hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]])

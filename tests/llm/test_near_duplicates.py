@@ -11,11 +11,12 @@ from tallyhouse.errors import UsageError
 from tallyhouse.llm import queries, sql
 from tallyhouse.llm.group_links import spanning_links
 from tallyhouse.llm.near_duplicates import Likeness, drop_near_duplicates, near_duplicate_components
+from tallyhouse.llm.rare_shingles import by_rare_shingles
 from tallyhouse.llm.shingles import SIGNATURE_LENGTH, UNIVERSE_BITS, CirculantMinHash, jaccard_test
 from tallyhouse.runtime.scratch import Workspace
 from tests.llm.corpora import ODD_TEXTS, documents, edited, odd_rows, prose, with_clashing_columns
 from tests.llm.samples import ask_corpus
-from tests.support import bag
+from tests.support import bag, frame
 
 
 def shingles(text, width):
@@ -59,6 +60,33 @@ def test_components_are_those_of_all_pairs(spark, likeness, percent):
     assert bag(found) == bag(all_pairs_components(rows, likeness.width, percent))
 
 
+def test_pages_from_one_template_are_regrouped_without_losing_a_link(spark, monkeypatch):
+    template, regrouped = prose("template", 150), []
+    texts = [f"{template} {prose(n, 10 + n % 40)}" for n in range(300)]
+    rows = list(enumerate([*texts, *(edited(text, 1, 0) for text in texts[20::25])]))
+
+    def observed_regrouping(*arguments):
+        groups = by_rare_shingles(*arguments)
+        regrouped.append((arguments[0].count(), groups.select("id").distinct().count()))
+        return groups
+
+    monkeypatch.setattr("tallyhouse.llm.near_duplicates.by_rare_shingles", observed_regrouping)
+    likeness = Likeness(3, 0.85, block_signatures=4, block_text_bytes=9000)
+    assert bag(near_duplicate_components(documents(spark, rows), likeness)) == bag(all_pairs_components(rows, 3, 85))
+    assert len(regrouped) == 2 and all(left < given / 2 for given, left in regrouped)
+
+
+def test_every_linked_pair_shares_a_rare_shingle_group(spark):
+    chance = Random(2)
+    sets = [set(chance.sample(range(14), chance.randint(1, 12))) for _ in range(300)]
+    texts = frame(spark, "id bigint, payload binary", [(n, " ".join(map(str, words))) for n, words in enumerate(sets)])
+    with Workspace(spark) as work:
+        members = by_rare_shingles(texts, 1, Fraction(3, 4), work).collect()
+    groups = [{group for group, member in members if member == n} for n in range(300)]
+    linked = [(a, b) for a, b in combinations(range(300), 2) if len(sets[a] & sets[b]) >= 3 * len(sets[a] ^ sets[b])]
+    assert len(linked) > 500 and all(groups[a] & groups[b] for a, b in linked)
+
+
 def test_the_query_agrees_with_its_sql(spark, datasets):
     expected = ask_corpus(datasets["sf0.01"], sql.NEAR_DUPLICATE_GROUPS)
     assert bag(queries.near_duplicate_groups(spark, datasets["sf0.01"])) == bag(expected)

@@ -38,15 +38,15 @@ class Likeness:
     """Two documents are linked if their sets of ``width``-word shingles have a Jaccard similarity of ``threshold``.
 
     Banding and the signature screen each overlook a pair right at the threshold with probability ``miss_rate`` at
-    most, and closer pairs far more rarely. The block sizes bound a task's memory and never change the result.
+    most, and closer pairs far more rarely. The block sizes bound a task's work and never change the result.
     """
 
     width: int = 5
     threshold: float = 0.8
     miss_rate: float = 1e-5
     seed: int = 0
-    block_signatures: int = 2048
-    block_text_bytes: int = 8 << 20
+    block_documents: int = 768
+    block_text_bytes: int = 4 << 20
 
     def __post_init__(self) -> None:
         if self.width < 1 or not 0 < self.threshold <= 1:
@@ -127,8 +127,9 @@ class _LinkSearch:
 
     def links(self) -> DataFrame:
         suspects = self._suspects(self._band_buckets(), regroup=self._rare_shingle_buckets)
+        least_weight = self._likeness.block_text_bytes // self._likeness.block_documents
         return spanning_links(
-            suspects,
+            suspects.withColumn("weight", F.greatest("weight", F.lit(least_weight))),
             self._texts_of(suspects),
             partial(jaccard_test, width=self._likeness.width, threshold=self._threshold),
             self._likeness.block_text_bytes,
@@ -150,7 +151,7 @@ class _LinkSearch:
         """(grp, id, weight): the clusters of sets whose signatures are alike within a bucket."""
         screen = partial(agreement_test, least=self._likeness.least_agreement)
         signatures = self._sets.select("id", "payload")
-        links = spanning_links(buckets, signatures, screen, self._likeness.block_signatures, self._work, regroup)
+        links = spanning_links(buckets, signatures, screen, self._likeness.block_documents, self._work, regroup)
         members = connected_components(links, self._work).selectExpr("root AS grp", "explode(array(node, root)) AS id")
         return self._work.store(members.distinct().join(self._sets.select("id", "weight"), "id"), "suspects")
 

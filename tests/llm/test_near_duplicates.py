@@ -51,7 +51,7 @@ def tangled_corpus():
 
 @pytest.mark.parametrize(
     ("likeness", "percent"),
-    [(Likeness(3, 0.85), 85), (Likeness(5, 0.8, block_signatures=16, block_text_bytes=20_000), 80)],
+    [(Likeness(3, 0.85), 85), (Likeness(5, 0.8, block_documents=16, block_text_bytes=20_000), 80)],
     ids=["whole groups", "groups cut into blocks"],
 )
 def test_components_are_those_of_all_pairs(spark, likeness, percent):
@@ -71,7 +71,7 @@ def test_pages_from_one_template_are_regrouped_without_losing_a_link(spark, monk
         return groups
 
     monkeypatch.setattr("tallyhouse.llm.near_duplicates.by_rare_shingles", observed_regrouping)
-    likeness = Likeness(3, 0.85, block_signatures=4, block_text_bytes=9000)
+    likeness = Likeness(3, 0.85, block_documents=4, block_text_bytes=9000)
     assert bag(near_duplicate_components(documents(spark, rows), likeness)) == bag(all_pairs_components(rows, 3, 85))
     assert len(regrouped) == 2 and all(left < given / 2 for given, left in regrouped)
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.argument_schemas import Schema, violations
 from tallyhouse.llm.columns import let, or_empty
 from tallyhouse.operators.joins import lookup, union_all
+from tallyhouse.operators.ordered import OrderedGroups
 from tallyhouse.runtime.scratch import materialise
 
 CALLS = "array<struct<id: string, name: string, arguments: string>>"
@@ -54,12 +55,14 @@ def format_messages(log: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
     return union_all([texts, _call_messages(calls, links, tools), _result_messages(results, links)])
 
 
-def transcripts(messages: DataFrame, turns_per_part: int = 1024) -> DataFrame:
+def transcripts(messages: DataFrame, messages_per_part: int = 4096) -> DataFrame:
     """Formatted messages as training examples: conv_id, part, ``{"messages": [...]}`` as transcript, and n_problems.
 
-    A conversation goes on in a new part after every ``turns_per_part`` turn numbers, which bounds a row's size.
+    A conversation goes on in a new part after every ``messages_per_part`` messages, which bounds a row's size.
     """
-    parts = messages.groupBy("conv_id", F.expr(f"nvl(turn div {turns_per_part}, 0) AS part"))
+    conversations = OrderedGroups.of(materialise(messages, "messages"), ["conv_id"], IN_ORDER)
+    numbered = conversations.with_running_sum("number", "1").rows
+    parts = numbered.groupBy("conv_id", F.expr(f"(number - 1) div {messages_per_part} AS part"))
     listed = F.array_join(F.sort_array(F.collect_list(F.struct(*IN_ORDER)))["message"], ",")
     return parts.agg(
         F.concat(F.lit('{"messages":['), listed, F.lit("]}")).alias("transcript"),

@@ -56,7 +56,8 @@ def test_a_shuffled_log_becomes_one_canonical_transcript(spark):
     ]
     messages = format_messages(with_clashing_columns(frame(spark, LOG, log)), TOOLS)
     assert transcripts(messages).collect() == [(1, 0, canonical({"messages": expected}), 0)]
-    assert transcripts(messages, turns_per_part=5).count() == 2
+    parts = [json.loads(row.transcript) for row in sorted(transcripts(messages, messages_per_part=4).collect())]
+    assert parts == [{"messages": expected[:4]}, {"messages": expected[4:]}]
     assert not re.search("Python|Arrow", executed_plan(messages))
 
 

@@ -81,7 +81,7 @@ class SecretLedger:
 
     def _unseen(self, texts: DataFrame, work: Workspace) -> DataFrame:
         """One text per blob, with the ``rule_versions`` that it still needs. Copies are folded before the shuffle."""
-        if not self._folder.names():
+        if not self._folder.exists():
             return texts.dropDuplicates(["blob"]).withColumn("rule_versions", self._versions())
         seen = self._entries().groupBy("blob").agg(F.flatten(F.collect_set("rule_versions")).alias("seen"))
         needed = F.array_except(self._versions(), F.coalesce("seen", F.array())).alias("rule_versions")

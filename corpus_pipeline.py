@@ -39,9 +39,10 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str, ledger: str | None = None) -> DataFrame:
-    """Replace each secret with a mask. Every row stays, and a text without secrets, null included, is unchanged."""
+    """Replace each secret with a mask. Every row stays, and one without secrets, null text included, as it is."""
     scanned = recipes.secret_ledger(spark, ledger).scan(docs.select(*DOCUMENT_COLUMNS))
-    return _recounted(scanned.withColumn("text", masked(F.col("text"), F.col("secrets"))))
+    cleaned = scanned.withColumn("text", masked(F.col("text"), F.col("secrets")))
+    return cleaned.withColumn("n_chars", F.expr("IF(size(secrets) > 0, length(text), n_chars)")).drop("secrets")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,7 +50,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null source is weighed last, repeated rows are separate documents, and texts without words are never drawn.
     """
-    return _recounted(Mix(docs.select(*DOCUMENT_COLUMNS), recipes.MIX).documents())
+    mixed = Mix(docs.select(*DOCUMENT_COLUMNS), recipes.MIX).documents()
+    return mixed.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -78,10 +80,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _recounted(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("n_chars", F.length("text").cast("bigint")).select(*DOCUMENT_COLUMNS)
-
-
 def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")

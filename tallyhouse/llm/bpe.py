@@ -27,7 +27,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 FEWEST_IN_STEP = 16
 
 # Texts are encoded together until they have this many pieces, which bounds a task's memory at any batch size.
-PIECES_PER_STEP = 1_000_000
+PIECES_PER_STEP = 250_000
 
 
 class Vocabulary:

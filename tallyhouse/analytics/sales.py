@@ -21,6 +21,8 @@ MONTHLY_CATEGORY_SALES_ON_VIEW = f"""
     GROUP BY ALL
 """
 
+CONTROL_TOTALS = {"line_count": "count(*)", **{name: f"CAST(sum({name}) AS {TOTAL})" for name in LINE_MEASURES}}
+
 
 def total(measure: str, name: str | None = None) -> Column:
     return F.expr(f"CAST(sum({measure}) AS {TOTAL}) AS {name or measure}")
@@ -32,7 +34,7 @@ def distinct_orders(name: str = "num_orders") -> Column:
 
 def control_totals(lines: DataFrame) -> DataFrame:
     """One row: the number of lines and the sum of each measure, to compare with the books and between runs."""
-    return lines.agg(F.expr("count(*) AS line_count"), *map(total, LINE_MEASURES))
+    return lines.selectExpr(*(f"{sql} AS {name}" for name, sql in CONTROL_TOTALS.items()))
 
 
 def monthly_category(lines: DataFrame) -> DataFrame:

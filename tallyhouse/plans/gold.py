@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.analytics.sales import monthly_category
+from tallyhouse.analytics.sales import CONTROL_TOTALS, control_totals, monthly_category
 from tallyhouse.analytics.star import sales_detail
 from tallyhouse.entities import ENTITIES, ORDER_ITEMS, Entity, Tables
 from tallyhouse.functions.money import TOTAL
 from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.operators.merge import ALTERS_TABLE, MergeRule
 from tallyhouse.plans.silver import SilverLayer, version_property
+from tallyhouse.runtime.metrics import observed
 from tallyhouse.runtime.scratch import staged
 from tallyhouse.sources.version_log import partition_of
 from tallyhouse.sources.versioned import Properties, VersionedTable
@@ -29,6 +30,15 @@ class GoldLayer:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.detail = VersionedTable(spark, f"{path}/{DETAIL_TABLE}")
         self.monthly = VersionedTable(spark, f"{path}/{MONTHLY_TABLE}")
+        self._observed_totals: dict[int, dict] = {}
+
+    def control_totals(self) -> DataFrame:
+        """Those of the latest detail: as observed while this object wrote it, or else from a scan."""
+        totals, seen = control_totals(self.detail.read()), self._observed_totals.get(self.detail.latest.number)
+        if seen is None:
+            return totals
+        known = (F.lit(seen[name]).cast(kind).alias(name) for name, kind in totals.dtypes)
+        return totals.sparkSession.range(1, numPartitions=1).select(*known)
 
     def is_behind(self, silver: SilverLayer) -> bool:
         """Whether the detail lags behind silver, or the summary behind the detail."""
@@ -43,9 +53,10 @@ class GoldLayer:
 
     def publish(self, tables: Tables, versions: Properties | None = None) -> None:
         """Overwrite both tables from any clean star. Without silver's ``versions``, the next refresh is a rebuild."""
-        lines = sales_detail(tables).hint("rebalance", "order_month")
+        lines, totals = observed(sales_detail(tables).hint("rebalance", "order_month"), CONTROL_TOTALS)
         unknown = {version_property(entity): None for entity in ENTITIES}
-        self.detail.overwrite(lines, "order_month", properties=versions or unknown)
+        written = self.detail.overwrite(lines, "order_month", properties=versions or unknown)
+        self._observed_totals = {written.number: totals.get}
         self._rebuild_monthly()
 
     def refresh(self, silver: SilverLayer) -> DataFrame | None:

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.analytics.sales import control_totals
 from tallyhouse.entities import ENTITIES, ORDER_ITEMS, Entity
 from tallyhouse.functions.money import LINE_MEASURES
 from tallyhouse.functions.text import literal
@@ -92,7 +91,7 @@ class Medallion:
         log.info("%s is complete: %d sales lines", batch_id, self.gold.detail.latest.row_count)
 
     def _run_record(self, batch_id: str) -> DataFrame:
-        return control_totals(self.gold.detail.read()).selectExpr(
+        return self.gold.control_totals().selectExpr(
             f"{self.runs.latest.row_count + 1} AS run_no",
             f"{literal(batch_id)} AS batch_id",
             *(f"{table.latest.row_count}L AS silver_{entity.name}" for entity, table in self.silver.tables.items()),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.runtime.metrics import observed
-from tallyhouse.runtime.scratch import materialise, materialise_counted
+from tallyhouse.runtime.scratch import Workspace, materialise, materialise_counted
 from tallyhouse.runtime.session import shuffle_partitions
 
 # The most items that are ever paired with each other in one row.
@@ -49,15 +49,17 @@ def frequent_sets(members: DataFrame, min_baskets: int, min_share: Fraction, til
     contents = lookup(members, paired, "item", "left_semi").groupBy("basket").agg(F.expr("collect_list(item) AS rest"))
     empty_sets = contents.where("size(rest) > 2").selectExpr("slice(rest, 1, 0) AS items", "rest", "1L AS baskets")
     growing = _extend(empty_sets, partners)
-    while True:
-        growing, remaining = materialise_counted(
-            lookup(_extend(growing, partners), found[-1].select("items"), "items", "left_semi"), "growing-sets"
-        )
-        if not remaining:
-            return union_all(found).selectExpr("*", f"baskets / {max(all_baskets, 1)}D AS support")
-        larger = growing.selectExpr("items", "explode(rest) AS item", "baskets")
-        counts = larger.groupBy(F.expr("array_append(items, item) AS items")).agg(F.expr("sum(baskets) AS baskets"))
-        found.append(counts.where(f"baskets >= {threshold}"))
+    with Workspace(members.sparkSession) as current, Workspace(members.sparkSession) as spare:
+        while True:
+            extended = lookup(_extend(growing, partners), found[-1].select("items"), "items", "left_semi")
+            growing, remaining = spare.store_counted(extended, "growing-sets")
+            current.clear()
+            current, spare = spare, current
+            if not remaining:
+                return union_all(found).selectExpr("*", f"baskets / {max(all_baskets, 1)}D AS support")
+            larger = growing.selectExpr("items", "explode(rest) AS item", "baskets")
+            counts = larger.groupBy(F.expr("array_append(items, item) AS items")).agg(F.expr("sum(baskets) AS baskets"))
+            found.append(materialise(counts.where(f"baskets >= {threshold}"), "frequent-sets"))
 
 
 def _extend(sets: DataFrame, partners: DataFrame) -> DataFrame:

@@ -204,6 +204,25 @@ def test_restoring_and_compacting_add_versions_and_lose_nothing(spark, table, ci
     assert table.latest.number == 4 and table.read(2).collect() == [(0,)]
 
 
+def test_a_clustered_compaction_gives_each_file_its_own_range(own_session, tmp_path):
+    own_session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    table = VersionedTable(own_session, tmp_path)
+    table.create(numbers(own_session, range(1000), "old").repartition(5))
+    table.merge(numbers(own_session, range(990, 1010), "new"), "id")
+    assert not table.compact(cluster_by="id").masks
+    files = sorted(sorted(pq.read_table(file)["id"].to_pylist()) for file in table.read().inputFiles())
+    assert len(files) == 4 and [key for file in files for key in file] == list(range(1010))
+
+
+def test_expiry_after_ordinary_merges_frees_the_superseded_rows(spark, datasets, tmp_path):
+    table = CustomerTable(spark, tmp_path)
+    table.seed(read_table(spark, datasets["sf0.01"], "shop_customers"))
+    first_files = data_files(table)
+    table.apply_batches(read_table(spark, datasets["sf0.01"], "customer_changes"))
+    assert table.expire(keep=2) == [] and not first_files & data_files(table)
+    assert all(table.read(number).count() == table.log.get(number).row_count for number in (2, 3))
+
+
 def test_expiry_frees_only_the_folders_that_no_kept_version_needs(spark, table, cities):
     table.overwrite(cities((1, "Rome")))
     table.append(cities((3, "Lima")))

@@ -40,7 +40,7 @@ from tallyhouse.llm.sampling import bounded_sample
 MARKUP_EVIDENCE = {FURNITURE: -10.0, OUTSIDE_ARTICLE: -3.5, UNMARKED: 0.0, NAMED_CONTENT: 1.0, MAIN: 2.0, ARTICLE: 6.0}
 SUREST_LOOKS = 4.0
 CAPACITY_UNITS = 100
-NEWTON_STEPS = 25
+FITTING_STEPS = 25
 
 
 @dataclass(frozen=True)
@@ -64,7 +64,7 @@ class MainTextExtractor:
             return self
         labels, rows = (np.array(column, float) for column in zip(*blocks))
         start = weights = np.array(self.weights)
-        for _ in range(NEWTON_STEPS):
+        for _ in range(FITTING_STEPS):
             scores = sigmoid(rows @ weights)
             slope = rows.T @ (scores - labels) / len(rows) + pull * (weights - start)
             curvature = rows.T @ rows / (4 * len(rows)) + pull * np.eye(len(weights))

@@ -4,6 +4,7 @@ from collections import Counter
 from dataclasses import replace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import UsageError
@@ -65,6 +66,17 @@ def test_the_mix_follows_the_seed_and_not_the_partitioning(spark, mix):
     assert bag(Mix(documents(spark, ROWS), replace(RECIPE, seed=1)).account()) != bag(account)
 
 
+def test_tasks_that_are_run_again_leave_the_mix_as_it_is(spark, mix):
+    @F.udf("string")
+    def fails_at_first(key, text):
+        if key % 40 == 39 and TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+        return text
+
+    docs = documents(spark, ROWS).withColumn("text", fails_at_first("doc_id", "text"))
+    assert bag(Mix(docs, RECIPE).account()) == bag(mix.account())
+
+
 def test_blocks_are_full_and_shards_follow_the_weights(mix):
     blocks, taken = mix.blocks().collect(), Counter({row.doc_id: row.taken for row in mix.account().collect()})
     assert Counter(int(token.split(":")[0]) for block in blocks for token in block.tokens) == taken

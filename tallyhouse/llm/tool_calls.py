@@ -5,6 +5,7 @@ are JSON text) and, in turns of the role "tool", the ``tool_call_id`` that they
 ``{"$result": "<id>"}`` stands for the result of another call.
 
 Everything is a native Spark expression, and nothing gathers a conversation in one task: joins are on call ids.
+Links are worked out on ids alone. A result's text is then shuffled once, a call's at most once, and a turn's never.
 """
 
 from __future__ import annotations
@@ -18,12 +19,16 @@ from tallyhouse.llm.argument_schemas import Schema, violations
 from tallyhouse.llm.columns import let, or_empty
 from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.operators.ordered import OrderedGroups
-from tallyhouse.runtime.scratch import materialise
+from tallyhouse.runtime.scratch import materialise, staged
 
 CALLS = "array<struct<id: string, name: string, arguments: string>>"
 RESULT_REFERENCE = r'\{"\$result":"([^"]*)"\}'
 IN_ORDER = ("turn", "step", "message")
 
+# What results and other calls know a call by, and what tells it from other calls of the same id.
+LINK = "struct(conv_id, id) AS link"
+CALLER = "struct(conv_id, turn, step, id) AS caller"
+
 
 def format_messages(log: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
     """One row per message: conv_id, turn, step, call_id, message (canonical JSON) and problems (empty if none).
@@ -42,17 +47,14 @@ def format_messages(log: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
     log = log.withColumns({name: F.lit(None).cast(kind) for name, kind in optional.items() if name not in log.columns})
     log = log.select("conv_id", "turn", "role", or_empty("text").alias("content"), *optional)
     calls = _ordered_calls(log)
-    results = log.where("role = 'tool'").selectExpr("*", "struct(conv_id, tool_call_id AS id) AS link")
-
-    first_calls = calls.where("id IS NOT NULL").groupBy("link")
-    first_calls = first_calls.agg(F.expr("min(struct(turn, result_step, name)) AS call"), F.expr("count(*) AS n_calls"))
-    answers = results.where("tool_call_id IS NOT NULL").groupBy("link").agg(F.expr("count(*) AS n_results"))
-    links = first_calls.join(answers.hint("shuffle_hash"), "link", "left")
-    links = materialise(links, "tool-links").hint("shuffle_hash")
+    results = log.where("role = 'tool'").selectExpr("struct(conv_id, tool_call_id AS id) AS link", "turn", "content")
+    with staged(calls.drop("arguments", "value"), "tool-calls") as outline:
+        links = materialise(_links(outline, results), "tool-links").hint("shuffle_hash")
+        faults = materialise(_link_faults(outline, links), "tool-faults")
 
     spoken = log.where("NOT role <=> 'tool' AND (content != '' OR nvl(size(tool_calls), 0) < 1)")
     texts = _messages(spoken, F.col("turn"), F.lit(0), F.lit(None), _json("content", "role"), _problems({}))
-    return union_all([texts, _call_messages(calls, links, tools), _result_messages(results, links)])
+    return union_all([texts, _call_messages(calls, faults, tools), _result_messages(results, links)])
 
 
 def transcripts(messages: DataFrame, messages_per_part: int = 4096) -> DataFrame:
@@ -85,7 +87,7 @@ def _ordered_calls(log: DataFrame) -> DataFrame:
         return let(_waves(calls), lambda waves: _placed(calls, waves))
 
     ordered = let(F.transform("tool_calls", parsed), in_order)
-    return log.select("conv_id", "turn", F.inline(ordered)).selectExpr("*", "struct(conv_id, id) AS link")
+    return log.select("conv_id", "turn", F.inline(ordered))
 
 
 def _waves(calls: Column) -> Column:
@@ -117,12 +119,27 @@ def _placed(calls: Column, waves: Column) -> Column:
     return F.transform(calls, place)
 
 
-def _call_messages(calls: DataFrame, links: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
-    calls = calls.selectExpr("*", "struct(conv_id, turn, step, id) AS caller")
-    needs = calls.selectExpr("caller", "explode(transform(needs, need -> struct(conv_id, need AS id))) AS link")
+def _links(calls: DataFrame, results: DataFrame) -> DataFrame:
+    """Per call id of a conversation: its first ``call``, ``n_calls``, and ``n_results``, which is null for none."""
+    named = calls.where("id IS NOT NULL").groupBy(F.expr(LINK))
+    first_calls = named.agg(F.expr("min(struct(turn, result_step, name)) AS call"), F.expr("count(*) AS n_calls"))
+    answers = results.where("link.id IS NOT NULL").groupBy("link").agg(F.expr("count(*) AS n_results"))
+    return first_calls.join(answers.hint("shuffle_hash"), "link", "left")
+
+
+def _link_faults(calls: DataFrame, links: DataFrame) -> DataFrame:
+    """Only the calls whose id is repeated or unanswered, or that need a result which no earlier turn asked for."""
+    faulty_links = links.where("n_calls > 1 OR n_results IS NULL")
+    by_own_id = lookup(calls.selectExpr(CALLER, LINK), faulty_links, "link").selectExpr(
+        "caller", "n_calls > 1 AS is_duplicate", "n_results IS NULL AS is_unanswered"
+    )
+    needs = calls.selectExpr(CALLER, "explode(transform(needs, need -> struct(conv_id, need AS id))) AS link")
     unmet = lookup(needs, links, "link", "left").where("NOT nvl(call.turn < caller.turn, false)")
-    unmet = unmet.selectExpr("caller", "true AS is_unmet").distinct()
+    faults = union_all([by_own_id, unmet.selectExpr("caller", "true AS is_unmet")], fill_missing=True)
+    return faults.groupBy("caller").agg(*(F.bool_or(flag).alias(flag) for flag in faults.columns[1:]))
+
 
+def _call_messages(calls: DataFrame, faults: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
     value, name = F.col("value"), F.col("name")
     invalid = F.when(value.isNull(), F.array(F.lit("malformed_arguments")))
     for tool, schema in tools.items():
@@ -131,11 +148,11 @@ def _call_messages(calls: DataFrame, links: DataFrame, tools: Mapping[str, Schem
     message = _json(F.lit("assistant").alias("role"), F.array(F.struct(arguments, "id", "name")).alias("tool_calls"))
     checked = calls.withColumns({"message": message, "invalid": invalid.otherwise(F.array(F.lit("unknown_tool")))})
 
-    linked = lookup(lookup(checked, links, "link", "left"), unmet, "caller", "left")
+    linked = lookup(checked.selectExpr("*", CALLER), faults, "caller", "left")
     conditions = {
         "missing_id": "id IS NULL",
-        "duplicate_id": "n_calls > 1",
-        "unanswered": "n_results IS NULL",
+        "duplicate_id": "is_duplicate",
+        "unanswered": "id IS NULL OR is_unanswered",
         "cycle": "in_cycle",
         "unmet_dependency": "is_unmet",
     }
@@ -148,7 +165,9 @@ def _result_messages(results: DataFrame, links: DataFrame) -> DataFrame:
     message = _json(F.coalesce(as_json, "content").alias("content"), "call.name", "role", "tool_call_id")
     problems = _problems({"orphan_result": "call IS NULL", "duplicate_result": "n_results > 1"})
     turn, step = F.expr("IF(call IS NULL, turn, call.turn)"), F.expr("nvl(call.result_step, 0)")
-    return _messages(lookup(results, links, "link", "left"), turn, step, F.col("tool_call_id"), message, problems)
+    linked = lookup(results, links, "link", "left")
+    linked = linked.selectExpr("*", "link.conv_id", "'tool' AS role", "link.id AS tool_call_id")
+    return _messages(linked, turn, step, F.col("tool_call_id"), message, problems)
 
 
 def _messages(

@@ -13,7 +13,7 @@ from tallyhouse.llm.argument_schemas import violations
 from tallyhouse.llm.corpus import SCHEMAS
 from tallyhouse.llm.tool_calls import CALLS, IN_ORDER, format_messages, transcripts
 from tests.llm.corpora import ODD_TEXTS, with_clashing_columns
-from tests.support import bag, executed_plan, frame
+from tests.support import as_if_large, bag, executed_plan, frame
 
 LOG = f"{SCHEMAS['conversations']}, tool_calls {CALLS}, tool_call_id string"
 TOOLS = {"any": {}, "add": {"type": "object", "required": ["a"], "properties": {"a": {"type": "integer"}}}}
@@ -91,6 +91,17 @@ def test_each_problem_is_named_and_no_row_is_lost(spark):
     )
 
 
+def test_calls_of_one_id_keep_their_own_problems_when_every_join_is_shuffled(own_session):
+    log = [
+        calls(1, 5, ("base", "any", "{}")),
+        result(1, 5, "base"),
+        *(calls(1, turn, ("same", "any", needing("base"))) for turn in range(600) if turn != 5),
+    ]
+    messages = format_messages(frame(as_if_large(own_session), LOG, log), TOOLS)
+    found = messages.where("call_id = 'same'").selectExpr("turn < 5", "array_join(problems, ' ')")
+    assert bag(found) == {(True, "duplicate_id unanswered unmet_dependency"): 5, (False, "duplicate_id unanswered"): 594}
+
+
 def test_calls_come_in_the_waves_of_a_topological_sort(spark):
     chance, log, expected = Random(9), [], []
     for turn in range(60):

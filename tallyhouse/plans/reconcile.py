@@ -56,16 +56,16 @@ def _entity_figures(entity: Entity, bronze: Tables, silver: Tables, rejects: Tab
     name, key = entity.name, entity.key
     row_counts = ", ".join(f"string(nvl(sum({layer}), 0))" for layer in ("in_bronze", "in_silver", "in_rejects"))
     keys_found = f"count_if({key} IS NOT NULL AND in_silver + in_rejects > 0)"
+    required = [column for column in entity.columns if f"missing_{column}" in entity.rules]
     yield _measure(
-        key_whereabouts(bronze[entity], silver[entity], rejects[entity], key),
+        key_whereabouts(bronze[entity], silver[entity], rejects[entity], key, required),
         [
             Figure(name, "row_counts", f"concat_ws(' / ', {row_counts})", NOTHING_EXPECTED),
             Figure(name, "key_accounting", keys_found, f"count_if({key} IS NOT NULL AND in_bronze > 0)"),
             Figure(name, "duplicate_keys", "nvl(sum(in_silver), 0) - count_if(in_silver > 0)", "0"),
+            *(Figure(name, f"null_{column}", f"nvl(sum(null_{column}), 0)", "0") for column in required),
         ],
     )
-    required = [column for column in entity.columns if f"missing_{column}" in entity.rules]
-    yield _measure(silver[entity], [Figure(name, f"null_{c}", f"count_if({c} IS NULL)", "0") for c in required])
     for parent in entity.parents:
         orphans = key_counts(silver[entity], parent.key).join(silver[parent], parent.key, "left_anti")
         check_name = f"without_{parent.key.removesuffix('_id')}"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,12 +64,20 @@ def root_causes(screening: Screening) -> DataFrame:
     )
 
 
-def key_whereabouts(bronze: DataFrame, silver: DataFrame, rejects: DataFrame, key: str) -> DataFrame:
-    """Per ``key``, null included, its number of rows ``in_bronze``, ``in_silver`` and ``in_rejects``."""
-    layers = {"in_bronze": bronze, "in_silver": silver, "in_rejects": rejects}
-    tagged = union_all(rows.selectExpr(key, f"{number} AS layer") for number, rows in enumerate(layers.values()))
-    counts = (F.expr(f"count_if(layer = {number}) AS {name}") for number, name in enumerate(layers))
-    return tagged.groupBy(key).agg(*counts)
+def key_whereabouts(
+    bronze: DataFrame, silver: DataFrame, rejects: DataFrame, key: str, required: Sequence[str] = ()
+) -> DataFrame:
+    """Per ``key``, null included, its number of rows ``in_bronze``, ``in_silver`` and ``in_rejects``.
+
+    For each ``required`` column, ``null_<column>`` counts the silver rows that lack it, in the same pass.
+    """
+    layers = [
+        bronze.selectExpr(key, "true AS in_bronze"),
+        silver.selectExpr(key, "true AS in_silver", *(f"{column} IS NULL AS null_{column}" for column in required)),
+        rejects.selectExpr(key, "true AS in_rejects"),
+    ]
+    flagged = union_all(layers, fill_missing=True)
+    return flagged.groupBy(key).agg(*(F.count_if(flag).alias(flag) for flag in flagged.columns[1:]))
 
 
 def key_accounting(bronze: DataFrame, silver: DataFrame, rejects: DataFrame, key: str) -> DataFrame:

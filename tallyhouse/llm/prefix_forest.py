@@ -4,6 +4,9 @@ Each tree gives every vector a long string of hyperplane bits and keeps the stri
 is a contiguous range. A search descends to the longest prefix that any tree shares with the query, and then ascends
 in all trees together, one bit at a time. It stops by the rule of Aumüller et al. (2019): as soon as a vector nearer
 than those found would have been met with the wanted probability. At the roots, the search is exhaustive.
+
+The hyperplanes pass through the shard's median. Learned embeddings tend to share a large offset, and would all lie on
+one side of a plane through zero.
 """
 
 from __future__ import annotations
@@ -22,8 +25,9 @@ class PrefixForest:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, trees: int, seed: int) -> None:
         self._ids, self._vectors, self._trees = ids, vectors, trees
         self._planes = np.random.default_rng(seed).standard_normal((vectors.shape[1], trees * HASH_BITS), np.float32)
+        self._centre = np.median(vectors.astype(np.float64), axis=0, overwrite_input=True)
         steps = [vectors[start : start + ROWS_PER_STEP] for start in range(0, len(vectors), ROWS_PER_STEP)]
-        norms = np.concatenate([distances(step, 0.0) for step in steps])
+        norms = np.concatenate([distances(step, self._centre) for step in steps])
         self._norm_range = norms.min(), norms.max()
         keys = np.concatenate([self._hash(step) for step in steps]).ravel()
         order = np.argsort(keys)
@@ -50,7 +54,9 @@ class PrefixForest:
         return ids, lengths
 
     def _hash(self, vectors: np.ndarray) -> np.ndarray:
-        directions = (vectors / np.abs(vectors).max(axis=1, keepdims=True)).astype(np.float32)
+        centred = vectors - self._centre
+        scales = np.abs(centred).max(axis=1, keepdims=True, initial=np.finfo(np.float64).tiny)
+        directions = (centred / scales).astype(np.float32)
         strings = np.zeros((len(vectors), self._trees, 8), np.uint8)
         strings[:, :, : HASH_BITS // 8] = np.packbits(directions @ self._planes > 0).reshape(*strings.shape[:2], -1)
         return strings.view("<u8")[:, :, 0] | np.arange(self._trees, dtype=np.uint64) << np.uint64(HASH_BITS)
@@ -62,8 +68,11 @@ class PrefixForest:
 
     def _bit_agreement(self, query: np.ndarray, radius: float) -> float:
         """The least chance that a vector of this shard within ``radius`` shares a bit: by the widest possible angle."""
-        own = distances(query[None], 0.0)[0]
+        own = distances(query[None], self._centre)[0]
         other = np.clip(np.sqrt(max(own**2 - radius**2, 0.0)), *self._norm_range)
+        if own * other == 0:
+            # The centre itself has no direction, so only an exact copy is sure to share its bits.
+            return float(radius == 0)
         return 1 - np.arccos(np.clip((own**2 + other**2 - radius**2) / (2 * own * other), -1, 1)) / np.pi
 
 

@@ -39,9 +39,10 @@ def test_shards_and_query_blocks_lose_nothing_even_if_a_third_of_the_vectors_are
     assert found.total() == 3200 and len(pairs & true_pairs) >= 0.95 * 3200
 
 
-def test_on_clustered_vectors_a_search_looks_at_few_of_them(monkeypatch):
+@pytest.mark.parametrize("offset", [0, 50])
+def test_on_clustered_vectors_a_search_looks_at_few_of_them_wherever_they_lie(monkeypatch, offset):
     random, looked_at = np.random.default_rng(1), []
-    points = random.normal(size=(400, 32)).repeat(25, axis=0) + 0.1 * random.normal(size=(10_000, 32))
+    points = random.normal(size=(400, 32)).repeat(25, axis=0) + 0.1 * random.normal(size=(10_000, 32)) + offset
     forest, distances = prefix_forest.PrefixForest(np.arange(10_000), points, trees=32, seed=0), prefix_forest.distances
 
     def counted_distances(rows, query):
@@ -54,6 +55,15 @@ def test_on_clustered_vectors_a_search_looks_at_few_of_them(monkeypatch):
     assert sum(looked_at) < 20 * 100
 
 
+@pytest.mark.filterwarnings("error")
+def test_a_vector_at_the_very_centre_finds_and_is_found():
+    points = np.array([[x, y] for x in range(1, 6) for y in range(1, 6)], np.float32)
+    forest = prefix_forest.PrefixForest(np.arange(25), points, trees=64, seed=0)
+    centre_and_around = [12, 7, 11, 13, 17]
+    found = [key for own in centre_and_around for key in forest.nearest(own, points[own], 10, 0.95)[0]]
+    assert found == [key for _, _, key, _ in brute_force(points, centre_and_around)]
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0, 0], [1, None], [1, math.nan], [1, -math.inf]]
     rows = [(0, [1, 1]), (3, [1, 2]), *[(2, [2, 1])] * 2, (4, [1, 5]), (4, [1, 4]), (5, [1, 1, 1]), (None, [1, 1])]

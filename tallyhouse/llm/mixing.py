@@ -16,12 +16,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import UsageError
 from tallyhouse.functions.text import quoted
 from tallyhouse.llm.columns import WORD, let, matches
+from tallyhouse.llm.shard_draws import draw_slots
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import OrderedGroups
 from tallyhouse.runtime.scratch import materialise
@@ -78,7 +79,7 @@ class Mix:
         measured = materialise(measured, "mix-sizes")
         sources = _source_table(measured, recipe)
         self._sources = F.broadcast(docs.sparkSession.createDataFrame(sources))
-        self._draws = _shard_draws(docs.sparkSession, sources["quota"].to_numpy(), recipe)
+        self._draws = draw_slots(docs.sparkSession, sources["quota"].to_numpy(), recipe.shard_blocks, recipe.seed)
         numbered = lookup(measured, self._sources.select("source", "source_no"), "source", match_nulls=True)
         numbered = numbered.drop("source").withColumn("lot", F.xxhash64("key.doc_id", F.lit(recipe.seed)))
         in_order = OrderedGroups.of(numbered, ["source_no"], ["lot", "key", "row_id"])
@@ -90,8 +91,7 @@ class Mix:
         Only a source's last block and its last slot may be short; thus it gives its target to the nearest token.
         """
         length = self._recipe.block_tokens
-        drawn = self._draws.join(self._sources, "source_no").where("drawn - count < quota")
-        slots = drawn.selectExpr("*", "explode(sequence(drawn - count, least(drawn, quota) - 1)) AS draw")
+        slots = self._draws.join(self._sources, "source_no")
         slots = slots.selectExpr("*", "draw div blocks AS pass", "draw % blocks AS index")
         index, full_blocks = F.col("index"), F.expr(f"source_size div {length}")
         key = F.xxhash64("source", "pass", F.lit(self._recipe.seed))
@@ -193,25 +193,3 @@ def _source_table(measured: DataFrame, recipe: MixRecipe) -> pa.Table:
             "quota": passes * blocks - (-rest // recipe.block_tokens),
         }
     )
-
-
-def _shard_draws(spark: SparkSession, quotas: np.ndarray, recipe: MixRecipe) -> DataFrame:
-    """(shard, source_no, count, drawn): each shard's multinomial counts, and their running total per source.
-
-    Chance must not move the totals. So the last shard asks for every source's whole quota, and ``Mix.slots`` stops
-    each source where its quota is met.
-    """
-    total, size, seed = int(quotas.sum()), recipe.shard_blocks, recipe.seed
-    shards = -(-total // size)
-
-    def draw(numbers: pa.Array) -> pa.Array:
-        drawn = []
-        for shard in numbers.to_pylist():
-            is_last = shard == shards - 1
-            counts = quotas if is_last else np.random.default_rng([seed, shard]).multinomial(size, quotas / total)
-            drawn.append([(source, counts[source]) for source in np.flatnonzero(counts)])
-        return pa.array(drawn, pa.list_(pa.struct([("source_no", pa.int32()), ("count", pa.int64())])))
-
-    counts = F.arrow_udf(draw, "array<struct<source_no: int, count: bigint>>")("id")
-    draws = spark.range(shards).select(F.col("id").alias("shard"), F.inline(counts))
-    return OrderedGroups.of(draws, ["source_no"], ["shard"]).with_running_sum("drawn", "count").rows

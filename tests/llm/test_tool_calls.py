@@ -99,7 +99,8 @@ def test_calls_of_one_id_keep_their_own_problems_when_every_join_is_shuffled(own
     ]
     messages = format_messages(frame(as_if_large(own_session), LOG, log), TOOLS)
     found = messages.where("call_id = 'same'").selectExpr("turn < 5", "array_join(problems, ' ')")
-    assert bag(found) == {(True, "duplicate_id unanswered unmet_dependency"): 5, (False, "duplicate_id unanswered"): 594}
+    of_all = "duplicate_id unanswered"
+    assert bag(found) == {(True, f"{of_all} unmet_dependency"): 5, (False, of_all): 594}
 
 
 def test_calls_come_in_the_waves_of_a_topological_sort(spark):

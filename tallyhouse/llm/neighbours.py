@@ -35,7 +35,7 @@ Index = Callable[[np.ndarray, np.ndarray], Callable[[int, np.ndarray, int], tupl
 class ForestSearch:
     """Each true neighbour is found with probability ``recall`` at least, whatever the data and its size.
 
-    A task holds about ``shard_rows`` vectors, as many queries, and 12 bytes per vector and tree.
+    A task holds about ``shard_rows`` vectors with their directions, as many queries, and 12 bytes per vector and tree.
     """
 
     trees: int = 64

@@ -2,21 +2,26 @@
 
 Each tree gives every vector a long string of hyperplane bits and keeps the strings in a sorted array, where a prefix
 is a contiguous range. A search descends to the longest prefix that any tree shares with the query, and then ascends
-in all trees together, one bit at a time. It stops by the rule of Aumüller et al. (2019): as soon as a vector nearer
+in all trees together, to the next longest. It stops by the rule of Aumüller et al. (2019): as soon as a vector nearer
 than those found would have been met with the wanted probability. At the roots, the search is exhaustive.
 
 The hyperplanes pass through the shard's median. Learned embeddings tend to share a large offset, and would all lie on
 one side of a plane through zero.
+
+Most vectors that a search meets are too far to matter. One product in single precision rules those out, with a margin
+for its rounding, and only the rest are measured in double precision. That changes no answer.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 from tallyhouse.llm.arrays import ranges
 
 HASH_BITS = 48
-ROWS_PER_STEP = 2048
+ROWS_PER_STEP = 1024
 
 
 class PrefixForest:
@@ -26,49 +31,67 @@ class PrefixForest:
         self._ids, self._vectors, self._trees = ids, vectors, trees
         self._planes = np.random.default_rng(seed).standard_normal((vectors.shape[1], trees * HASH_BITS), np.float32)
         self._centre = np.median(vectors.astype(np.float64), axis=0, overwrite_input=True)
-        steps = [vectors[start : start + ROWS_PER_STEP] for start in range(0, len(vectors), ROWS_PER_STEP)]
-        norms = np.concatenate([distances(step, self._centre) for step in steps])
-        self._norm_range = norms.min(), norms.max()
-        keys = np.concatenate([self._hash(step) for step in steps]).ravel()
+        norms, directions = zip(*(self._polar(vectors[step]) for step in _steps(len(vectors))))
+        self._norms, self._directions = np.concatenate(norms), np.concatenate(directions)
+        self._norm_range = self._norms.min(), self._norms.max()
+        keys = np.concatenate([self._hash(step) for step in directions]).ravel()
         order = np.argsort(keys)
         self._keys, self._rows = keys[order], (order // trees).astype(np.int32)
 
     def nearest(self, own_id: int, query: np.ndarray, count: int, recall: float) -> tuple[np.ndarray, np.ndarray]:
         """The ids and distances of the nearest vectors found, leaving out ``own_id``."""
-        keys = self._hash(query[None])[0]
+        (norm,), (direction,) = self._polar(query[None])
+        ids, lengths, radius, agreement = self._ids[:0], np.empty(0), np.inf, 0.0
+        for depth, met in self._ascend(direction, unseen=self._ids != own_id):
+            if (near := self._maybe_within(met, norm, direction, radius)).size:
+                candidates = np.concatenate([lengths, distances(self._vectors[near], query)])
+                ids, lengths = closest(np.concatenate([ids, self._ids[near]]), candidates, count)
+                if len(ids) == count:
+                    radius, agreement = lengths[-1], self._bit_agreement(norm, lengths[-1])
+            if (1 - agreement**depth) ** self._trees < 1 - recall:
+                break
+        return ids, lengths
+
+    def _ascend(self, direction: np.ndarray, unseen: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Ever shorter prefix lengths down to 0, each with the unseen rows that match so far in any tree."""
+        keys = self._hash(direction[None])[0]
         low = high = self._keys.searchsorted(keys)
-        seen = self._ids == own_id
-        ids, lengths = self._ids[:0], np.empty(0)
-        for depth in range(self._longest_prefix(keys, low), -1, -1):
+        depth = self._longest_prefix(keys, low, high)
+        while depth >= 0:
             free_bits = np.uint64((1 << (HASH_BITS - depth)) - 1)
             wider = self._keys.searchsorted(keys & ~free_bits), self._keys.searchsorted(keys | free_bits, "right")
-            met = self._rows[np.concatenate([ranges(wider[0], low), ranges(high, wider[1])])]
+            places = ranges(np.concatenate([wider[0], high]), np.concatenate([low, wider[1]]))
             low, high = wider
-            if (met := met[~seen[met]]).size:
-                new = np.flatnonzero(np.bincount(met))
-                seen[new] = True
-                candidates = np.concatenate([lengths, distances(self._vectors[new], query)])
-                ids, lengths = closest(np.concatenate([ids, self._ids[new]]), candidates, count)
-            if len(ids) == count and (1 - self._bit_agreement(query, lengths[-1]) ** depth) ** self._trees < 1 - recall:
-                break
-        return ids, lengths
-
-    def _hash(self, vectors: np.ndarray) -> np.ndarray:
-        centred = vectors - self._centre
-        scales = np.abs(centred).max(axis=1, keepdims=True, initial=np.finfo(np.float64).tiny)
-        directions = (centred / scales).astype(np.float32)
-        strings = np.zeros((len(vectors), self._trees, 8), np.uint8)
+            unseen_before = unseen.copy()
+            unseen.put(self._rows.take(places), False)
+            depth = min(self._longest_prefix(keys, low, high), depth - 1)
+            yield depth + 1, np.flatnonzero(unseen != unseen_before)
+
+    def _maybe_within(self, rows: np.ndarray, norm: float, direction: np.ndarray, radius: float) -> np.ndarray:
+        """The rows but for those that the law of cosines puts beyond ``radius``, whatever its rounding errors."""
+        norms, cosines = self._norms.take(rows), np.empty(len(rows), np.float32)
+        for step in _steps(len(rows)):
+            cosines[step] = self._directions.take(rows[step], axis=0) @ direction
+        rounding = (len(direction) + 4) * float(np.finfo(np.float32).eps)
+        return rows[~((norms**2 + norm**2) * (1 - rounding) - 2 * norm * norms * cosines > radius**2)]
+
+    def _polar(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each vector's distance from the centre, and its direction from there in single precision."""
+        norms = distances(vectors, self._centre)
+        return norms, ((vectors - self._centre) / np.where(norms > 0, norms, 1)[:, None]).astype(np.float32)
+
+    def _hash(self, directions: np.ndarray) -> np.ndarray:
+        strings = np.zeros((len(directions), self._trees, 8), np.uint8)
         strings[:, :, : HASH_BITS // 8] = np.packbits(directions @ self._planes > 0).reshape(*strings.shape[:2], -1)
         return strings.view("<u8")[:, :, 0] | np.arange(self._trees, dtype=np.uint64) << np.uint64(HASH_BITS)
 
-    def _longest_prefix(self, keys: np.ndarray, places: np.ndarray) -> int:
-        """In a sorted array, the longest match lies next to where the key would be inserted."""
-        differences = self._keys.take([places - 1, places], mode="clip") ^ keys
+    def _longest_prefix(self, keys: np.ndarray, low: np.ndarray, high: np.ndarray) -> int:
+        """The longest match outside each tree's range. In a sorted array, it lies right next to that range."""
+        differences = self._keys.take([low - 1, high], mode="wrap") ^ keys
         return max(HASH_BITS - int(differences.min()).bit_length(), 0)
 
-    def _bit_agreement(self, query: np.ndarray, radius: float) -> float:
-        """The least chance that a vector of this shard within ``radius`` shares a bit: by the widest possible angle."""
-        own = distances(query[None], self._centre)[0]
+    def _bit_agreement(self, own: float, radius: float) -> float:
+        """The least chance that a vector within ``radius`` of a query of norm ``own`` shares a bit with it."""
         other = np.clip(np.sqrt(max(own**2 - radius**2, 0.0)), *self._norm_range)
         if own * other == 0:
             # The centre itself has no direction, so only an exact copy is sure to share its bits.
@@ -76,6 +99,11 @@ class PrefixForest:
         return 1 - np.arccos(np.clip((own**2 + other**2 - radius**2) / (2 * own * other), -1, 1)) / np.pi
 
 
+def _steps(count: int) -> Iterator[slice]:
+    """Slices that cover ``count`` rows, each few enough to stay in the processor's cache."""
+    return (slice(start, start + ROWS_PER_STEP) for start in range(0, count, ROWS_PER_STEP))
+
+
 def distances(vectors: np.ndarray, query: np.ndarray | float) -> np.ndarray:
     """Euclidean distances in double precision."""
     differences = np.subtract(vectors, query, dtype=np.float64)

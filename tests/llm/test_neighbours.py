@@ -39,22 +39,38 @@ def test_shards_and_query_blocks_lose_nothing_even_if_a_third_of_the_vectors_are
     assert found.total() == 3200 and len(pairs & true_pairs) >= 0.95 * 3200
 
 
-@pytest.mark.parametrize("offset", [0, 50])
-def test_on_clustered_vectors_a_search_looks_at_few_of_them_wherever_they_lie(monkeypatch, offset):
-    random, looked_at = np.random.default_rng(1), []
-    points = random.normal(size=(400, 32)).repeat(25, axis=0) + 0.1 * random.normal(size=(10_000, 32)) + offset
-    forest, distances = prefix_forest.PrefixForest(np.arange(10_000), points, trees=32, seed=0), prefix_forest.distances
+@pytest.fixture
+def looked_at(monkeypatch):
+    """The numbers of rows that searches meet, level by level."""
+    counts, screen = [], prefix_forest.PrefixForest._maybe_within
+
+    def counted_screen(forest, rows, *query):
+        counts.append(len(rows))
+        return screen(forest, rows, *query)
+
+    monkeypatch.setattr(prefix_forest.PrefixForest, "_maybe_within", counted_screen)
+    return counts
 
-    def counted_distances(rows, query):
-        looked_at.append(len(rows))
-        return distances(rows, query)
 
-    monkeypatch.setattr(prefix_forest, "distances", counted_distances)
+@pytest.mark.parametrize("offset", [0, 50])
+def test_on_clustered_vectors_a_search_looks_at_few_of_them_wherever_they_lie(looked_at, offset):
+    random = np.random.default_rng(1)
+    points = random.normal(size=(400, 32)).repeat(25, axis=0) + 0.1 * random.normal(size=(10_000, 32)) + offset
+    forest = prefix_forest.PrefixForest(np.arange(10_000), points, trees=32, seed=0)
     found = {(own, key) for own in range(0, 10_000, 500) for key in forest.nearest(own, points[own], 10, 0.95)[0]}
     assert len(found & {(own, key) for own, _, key, _ in brute_force(points, range(0, 10_000, 500))}) >= 185
     assert sum(looked_at) < 20 * 100
 
 
+def test_distances_too_close_for_single_precision_are_still_told_apart():
+    random = np.random.default_rng(2)
+    points = 1000 * random.normal(size=(5, 24)).repeat(100, axis=0) + 1e-6 * random.normal(size=(500, 24))
+    points += random.normal(size=(500, 24)) * (np.arange(500) % 50 == 0)[:, None] * 300
+    forest = prefix_forest.PrefixForest(np.arange(500), points, trees=4, seed=0)
+    found = [key for own in range(0, 500, 25) for key in forest.nearest(own, points[own], 10, recall=1)[0]]
+    assert found == [key for _, _, key, _ in brute_force(points, range(0, 500, 25))]
+
+
 @pytest.mark.filterwarnings("error")
 def test_a_vector_at_the_very_centre_finds_and_is_found():
     points = np.array([[x, y] for x in range(1, 6) for y in range(1, 6)], np.float32)

@@ -3,6 +3,9 @@
 Vectors are dealt into shards by a hash of their row, so copies and dense clusters do not pile up in one task. Every
 shard is indexed and asked by the queries, a bounded block of them at a time, and the answers are merged.
 
+Shards are asked in growing waves, and a query takes along the distance of the last neighbour that it has so far. Later
+shards thus search less and mostly have nothing to say: a query's answers grow with the logarithm of the shards.
+
 Both tables have (vec_id, embedding); other columns are ignored. Rows take no part if their id or vector is null, or
 the vector is empty, zero, or has a null or non-finite component. Vectors meet only those of their own length. A query
 never finds its own id. An id that occurs with several vectors counts once, by the nearest. Ties go to the smaller id.
@@ -11,24 +14,32 @@ Without queries or candidates the result is empty.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
+from pyspark.sql.types import StructType
 
 from tallyhouse.errors import UsageError
 from tallyhouse.llm.prefix_forest import PrefixForest, closest, distances
-from tallyhouse.runtime.scratch import Workspace, scratch_folder
+from tallyhouse.operators.joins import lookup
+from tallyhouse.runtime.files import without_wildcards
+from tallyhouse.runtime.scratch import Workspace
+from tallyhouse.sources.schemas import no_rows
 
 ANSWERS = "query_id bigint, vec_id bigint, score double"
 RESULT = "query_id bigint, rank int, vec_id bigint, score double"
 
-# Given a shard's ids and vectors, an index answers (query id, query vector, count) with ids and distances.
-Index = Callable[[np.ndarray, np.ndarray], Callable[[int, np.ndarray, int], tuple[np.ndarray, np.ndarray]]]
+# The first wave has this many shards, and each further one multiplies the number of those asked by as much.
+WAVE_GROWTH = 8
+
+# Given a shard's ids and vectors, an index answers (query id, query vector, count, radius=) with ids and distances.
+Index = Callable[[np.ndarray, np.ndarray], Callable[..., tuple[np.ndarray, np.ndarray]]]
 
 
 @dataclass(frozen=True)
@@ -65,7 +76,10 @@ def exact_neighbours(
     """The same by brute force."""
 
     def index(ids: np.ndarray, shard: np.ndarray) -> Callable:
-        return lambda own, query, wanted: closest(ids[ids != own], distances(shard, query)[ids != own], wanted)
+        def nearest(own: int, query: np.ndarray, wanted: int, radius: float) -> tuple[np.ndarray, np.ndarray]:
+            return closest(ids[ids != own], distances(shard, query)[ids != own], wanted, radius)
+
+        return nearest
 
     return _search(vectors, queries, count, shard_rows, index)
 
@@ -83,24 +97,50 @@ def _usable(rows: DataFrame) -> DataFrame:
 
 
 def _search(vectors: DataFrame, queries: DataFrame, count: int, shard_rows: int, index: Index) -> DataFrame:
-    """One job per block of queries, so that the copies of queries on disk never outgrow the vectors."""
+    """No job has more pairs of a shard and a query block than there are shards, which bounds the copies on disk."""
     if count < 1:
         raise UsageError("ask for at least one neighbour")
     spark, vectors = vectors.sparkSession, _usable(vectors)
     shards = max(-(-vectors.count() // shard_rows), 1)
     dealt = vectors.selectExpr("*", f"pmod(xxhash64(vec_id, embedding), {shards}) AS shard")
-    folder = scratch_folder(spark, "neighbours")
+    best = no_rows(spark, StructType.fromDDL(RESULT))
+    current, spare = Workspace.until_exit(spark), Workspace.until_exit(spark)
     with Workspace(spark) as work:
         queries, query_count = work.store_counted(_usable(queries).distinct(), "queries")
         dealt = work.store(dealt.distinct(), "shards")
-        blocks = max(-(-query_count // shard_rows), 1)
-        for block in range(blocks):
-            asked = queries.where(f"pmod(xxhash64(vec_id), {blocks}) = {block}")
-            asked = asked.selectExpr("*", f"explode(sequence(0L, {shards - 1})) AS shard")
-            meetings = dealt.groupBy("length", "shard").cogroup(asked.groupBy("length", "shard"))
-            found = meetings.applyInArrow(lambda shard, asking: _answer(shard, asking, count, index), ANSWERS)
-            _ranked(found, count).write.mode("append").parquet(folder)
-    return spark.read.schema(RESULT).parquet(folder)
+        blocks = range(max(-(-query_count // shard_rows), 1))
+        queries = queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), len(blocks)))
+        for wave in _waves(shards):
+            folder, blocks_per_job = spare.folder("neighbours"), shards // len(wave)
+            for start in blocks[::blocks_per_job]:
+                asking = blocks[start : start + blocks_per_job]
+                so_far = best.where(F.pmod(F.xxhash64("query_id"), len(blocks)).between(asking[0], asking[-1]))
+                radii = so_far.where(f"rank = {count}").selectExpr("query_id AS vec_id", "score AS radius")
+                meetings = _meetings(dealt, wave, lookup(queries, radii, "vec_id", "left"), asking)
+                found = meetings.applyInArrow(lambda shard, block: _answer(shard, block, count, index), ANSWERS)
+                _ranked(found.unionByName(so_far.drop("rank")), count).write.mode("append").parquet(folder)
+            best = spark.read.schema(RESULT).parquet(without_wildcards(folder))
+            current.clear()
+            current, spare = spare, current
+    return best
+
+
+def _waves(shards: int) -> Iterator[range]:
+    start, stop = 0, WAVE_GROWTH
+    while start < shards:
+        yield range(start, min(stop, shards))
+        start, stop = stop, stop * WAVE_GROWTH
+
+
+def _meetings(vectors: DataFrame, shards: range, queries: DataFrame, blocks: range) -> PandasCogroupedOps:
+    """Each of some shards of vectors beside each of some blocks of queries."""
+
+    def seated(rows: DataFrame, own: str, chosen: range, other: str, visited: range) -> GroupedData:
+        copies = F.explode(F.sequence(F.lit(visited[0]), F.lit(visited[-1])).cast("array<bigint>"))
+        rows = rows.where(F.col(own).between(chosen[0], chosen[-1])).withColumn(other, copies)
+        return rows.groupBy("length", "shard", "block")
+
+    return seated(vectors, "shard", shards, "block", blocks).cogroup(seated(queries, "block", blocks, "shard", shards))
 
 
 def _answer(shard: pa.Table, queries: pa.Table, count: int, index: Index) -> pa.Table:
@@ -111,8 +151,8 @@ def _answer(shard: pa.Table, queries: pa.Table, count: int, index: Index) -> pa.
     answers = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     if len(shard) and len(queries):
         nearest = index(*unpacked(shard))
-        for own, query in zip(*unpacked(queries)):
-            ids, lengths = nearest(own, query, count)
+        for own, query, radius in zip(*unpacked(queries), queries["radius"].fill_null(np.inf).to_numpy()):
+            ids, lengths = nearest(own, query, count, radius=radius)
             answers.append((np.full(len(ids), own), ids, lengths))
     return pa.table([np.concatenate(column) for column in zip(*answers)], ["query_id", "vec_id", "score"])
 

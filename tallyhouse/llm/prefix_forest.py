@@ -38,14 +38,16 @@ class PrefixForest:
         order = np.argsort(keys)
         self._keys, self._rows = keys[order], (order // trees).astype(np.int32)
 
-    def nearest(self, own_id: int, query: np.ndarray, count: int, recall: float) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and distances of the nearest vectors found, leaving out ``own_id``."""
+    def nearest(
+        self, own_id: int, query: np.ndarray, count: int, recall: float, radius: float = np.inf
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and distances of the nearest vectors found up to ``radius`` away, leaving out ``own_id``."""
         (norm,), (direction,) = self._polar(query[None])
-        ids, lengths, radius, agreement = self._ids[:0], np.empty(0), np.inf, 0.0
+        ids, lengths, agreement = self._ids[:0], np.empty(0), self._bit_agreement(norm, radius)
         for depth, met in self._ascend(direction, unseen=self._ids != own_id):
             if (near := self._maybe_within(met, norm, direction, radius)).size:
                 candidates = np.concatenate([lengths, distances(self._vectors[near], query)])
-                ids, lengths = closest(np.concatenate([ids, self._ids[near]]), candidates, count)
+                ids, lengths = closest(np.concatenate([ids, self._ids[near]]), candidates, count, radius)
                 if len(ids) == count:
                     radius, agreement = lengths[-1], self._bit_agreement(norm, lengths[-1])
             if (1 - agreement**depth) ** self._trees < 1 - recall:
@@ -110,9 +112,9 @@ def distances(vectors: np.ndarray, query: np.ndarray | float) -> np.ndarray:
     return np.sqrt(np.square(differences, out=differences).sum(axis=1))
 
 
-def closest(ids: np.ndarray, lengths: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``count`` nearest distinct ids with their distances, nearest first and ties to the smaller id."""
-    wanted = count
+def closest(ids: np.ndarray, lengths: np.ndarray, count: int, radius: float) -> tuple[np.ndarray, np.ndarray]:
+    """The ``count`` nearest distinct ids within ``radius`` and their distances, in order; ties to the smaller id."""
+    ids, lengths, wanted = ids[lengths <= radius], lengths[lengths <= radius], count
     while True:
         near = np.flatnonzero(lengths <= (np.partition(lengths, wanted)[wanted] if wanted < len(ids) else np.inf))
         near = near[np.lexsort((ids[near], lengths[near]))]

@@ -39,6 +39,23 @@ def test_shards_and_query_blocks_lose_nothing_even_if_a_third_of_the_vectors_are
     assert found.total() == 3200 and len(pairs & true_pairs) >= 0.95 * 3200
 
 
+def test_later_waves_of_shards_keep_nearer_vectors_and_ties(spark):
+    points = np.random.default_rng(3).integers(1, 6, size=(800, 4)).astype(np.float32)
+    vectors = frame(spark, SCHEMA, enumerate(points.tolist()))
+    asking, expected = vectors.where("vec_id < 100"), bag(brute_force(points, range(100)))
+    assert bag(exact_neighbours(vectors, asking, shard_rows=40)) == expected
+    assert bag(approximate_neighbours(vectors, asking, search=ForestSearch(recall=1, shard_rows=40))) == expected
+
+
+def test_the_wanted_recall_holds_over_three_waves(spark):
+    points = np.random.default_rng(4).normal(size=(7000, 16)).astype(np.float32)
+    vectors = frame(spark, SCHEMA, enumerate(points.tolist()))
+    found = approximate_neighbours(vectors, vectors.where("vec_id < 60"), search=ForestSearch(shard_rows=100))
+    expected = brute_force(points, range(60))
+    pairs, true_pairs = ({(own, key) for own, _, key, _ in rows} for rows in (bag(found), expected))
+    assert len(pairs) == 600 and len(pairs & true_pairs) >= 0.95 * 600
+
+
 @pytest.fixture
 def looked_at(monkeypatch):
     """The numbers of rows that searches meet, level by level."""
@@ -62,6 +79,15 @@ def test_on_clustered_vectors_a_search_looks_at_few_of_them_wherever_they_lie(lo
     assert sum(looked_at) < 20 * 100
 
 
+def test_a_known_radius_shortens_the_search_and_silences_a_shard_without_nearer_vectors(looked_at):
+    query, *points = np.random.default_rng(5).normal(size=(5001, 32))
+    forest = prefix_forest.PrefixForest(np.arange(5000), np.array(points), trees=64, seed=0)
+    _, lengths = forest.nearest(-1, query, 10, 0.95)
+    unaided = sum(looked_at)
+    ids, _ = forest.nearest(-1, query, 10, 0.95, radius=0.7 * lengths[0])
+    assert len(ids) == 0 and sum(looked_at) - unaided < unaided / 2
+
+
 def test_distances_too_close_for_single_precision_are_still_told_apart():
     random = np.random.default_rng(2)
     points = 1000 * random.normal(size=(5, 24)).repeat(100, axis=0) + 1e-6 * random.normal(size=(500, 24))

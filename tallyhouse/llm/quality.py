@@ -38,8 +38,9 @@ class QualityClassifier:
         """Learn from (doc_id, text) and (doc_id, label), where 1 is good and 0 is bad.
 
         The executors encode a hash sample of at most ``max_documents`` labelled documents. As many of them, each
-        whole, as have ``max_passages`` passages in all (370 bytes each) go to one task for training. Null ids and
-        labels are ignored, and an id's repeated labels are averaged. Without any labels, every text scores 0.5.
+        whole, as have ``max_passages`` passages in all (370 bytes each) go to one task for training; one that
+        would take over half of these is passed over, so that it cannot crowd out the rest. Null ids and labels are
+        ignored, and an id's repeated labels are averaged. Without any labels, every text scores 0.5.
         """
         known = labels.select("doc_id", "label").dropna().groupBy("doc_id").agg(F.avg("label").alias("label"))
         bag = per_text(lambda text: encode_passages(text).astype(np.float16).tobytes(), "text", "binary")
@@ -49,7 +50,9 @@ class QualityClassifier:
             labelled = docs.select("doc_id", "text").join(chosen, "doc_id").distinct()
             lot = F.xxhash64("doc_id", "text").alias("lot")
             bags = work.store(labelled.select(lot, "label", bag.alias("bag")), "bags")
-            sizes = bags.selectExpr("lot", f"length(bag) div {2 * FEATURES}").orderBy("lot").take(max_documents)
+            passages = F.expr(f"length(bag) div {2 * FEATURES}")
+            bags = bags.where(2 * passages <= max_passages)
+            sizes = bags.select("lot", passages).orderBy("lot").take(max_documents)
             fitting = np.searchsorted(np.cumsum([size for _, size in sizes]), max_passages, side="right")
             if not fitting:
                 return cls(fit([], np.empty(0), FEATURES, training))

@@ -97,3 +97,10 @@ def test_labels_of_one_kind_give_their_smoothed_share_within_the_sample_bounds(s
     docs = documents(spark, map(with_one_bad_passage, range(count)))
     model = QualityClassifier.fit(docs, frame(spark, LABELS, [(key, 1) for key in range(count)]), **bounds)
     assert documents(spark, [(1, "text")]).select(model.assess()).first()[0].score == pytest.approx(score)
+
+
+def test_documents_too_long_for_the_sample_do_not_crowd_out_the_others(spark):
+    huge = [(key, prose(key, 60 * PASSAGE_WORDS)) for key in range(4, 24)]
+    docs = documents(spark, [*map(with_one_bad_passage, range(4)), *huge])
+    model = QualityClassifier.fit(docs, frame(spark, LABELS, [(key, 1) for key in range(24)]), max_passages=50)
+    assert documents(spark, [(1, "text")]).select(model.assess()).first()[0].score == pytest.approx(5 / 6)

@@ -11,7 +11,7 @@ from tallyhouse.llm.html_blocks import (
     ARTICLE_WORDS,
     FURNITURE_TAGS,
     FURNITURE_WORDS,
-    PARAGRAPHS,
+    TEXT_TAGS,
     Block,
     Element,
     Page,
@@ -19,8 +19,6 @@ from tallyhouse.llm.html_blocks import (
 
 FURNITURE, OUTSIDE_ARTICLE, UNMARKED, NAMED_CONTENT, MAIN, ARTICLE = range(-2, 4)
 
-# Elements that structure running text, and so do not make a container of their own.
-TEXT_TAGS = PARAGRAPHS | frozenset("blockquote dd dl dt figcaption figure li ol pre ul".split())
 FARTHEST = 8
 
 # A block's features, with the weights from which training starts and which it keeps where there are no examples.

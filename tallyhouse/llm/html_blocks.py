@@ -20,6 +20,9 @@ PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6".split())
 ENDED_BY_NEXT = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 ENDED_BY_NEXT["tr"] = {"tr", "td", "th"}
 
+# Elements that structure running text, and so do not make a container of their own.
+TEXT_TAGS = PARAGRAPHS | frozenset("blockquote dd dl dt figcaption figure li ol pre ul".split())
+
 # Elements, ARIA roles, and words of class names and ids by which authors mark a page's furniture and its article.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 FURNITURE_WORDS = frozenset(
@@ -41,11 +44,15 @@ UNPARSABLE = re.compile(r"<!\[|&#[0-9]{99,}")
 
 
 class Element:
-    """A node of the tree. ``prose`` counts the characters outside links in all blocks below it."""
+    """A node of the tree. ``prose`` counts the characters outside links in all blocks below it.
+
+    ``box`` is the nearest block-level element, and ``badge`` an inline one within that which is named as furniture.
+    """
 
     def __init__(self, tag: str, attributes: dict[str, str | None], parent: Element | None) -> None:
         self.tag, self.parent = tag, parent
         self.words: frozenset[str] = frozenset()
+        self.badge: Element | None = None
         self.is_unseen, self.is_link = tag in UNSEEN, tag == "a" and "href" in attributes
         self.box, self.depth, self.prose, self.has_headline = self, 0, 0, tag in ("h1", "main")
         if attributes and tag not in ("html", "body"):
@@ -56,6 +63,8 @@ class Element:
             self.is_unseen |= parent.is_unseen
             self.is_link |= parent.is_link
             self.box, self.depth = (parent.box, parent.depth) if tag in INLINE else (self, parent.depth + 1)
+            if tag in INLINE and self.box.tag not in TEXT_TAGS:
+                self.badge = parent.badge or (self if self.words & FURNITURE_WORDS else None)
 
     @property
     def container(self) -> Element:
@@ -64,7 +73,10 @@ class Element:
 
 
 class Block:
-    """A stretch of text between block-level tags, with references decoded and white space folded."""
+    """A stretch of text between block-level tags, with references decoded and white space folded.
+
+    Its ``element`` is the box around it, or the first badge if it holds nothing but badges.
+    """
 
     def __init__(self, text: str, link_share: float, element: Element) -> None:
         self.text, self.link_share, self.element = text, link_share, element
@@ -79,6 +91,7 @@ class Page(HTMLParser):
         self.title, self.blocks, self.elements = "", [], [Element("", {}, None)]
         self._open, self._open_tags = [self.elements[0]], Counter()
         self._texts: list[str] = []
+        self._badges: list[Element | None] = []
         self._linked = 0
         self.feed(UNPARSABLE.sub(lambda found: "<!x" if found[0] == "<![" else "&#0", html))
         # What the parser still holds is the last text, or markup that never ends and that no browser would show.
@@ -106,12 +119,17 @@ class Page(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if self._open_tags[tag]:
             self._close(tag)
+        elif tag in ("br", "p"):
+            # Browsers break the line at these even if they were never opened.
+            self.handle_data(" ")
 
     def handle_data(self, data: str) -> None:
         element = self._open[-1]
         if not element.is_unseen:
             self._texts.append(data)
             self._linked += len(data.strip()) if element.is_link else 0
+            if data.strip():
+                self._badges.append(element.badge)
         elif element.tag == "title":
             self.title = self.title or " ".join(data.split())
 
@@ -127,6 +145,7 @@ class Page(HTMLParser):
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._texts).split()):
-            self.blocks.append(Block(text, min(self._linked / len(text), 1.0), self._open[-1].box))
-            self._open[-1].box.prose += self.blocks[-1].prose
-        self._texts, self._linked = [], 0
+            element = self._badges[0] if all(self._badges) else self._open[-1].box
+            self.blocks.append(Block(text, min(self._linked / len(text), 1.0), element))
+            element.prose += self.blocks[-1].prose
+        self._texts, self._badges, self._linked = [], [], 0

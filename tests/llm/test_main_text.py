@@ -61,6 +61,13 @@ def test_the_query_gives_each_sample_page_its_article(spark, datasets):
     assert bag(queries.page_main_text(spark, datasets["sf0.01"])) == bag(expected(*page) for page in pages)
 
 
+def test_an_inline_advert_goes_if_it_stands_alone_and_stays_within_running_text():
+    advert = f'<span class="ad-label"><b>Advertisement</b></span> <ins class="sponsored">{BLURB}</ins>'
+    code = '<pre><span class="comment"># one</span></pre><div>Use <code class="search">find</code> here.</div>'
+    page = f"<article><p>{ONE}</p>{advert}<p>{TWO}</p>{code}</article>".encode()
+    assert MainTextExtractor().extract(page) == f"{ONE} {TWO} # one Use find here."
+
+
 def test_smoothness_keeps_a_doubtful_block_between_paragraphs():
     page = f'<div><p>{ONE}</p><p><a href="/">a link</a></p><p>{TWO}</p></div>'.encode()
     assert MainTextExtractor().extract(page) == f"{ONE} a link {TWO}"
@@ -86,6 +93,7 @@ def test_odd_pages_have_defined_texts(spark):
         "": "",
         f"<nav>{LINKS}</nav>": "",
         "plain words": "plain words",
+        "<article>one</br>two</p>three": "one two three",
         "<article>a&amp;b&#233;&lt;p&gt; <i>c</i>d\n\t e": "a&bé<p> cd e",
         "<article>a<script>'</p>'</script><!-- <p> --><span hidden>x</span>b": "ab",
         "</p></div><article><p><b>one<p>two</b></i> three<![if x]> <p class=": "one two three",

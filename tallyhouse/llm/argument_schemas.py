@@ -25,14 +25,44 @@ BOUNDS = {
     "maxLength": ("string", operator.gt),
     "minItems": ("array", operator.lt),
     "maxItems": ("array", operator.gt),
+    "minProperties": ("object", operator.lt),
+    "maxProperties": ("object", operator.gt),
 }
-CHECKED = {*BOUNDS, *"type enum const pattern anyOf required properties additionalProperties items".split()}
-ANNOTATIONS = {"$schema", "title", "description", "default", "examples", "format"}
+CHECKED = {
+    *BOUNDS,
+    *"type enum const pattern uniqueItems anyOf oneOf allOf not required properties additionalProperties items".split(),
+}
+ANNOTATIONS = {"$schema", "$comment", "title", "description", "default", "deprecated", "examples", "format"}
+DEFINITIONS = ("$defs", "definitions")
 
 # JSON types by the first character of a value; all others are numbers.
 TYPE_BY_INITIAL = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
 
 
+def inlined(schema: Schema) -> Schema:
+    """A schema with each ``$ref`` to its own definitions written out. Other and recursive references are refused."""
+    defined = {f"#/{section}/{name}": one for section in DEFINITIONS for name, one in schema.get(section, {}).items()}
+
+    def written_out(part: Schema, within: frozenset[str]) -> Schema:
+        whole = {}
+        for keyword, setting in part.items():
+            if keyword in ("anyOf", "oneOf", "allOf"):
+                whole[keyword] = [written_out(one, within) for one in setting]
+            elif keyword == "properties":
+                whole[keyword] = {name: written_out(one, within) for name, one in setting.items()}
+            elif keyword in ("items", "not", "additionalProperties") and isinstance(setting, Mapping):
+                whole[keyword] = written_out(setting, within)
+            elif keyword not in ("$ref", *DEFINITIONS):
+                whole[keyword] = setting
+        if (target := part.get("$ref")) is not None:
+            if target in within or target not in defined:
+                raise UsageError(f"the reference {target} is recursive, or not among the schema's own definitions")
+            whole["allOf"] = [written_out(defined[target], within | {target}), *whole.get("allOf", [])]
+        return whole
+
+    return written_out(schema, frozenset())
+
+
 def violations(value: Column, schema: Schema, path: Column) -> Column:
     """How a variant breaks a schema, as an array of "path: keyword". A keyword that cannot be checked is refused."""
     if unknown := schema.keys() - CHECKED - ANNOTATIONS:
@@ -51,7 +81,12 @@ def _own_checks(value: Column, text: Column, schema: Schema) -> Iterator[tuple[s
     initials = F.create_map(*(F.lit(part) for entry in TYPE_BY_INITIAL.items() for part in entry))
     kind = F.coalesce(F.try_element_at(initials, F.left(text, F.lit(1))), F.lit("number"))
     number, string = text.try_cast("double"), value.try_cast("string")
-    measures = {"number": number, "string": F.length(string), "array": F.size(value.try_cast("array<variant>"))}
+    items, members = value.try_cast("array<variant>"), value.try_cast("map<string, variant>")
+    measures = {"number": number, "string": F.length(string), "array": F.size(items), "object": F.size(members)}
+
+    def fitting(*choices: Schema) -> Column:
+        return sum(((F.size(violations(value, one, F.lit(""))) == 0).cast("int") for one in choices), F.lit(0))
+
     for keyword, setting in schema.items():
         if keyword in BOUNDS:
             applies_to, breaks = BOUNDS[keyword]
@@ -66,11 +101,20 @@ def _own_checks(value: Column, text: Column, schema: Schema) -> Iterator[tuple[s
         elif keyword == "pattern":
             yield keyword, (kind == "string") & ~string.rlike(setting)
         elif keyword == "anyOf":
-            yield keyword, F.array_min(F.array(*(F.size(violations(value, one, F.lit(""))) for one in setting))) > 0
+            yield keyword, fitting(*setting) == 0
+        elif keyword == "oneOf":
+            yield keyword, fitting(*setting) != 1
+        elif keyword == "not":
+            yield keyword, fitting(setting) == 1
+        elif keyword == "uniqueItems" and setting:
+            yield keyword, F.size(F.array_distinct(F.transform(items, lambda item: F.to_json(item)))) < F.size(items)
 
 
 def _nested(value: Column, schema: Schema, path: Column) -> Iterator[Column]:
-    """Arrays of the violations within an array or object; null where the value is neither."""
+    """Arrays of the violations of joined schemas, and within an array or object; null where the value is neither."""
+    for part in schema.get("allOf", ()):
+        yield violations(value, part, path)
+
     if "items" in schema:
 
         def of_item(item: Column, index: Column) -> Column:

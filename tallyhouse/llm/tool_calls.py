@@ -15,7 +15,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.argument_schemas import Schema, violations
+from tallyhouse.llm.argument_schemas import Schema, inlined, violations
 from tallyhouse.llm.columns import let, or_empty
 from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.operators.ordered import OrderedGroups
@@ -143,7 +143,7 @@ def _call_messages(calls: DataFrame, faults: DataFrame, tools: Mapping[str, Sche
     value, name = F.col("value"), F.col("name")
     invalid = F.when(value.isNull(), F.array(F.lit("malformed_arguments")))
     for tool, schema in tools.items():
-        invalid = invalid.when(name == tool, violations(value, schema, F.lit("$")))
+        invalid = invalid.when(name == tool, violations(value, inlined(schema), F.lit("$")))
     arguments = F.coalesce(value, F.col("arguments").cast("variant")).alias("arguments")
     message = _json(F.lit("assistant").alias("role"), F.array(F.struct(arguments, "id", "name")).alias("tool_calls"))
     checked = calls.withColumns({"message": message, "invalid": invalid.otherwise(F.array(F.lit("unknown_tool")))})

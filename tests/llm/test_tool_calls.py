@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import UsageError
-from tallyhouse.llm.argument_schemas import violations
+from tallyhouse.llm.argument_schemas import inlined, violations
 from tallyhouse.llm.corpus import SCHEMAS
 from tallyhouse.llm.tool_calls import CALLS, IN_ORDER, format_messages, transcripts
 from tests.llm.corpora import ODD_TEXTS, with_clashing_columns
@@ -144,8 +144,35 @@ def test_each_schema_keyword_is_checked_at_any_depth(spark):
     }
     found = frame(spark, "text string", zip(cases)).select(violations(F.parse_json("text"), schema, F.lit("$")))
     assert [row[0] for row in found.collect()] == list(cases.values())
-    with pytest.raises(UsageError, match="oneOf"):
-        violations(F.col("value"), {"oneOf": []}, F.lit("$"))
+    with pytest.raises(UsageError, match="patternProperties"):
+        violations(F.col("value"), {"patternProperties": {}}, F.lit("$"))
+
+
+def test_a_tool_may_combine_schemas_and_refer_to_its_own_definitions(spark):
+    point = {"$ref": "#/$defs/point"}
+    schema = {
+        "$defs": {"point": {"required": ["x"], "maxProperties": 2}, "route": {"items": point, "uniqueItems": True}},
+        "properties": {
+            "route": {"$ref": "#/$defs/route", "minItems": 1},
+            "size": {"oneOf": [{"type": "integer"}, {"minimum": 5}], "not": {"const": 0}},
+            "start": {"allOf": [point, {"required": ["y"]}]},
+        },
+    }
+    cases = {
+        '{"route": [{"x": 1}, {"x": 2}], "size": 5.5, "start": {"x": 0, "y": 0}}': [],
+        '{"route": [{"x": 1, "y": 2}, {"y": 2, "x": 1.0}], "size": 0}': ["$.route: uniqueItems", "$.size: not"],
+        '{"route": [{"x": 1, "y": 2, "z": 3}], "size": 7}': ["$.route[0]: maxProperties", "$.size: oneOf"],
+        '{"route": [], "start": {}}': ["$.route: minItems", "$.start.x: required", "$.start.y: required"],
+    }
+    log = frame(spark, LOG, [calls(number, 0, ("a", "walk", text)) for number, text in enumerate(cases)])
+    found = format_messages(log, {"walk": schema}).select("conv_id", "problems").collect()
+    assert [problems for _, problems in sorted(found)] == [["unanswered", *broken] for broken in cases.values()]
+
+
+@pytest.mark.parametrize("target", ["#/$defs/tree", "#/$defs/absent", "other.json#/$defs/tree"])
+def test_recursive_and_foreign_references_are_refused(target):
+    with pytest.raises(UsageError, match="reference"):
+        inlined({"$defs": {"tree": {"items": {"$ref": "#/$defs/tree"}}}, "$ref": target})
 
 
 def test_odd_turns_without_tool_columns_are_all_kept(spark):

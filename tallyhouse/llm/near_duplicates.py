@@ -18,7 +18,7 @@ from fractions import Fraction
 from functools import partial
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import UsageError
@@ -32,6 +32,9 @@ from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import counted_keys, lookup
 from tallyhouse.runtime.scratch import Workspace, materialise, materialise_counted
 
+# What a text is found again by: its row's id, and a hash that tells the texts of one id apart.
+TEXT_KEY = ["doc_id", "variant"]
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -78,14 +81,12 @@ def near_duplicate_components(docs: DataFrame, likeness: Likeness = Likeness())
     with Workspace(docs.sparkSession) as work:
         sketches = work.store(_sketches(docs, likeness), "sketches")
         linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
-        distinct_sets = linkable.groupBy("digest").agg(
-            F.expr("min(doc_id) AS id"), F.expr("min_by(weight, doc_id) AS weight"), F.expr("first(payload) AS payload")
-        )
-        distinct_sets = work.store(distinct_sets, "sets")
-        copies = lookup(linkable.select("digest", "doc_id"), distinct_sets.select("digest", "id"), "digest")
+        distinct_sets = work.store(_distinct_sets(linkable), "sets")
+        holders = distinct_sets.selectExpr("digest", "doc_id AS holder")
+        copies = lookup(linkable.select("digest", "doc_id"), holders, "digest").drop("digest")
 
         confirmed = _LinkSearch(docs, distinct_sets, likeness, work).links()
-        roots = connected_components(confirmed.union(copies.select("doc_id", "id")), work).toDF("doc_id", "root")
+        roots = connected_components(confirmed.union(copies), work).toDF("doc_id", "root")
         components = lookup(sketches.select("doc_id", "n_shingles"), roots, "doc_id", "left").selectExpr(
             "doc_id", "n_shingles", "nvl(root, doc_id) AS component_id", "root IS NULL AS kept"
         )
@@ -113,29 +114,43 @@ def _sketches(docs: DataFrame, likeness: Likeness) -> DataFrame:
     hasher = broadcast_helper(docs.sparkSession, CirculantMinHash(likeness.width, likeness.seed))
     fields = "n_shingles bigint, digest binary, payload binary"
     sketch = per_text(lambda text: hasher.value.sketch(text), "text", fields)
-    sketched = docs.select(F.col("doc_id").cast("bigint"), F.octet_length("text").alias("weight"), sketch.alias("it"))
-    return sketched.select("doc_id", "weight", "it.*")
+    sketched = docs.select(*_text_key(), F.octet_length("text").alias("weight"), sketch.alias("it"))
+    return sketched.select(*TEXT_KEY, "weight", "it.*")
+
+
+def _text_key() -> tuple[Column, Column]:
+    return F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("variant")
+
+
+def _distinct_sets(sketches: DataFrame) -> DataFrame:
+    """Each set with its first text and an ``id`` of its own, so that no work piles up on a doc_id with many texts."""
+    first_text = F.min(F.struct(*TEXT_KEY, "weight")).alias("text")
+    sets = sketches.groupBy("digest").agg(first_text, F.first("payload").alias("payload"))
+    return sets.select(F.monotonically_increasing_id().alias("id"), "digest", "text.*", "payload")
 
 
 class _LinkSearch:
-    """From the distinct ``sets`` (id, weight, signature as payload) of some documents to their confirmed links."""
+    """From the stored distinct ``sets`` of some documents, with signatures as payload, to their confirmed links."""
 
     def __init__(self, docs: DataFrame, sets: DataFrame, likeness: Likeness, work: Workspace) -> None:
-        self._texts = docs.select(F.col("doc_id").cast("bigint"), or_empty("text").cast("binary")).toDF("id", "payload")
+        self._texts = docs.select(*_text_key(), or_empty("text").cast("binary").alias("payload"))
         self._sets, self._likeness, self._work = sets, likeness, work
         self._threshold = Fraction(likeness.threshold).limit_denominator()
 
     def links(self) -> DataFrame:
+        """Pairs of doc_ids that connect all linked sets."""
         suspects = self._suspects(self._band_buckets(), regroup=self._rare_shingle_buckets)
         least_weight = self._likeness.block_text_bytes // self._likeness.block_documents
-        return spanning_links(
-            suspects.withColumn("weight", F.greatest("weight", F.lit(least_weight))),
+        between_sets = spanning_links(
+            suspects.select("grp", "id", F.greatest("weight", F.lit(least_weight)).alias("weight")),
             self._texts_of(suspects),
             partial(jaccard_test, width=self._likeness.width, threshold=self._threshold),
             self._likeness.block_text_bytes,
             self._work,
             regroup=lambda ids: self._suspects(self._rare_shingle_buckets(ids)),
         )
+        from_documents = lookup(between_sets.where("id != root"), suspects.select("id", "doc_id"), "id")
+        return lookup(from_documents, suspects.selectExpr("id AS root", "doc_id AS other"), "root").drop("id", "root")
 
     def _band_buckets(self) -> DataFrame:
         length = self._likeness.band_length
@@ -144,17 +159,24 @@ class _LinkSearch:
         return self._sets.select(F.explode(bands).alias("grp"), "id", F.lit(1).alias("weight"))
 
     def _rare_shingle_buckets(self, ids: DataFrame) -> DataFrame:
-        texts = self._texts_of(self._work.store(ids, "crowded-ids"))
+        texts = self._texts_of(self._located(ids, "crowded"))
         return by_rare_shingles(texts, self._likeness.width, self._threshold, self._work).withColumn("weight", F.lit(1))
 
     def _suspects(self, buckets: DataFrame, regroup: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """(grp, id, weight): the clusters of sets whose signatures are alike within a bucket."""
+        """The located sets whose signatures are alike within a bucket, with their cluster as ``grp``."""
         screen = partial(agreement_test, least=self._likeness.least_agreement)
         signatures = self._sets.select("id", "payload")
         links = spanning_links(buckets, signatures, screen, self._likeness.block_documents, self._work, regroup)
         members = connected_components(links, self._work).selectExpr("root AS grp", "explode(array(node, root)) AS id")
-        return self._work.store(members.distinct().join(self._sets.select("id", "weight"), "id"), "suspects")
-
-    def _texts_of(self, stored: DataFrame) -> DataFrame:
-        ids = counted_keys(stored.select("id"), stored.count())
-        return self._work.store(self._texts.join(ids, "id", "left_semi"), "chosen-texts")
+        return self._located(members.distinct(), "suspects")
+
+    def _located(self, members: DataFrame, label: str) -> DataFrame:
+        """Rows with one id each, stored with the key and the weight of that set's text."""
+        return self._work.store(members.join(self._sets.select("id", *TEXT_KEY, "weight"), "id"), label)
+
+    def _texts_of(self, located: DataFrame) -> DataFrame:
+        """One (id, payload) for each located set, however often its row is repeated."""
+        count = located.count()
+        keys = counted_keys(located.select("id", *TEXT_KEY), count * (1 + len(TEXT_KEY)))
+        texts, found = self._work.store_counted(self._texts.join(keys, TEXT_KEY).select("id", "payload"), "texts")
+        return self._work.store(texts.distinct(), "distinct-texts") if found > count else texts

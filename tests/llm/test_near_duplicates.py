@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tallyhouse.errors import UsageError
-from tallyhouse.llm import queries, sql
+from tallyhouse.llm import near_duplicates, queries, sql
 from tallyhouse.llm.group_links import spanning_links
 from tallyhouse.llm.near_duplicates import Likeness, drop_near_duplicates, near_duplicate_components
 from tallyhouse.llm.rare_shingles import by_rare_shingles
@@ -131,3 +131,19 @@ def test_an_empty_table_has_no_groups_and_a_bad_threshold_is_refused(spark):
     assert near_duplicate_components(documents(spark, [])).collect() == []
     with pytest.raises(UsageError):
         Likeness(threshold=85)
+
+
+def test_an_id_with_many_texts_or_many_repeats_sends_each_text_to_the_exact_check_once(spark, monkeypatch):
+    texts, checked, search = [prose(n, 120) for n in range(300)], [], near_duplicates.spanning_links
+
+    def watched_search(members, payloads, *others, **named):
+        checked.append(payloads.groupBy("id").count().selectExpr("max(count)").first()[0])
+        return search(members, payloads, *others, **named)
+
+    monkeypatch.setattr(near_duplicates, "spanning_links", watched_search)
+    under_one_id = [(7, text) for text in texts[:200]]
+    repeated = [(8, texts[200])] * 200
+    near_copies = [(1000 + n, f"{text} more") for n, text in enumerate(texts)]
+    found = near_duplicate_components(documents(spark, under_one_id + repeated + near_copies))
+    expected = {7: 7, 8: 8} | {1000 + n: 7 if n < 200 else 8 if n == 200 else 1000 + n for n in range(300)}
+    assert {row.doc_id: row.component_id for row in found.collect()} == expected and checked == [1, 1]

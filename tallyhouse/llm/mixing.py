@@ -30,6 +30,9 @@ from tallyhouse.runtime.scratch import materialise
 MAX_SOURCES = 100_000
 SHUFFLE_ROUNDS = 24
 
+# The repeats of a row meet their text in one task. With more than this, a second shuffle lets Spark split them.
+MOST_REPEATS_PER_TASK = 1000
+
 Source = str | None
 Weights = Mapping[Source, float]
 
@@ -76,7 +79,7 @@ class Mix:
         self._docs, self._recipe, self._own_tokens = docs, recipe, tokens
         size = F.greatest(F.size(self._tokens()), F.lit(0)).cast("bigint").alias("size")
         measured = docs.select(self._row_key(), "source", size, F.monotonically_increasing_id().alias("row_id"))
-        measured = materialise(measured, "mix-sizes")
+        self._measured = measured = materialise(measured, "mix-sizes")
         sources = _source_table(measured, recipe)
         self._sources = F.broadcast(docs.sparkSession.createDataFrame(sources))
         self._draws = draw_slots(docs.sparkSession, sources["quota"].to_numpy(), recipe.shard_blocks, recipe.seed)
@@ -159,7 +162,9 @@ class Mix:
             F.expr("sort_array(collect_list(struct(first, count, shard, pass, block, place))) AS takes"),
             F.expr("sum(count) = size AS is_whole"),
         )
-        return takes.join(self._docs.select(self._row_key(), row.alias("row")).dropDuplicates(["key"]), "key")
+        rows = self._docs.select(self._row_key(), row.alias("row")).dropDuplicates(["key"])
+        hot_rows = self._measured.groupBy("key.content").count().where(F.col("count") > MOST_REPEATS_PER_TASK)
+        return takes.join(rows, "key") if hot_rows.isEmpty() else lookup(takes, rows, "key")
 
 
 def permuted(index: Column, size: Column, key: Column) -> Column:

@@ -12,7 +12,7 @@ from tallyhouse.llm import queries, recipes
 from tallyhouse.llm.mixing import Mix, MixRecipe, permuted
 from tests.llm.corpora import documents, odd_rows, with_clashing_columns
 from tests.llm.samples import ask_corpus
-from tests.support import bag, frame
+from tests.support import as_if_large, bag, executed_plan, frame
 
 RECIPE = MixRecipe({"hot": 1, "rare": 3, "mid": 2, None: 1}, budget=1.2, block_tokens=16, shard_blocks=20)
 SOURCES = ["hot"] * 6 + ["mid"] * 4 + [None] * 2 + ["rare", "unwanted"]
@@ -123,3 +123,11 @@ def test_an_empty_table_gives_an_empty_mix_and_too_many_sources_are_refused(spar
     monkeypatch.setattr("tallyhouse.llm.mixing.MAX_SOURCES", 3)
     with pytest.raises(UsageError):
         Mix(documents(spark, ROWS), RECIPE)
+
+
+def test_the_repeats_of_one_row_are_spread_over_tasks(own_session):
+    keys = as_if_large(own_session).range(12_000, numPartitions=12).selectExpr("IF(id % 3 = 0, 0, id) AS doc_id")
+    docs = keys.selectExpr("doc_id", "'web' AS source", "'text ' || doc_id AS text")
+    mixed = Mix(docs, MixRecipe({"web": 1})).documents()
+    assert "skew=true" in executed_plan(mixed) and bag(mixed) == bag(docs)
+    assert max(Counter(row[0] for row in mixed.select(F.spark_partition_id(), "*").collect()).values()) < 3000

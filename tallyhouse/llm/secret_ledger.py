@@ -21,6 +21,7 @@ from tallyhouse.runtime.scratch import Workspace
 
 ENTRY_SCHEMA = f"blob binary, rule_versions array<string>, spans {SPANS}"
 BYTES_PER_BROADCAST_BLOB = 128
+BYTES_PER_BROADCAST_FINDING = 256
 
 
 def content_address(text: Column | str) -> Column:
@@ -64,11 +65,15 @@ class SecretLedger:
         """Every row, repeats included, with the ledger's ``secrets`` for its text under the current rules.
 
         They are ordered by start, then by the order of the rules. An input column of that name is replaced.
+        The rows are not shuffled as long as the findings, which are counted, are few enough to broadcast.
         """
         findings = self._entries().select("blob", F.explode("spans").alias("span"))
         findings = findings.withColumn("rule", F.array_position(self._versions(), F.col("span.rule_version")))
+        findings = findings.where("rule > 0")
         in_order = F.sort_array(F.collect_set(F.struct("span.start", "rule", "span")))["span"]
-        by_blob = findings.where("rule > 0").groupBy("blob").agg(in_order.alias("secrets"))
+        by_blob = findings.groupBy("blob").agg(in_order.alias("secrets"))
+        if findings.count() * BYTES_PER_BROADCAST_FINDING <= BROADCAST_LIMIT_BYTES:
+            by_blob = F.broadcast(by_blob)
         row = F.struct(*map(quoted, versions.drop("secrets").columns)).alias("row")
         joined = lookup(versions.select(row, content_address("text").alias("blob")), by_blob, "blob", "left")
         return joined.select("row.*", F.coalesce("secrets", no_spans()).alias("secrets"))

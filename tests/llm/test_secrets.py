@@ -7,12 +7,12 @@ from random import Random
 
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import queries
+from tallyhouse.llm import queries, secret_ledger
 from tallyhouse.llm.secret_ledger import SecretLedger
 from tallyhouse.llm.secret_rules import BASE_RULES, SecretRule, masked
 from tallyhouse.sources.dataset import table_path
 from tests.llm.corpora import documents, odd_rows, with_clashing_columns
-from tests.support import bag, executed_plan, frame
+from tests.support import as_if_large, bag, executed_plan, frame
 
 HEX, ACCESS = "0123456789abcdef", "AKIA" + "MADEUP0" * 2
 ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -82,3 +82,13 @@ def test_secrets_are_masked_and_all_else_stays(spark, tmp_path):
 
 def test_an_empty_table_has_no_findings(spark, tmp_path):
     assert SecretLedger(spark, str(tmp_path / "ledger")).scan(documents(spark, [])).collect() == []
+
+
+def test_findings_are_broadcast_only_while_they_fit_and_either_way_reach_every_row(own_session, tmp_path, monkeypatch):
+    versions = frame(as_if_large(own_session), HISTORY, [(f"{n}.txt", 1, "a" + "x" * (n % 3)) for n in range(30)])
+    ledger = SecretLedger(own_session, str(tmp_path), [SecretRule("x", "x+")])
+    few = ledger.scan(versions)
+    monkeypatch.setattr(secret_ledger, "BROADCAST_LIMIT_BYTES", secret_ledger.BYTES_PER_BROADCAST_FINDING)
+    many = ledger.annotate(versions)
+    assert "Broadcast" in executed_plan(few) and "Broadcast" not in executed_plan(many)
+    assert sorted(few.collect()) == sorted(many.collect()) and many.where("size(secrets) = 1").count() == 20

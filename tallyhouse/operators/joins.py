@@ -11,13 +11,17 @@ from pyspark.sql.types import AtomicType, BinaryType, NumericType, StringType
 
 from tallyhouse.functions.text import quoted
 from tallyhouse.operators.sketches import frequent_values
-from tallyhouse.runtime.lineage import may_be_partitioned
+from tallyhouse.runtime.lineage import input_bytes, may_be_partitioned, parquet_rows
 from tallyhouse.runtime.scratch import materialise
 from tallyhouse.runtime.session import shuffle_partitions
 
 BROADCAST_LIMIT_BYTES = 64 << 20
 BYTES_PER_NUMERIC_KEY = 32
 
+# A narrow row takes about 128 bytes in a broadcast hash table. Files up to the second size are not worth counting.
+MAX_BROADCAST_ROWS = BROADCAST_LIMIT_BYTES // 128
+SMALL_INPUT_BYTES = 1 << 20
+
 # Keys with at least this share of the rows are salted, so there are at most about a thousand of them.
 HOT_KEY_SHARE = 0.001
 
@@ -55,6 +59,20 @@ def counted_keys(keys: DataFrame, count: int) -> DataFrame:
     return F.broadcast(keys) if keys_fit_broadcast(keys, count) else keys
 
 
+def is_large(table: DataFrame) -> bool:
+    """Whether the Parquet files behind a table hold more rows than should be broadcast."""
+    return input_bytes(table) > SMALL_INPUT_BYTES and parquet_rows(table) > MAX_BROADCAST_ROWS
+
+
+def shuffled_if_large(table: DataFrame) -> DataFrame:
+    """``table``, marked for a sort-merge join if it ``is_large``. Otherwise the choice is left to Spark.
+
+    Spark takes a share of the compressed files for the size of a few columns. By that estimate ten million keys
+    fit a broadcast of 10 MB, while their hash table takes several hundred.
+    """
+    return table.hint("merge") if is_large(table) else table
+
+
 def narrowed(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """``table`` without the keys that ``rows`` lack, if the rows are few enough to do that without a shuffle.
 

@@ -16,7 +16,7 @@ from tallyhouse.entities import ENTITIES, ORDER_ITEMS, ORDERS, PRODUCTS, Entity,
 from tallyhouse.errors import VerificationError
 from tallyhouse.functions.money import TOTAL, amount
 from tallyhouse.functions.orders import IS_CANCELLED, IS_SALE
-from tallyhouse.operators.joins import lookup, union_all
+from tallyhouse.operators.joins import lookup, shuffled_if_large, union_all
 from tallyhouse.operators.profile import key_counts
 from tallyhouse.plans.bronze import BronzeLayer
 from tallyhouse.plans.gold import DETAIL_TABLE, MONTHLY_TABLE, GoldLayer
@@ -67,15 +67,17 @@ def _entity_figures(entity: Entity, bronze: Tables, silver: Tables, rejects: Tab
         ],
     )
     for parent in entity.parents:
-        orphans = key_counts(silver[entity], parent.key).join(silver[parent], parent.key, "left_anti")
+        known = shuffled_if_large(silver[parent].select(parent.key))
+        orphans = key_counts(silver[entity], parent.key).join(known, parent.key, "left_anti")
         check_name = f"without_{parent.key.removesuffix('_id')}"
         yield _measure(orphans, [Figure(name, check_name, "nvl(sum(row_count), 0)", "0")])
 
 
 def _recomputed_sales(silver: Tables) -> DataFrame:
     """The sales lines worked out again from silver, on purpose without the joins and formulas that gold uses."""
-    sold = lookup(silver[ORDER_ITEMS], silver[ORDERS].where(IS_SALE).select("order_id"), "order_id", "left_semi")
-    costed = lookup(sold, silver[PRODUCTS].select("product_id", "cost_price"), "product_id", "left")
+    sales = shuffled_if_large(silver[ORDERS].where(IS_SALE).select("order_id"))
+    costs = shuffled_if_large(silver[PRODUCTS].select("product_id", "cost_price"))
+    costed = lookup(lookup(silver[ORDER_ITEMS], sales, "order_id", "left_semi"), costs, "product_id", "left")
     return (
         costed.selectExpr("*", f"{amount('unit_price * quantity')} AS gross_sales")
         .selectExpr("*", "gross_sales - round(unit_price * discount_pct * quantity * 0.01, 4) AS net_sales")

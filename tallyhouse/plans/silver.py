@@ -25,7 +25,7 @@ from tallyhouse.operators.cleaning import (
     reason_counters,
     validate,
 )
-from tallyhouse.operators.joins import counted_keys, lookup, union_all
+from tallyhouse.operators.joins import counted_keys, lookup, shuffled_if_large, union_all
 from tallyhouse.operators.merge import MergeRule, against_previous
 from tallyhouse.plans.bronze import BronzeLayer
 from tallyhouse.quality.rejects import reason_counts
@@ -208,7 +208,8 @@ class _SilverRun:
                 if standing.revoked is not None:
                     candidates.append(lookup(table.read(), standing.revoked, parent.key, "left_semi"))
         rows = union_all(candidates, fill_missing=True)
-        decided = check_parents(newest_valid(rows, entity), entity, lambda parent: parents[parent].accepted)
+        newest = newest_valid(rows, entity)
+        decided = check_parents(newest, entity, lambda parent: shuffled_if_large(parents[parent].accepted))
         return table.prepare_merge(decided, rows, self._merge_rule(entity))
 
     def _standing(self, parent: Entity, child: Entity) -> _Standing:

@@ -1,7 +1,10 @@
-"""Two questions about where rows come from, which only their logical plan can answer."""
+"""Questions about where rows come from, which only their logical plan can answer."""
 
 from __future__ import annotations
 
+from functools import reduce
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 
 # Spark's names for the steps that can leave rows partitioned by a key.
@@ -16,8 +19,25 @@ def may_be_partitioned(rows: DataFrame) -> bool:
 
 def input_locations(rows: DataFrame) -> set[str]:
     """The paths that were given to the file readers behind some rows. Unlike ``inputFiles``, not every file."""
+    roots = (source.location().rootPaths() for source in _file_sources(rows))
+    return {path for paths in roots for path in paths.mkString("\n").splitlines()}
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files behind some rows, whichever of their columns and rows are used."""
+    return sum(source.sizeInBytes() for source in _file_sources(rows))
+
+
+def parquet_rows(rows: DataFrame) -> int:
+    """How many rows the Parquet files behind some rows hold. No column is read, and ``rows`` are not computed."""
+    spark = rows.sparkSession
+    sources = (source for source in _file_sources(rows) if source.fileFormat().toString() == "Parquet")
+    scans = [DataFrame(spark._jsparkSession.baseRelationToDataFrame(source), spark).select() for source in sources]
+    return reduce(DataFrame.union, scans).count() if scans else 0
+
+
+def _file_sources(rows: DataFrame) -> list[JavaObject]:
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     leaves = map(leaves.apply, range(leaves.size()))
     sources = (leaf.relation() for leaf in leaves if leaf.nodeName() == "LogicalRelation")
-    files = (source for source in sources if source.getClass().getSimpleName() == "HadoopFsRelation")
-    return {path for source in files for path in source.location().rootPaths().mkString("\n").splitlines()}
+    return [source for source in sources if source.getClass().getSimpleName() == "HadoopFsRelation"]

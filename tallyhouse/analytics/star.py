@@ -13,7 +13,7 @@ from tallyhouse.entities import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, Tables
 from tallyhouse.functions.money import LINE_MEASURES
 from tallyhouse.functions.orders import IS_SALE
 from tallyhouse.functions.text import month_of
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, shuffled_if_large
 
 CUSTOMER_DETAILS = ["customer_name", "segment", "city", "state"]
 PRODUCT_DETAILS = ["product_name", "category", "brand", "cost_price"]
@@ -36,7 +36,8 @@ def with_measures(lines: DataFrame) -> DataFrame:
 
 def sales_lines(tables: Tables) -> DataFrame:
     """The sales fact without customer details, for reports that only need the customer to exist."""
-    orders = lookup(_orders(tables, IS_SALE), tables[CUSTOMERS].select("customer_id"), "customer_id", "left_semi")
+    customers = shuffled_if_large(tables[CUSTOMERS].select("customer_id"))
+    orders = lookup(_orders(tables, IS_SALE), customers, "customer_id", "left_semi")
     return _lines_of(orders, tables)
 
 
@@ -47,7 +48,8 @@ def sales_detail(tables: Tables, orders_where: str = IS_SALE) -> DataFrame:
 
 def wide_sales_detail(tables: Tables, orders_where: str = IS_SALE) -> DataFrame:
     """``sales_detail`` with every column of the four tables."""
-    orders = lookup(_orders(tables, orders_where), tables[CUSTOMERS].selectExpr(*CUSTOMERS.columns), "customer_id")
+    customers = shuffled_if_large(tables[CUSTOMERS].selectExpr(*CUSTOMERS.columns))
+    orders = lookup(_orders(tables, orders_where), customers, "customer_id")
     return _lines_of(orders, tables).selectExpr(*DETAIL_COLUMNS, "email", "signup_date", "list_price")
 
 
@@ -56,5 +58,5 @@ def _orders(tables: Tables, condition: str) -> DataFrame:
 
 
 def _lines_of(orders: DataFrame, tables: Tables) -> DataFrame:
-    items = lookup(tables[ORDER_ITEMS].selectExpr(*ORDER_ITEMS.columns), orders, "order_id")
+    items = lookup(tables[ORDER_ITEMS].selectExpr(*ORDER_ITEMS.columns), shuffled_if_large(orders), "order_id")
     return with_measures(lookup(items, tables[PRODUCTS].selectExpr(*PRODUCTS.columns), "product_id"))

@@ -4,10 +4,11 @@ import duckdb
 import pytest
 
 from tallyhouse.analytics.sales import monthly_category
-from tallyhouse.analytics.star import sales_detail
+from tallyhouse.analytics.star import sales_detail, sales_lines
 from tallyhouse.entities import CUSTOMERS, ENTITIES, ORDER_ITEMS, ORDERS, PRODUCTS
 from tallyhouse.plans.reconcile import audit
-from tallyhouse.sources.dataset import shop_tables, table_path
+from tallyhouse.quality.screening import Screening
+from tallyhouse.sources.dataset import raw_tables, shop_tables, table_path
 
 
 def write_shop(folder, customers, orders, items):
@@ -48,3 +49,9 @@ def test_the_audit_broadcasts_the_few_products_but_not_the_many_orders_and_custo
     tables = shop_tables(own_session, many_keys)
     detail = sales_detail(tables).limit(0)
     assert broadcast_keys(audit(tables, tables, tables, detail, monthly_category(detail))) == {"product_id"}
+
+
+@pytest.mark.parametrize("fact", [sales_detail, sales_lines])
+def test_the_sales_fact_broadcasts_only_the_products(own_session, many_keys, fact):
+    for tables in (shop_tables(own_session, many_keys), Screening(raw_tables(own_session, many_keys)).star()):
+        assert broadcast_keys(fact(tables)) == {"product_id"}

@@ -14,8 +14,18 @@ MAX_CONCURRENT_ACTIONS = 8
 # Lets Spark split a skewed join even if that takes another shuffle. It costs nothing until a partition is skewed.
 SPLIT_SKEWED_JOINS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
+# Spark sizes tasks by compressed bytes, by default 128 MB of files or 64 MB of a shuffle. Retail rows are narrow, and
+# take some twenty times as much in the sorts and hash tables of one task.
+SMALL_TASKS = {"spark.sql.files.maxPartitionBytes": "16m", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m"}
+
+JOB_DEFAULTS = {**SPLIT_SKEWED_JOINS, **SMALL_TASKS}
+
+INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+INPUT_BYTES_PER_PARTITION = 8 << 20
+MAX_INITIAL_PARTITIONS = 10_000
+
 SESSION_DEFAULTS = {
-    **SPLIT_SKEWED_JOINS,
+    **JOB_DEFAULTS,
     # Join by hash table, without sorting, once every partition of one side has been measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.session.timeZone": "UTC",
@@ -54,6 +64,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def widen_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Let shuffles start with enough partitions for an input of this size, and never with fewer than before.
+
+    Adaptive execution joins partitions that turn out small, but cannot divide those of an aggregate.
+    """
+    configured = shuffle_partitions(spark)
+    needed = max(configured, min(input_bytes // INPUT_BYTES_PER_PARTITION, MAX_INITIAL_PARTITIONS))
+    if needed > int(spark.conf.get(INITIAL_PARTITIONS, None) or configured):
+        spark.conf.set(INITIAL_PARTITIONS, needed)
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """``apply_defaults`` for the length of a block."""

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.entities import CUSTOMERS, ENTITIES, LOAD_TYPES, Tables, ddl
-from tallyhouse.runtime.session import SPLIT_SKEWED_JOINS, apply_defaults
+from tallyhouse.runtime.lineage import input_bytes
+from tallyhouse.runtime.session import JOB_DEFAULTS, apply_defaults, widen_shuffles
 
 SCHEMAS = {
     **{f"shop_{entity.name}": ddl(entity.types) for entity in ENTITIES},
@@ -32,9 +33,14 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Open a table at the start of a query. Unless the session's owner has decided, skewed joins may be split."""
-    apply_defaults(spark, SPLIT_SKEWED_JOINS)
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Open a table at the start of a query, with enough shuffle partitions for its size.
+
+    Unless the session's owner has decided otherwise, tasks are kept small and skewed joins may be split.
+    """
+    apply_defaults(spark, JOB_DEFAULTS)
+    rows = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    widen_shuffles(spark, input_bytes(rows))
+    return rows
 
 
 def shop_tables(spark: SparkSession, data_dir: str) -> Tables:

@@ -102,7 +102,12 @@ def executed_plan(rows: DataFrame) -> str:
 
 
 def records_read(spark: SparkSession, folder: Path, action: Callable[[], object]) -> int:
-    """How many records the tasks of an action read from files, by an event log that is written to a new folder."""
+    """How many records the tasks of an action read from files."""
+    return sum(task["Input Metrics"]["Records Read"] for task in task_metrics(spark, folder, action))
+
+
+def task_metrics(spark: SparkSession, folder: Path, action: Callable[[], object]) -> list[dict]:
+    """The metrics of each task of an action, by an event log that is written to a new folder."""
     folder.mkdir()
     jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
     settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
@@ -118,4 +123,4 @@ def records_read(spark: SparkSession, folder: Path, action: Callable[[], object]
         context.removeSparkListener(logger)
         logger.stop()
     events = map(json.loads, (folder / "events").read_text().splitlines())
-    return sum(event["Task Metrics"]["Input Metrics"]["Records Read"] for event in events if "Task Metrics" in event)
+    return [event["Task Metrics"] for event in events if "Task Metrics" in event]

@@ -5,10 +5,17 @@ import pytest
 
 from tallyhouse.analytics.sales import monthly_category
 from tallyhouse.analytics.star import sales_detail, sales_lines
+from tallyhouse.catalog import QUERIES
 from tallyhouse.entities import CUSTOMERS, ENTITIES, ORDER_ITEMS, ORDERS, PRODUCTS
 from tallyhouse.plans.reconcile import audit
 from tallyhouse.quality.screening import Screening
-from tallyhouse.sources.dataset import raw_tables, shop_tables, table_path
+from tallyhouse.runtime import session
+from tallyhouse.sources.dataset import raw_tables, read_table, shop_tables, table_path
+from tests.support import as_if_large, task_metrics
+
+QUERIES_OVER_ALL_ITEMS = [
+    "sales_cube",
+]
 
 
 def write_shop(folder, customers, orders, items):
@@ -55,3 +62,21 @@ def test_the_audit_broadcasts_the_few_products_but_not_the_many_orders_and_custo
 def test_the_sales_fact_broadcasts_only_the_products(own_session, many_keys, fact):
     for tables in (shop_tables(own_session, many_keys), Screening(raw_tables(own_session, many_keys)).star()):
         assert broadcast_keys(fact(tables)) == {"product_id"}
+
+
+@pytest.mark.parametrize("name", ["files.maxPartitionBytes", "adaptive.advisoryPartitionSizeInBytes"])
+def test_tasks_are_kept_small_unless_the_owner_of_the_session_has_sized_them(own_session, many_keys, name):
+    read_table(own_session, many_keys, "shop_orders")
+    assert own_session.conf.get(f"spark.sql.{name}") == "16m"
+    own_session.conf.set(f"spark.sql.{name}", "256m")
+    read_table(own_session, many_keys, "shop_orders")
+    assert own_session.conf.get(f"spark.sql.{name}") == "256m"
+
+
+@pytest.mark.parametrize("name", QUERIES_OVER_ALL_ITEMS)
+def test_items_are_spread_by_their_size_even_if_few_partitions_are_configured(own_session, tmp_path, monkeypatch, name):
+    folder = write_shop(tmp_path, customers=500, orders=2_000, items=12_000)
+    as_if_large(own_session).conf.set("spark.sql.shuffle.partitions", 1)
+    monkeypatch.setattr(session, "INPUT_BYTES_PER_PARTITION", 12_000)
+    tasks = task_metrics(own_session, tmp_path / "log", lambda: QUERIES[name](own_session, folder).collect())
+    assert 0 < max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < 6_000

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 # Spark's names for the steps that can leave rows partitioned by a key.
 PARTITIONING_STEPS = ("AGGREGATE", "JOIN", "DISTINCT_LIKE", "WINDOW", "REPARTITION_OPERATION")
 
+UNKNOWN_SIZE = 2**63 - 1
+
 
 def may_be_partitioned(rows: DataFrame) -> bool:
     plan = rows._jdf.queryExecution().analyzed()
@@ -28,6 +30,12 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(source.sizeInBytes() for source in _file_sources(rows))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own guess at the size of some rows, or 0 if it has none. A micro-batch has one, but names no files."""
+    estimate = int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    return estimate if estimate < UNKNOWN_SIZE else 0
+
+
 def parquet_rows(rows: DataFrame) -> int:
     """How many rows the Parquet files behind some rows hold. No column is read, and ``rows`` are not computed."""
     spark = rows.sparkSession

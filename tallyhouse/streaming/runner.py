@@ -11,7 +11,8 @@ from pyspark.sql.streaming import DataStreamReader
 from tallyhouse.entities import Entity, Tables
 from tallyhouse.functions.text import from_uri
 from tallyhouse.operators.joins import union_all
-from tallyhouse.runtime.session import SPLIT_SKEWED_JOINS, default_settings
+from tallyhouse.runtime.lineage import estimated_bytes
+from tallyhouse.runtime.session import JOB_DEFAULTS, default_settings, widen_shuffles
 from tallyhouse.sources.csv import DIALECT, apply_types, text_schema
 from tallyhouse.sources.dataset import SCHEMAS
 from tallyhouse.sources.feeds import SOURCE_FILE
@@ -97,16 +98,19 @@ def follow(inbox: Inbox, stream: DataFrame, checkpoint_dir: str, handle: Callabl
 
     Inside ``handle`` the rows are an ordinary DataFrame, so its joins get adaptive execution and with it the
     splitting of hot keys, which Spark's stateful stream operators lack. Each action reads the arrived files again.
+    The rows belong to a copy of the caller's session. Tasks are kept small in both, as ``handle`` may use either.
     """
 
     def on_batch(rows: DataFrame, number: int) -> None:
+        for session in (rows.sparkSession, stream.sparkSession):
+            widen_shuffles(session, estimated_bytes(rows))
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(rows, Epoch(f"stream-{query_id}", number))
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
-    with default_settings(stream.sparkSession, SPLIT_SKEWED_JOINS):
+    with default_settings(stream.sparkSession, JOB_DEFAULTS):
         query = writer.trigger(**inbox.trigger).foreachBatch(on_batch).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()

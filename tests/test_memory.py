@@ -16,6 +16,7 @@ from tests.support import as_if_large, task_metrics
 QUERIES_OVER_ALL_ITEMS = [
     "sales_cube",
     "monthly_category",
+    "stream_monthly_category",
 ]
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import LINE_MEASURES, TOTAL, percentage
+from tallyhouse.operators.joins import union_all
 
 DETAIL_VIEW = "gold_sales_detail"
 
@@ -37,11 +38,19 @@ def control_totals(lines: DataFrame) -> DataFrame:
     return lines.selectExpr(*(f"{sql} AS {name}" for name, sql in CONTROL_TOTALS.items()))
 
 
-def monthly_category(lines: DataFrame) -> DataFrame:
-    """Orders, units, gross and net sales and profit per month and category. An order counts once per category."""
-    return lines.groupBy("order_month", "category").agg(
-        distinct_orders(), F.expr("sum(quantity) AS units_sold"), *map(total, ("gross_sales", "net_sales", "profit"))
-    )
+def monthly_category(lines: DataFrame, stored: bool = False) -> DataFrame:
+    """Orders, units, gross and net sales and profit per month and category. An order counts once per category.
+
+    Lines that are ``stored`` are cheap to read twice. Their sums then take a pass of their own, instead of going
+    through the shuffle that counts the orders.
+    """
+    keys = ["order_month", "category"]
+    cells = lines.groupBy(*keys)
+    sums = [F.expr("sum(quantity) AS units_sold"), *map(total, ("gross_sales", "net_sales", "profit"))]
+    if not stored:
+        return cells.agg(distinct_orders(), *sums)
+    halves = union_all([cells.agg(distinct_orders()), cells.agg(*sums)], fill_missing=True)
+    return halves.groupBy(*keys).agg(*(F.max(name).alias(name) for name in halves.columns if name not in keys))
 
 
 def monthly_category_sales(lines: DataFrame) -> DataFrame:

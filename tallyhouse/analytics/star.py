@@ -13,7 +13,7 @@ from tallyhouse.entities import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, Tables
 from tallyhouse.functions.money import LINE_MEASURES
 from tallyhouse.functions.orders import IS_SALE
 from tallyhouse.functions.text import month_of
-from tallyhouse.operators.joins import lookup, shuffled_if_large
+from tallyhouse.operators.joins import BROADCAST_LIMIT_BYTES, lookup, measured_bytes, shuffled_if_large
 
 CUSTOMER_DETAILS = ["customer_name", "segment", "city", "state"]
 PRODUCT_DETAILS = ["product_name", "category", "brand", "cost_price"]
@@ -41,22 +41,33 @@ def sales_lines(tables: Tables) -> DataFrame:
     return _lines_of(orders, tables)
 
 
-def sales_detail(tables: Tables, orders_where: str = IS_SALE) -> DataFrame:
-    """The full sales fact, one row per sales line; another ``orders_where`` admits the items of other orders."""
-    return wide_sales_detail(tables, orders_where).selectExpr(*DETAIL_COLUMNS)
+def sales_detail(tables: Tables, orders_where: str = IS_SALE, by_month: bool = False) -> DataFrame:
+    """The full sales fact, one row per sales line; another ``orders_where`` admits the items of other orders.
 
+    ``by_month`` brings each month's lines together, for writing them to a folder per month. Large months are split.
+    """
+    return wide_sales_detail(tables, orders_where, by_month).selectExpr(*DETAIL_COLUMNS)
 
-def wide_sales_detail(tables: Tables, orders_where: str = IS_SALE) -> DataFrame:
+
+def wide_sales_detail(tables: Tables, orders_where: str = IS_SALE, by_month: bool = False) -> DataFrame:
     """``sales_detail`` with every column of the four tables."""
     customers = shuffled_if_large(tables[CUSTOMERS].selectExpr(*CUSTOMERS.columns))
     orders = lookup(_orders(tables, orders_where), customers, "customer_id")
-    return _lines_of(orders, tables).selectExpr(*DETAIL_COLUMNS, "email", "signup_date", "list_price")
+    return _lines_of(orders, tables, by_month).selectExpr(*DETAIL_COLUMNS, "email", "signup_date", "list_price")
 
 
 def _orders(tables: Tables, condition: str) -> DataFrame:
     return tables[ORDERS].where(condition).selectExpr(*ORDERS.columns, f"{month_of('order_date')} AS order_month")
 
 
-def _lines_of(orders: DataFrame, tables: Tables) -> DataFrame:
+def _lines_of(orders: DataFrame, tables: Tables, by_month: bool = False) -> DataFrame:
+    """Lines travel to their month without measures and, if the catalogue fits a broadcast, without product details."""
     items = lookup(tables[ORDER_ITEMS].selectExpr(*ORDER_ITEMS.columns), shuffled_if_large(orders), "order_id")
-    return with_measures(lookup(items, tables[PRODUCTS].selectExpr(*PRODUCTS.columns), "product_id"))
+    products = tables[PRODUCTS].selectExpr(*PRODUCTS.columns)
+    if not by_month:
+        lines = lookup(items, products, "product_id")
+    elif measured_bytes(products) <= BROADCAST_LIMIT_BYTES:
+        lines = lookup(items.hint("rebalance", "order_month"), products.hint("broadcast"), "product_id")
+    else:
+        lines = lookup(items, products.hint("merge"), "product_id").hint("rebalance", "order_month")
+    return with_measures(lines)

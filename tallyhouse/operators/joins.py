@@ -7,7 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, NumericType, StringType
+from pyspark.sql.types import AtomicType, BinaryType, IntegralType, NumericType, StringType
 
 from tallyhouse.functions.text import quoted
 from tallyhouse.operators.sketches import frequent_values
@@ -82,6 +82,25 @@ def narrowed(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     return table.join(F.broadcast(keys), key, "left_semi") if keys_fit_broadcast(keys, rows.count()) else table
 
 
+def screened(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The rows of ``table`` that have the key of one of ``rows``, and some others if those are many.
+
+    Integer keys that are too many to broadcast are hashed into a bitmap of fixed size, which is broadcast in their
+    place. The fuller it is, the more rows pass without a match; none that has one is ever lost.
+    """
+    name = quoted(key)
+    keys = rows.select(name)
+    if not is_large(keys):
+        return table.join(keys.distinct(), key, "left_semi")
+    if not all(isinstance(side.select(name).schema[0].dataType, IntegralType) for side in (table, keys)):
+        return table.join(keys.distinct().hint("merge"), key, "left_semi")
+    hashed = f"xxhash64(bigint({name}))"
+    word, bit = f"pmod(shiftright({hashed}, 6), {MAX_BROADCAST_ROWS})", f"shiftleft(1L, int({hashed} & 63))"
+    bitmap = keys.groupBy(F.expr(f"{word} AS _screen_word")).agg(F.expr(f"bit_or({bit}) AS _screen_bits"))
+    is_set = F.expr(f"{word} = _screen_word AND (_screen_bits & {bit}) != 0")
+    return table.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
 def keys_fit_broadcast(keys: DataFrame, count: int) -> bool:
     return isinstance(keys.schema[0].dataType, NumericType) and count * BYTES_PER_NUMERIC_KEY <= BROADCAST_LIMIT_BYTES
 

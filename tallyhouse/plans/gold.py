@@ -53,7 +53,7 @@ class GoldLayer:
 
     def publish(self, tables: Tables, versions: Properties | None = None) -> None:
         """Overwrite both tables from any clean star. Without silver's ``versions``, the next refresh is a rebuild."""
-        lines, totals = observed(sales_detail(tables).hint("rebalance", "order_month"), CONTROL_TOTALS)
+        lines, totals = observed(sales_detail(tables, by_month=True), CONTROL_TOTALS)
         unknown = {version_property(entity): None for entity in ENTITIES}
         written = self.detail.overwrite(lines, "order_month", properties=versions or unknown)
         self._observed_totals = {written.number: totals.get}
@@ -90,7 +90,7 @@ class GoldLayer:
         return changes.where(f"{ALTERS_TABLE} AND is_resend IS NOT TRUE").select(entity.key)
 
     def _rebuild_monthly(self) -> None:
-        summary = monthly_category(self.detail.read())
+        summary = monthly_category(self.detail.read(), stored=True)
         self.monthly.overwrite(summary, "order_month", properties={"detail_version": self.detail.latest.number})
 
     def _refresh_monthly(self) -> None:
@@ -100,7 +100,7 @@ class GoldLayer:
             return
         summarised = self.detail.log.get(since)
         months = set(map(partition_of, {*summarised.parts, *summarised.masks} ^ {*detail.parts, *detail.masks}))
-        summary = monthly_category(self.detail.read(partitions=months))
+        summary = monthly_category(self.detail.read(partitions=months), stored=True)
         self.monthly.append(summary, replace_partitions=months, properties={"detail_version": detail.number})
 
 

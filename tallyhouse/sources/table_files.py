@@ -21,6 +21,9 @@ WRITTEN_BY = "_table_version"
 # Sorted files get small pages, as a lookup by their column reads whole pages.
 SORTED_FILE_OPTIONS = {"parquet.page.row.count.limit": "1024"}
 
+# Other partitioned tables hold a whole history and are read in bulk, so they are packed tightly by default.
+BULK_CODEC = "zstd"
+
 
 def stamped(columns: Iterable[StructField]) -> StructType:
     return StructType([*columns, StructField(WRITTEN_BY, IntegerType())])
@@ -56,6 +59,8 @@ class TableFiles:
         writer = rows.write
         if draft.sort_by:
             writer = rows.sortWithinPartitions(*levels, quoted(draft.sort_by)).write.options(**SORTED_FILE_OPTIONS)
+        elif draft.partition_by:
+            writer = writer.options(compression=self._spark.conf.get("spark.sql.parquet.compression.codec", BULK_CODEC))
         writer.partitionBy(*levels).parquet(self._location(folders[0]))
         for _ in levels:
             folders = [f"{folder}/{name}" for folder in folders for name in self._folder.names(folder)]

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.text import quoted
+from tallyhouse.operators.joins import screened
 from tallyhouse.operators.merge import CHANGE_TYPES, MergeRule, classify_changes
 from tallyhouse.runtime.metrics import observed
 from tallyhouse.sources.table_files import WRITTEN_BY, TableFiles, gathered, labelled
@@ -65,12 +66,12 @@ def write_changes(
 ) -> PendingMerge:
     """Join the source with the rows of ``draft``, and store the changes.
 
-    The stored rows are first cut down to the source's keys: when those are few, Spark broadcasts them and the table
-    is never shuffled.
+    The stored rows are first cut down to the source's keys, by broadcasting these or a bitmap of them, so that the
+    rest of the table is not shuffled.
     """
     stored = labelled(files.live_rows(draft, draft.parts), draft.layout)
     if not rule.is_complete:
-        stored = stored.join(source_keys.select(quoted(rule.key)).distinct(), rule.key, "left_semi")
+        stored = screened(stored, source_keys, rule.key)
     classified, observation = observed(
         gathered(classify_changes(stored, source, rule), draft.layout),
         {**{name: f"count_if(change_type = '{name}')" for name in CHANGE_TYPES}, **rule.metrics},

@@ -3,6 +3,7 @@
 import duckdb
 import pytest
 
+from tallyhouse.analytics import star
 from tallyhouse.analytics.sales import monthly_category
 from tallyhouse.analytics.star import sales_detail, sales_lines
 from tallyhouse.catalog import QUERIES
@@ -11,7 +12,8 @@ from tallyhouse.plans.reconcile import audit
 from tallyhouse.quality.screening import Screening
 from tallyhouse.runtime import session
 from tallyhouse.sources.dataset import raw_tables, read_table, shop_tables, table_path
-from tests.support import as_if_large, task_metrics
+from tallyhouse.sources.versioned import VersionedTable
+from tests.support import as_if_large, bag, task_metrics
 
 QUERIES_OVER_ALL_ITEMS = [
     "sales_cube",
@@ -82,3 +84,34 @@ def test_items_are_spread_by_their_size_even_if_few_partitions_are_configured(ow
     monkeypatch.setattr(session, "INPUT_BYTES_PER_PARTITION", 12_000)
     tasks = task_metrics(own_session, tmp_path / "log", lambda: QUERIES[name](own_session, folder).collect())
     assert 0 < max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < 6_000
+
+
+@pytest.mark.parametrize(("broadcast_limit", "share"), [(10**6, 0.7), (0, 0.99)])
+def test_lines_reach_their_month_before_they_are_widened(own_session, tmp_path, monkeypatch, broadcast_limit, share):
+    def shuffled_bytes(rows, log):
+        tasks = task_metrics(own_session, tmp_path / log, rows.collect)
+        return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
+
+    tables = shop_tables(own_session, write_shop(tmp_path, customers=500, orders=2_000, items=12_000))
+    monkeypatch.setattr(star, "BROADCAST_LIMIT_BYTES", broadcast_limit)
+    own_session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    narrow, wide = sales_detail(tables, by_month=True), sales_detail(tables).hint("rebalance", "order_month")
+    assert shuffled_bytes(narrow, "narrow") < share * shuffled_bytes(wide, "wide")
+    assert bag(narrow) == bag(wide)
+
+
+def test_stored_lines_have_the_same_summary_in_two_passes_as_in_one(spark, datasets):
+    lines = sales_lines(shop_tables(spark, datasets["tangled"]))
+    one, two = monthly_category(lines), monthly_category(lines, stored=True)
+    assert one.dtypes == two.dtypes and bag(one) == bag(two)
+
+
+def test_a_merge_of_many_keys_does_not_shuffle_the_rows_that_it_leaves_alone(own_session, tmp_path):
+    own_session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    table = VersionedTable(own_session, tmp_path / "table")
+    table.create(own_session.range(-1_500_000, 1_500_000).selectExpr("id", "0 AS value"))
+    own_session.range(-1_500_000, 4_500_000, 10).selectExpr("id", "1 AS value").write.parquet(f"{tmp_path}/source")
+    source = own_session.read.parquet(f"{tmp_path}/source")
+    tasks = task_metrics(own_session, tmp_path / "log", lambda: table.merge(source, "id"))
+    assert sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks) < 2_000_000
+    assert bag(table.read().groupBy("value").count()) == bag([(0, 2_700_000), (1, 600_000)])

@@ -20,6 +20,7 @@ QUERIES_OVER_ALL_ITEMS = [
     "monthly_category",
     "stream_monthly_category",
     "monthly_category_sales",
+    "silver_build",
 ]
 
 

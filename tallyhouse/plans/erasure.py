@@ -14,7 +14,7 @@ from tallyhouse.entities import CUSTOMERS, ORDERS
 from tallyhouse.errors import VerificationError
 from tallyhouse.functions.text import is_email
 from tallyhouse.operators.diff import verify_same_rows
-from tallyhouse.operators.joins import lookup, union_all
+from tallyhouse.operators.joins import lookup, shuffled_if_large, union_all
 from tallyhouse.plans.bronze import BronzeLayer
 from tallyhouse.plans.gold import DETAIL_TABLE, GoldLayer
 from tallyhouse.plans.silver import SilverLayer
@@ -77,7 +77,8 @@ def erase_dormant_customers(
         DETAIL_TABLE: detail,
     }
     totals_before = control_totals(detail.read())
-    with staged(active_customers(silver, cutoff), "active-customers") as active:
+    with staged(active_customers(silver, cutoff), "active-customers") as ids:
+        active = shuffled_if_large(ids)
         erased_rows = dict(zip(tables, in_parallel(spark, lambda table: _erase(table, active), tables.values())))
     verify_same_rows(totals_before, control_totals(detail.read()), "gold's totals after the erasure")
     leftovers = [address for table in tables.values() for address in table.expire(keep=1)]

@@ -21,6 +21,7 @@ QUERIES_OVER_ALL_ITEMS = [
     "stream_monthly_category",
     "monthly_category_sales",
     "silver_build",
+    "dormant_customer_erasure",
 ]
 
 

@@ -22,6 +22,7 @@ QUERIES_OVER_ALL_ITEMS = [
     "monthly_category_sales",
     "silver_build",
     "dormant_customer_erasure",
+    "gold_build",
 ]
 
 

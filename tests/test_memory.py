@@ -23,6 +23,7 @@ QUERIES_OVER_ALL_ITEMS = [
     "silver_build",
     "dormant_customer_erasure",
     "gold_build",
+    "stream_medallion",
 ]
 
 

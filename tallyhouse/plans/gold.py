@@ -9,7 +9,7 @@ from tallyhouse.analytics.sales import CONTROL_TOTALS, control_totals, monthly_c
 from tallyhouse.analytics.star import sales_detail
 from tallyhouse.entities import ENTITIES, ORDER_ITEMS, Entity, Tables
 from tallyhouse.functions.money import TOTAL
-from tallyhouse.operators.joins import lookup, union_all
+from tallyhouse.operators.joins import lookup, shuffled_if_large, union_all
 from tallyhouse.operators.merge import ALTERS_TABLE, MergeRule
 from tallyhouse.plans.silver import SilverLayer, version_property
 from tallyhouse.runtime.metrics import observed
@@ -73,7 +73,7 @@ class GoldLayer:
         former_values = {f"old_{name}": f"previous.{column}" for name, column in LOGGED_COLUMNS.items()}
         rule = MergeRule(ORDER_ITEMS.key, delete_when="order_id IS NULL", notes=former_values)
         with staged(_affected_keys(ORDER_ITEMS, revised, tables).distinct(), "affected-items") as affected:
-            items = tables[ORDER_ITEMS].join(affected, ORDER_ITEMS.key, "left_semi")
+            items = tables[ORDER_ITEMS].join(shuffled_if_large(affected), ORDER_ITEMS.key, "left_semi")
             lines = sales_detail(tables.replacing(ORDER_ITEMS, items))
             merge = self.detail.prepare_merge(affected.join(lines, ORDER_ITEMS.key, "left"), affected, rule)
         self.detail.commit(merge.stage(), silver.versions())
@@ -106,10 +106,8 @@ class GoldLayer:
 
 def _affected_keys(entity: Entity, revised: dict[Entity, DataFrame], tables: Tables) -> DataFrame:
     """The keys, possibly repeated, that were revised themselves or descend from a record that was."""
-    inherited = (
-        lookup(tables[entity], _affected_keys(parent, revised, tables), parent.key, "left_semi").select(entity.key)
-        for parent in entity.parents
-    )
+    parents = {parent.key: shuffled_if_large(_affected_keys(parent, revised, tables)) for parent in entity.parents}
+    inherited = (lookup(tables[entity], ids, key, "left_semi").select(entity.key) for key, ids in parents.items())
     return union_all([revised[entity], *inherited])
 
 

@@ -24,6 +24,7 @@ QUERIES_OVER_ALL_ITEMS = [
     "dormant_customer_erasure",
     "gold_build",
     "stream_medallion",
+    "gold_incremental_refresh",
 ]
 
 

@@ -25,6 +25,7 @@ QUERIES_OVER_ALL_ITEMS = [
     "gold_build",
     "stream_medallion",
     "gold_incremental_refresh",
+    "silver_batch_correction",
 ]
 
 

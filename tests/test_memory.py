@@ -26,6 +26,7 @@ QUERIES_OVER_ALL_ITEMS = [
     "stream_medallion",
     "gold_incremental_refresh",
     "silver_batch_correction",
+    "late_parent_release",
 ]
 
 

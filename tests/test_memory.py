@@ -27,6 +27,7 @@ QUERIES_OVER_ALL_ITEMS = [
     "gold_incremental_refresh",
     "silver_batch_correction",
     "late_parent_release",
+    "customer_summary",
 ]
 
 

@@ -28,6 +28,7 @@ QUERIES_OVER_ALL_ITEMS = [
     "silver_batch_correction",
     "late_parent_release",
     "customer_summary",
+    "customer_rfm_scores",
 ]
 
 

@@ -14,18 +14,17 @@ MAX_CONCURRENT_ACTIONS = 8
 # Lets Spark split a skewed join even if that takes another shuffle. It costs nothing until a partition is skewed.
 SPLIT_SKEWED_JOINS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
+SHUFFLE_TASK_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+
 # Spark sizes tasks by compressed bytes, by default 128 MB of files or 64 MB of a shuffle. Retail rows are narrow, and
 # take some twenty times as much in the sorts and hash tables of one task.
-SMALL_TASKS = {"spark.sql.files.maxPartitionBytes": "16m", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m"}
-
-JOB_DEFAULTS = {**SPLIT_SKEWED_JOINS, **SMALL_TASKS}
+SMALL_TASKS = {"spark.sql.files.maxPartitionBytes": "16m", SHUFFLE_TASK_BYTES: "16m"}
 
 INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 INPUT_BYTES_PER_PARTITION = 8 << 20
 MAX_INITIAL_PARTITIONS = 10_000
 
 SESSION_DEFAULTS = {
-    **JOB_DEFAULTS,
     # Join by hash table, without sorting, once every partition of one side has been measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.session.timeZone": "UTC",
@@ -48,10 +47,24 @@ def build_session(
     """A session tuned for skewed joins. Without ``master``, spark-submit decides where it runs."""
     builder = SparkSession.builder.appName(app_name).config(map={**LAUNCH_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    apply_defaults(spark, SESSION_DEFAULTS)
+    apply_defaults(spark, {**job_defaults(spark), **SESSION_DEFAULTS})
     return spark
 
 
+def job_defaults(spark: SparkSession) -> dict[str, str]:
+    """Settings for small tasks, under which a hot key's partition is split as soon as it outgrows one.
+
+    Spark by itself waits for 256 MB and five times the median partition, whatever size tasks are meant to have.
+    """
+    task_bytes = spark.conf.get(SHUFFLE_TASK_BYTES, None) or SMALL_TASKS[SHUFFLE_TASK_BYTES]
+    return {
+        **SPLIT_SKEWED_JOINS,
+        **SMALL_TASKS,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": task_bytes,
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+
+
 def apply_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     """Apply those of ``settings`` that the session's owner has not set, and return their names."""
     unset = [name for name in settings if spark.conf.get(name, None) is None]

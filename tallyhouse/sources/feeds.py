@@ -18,7 +18,7 @@ from tallyhouse.functions.text import from_uri, literal
 from tallyhouse.operators.joins import union_all
 from tallyhouse.runtime.files import Folder, without_wildcards
 from tallyhouse.runtime.scratch import Workspace
-from tallyhouse.runtime.session import JOB_DEFAULTS, apply_defaults
+from tallyhouse.runtime.session import apply_defaults, job_defaults
 from tallyhouse.sources.csv import parse_lines, read_csv, read_extract
 from tallyhouse.sources.schemas import no_rows
 from tallyhouse.sources.text_lines import number_lines, read_lines
@@ -152,7 +152,7 @@ class HistoryFeed:
 
 def open_feed(spark: SparkSession, location: str | Feed) -> Feed:
     """A landing table if the location ends in ``.parquet``, else CSV folders. A ready feed is passed through."""
-    apply_defaults(spark, JOB_DEFAULTS)
+    apply_defaults(spark, job_defaults(spark))
     if not isinstance(location, str):
         return location
     return LandingFeed(spark.read.parquet(location)) if _is_parquet(location) else CsvFeed(spark, location)

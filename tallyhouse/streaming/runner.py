@@ -12,7 +12,7 @@ from tallyhouse.entities import Entity, Tables
 from tallyhouse.functions.text import from_uri
 from tallyhouse.operators.joins import union_all
 from tallyhouse.runtime.lineage import estimated_bytes
-from tallyhouse.runtime.session import JOB_DEFAULTS, default_settings, widen_shuffles
+from tallyhouse.runtime.session import default_settings, job_defaults, widen_shuffles
 from tallyhouse.sources.csv import DIALECT, apply_types, text_schema
 from tallyhouse.sources.dataset import SCHEMAS
 from tallyhouse.sources.feeds import SOURCE_FILE
@@ -108,7 +108,7 @@ def follow(inbox: Inbox, stream: DataFrame, checkpoint_dir: str, handle: Callabl
         handle(rows, Epoch(f"stream-{query_id}", number))
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
-    with default_settings(stream.sparkSession, JOB_DEFAULTS):
+    with default_settings(stream.sparkSession, job_defaults(stream.sparkSession)):
         query = writer.trigger(**inbox.trigger).foreachBatch(on_batch).start()
         try:
             query.awaitTermination()

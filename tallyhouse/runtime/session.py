@@ -7,7 +7,9 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse.runtime.lineage import input_bytes, parquet_rows
 
 MAX_CONCURRENT_ACTIONS = 8
 
@@ -24,6 +26,9 @@ INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 INPUT_BYTES_PER_PARTITION = 8 << 20
 MAX_INITIAL_PARTITIONS = 10_000
 
+# Keeps a partition to about a million rows, however well their files are compressed.
+MIN_BYTES_PER_ROW = 8
+
 SESSION_DEFAULTS = {
     # Join by hash table, without sorting, once every partition of one side has been measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
@@ -88,6 +93,18 @@ def widen_shuffles(spark: SparkSession, input_bytes: int) -> None:
         spark.conf.set(INITIAL_PARTITIONS, needed)
 
 
+def size_tasks(*tables: DataFrame) -> None:
+    """Prepare for a job on these tables: apply ``job_defaults``, and ``widen_shuffles`` for the files behind each.
+
+    The rows of files that fit a single partition are not worth counting.
+    """
+    for table in tables:
+        spark, size = table.sparkSession, input_bytes(table)
+        apply_defaults(spark, job_defaults(spark))
+        if size > INPUT_BYTES_PER_PARTITION:
+            widen_shuffles(spark, max(size, parquet_rows(table) * MIN_BYTES_PER_ROW))
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """``apply_defaults`` for the length of a block."""

@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.entities import CUSTOMERS, ENTITIES, LOAD_TYPES, Tables, ddl
-from tallyhouse.runtime.lineage import input_bytes
-from tallyhouse.runtime.session import apply_defaults, job_defaults, widen_shuffles
+from tallyhouse.runtime.session import size_tasks
 
 SCHEMAS = {
     **{f"shop_{entity.name}": ddl(entity.types) for entity in ENTITIES},
@@ -37,9 +36,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
     Unless the session's owner has decided otherwise, tasks are kept small and skewed joins may be split.
     """
-    apply_defaults(spark, job_defaults(spark))
     rows = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
-    widen_shuffles(spark, input_bytes(rows))
+    size_tasks(rows)
     return rows
 
 

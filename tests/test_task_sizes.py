@@ -12,6 +12,7 @@ from tests.test_memory import write_shop
 
 QUERIES_THAT_JOIN_BY_CUSTOMER = [
     "monthly_category",
+    "monthly_category_sales",
 ]
 
 
@@ -28,6 +29,15 @@ def with_tiny_tasks(spark):
     return spark
 
 
+@pytest.fixture
+def narrow_session(spark, monkeypatch):
+    """A new session with one shuffle partition, to which jobs add one for every 12 kB that they expect."""
+    monkeypatch.setattr(session, "INPUT_BYTES_PER_PARTITION", 12_000)
+    narrow = with_tiny_tasks(spark.newSession())
+    narrow.conf.set("spark.sql.shuffle.partitions", 1)
+    return narrow
+
+
 @pytest.fixture(scope="module")
 def one_buyer(tmp_path_factory):
     """A made-up shop in which one customer has placed 11,000 of the 12,000 orders."""
@@ -45,3 +55,12 @@ def test_the_orders_of_one_customer_are_split_once_they_outgrow_a_task(own_sessi
     own_session.conf.set("spark.sql.files.openCostInBytes", "16k")
     most = most_rows_in_a_task(own_session, tmp_path / "log", lambda: QUERIES[name](own_session, one_buyer).collect())
     assert 0 < most < 6_000
+
+
+def test_items_that_compress_well_are_spread_by_their_number(narrow_session, tmp_path):
+    folder = write_shop(tmp_path, customers=50, orders=200, items=16_000)
+    items = pq.read_table(path := table_path(folder, "shop_order_items"))
+    packed = {"use_dictionary": items.column_names[1:], "column_encoding": {"order_item_id": "DELTA_BINARY_PACKED"}}
+    pq.write_table(items, path, compression="zstd", **packed)
+    report = QUERIES["monthly_category_sales"](narrow_session, folder)
+    assert 0 < most_rows_in_a_task(narrow_session, tmp_path / "log", report.collect) < 4_000

@@ -46,6 +46,9 @@ REJECT_PARTITION = f"IF({LACKS_PARENT}, '{HELD}', '{BROKEN_IN}' || batch_id)"
 # A key that is held although it was stored. Only such a key can have stored children that must be held with it.
 IS_REVOKED = "previous IS NOT NULL AND change_type IN ('delete', 'skipped')"
 
+# No task reads less than a row group, by default 128 MB, and finding each key's newest row sorts all that a task reads.
+SMALL_ROW_GROUPS = {"parquet.block.size": str(4 << 20)}
+
 
 def version_property(entity: Entity) -> str:
     return f"{entity.name}_version"
@@ -185,7 +188,7 @@ class _SilverRun:
         """
         with Workspace(self._layer.spark) as work, concurrently(self._layer.spark) as start:
             for entity, intake in self._intakes.items():
-                self._checked[entity] = start(work.store, intake.checked, f"validated-{entity.name}")
+                self._checked[entity] = start(work.store, intake.checked, f"validated-{entity.name}", SMALL_ROW_GROUPS)
             for entity in self._intakes:
                 self._merges[entity] = start(self._decide, entity)
             writes = [(start(self._stage_rows, entity), start(self._stage_rejects, entity)) for entity in self._intakes]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import atexit
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, suppress
 
 from py4j.protocol import Py4JError
@@ -63,10 +63,10 @@ class Workspace:
         self._names.append(name)
         return f"{self._space.uri}/{name}"
 
-    def store(self, rows: DataFrame, label: str) -> DataFrame:
-        """Compute ``rows`` once and cut their lineage."""
+    def store(self, rows: DataFrame, label: str, options: Mapping[str, str] | None = None) -> DataFrame:
+        """Compute ``rows`` once and cut their lineage. ``options`` go to the Parquet writer."""
         path = self.folder(label)
-        rows.write.parquet(path)
+        rows.write.options(**(options or {})).parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(without_wildcards(path))
 
     def store_counted(self, rows: DataFrame, label: str, where: str = "true") -> tuple[DataFrame, int]:

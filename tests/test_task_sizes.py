@@ -13,6 +13,7 @@ from tests.test_memory import write_shop
 QUERIES_THAT_JOIN_BY_CUSTOMER = [
     "monthly_category",
     "monthly_category_sales",
+    "silver_build",
 ]
 
 
@@ -64,3 +65,12 @@ def test_items_that_compress_well_are_spread_by_their_number(narrow_session, tmp
     pq.write_table(items, path, compression="zstd", **packed)
     report = QUERIES["monthly_category_sales"](narrow_session, folder)
     assert 0 < most_rows_in_a_task(narrow_session, tmp_path / "log", report.collect) < 4_000
+
+
+def test_a_delivery_in_one_row_group_is_not_sorted_by_one_task(own_session, tmp_path):
+    folder = write_shop(tmp_path, customers=50, orders=2_000, items=1_000_000)
+    items = pq.read_table(path := table_path(folder, "raw_order_items"))
+    pq.write_table(items, path, row_group_size=len(items))
+    own_session.conf.set("spark.sql.files.maxPartitionBytes", "2m")
+    tasks = task_metrics(own_session, tmp_path / "log", lambda: QUERIES["silver_build"](own_session, folder))
+    assert 0 < max(task["Input Metrics"]["Records Read"] for task in tasks if task["Peak Execution Memory"]) < 750_000

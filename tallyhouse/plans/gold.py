@@ -14,6 +14,7 @@ from tallyhouse.operators.merge import ALTERS_TABLE, MergeRule
 from tallyhouse.plans.silver import SilverLayer, version_property
 from tallyhouse.runtime.metrics import observed
 from tallyhouse.runtime.scratch import staged
+from tallyhouse.runtime.session import size_tasks
 from tallyhouse.sources.version_log import partition_of
 from tallyhouse.sources.versioned import Properties, VersionedTable
 
@@ -53,6 +54,7 @@ class GoldLayer:
 
     def publish(self, tables: Tables, versions: Properties | None = None) -> None:
         """Overwrite both tables from any clean star. Without silver's ``versions``, the next refresh is a rebuild."""
+        size_tasks(*(tables[entity] for entity in ENTITIES))
         lines, totals = observed(sales_detail(tables, by_month=True), CONTROL_TOTALS)
         unknown = {version_property(entity): None for entity in ENTITIES}
         written = self.detail.overwrite(lines, "order_month", properties=versions or unknown)

@@ -5,8 +5,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.catalog import QUERIES
+from tallyhouse.plans.bronze import BronzeLayer
+from tallyhouse.plans.gold import build_gold
+from tallyhouse.plans.silver import SilverLayer
 from tallyhouse.runtime import session
-from tallyhouse.sources.dataset import table_path
+from tallyhouse.sources.dataset import raw_tables, table_path
 from tests.support import task_metrics
 from tests.test_memory import write_shop
 
@@ -14,6 +17,7 @@ QUERIES_THAT_JOIN_BY_CUSTOMER = [
     "monthly_category",
     "monthly_category_sales",
     "silver_build",
+    "gold_build",
 ]
 
 
@@ -30,6 +34,12 @@ def with_tiny_tasks(spark):
     return spark
 
 
+def store_bronze_and_silver(spark, folder):
+    bronze = BronzeLayer(spark, f"{folder}/bronze")
+    bronze.store_history(raw_tables(spark, folder))
+    SilverLayer(spark, f"{folder}/silver").refresh(bronze)
+
+
 @pytest.fixture
 def narrow_session(spark, monkeypatch):
     """A new session with one shuffle partition, to which jobs add one for every 12 kB that they expect."""
@@ -74,3 +84,11 @@ def test_a_delivery_in_one_row_group_is_not_sorted_by_one_task(own_session, tmp_
     own_session.conf.set("spark.sql.files.maxPartitionBytes", "2m")
     tasks = task_metrics(own_session, tmp_path / "log", lambda: QUERIES["silver_build"](own_session, folder))
     assert 0 < max(task["Input Metrics"]["Records Read"] for task in tasks if task["Peak Execution Memory"]) < 750_000
+
+
+def test_gold_in_a_session_of_its_own_is_spread_by_the_size_of_silver(own_session, narrow_session, tmp_path):
+    def publish():
+        build_gold(narrow_session, f"{tmp_path}/silver", f"{tmp_path}/gold")
+
+    store_bronze_and_silver(own_session, write_shop(tmp_path, customers=500, orders=2_000, items=12_000))
+    assert 0 < most_rows_in_a_task(narrow_session, tmp_path / "log", publish) < 6_000

@@ -72,6 +72,7 @@ class GoldLayer:
             self.rebuild(silver)
             return None
         tables = silver.read()
+        size_tasks(self.detail.read(), *(tables[entity] for entity in ENTITIES))
         former_values = {f"old_{name}": f"previous.{column}" for name, column in LOGGED_COLUMNS.items()}
         rule = MergeRule(ORDER_ITEMS.key, delete_when="order_id IS NULL", notes=former_values)
         with staged(_affected_keys(ORDER_ITEMS, revised, tables).distinct(), "affected-items") as affected:

@@ -31,7 +31,7 @@ from tallyhouse.plans.bronze import BronzeLayer
 from tallyhouse.quality.rejects import reason_counts
 from tallyhouse.quality.screening import per_entity
 from tallyhouse.runtime.scratch import Workspace
-from tallyhouse.runtime.session import concurrently
+from tallyhouse.runtime.session import concurrently, size_tasks
 from tallyhouse.sources.feeds import batch_ids
 from tallyhouse.sources.table_merge import PendingMerge
 from tallyhouse.sources.version_log import Version
@@ -186,6 +186,7 @@ class _SilverRun:
 
         The validated rows are stored first, since candidates, keys, children and rejects all draw on them.
         """
+        self._size_tasks()
         with Workspace(self._layer.spark) as work, concurrently(self._layer.spark) as start:
             for entity, intake in self._intakes.items():
                 self._checked[entity] = start(work.store, intake.checked, f"validated-{entity.name}", SMALL_ROW_GROUPS)
@@ -197,6 +198,12 @@ class _SilverRun:
             for (entity, intake), (rows, rejects) in zip(self._intakes.items(), writes)
         ]
 
+    def _size_tasks(self) -> None:
+        """Allow for all rows that the run may move, as a few arrivals can change the fate of any number."""
+        for entity in self._intakes:
+            if self._layer.tables[entity].exists():
+                size_tasks(self._layer.tables[entity].read())
+
     def _decide(self, entity: Entity) -> PendingMerge:
         """Decide on the arrivals, and on the rows whose fate can change without their being sent again: held
         ones, and the stored children of revoked parents.

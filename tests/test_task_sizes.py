@@ -1,5 +1,6 @@
 """Tasks stay small however the rows are spread over keys and files, and wherever a job starts."""
 
+import duckdb
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -10,6 +11,8 @@ from tallyhouse.plans.gold import build_gold
 from tallyhouse.plans.silver import SilverLayer
 from tallyhouse.runtime import session
 from tallyhouse.sources.dataset import raw_tables, table_path
+from tallyhouse.streaming.runner import Inbox
+from tallyhouse.streaming.upserts import follow_medallion
 from tests.support import task_metrics
 from tests.test_memory import write_shop
 
@@ -18,6 +21,7 @@ QUERIES_THAT_JOIN_BY_CUSTOMER = [
     "monthly_category_sales",
     "silver_build",
     "gold_build",
+    "stream_medallion",
 ]
 
 
@@ -92,3 +96,16 @@ def test_gold_in_a_session_of_its_own_is_spread_by_the_size_of_silver(own_sessio
 
     store_bronze_and_silver(own_session, write_shop(tmp_path, customers=500, orders=2_000, items=12_000))
     assert 0 < most_rows_in_a_task(narrow_session, tmp_path / "log", publish) < 6_000
+
+
+def test_a_few_streamed_costs_that_revise_all_lines_are_spread_by_the_lines(own_session, narrow_session, tmp_path):
+    def follow(spark):
+        return follow_medallion(spark, Inbox(folder), *(f"{folder}/{layer}" for layer in ("bronze", "silver", "gold")))
+
+    folder = write_shop(tmp_path, customers=500, orders=2_000, items=12_000)
+    follow(own_session)
+    products = duckdb.read_parquet(table_path(folder, "raw_products"))
+    cheaper = "0.5::decimal(10,2) AS cost_price, TIMESTAMP '2026-07-02' AS ingested_at, 'c' AS batch_id"
+    products.select(f"* REPLACE ({cheaper})").to_parquet(table_path(folder, "raw_products.later"))
+    assert 0 < most_rows_in_a_task(narrow_session, tmp_path / "log", lambda: follow(narrow_session)) < 6_000
+    assert follow(own_session).detail.read().where("cost_price = 0.5").count() == 12_000

@@ -200,7 +200,8 @@ class _SilverRun:
 
     def _size_tasks(self) -> None:
         """Allow for all rows that the run may move, as a few arrivals can change the fate of any number."""
-        for entity in self._intakes:
+        for entity, intake in self._intakes.items():
+            size_tasks(intake.checked)
             if self._layer.tables[entity].exists():
                 size_tasks(self._layer.tables[entity].read())
 

@@ -7,6 +7,7 @@ import pytest
 
 from tallyhouse.catalog import QUERIES
 from tallyhouse.plans.bronze import BronzeLayer
+from tallyhouse.plans.correction import apply_corrections
 from tallyhouse.plans.gold import build_gold
 from tallyhouse.plans.silver import SilverLayer
 from tallyhouse.runtime import session
@@ -22,6 +23,7 @@ QUERIES_THAT_JOIN_BY_CUSTOMER = [
     "silver_build",
     "gold_build",
     "stream_medallion",
+    "silver_batch_correction",
 ]
 
 
@@ -109,3 +111,16 @@ def test_a_few_streamed_costs_that_revise_all_lines_are_spread_by_the_lines(own_
     products.select(f"* REPLACE ({cheaper})").to_parquet(table_path(folder, "raw_products.later"))
     assert 0 < most_rows_in_a_task(narrow_session, tmp_path / "log", lambda: follow(narrow_session)) < 6_000
     assert follow(own_session).detail.read().where("cost_price = 0.5").count() == 12_000
+
+
+def test_a_small_correction_is_spread_by_the_history_that_it_reopens(own_session, narrow_session, tmp_path):
+    def correct():
+        outcomes = apply_corrections(narrow_session, folder, f"{folder}/bronze", f"{folder}/silver")
+        assert outcomes.where("entity = 'order_items' AND outcome IN ('inserted', 'unchanged')").count() == 9_601
+
+    folder = write_shop(tmp_path, customers=50, orders=200, items=12_000)
+    pq.write_table(pq.read_table(table_path(folder, "raw_products")), table_path(folder, "corrected_products"))
+    for path in (table_path(folder, "raw_products"), table_path(folder, "corrected_order_items")):
+        pq.write_table(pq.read_table(path).slice(0, 1), path)
+    store_bronze_and_silver(own_session, folder)
+    assert 0 < most_rows_in_a_task(narrow_session, tmp_path / "log", correct) < 6_000

@@ -204,6 +204,8 @@ class _SilverRun:
             size_tasks(intake.checked)
             if self._layer.tables[entity].exists():
                 size_tasks(self._layer.tables[entity].read())
+            if entity.parents and not intake.afresh:
+                size_tasks(self._layer.held(entity))
 
     def _decide(self, entity: Entity) -> PendingMerge:
         """Decide on the arrivals, and on the rows whose fate can change without their being sent again: held

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.catalog import QUERIES
+from tallyhouse.entities import CUSTOMERS, ORDER_ITEMS
 from tallyhouse.plans.bronze import BronzeLayer
 from tallyhouse.plans.correction import apply_corrections
 from tallyhouse.plans.gold import build_gold
@@ -24,6 +25,7 @@ QUERIES_THAT_JOIN_BY_CUSTOMER = [
     "gold_build",
     "stream_medallion",
     "silver_batch_correction",
+    "late_parent_release",
 ]
 
 
@@ -124,3 +126,14 @@ def test_a_small_correction_is_spread_by_the_history_that_it_reopens(own_session
         pq.write_table(pq.read_table(path).slice(0, 1), path)
     store_bronze_and_silver(own_session, folder)
     assert 0 < most_rows_in_a_task(narrow_session, tmp_path / "log", correct) < 6_000
+
+
+def test_a_few_late_parents_are_spread_by_the_rows_that_they_release(own_session, narrow_session, tmp_path):
+    folder = write_shop(tmp_path, customers=50, orders=2_000, items=12_000)
+    early = raw_tables(own_session, folder)
+    SilverLayer(own_session, f"{folder}/silver").absorb(early.replacing(CUSTOMERS, early[CUSTOMERS].limit(0)))
+    (tmp_path / "late").mkdir()
+    late = raw_tables(narrow_session, write_shop(tmp_path / "late", customers=50, orders=0, items=0))
+    silver = SilverLayer(narrow_session, f"{folder}/silver")
+    assert 0 < most_rows_in_a_task(narrow_session, tmp_path / "log", lambda: silver.absorb(late)) < 6_000
+    assert silver.read()[ORDER_ITEMS].count() == 12_000

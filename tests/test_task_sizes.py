@@ -26,6 +26,7 @@ QUERIES_THAT_JOIN_BY_CUSTOMER = [
     "stream_medallion",
     "silver_batch_correction",
     "late_parent_release",
+    "customer_summary",
 ]
 
 

@@ -10,7 +10,8 @@ from tallyhouse.analytics import customers, estimates, orders, products, sales,
 from tallyhouse.entities import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 from tallyhouse.operators.baskets import frequent_pairs, frequent_sets
 from tallyhouse.operators.joins import BROADCAST_LIMIT_BYTES, join_dimension
-from tallyhouse.runtime.scratch import scratch_folder
+from tallyhouse.runtime.scratch import materialise, scratch_folder
+from tallyhouse.runtime.session import tasks_sized_by_rows
 from tallyhouse.sources.dataset import read_table, shop_tables
 from tallyhouse.sources.sinks import publish_parquet
 
@@ -51,7 +52,9 @@ def monthly_category_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order count and lifetime value of every buying customer."""
-    return customers.customer_summary(_lines(spark, data_dir))
+    lines = _lines(spark, data_dir)
+    with tasks_sized_by_rows(lines):
+        return materialise(customers.customer_summary(lines), "customer-summary")
 
 
 def top3_products(spark: SparkSession, data_dir: str) -> DataFrame:

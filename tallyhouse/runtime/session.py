@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
+from math import ceil
+from threading import RLock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +31,11 @@ MAX_INITIAL_PARTITIONS = 10_000
 # Keeps a partition to about a million rows, however well their files are compressed.
 MIN_BYTES_PER_ROW = 8
 
+# A task that sorts both sides of a join and then counts distinct keys holds each row several times. A scan holds it
+# once, until it has sorted its rows for the shuffle.
+ROWS_PER_TASK = 500_000
+ROWS_PER_SCAN = 2_000_000
+
 SESSION_DEFAULTS = {
     # Join by hash table, without sorting, once every partition of one side has been measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
@@ -45,6 +52,8 @@ LAUNCH_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_OVERRIDING = RLock()
+
 
 def build_session(
     app_name: str = "tallyhouse", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -116,6 +125,44 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(name)
 
 
+@contextmanager
+def _overridden(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Apply ``settings`` for the length of a block. Blocks take turns, so that each puts the session's own back."""
+    with _OVERRIDING:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
+
+
+def tasks_sized_by_rows(rows: DataFrame) -> AbstractContextManager[None]:
+    """Within a block, size tasks by the number of rows in the Parquet files behind ``rows``, unless these are small.
+
+    Spark by itself fills tasks with compressed bytes, up to whatever size the session allows. Here shuffles keep a
+    partition for every ``ROWS_PER_TASK`` rows, and scans and the partitions of hot keys are cut to match.
+    """
+    spark, size = rows.sparkSession, input_bytes(rows)
+    count = parquet_rows(rows) if size > INPUT_BYTES_PER_PARTITION else 0
+    if count <= ROWS_PER_TASK:
+        return nullcontext()
+    needed = max(ceil(count / ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
+    settings = {
+        "spark.sql.shuffle.partitions": min(needed, max(MAX_INITIAL_PARTITIONS, shuffle_partitions(spark))),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.files.maxPartitionBytes": ceil(size * ROWS_PER_SCAN / count),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": ROWS_PER_TASK * MIN_BYTES_PER_ROW,
+        SHUFFLE_TASK_BYTES: ROWS_PER_TASK * MIN_BYTES_PER_ROW,
+    }
+    return _overridden(spark, settings)
+
+
 @contextmanager
 def concurrently(spark: SparkSession) -> Iterator[Callable[..., Future]]:
     """Gives ``start(action, *arguments)``, so that one job's last tasks do not leave the cluster idle.

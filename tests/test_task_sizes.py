@@ -5,6 +5,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from tallyhouse.analytics import sql
 from tallyhouse.catalog import QUERIES
 from tallyhouse.entities import CUSTOMERS, ORDER_ITEMS
 from tallyhouse.plans.bronze import BronzeLayer
@@ -15,7 +16,7 @@ from tallyhouse.runtime import session
 from tallyhouse.sources.dataset import raw_tables, table_path
 from tallyhouse.streaming.runner import Inbox
 from tallyhouse.streaming.upserts import follow_medallion
-from tests.support import task_metrics
+from tests.support import assert_matches_sql, task_metrics, write_dataset
 from tests.test_memory import write_shop
 
 QUERIES_THAT_JOIN_BY_CUSTOMER = [
@@ -140,3 +141,58 @@ def test_a_few_late_parents_are_spread_by_the_rows_that_they_release(own_session
     silver = SilverLayer(narrow_session, f"{folder}/silver")
     assert 0 < most_rows_in_a_task(narrow_session, tmp_path / "log", lambda: silver.absorb(late)) < 6_000
     assert silver.read()[ORDER_ITEMS].count() == 12_000
+
+
+@pytest.fixture(scope="module")
+def busy_shop(tmp_path_factory):
+    """A made-up shop whose orders and items fill several tasks by their number, but only one by their bytes."""
+    folder = write_dataset(tmp_path_factory.mktemp("busy-shop"), {})
+    return write_shop(folder, customers=2_000, orders=600_000, items=1_200_000)
+
+
+@pytest.fixture
+def roomy_session(own_session):
+    """A session whose owner has asked for few and large tasks."""
+    own_session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m")
+    own_session.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
+    own_session.conf.set("spark.sql.files.maxPartitionBytes", "128m")
+    own_session.conf.set("spark.sql.files.minPartitionNum", 1)
+    return own_session
+
+
+def test_the_customer_summary_keeps_its_tasks_small_in_a_session_of_large_ones(roomy_session, busy_shop, tmp_path):
+    def summarise():
+        assert_matches_sql(QUERIES["customer_summary"](roomy_session, busy_shop), busy_shop, sql.CUSTOMER_SUMMARY)
+
+    assert 0 < most_rows_in_a_task(roomy_session, tmp_path / "log", summarise) < 500_000
+
+
+def test_more_rows_make_more_tasks_and_not_larger_ones(roomy_session, busy_shop, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 50_000)
+    monkeypatch.setattr(session, "ROWS_PER_SCAN", 200_000)
+    summary = QUERIES["customer_summary"]
+    tasks = task_metrics(roomy_session, tmp_path / "log", lambda: summary(roomy_session, busy_shop).collect())
+    assert 45_000 < max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < 55_000
+    assert 0 < max(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks) < 400_000
+
+
+def test_a_hot_customer_is_split_into_tasks_that_are_sized_by_rows(narrow_session, one_buyer, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 2_000)
+    monkeypatch.setattr(session, "ROWS_PER_SCAN", 2_000)
+    narrow_session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m")
+    summary = QUERIES["customer_summary"]
+    most = most_rows_in_a_task(narrow_session, tmp_path / "log", lambda: summary(narrow_session, one_buyer).collect())
+    assert 0 < most < 6_000
+
+
+def test_the_session_gets_its_settings_back_after_jobs_that_overlap_and_fail(roomy_session, busy_shop):
+    def fail(_):
+        with session.tasks_sized_by_rows(items):
+            items.count()
+            raise ValueError(roomy_session.conf.get("spark.sql.adaptive.coalescePartitions.enabled"))
+
+    items = roomy_session.read.parquet(table_path(busy_shop, "shop_order_items"))
+    settings = roomy_session.conf.getAll
+    with pytest.raises(ValueError, match="false"):
+        session.in_parallel(roomy_session, fail, range(4))
+    assert roomy_session.conf.getAll == settings

@@ -196,3 +196,10 @@ def test_the_session_gets_its_settings_back_after_jobs_that_overlap_and_fail(roo
     with pytest.raises(ValueError, match="false"):
         session.in_parallel(roomy_session, fail, range(4))
     assert roomy_session.conf.getAll == settings
+
+
+def test_the_rfm_scores_keep_their_tasks_small_in_a_session_of_large_ones(roomy_session, busy_shop, tmp_path):
+    def score():
+        assert_matches_sql(QUERIES["customer_rfm_scores"](roomy_session, busy_shop), busy_shop, sql.CUSTOMER_RFM_SCORES)
+
+    assert 0 < most_rows_in_a_task(roomy_session, tmp_path / "log", score) < 500_000

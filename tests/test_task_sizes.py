@@ -203,3 +203,13 @@ def test_the_rfm_scores_keep_their_tasks_small_in_a_session_of_large_ones(roomy_
         assert_matches_sql(QUERIES["customer_rfm_scores"](roomy_session, busy_shop), busy_shop, sql.CUSTOMER_RFM_SCORES)
 
     assert 0 < most_rows_in_a_task(roomy_session, tmp_path / "log", score) < 500_000
+
+
+def test_the_value_clusters_keep_their_tasks_small_in_a_session_of_large_ones(roomy_session, busy_shop, tmp_path):
+    def cluster():
+        buyers = QUERIES["customer_value_clusters"](roomy_session, busy_shop).collect()
+        assert sorted(buyer.customer_id for buyer in buyers) == list(range(2_000))
+        assert {buyer.cluster_no for buyer in buyers} == set(range(5))
+        assert min(buyer.recency_days for buyer in buyers) == 0
+
+    assert 0 < most_rows_in_a_task(roomy_session, tmp_path / "log", cluster) < 500_000
